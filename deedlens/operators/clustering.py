@@ -65,6 +65,8 @@ def _starting_centres(points: DataFrame, columns: Sequence[str], k: int, seed: i
     if boxes.count() < _MIN_BOXES_PER_CLUSTER * k:
         distinct = summarize(points, columns, _rows="count(*)")
         boxes = materialize(distinct.sortWithinPartitions(*map(quote, columns)))
+        if len(few := boxes.drop("_rows").take(k + 1)) <= k:
+            return np.array(few)
     vectors = VectorAssembler(inputCols=list(columns), outputCol="_point").transform(boxes)
     kmeans = KMeans(
         featuresCol="_point", weightCol="_rows", k=k, seed=seed, maxIter=_START_ITERATIONS

@@ -81,7 +81,7 @@ def all_pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             rows |= {f"{m}_{side}": total[m][entries] for m in ("mean", "ss", "min", "max")}
         yield pa.record_batch({**rows, "sp": total["sp"][first, second]})
 
-    doubles = df.selectExpr(*(f"double({quote(c)}) AS {quote(c)}" for c in columns))
+    doubles = df.selectExpr(*(f"double({quote(c)}) AS _v{i}" for i, c in enumerate(columns)))
     schema = ", ".join(["slot int", *(f"{c} {t}" for c, t in PAIR_MOMENT_TYPES.items())])
     return pool_moments(doubles.mapInArrow(summarize_partition, schema).where("n > 0"), ["slot"])
 

@@ -25,6 +25,8 @@ leaders AS (SELECT * FROM ranking WHERE position <= 5 AND Correlation IS NOT NUL
 
 RANKED_FEATURES = f"WITH {_RANKING} SELECT * FROM ranking"
 
+RANKING_SNAPSHOT = RANKED_FEATURES
+
 TOP_FEATURES = f"WITH {_RANKING} SELECT * FROM leaders"
 
 SIZE_CORRELATION = f"SELECT {_pair('sqft_living', 'price')}"

@@ -1,10 +1,13 @@
 """Comparing Spark results with expected rows or with DuckDB's answer to the same question."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
@@ -19,6 +22,20 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def load(data_dir: str, where: str = "true", table: str = "house_sales") -> pd.DataFrame:
+    """The rows of a table in pandas, with all numbers as floats and nulls as NaN."""
+    with connect(data_dir) as connection:
+        rows = connection.sql(f"FROM {table} WHERE {where}").df()
+    return rows.astype(dict.fromkeys(rows.select_dtypes("number"), float))
+
+
+def plan_of(df: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names and types in the same order, and the same rows in any order."""
     with connect(data_dir) as connection:
@@ -46,7 +63,8 @@ def _spark_type(duck_type: object) -> str:
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding in a double rarely gets a say in the order."""
     exact = [repr(value) if not isinstance(value, (float, list)) else "" for value in row]
-    return exact, [f"{round(value, 6) + 0.0:.8g}" for value in row if isinstance(value, float)]
+    rounded = [f"{round(value, 6) + 0.0:.8g}" for value in row if isinstance(value, float)]
+    return exact, rounded, repr(row)
 
 
 def _same(found: object, wanted: object, tolerance: float) -> bool:
