@@ -49,35 +49,32 @@ def line_spelled_as(line: str, sql_types: Iterable[str]) -> str:
     return f"({line} RLIKE {text('^' + pattern + r'\z')})"
 
 
-def convert(field: str, sql_type: str) -> str:
-    """The value of a field that looks like the type; null if it is out of range."""
-    value = f"try_cast({field} AS {sql_type})"
-    # Only an exponent or hundreds of digits can overflow a double, so few fields are cast twice.
-    if sql_type == "double":
-        risky = f"contains({field}, 'e') OR contains({field}, 'E') OR octet_length({field}) > 300"
-        return f"IF(({risky}) AND abs({value}) = CAST('Infinity' AS DOUBLE), NULL, {value})"
-    return value
+def finite(number: str) -> str:
+    """False for a double whose text was too large for the type."""
+    return f"(abs({number}) < CAST('Infinity' AS DOUBLE))"
 
 
 def fits(field: str, sql_type: str) -> str:
     """True if a non-empty field holds a value of the type."""
-    return f"({spelled_as(field, sql_type)} AND {convert(field, sql_type)} IS NOT NULL)"
+    value = f"try_cast({field} AS {sql_type})"
+    in_range = finite(value) if sql_type == "double" else f"{value} IS NOT NULL"
+    return f"({spelled_as(field, sql_type)} AND {in_range})"
 
 
-def fitting_types(field: str, nan_is_double: bool = False) -> str:
+def fitting_types(field: str) -> str:
     """A bit for each type that a non-empty field fits. Combine fields with ``bit_and``."""
     as_double = _TYPE_BITS["double"]
     as_bigint = _TYPE_BITS["bigint"] | as_double
     as_int = _TYPE_BITS["int"] | as_bigint
-    whole = convert(field, "bigint")
+    whole = f"try_cast({field} AS BIGINT)"
     return f"""CASE
         WHEN {spelled_as(field, "int")} THEN CASE
             WHEN octet_length({field}) < 10 OR {whole} BETWEEN {-(2**31)} AND {2**31 - 1}
                 THEN {as_int}
             WHEN {whole} IS NOT NULL THEN {as_bigint}
-            WHEN {convert(field, "double")} IS NOT NULL THEN {as_double}
+            WHEN {finite(f"double({field})")} THEN {as_double}
             ELSE 0 END
-        WHEN {fits(field, "double")} OR ({nan_is_double} AND {field} = 'NaN') THEN {as_double}
+        WHEN {fits(field, "double")} THEN {as_double}
         WHEN {fits(field, "date")} THEN {_TYPE_BITS["date"]}
         WHEN {field} IS NOT NULL THEN 0 END"""
 

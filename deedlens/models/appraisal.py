@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedlens.functions.sql import derive, double, summarize
 from deedlens.models.hedonic import TERMS, HedonicModel
 from deedlens.operators.joins import lookup
-from deedlens.operators.quantiles import sketch_quantiles
+from deedlens.operators.quantiles import sketch_group_quantiles
 from deedlens.operators.summaries import group_mean
 from deedlens.plans.preparation import RENOVATED, market_sales
 from deedlens.scratch import materialize
@@ -75,7 +75,7 @@ def price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
         return from_rows(spark, [], "sale_id bigint, price double, low_price double, high_price double")
 
     misses = derive(model.predict(training, "expected"), miss="price / expected")
-    kinds = sketch_quantiles(misses, "miss", RANGE_SHARES, ["vague"]).collect()
+    kinds = sketch_group_quantiles(misses, "miss", RANGE_SHARES, ["vague"]).collect()
     commonest = max(kinds, key=lambda kind: (kind.value_count, kind.vague))
     calibrated = {kind.vague: kind for kind in kinds if kind.value_count >= _MIN_CALIBRATION_ROWS}
     vague, clear = (calibrated.get(kind, commonest) for kind in (True, False))

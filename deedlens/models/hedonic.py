@@ -80,7 +80,6 @@ class HedonicModel:
         effects = additive_effects(
             residuals, "zipcode", "quarter", quarters, _ZIPCODE_SHRINKAGE, _QUARTER_SMOOTHING
         )
-        effects = replace(effects, key_effects=materialize(effects.key_effects))
         return cls(filled, total, fit, effects, quarters)
 
     def predict(self, houses: DataFrame, name: str, day: str = "sale_date") -> DataFrame:

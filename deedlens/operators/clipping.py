@@ -71,7 +71,7 @@ def _clip_across_tasks(
     for _ in range(max_passes + 1):
         mean = "IF(count(*) = 1, min(value), sum(weight * value) / sum(weight))"
         kept = summarize(
-            within(summarize(within(bounds), carried, mean=mean)),
+            within(materialize(summarize(within(bounds), carried, mean=mean))),
             [*carried, "mean"],
             kept_count="sum(weight)",
             std_dev="sqrt(try_divide(sum(weight * pow(value - mean, 2)), sum(weight) - 1))",

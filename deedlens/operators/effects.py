@@ -16,6 +16,7 @@ from deedlens.operators.ordering import running_total
 from deedlens.operators.quantiles import present
 from deedlens.operators.reshape import slot_name, stack_columns
 from deedlens.operators.summaries import every_slot
+from deedlens.scratch import materialize
 
 # ``additive_effects`` solves a dense system with one equation per step of the axis.
 MAX_EFFECT_STEPS = 3_000
@@ -157,7 +158,7 @@ def additive_effects(
     effects = _solve_semidefinite(system[:, :size] + smoothing * rises.T @ rises, system[:, size])
     axis_effect = f"{array(map(double, effects), 'double')}[{place}]"
     key_effect = f"sum(weight * (value - {axis_effect})) / (sum(weight) + {double(shrinkage)})"
-    return AdditiveEffects(summarize(cells, [key], key_effect=key_effect), axis_effect)
+    return AdditiveEffects(materialize(summarize(cells, [key], key_effect=key_effect)), axis_effect)
 
 
 def _solve_semidefinite(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:

@@ -26,11 +26,11 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a table that has at most one row per key. Null keys match each other.
 
-    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. The table is computed once and
-    measured. If it is too large to broadcast, ``rows`` is read three times: its keys alone, then
-    the hot and the other rows. Set ``costly_rows`` to have it materialized in that case.
+    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. The table is measured before it is
+    joined, so it should be stored or materialized. If it is too large to broadcast, ``rows`` is
+    read three times: its keys alone, then the hot and the other rows. Set ``costly_rows`` to have
+    it materialized in that case.
     """
-    table = materialize(table)
     size = summarize(table, bytes=f"sum({_row_bytes(table.schema)})").first().bytes
     if (size or 0) <= BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(table), keys, how)

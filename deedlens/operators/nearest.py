@@ -1,4 +1,10 @@
-"""An exact nearest-neighbour join within groups, for points on a whole-number grid."""
+"""An exact nearest-neighbour join within groups, for points on a whole-number grid.
+
+A query is never paired with its whole group. Points that are close along a Z-order curve are packed
+into boxes, and those into larger boxes. Going down level by level, a query opens only the boxes
+within its *reach*: a distance inside which ``k`` points are known to lie. The depth grows with the
+logarithm of the largest group, whatever its density and however remote the query.
+"""
 
 from collections.abc import Sequence
 
@@ -27,44 +33,67 @@ def nearest_points(
     """For each query, the ``k`` nearest points of its group: their ``payload`` and ``rank``.
 
     Both tables have bigint columns ``y`` and ``x``. Equal distances go to the lower payload.
-
-    A query is never paired with its whole group. Points that are close along a Z-order curve are
-    packed into boxes, and those into larger boxes. Going down level by level, a query opens only
-    the boxes that reach nearer than the far corner of some box with ``k`` points. The depth grows
-    with the logarithm of the largest group, whatever its density and however remote the query.
     """
-    # Of many points on one spot only the first k can matter. Each task applies this limit to its
-    # own rows before the shuffle.
-    on_spot = over([*keys, "y", "x"], ", ".join(map(quote, payload)))
-    candidates = derive(points, _number=f"row_number() {on_spot}").where(f"_number <= {k}")
-    top, *lower = _box_levels(candidates.select(*map(quote, [*keys, *payload]), "y", "x"), keys)
-
-    asked = queries.selectExpr(*map(quote, keys), quote(query_id), "y AS _y", "x AS _x")
-    opened = lookup(asked.repartition(quote(query_id)), top, keys, "inner")
+    leaves = _leaves(queries, points, query_id, keys, payload)
+    top, *lower = _levels(leaves, keys, k)
+
+    # The points beside a query on the curve give it a first reach, which is usually close to final.
+    beside = f"sort_array(transform(_contents, point -> {_squared('point.y - _y', 'point.x - _x')}))"
+    asked = leaves.selectExpr(*map(quote, keys), "_contents", "inline(_queries)")
+    asked = derive(asked, _reach=f"get({beside}, {k - 1})").drop("_contents")
+
+    opened = lookup(asked.repartition("_query"), top, keys, "inner")
     for level in lower:
-        promising = _promising_boxes(opened, query_id, k)
-        opened = lookup(promising, level, ["_id"], "inner", costly_rows=True)
+        opened = lookup(_boxes_in_reach(opened, k), level, ["_id"], "inner", costly_rows=True)
 
-    found = opened.selectExpr(quote(query_id), "_y", "_x", "inline(_contents)")
-    order = ", ".join([_squared("y - _y", "x - _x"), *map(quote, payload)])
-    ranked = derive(found, rank=f"row_number() {over([query_id], order)}").where(f"rank <= {k}")
-    return ranked.select(*map(quote, [query_id, *payload]), "rank")
+    found = _within_reach(opened, _squared("y - _y", "x - _x"))
+    order = ", ".join(["_near", *map(quote, payload)])
+    ranked = derive(found, rank=f"row_number() {over(['_query'], order)}").where(f"rank <= {k}")
+    return ranked.selectExpr(f"_query AS {quote(query_id)}", *map(quote, payload), "rank")
+
+
+def _leaves(
+    queries: DataFrame, points: DataFrame, query_id: str, keys: Sequence[str], payload: Sequence[str]
+) -> DataFrame:
+    """Sort points and queries together along the curve, and cut the sequence into short runs."""
+    placed = [*map(quote, keys), f"{z_order('y', 'x')} AS _curve"]
+    point = f"struct({', '.join(map(quote, payload))}, y, x) AS _point"
+    query = f"struct({quote(query_id)} AS _query, y AS _y, x AS _x) AS _asked"
+    both = points.selectExpr(*placed, point).unionByName(
+        queries.selectExpr(*placed, query), allowMissingColumns=True
+    )
+    numbered = number_rows(both, ascending(*keys, "_curve", "_point"), "_id")
+    leaves = summarize(
+        derive(numbered, _run=f"shiftright(_id, {FANOUT_BITS})"),
+        [*keys, "_run"],
+        _contents="collect_list(_point)",
+        _queries="collect_list(_asked)",
+        _id="min(_id)",
+        _size="count(_point)",
+        _top="min(_point.y)",
+        _bottom="max(_point.y)",
+        _left="min(_point.x)",
+        _right="max(_point.x)",
+    )
+    return materialize(leaves)
 
 
-def _box_levels(points: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+def _levels(leaves: DataFrame, keys: Sequence[str], k: int) -> list[DataFrame]:
     """The ``_contents`` of each group, then those of each box by ``_id``, down to the points."""
-    point = f"struct({', '.join(quote(name) for name in points.columns if name not in keys)})"
-    along_curve = derive(points, _curve=z_order("y", "x"))
-    numbered = number_rows(along_curve, ascending(*keys, "_curve"), "_id")
-    largest = summarize(summarize(numbered, keys, size="count(*)"), size="max(size)").first().size
-
-    entries = derive(numbered, _entry=point, _size="1", _top="y", _bottom="y", _left="x", _right="x")
-    levels, bits = [], FANOUT_BITS
-    while (largest or 0) > 2**bits:
+    widest = summarize(summarize(leaves, keys, boxes="count(*)"), most="max(boxes)").first().most
+
+    # Of the leaves filled by one crowded spot, only the first few can hold a nearest point.
+    one_spot = "(_top = _bottom AND _left = _right)"
+    place = f"row_number() {over([*keys, '_top', '_left'], '_id')}"
+    crowded = derive(leaves.where(one_spot), _place=place).where(f"_place <= {k}").drop("_place")
+    boxes = leaves.where(f"NOT {one_spot}").unionByName(crowded)
+
+    levels = [leaves.select("_id", "_contents")]
+    while (widest or 0) > 2 ** (FANOUT_BITS * len(levels)):
         boxes = summarize(
-            derive(entries, _box=f"shiftright(_id, {bits})"),
-            [*keys, "_box"],
-            _contents="collect_list(_entry)",
+            derive(boxes, _run=f"shiftright(_run, {FANOUT_BITS})"),
+            [*keys, "_run"],
+            _contents=f"collect_list({_BOX})",
             _id="min(_id)",
             _size="sum(_size)",
             _top="min(_top)",
@@ -74,20 +103,21 @@ def _box_levels(points: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
         )
         boxes = materialize(boxes)
         levels.insert(0, boxes.select("_id", "_contents"))
-        entries, bits = derive(boxes, _entry=_BOX), bits + FANOUT_BITS
-    return [summarize(entries, keys, _contents="collect_list(_entry)"), *levels]
+    return [materialize(summarize(boxes, keys, _contents=f"collect_list({_BOX})")), *levels]
 
 
-def _promising_boxes(opened: DataFrame, query_id: str, k: int) -> DataFrame:
-    """Of the boxes just uncovered, those that may hold one of a query's ``k`` nearest points."""
-    boxes = opened.selectExpr(quote(query_id), "_y", "_x", "inline(_contents)")
+def _boxes_in_reach(opened: DataFrame, k: int) -> DataFrame:
+    """The boxes just uncovered that a query must open, with its reach shortened by what they show."""
     near = _squared("greatest(_top - _y, _y - _bottom, 0)", "greatest(_left - _x, _x - _right, 0)")
     far = _squared("greatest(_y - _top, _bottom - _y)", "greatest(_x - _left, _right - _x)")
-    reaches = boxes.selectExpr(
-        quote(query_id), "_y", "_x", "_id", f"{near} AS near", f"IF(_size >= {k}, {far}, NULL) AS far"
-    )
-    bounded = derive(reaches, bound=f"min(far) {over([query_id])}")
-    return bounded.where("near <= bound OR bound IS NULL").drop("near", "far", "bound")
+    shortest = f"least(_reach, min(IF(_size >= {k}, {far}, NULL)) {over(['_query'])})"
+    boxes = derive(_within_reach(opened, near), _reach=shortest)
+    return boxes.where("(_near > _reach) IS NOT TRUE").select("_query", "_y", "_x", "_reach", "_id")
+
+
+def _within_reach(opened: DataFrame, squared_distance: str) -> DataFrame:
+    contents = opened.selectExpr("_query", "_y", "_x", "_reach", "inline(_contents)")
+    return derive(contents, _near=squared_distance).where("(_near > _reach) IS NOT TRUE")
 
 
 def _squared(dy: str, dx: str) -> str:

@@ -89,7 +89,7 @@ def running_total(df: DataFrame, keys: Sequence[str], order_by: str, weight: str
     sliced = materialize(_range_slices(df, ascending(*keys, order_by)))
     pieces = summarize(sliced, piece, **{weight: f"sum({amount})"})
     starts = derive(pieces, _start=before(keys, "_slice"), weight_total=total).drop(weight)
-    started = lookup(sliced, starts, piece)
+    started = lookup(sliced, materialize(starts), piece)
     return derive(started, weight_before=f"_start + {before(piece, order)}").drop("_slice", "_start")
 
 

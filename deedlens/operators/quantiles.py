@@ -14,11 +14,16 @@ from deedlens.operators.reshape import slot_name
 
 # The largest KLL sketch. It holds this many values exactly; beyond that its rank error has a
 # standard deviation of about 0.00002, a fifth of the 0.0001 that the reports allow.
-_SKETCH_SIZE = 65_535
+_KLL_SIZE = 65_535
 
-# Sketches are merged in two steps, so that no task receives one from every input partition.
+# KLL sketches are merged in two steps, so that no task receives one from every input partition.
 _MERGE_LANES = 1024
 
+# Greenwald-Khanna summaries are built to half the allowed rank error. Spark merges a group's
+# summaries in one step, so the number of tasks that build them is limited instead.
+_GK_ACCURACY = 20_000
+_MAX_GK_PARTS = 8192
+
 
 def present(df: DataFrame, value: str) -> DataFrame:
     """The rows whose numeric ``value`` is neither null nor NaN."""
@@ -60,46 +65,47 @@ def exact_quantiles_with_overall(
     return _pick(running_total(merged, keys, value, "weight"), value, shares, keys)
 
 
-def sketch_quantiles(
-    df: DataFrame, value: str, shares: Mapping[str, float], keys: Sequence[str] = ()
-) -> DataFrame:
-    """Like ``exact_quantiles`` to a rank error of 0.0001, in one pass and bounded memory."""
-    estimates = _estimate(_sketch(df, [value], keys), list(shares.values()))
-    picks = [f"_values[{place}] AS {quote(name)}" for place, name in enumerate(shares)]
-    return estimates.selectExpr(*map(quote, keys), "value_count", *picks)
+def sketch_quantiles(df: DataFrame, value: str, shares: Mapping[str, float]) -> DataFrame:
+    """Like ``exact_quantiles`` of a whole column, to a rank error of 0.0001 and in one pass."""
+    picks = [f"quantiles[{place}] AS {quote(name)}" for place, name in enumerate(shares)]
+    return sketch_columns(df, [value], list(shares.values())).selectExpr("value_count", *picks)
 
 
-def sketch_column_quantiles(
-    df: DataFrame, columns: Sequence[str], shares: Sequence[float]
-) -> DataFrame:
+def sketch_columns(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
     """Sketch many columns in one pass: their ``value_count`` and a list of ``quantiles``."""
-    return _estimate(_sketch(df, columns, ()), shares).selectExpr(
-        f"{slot_name(columns)} AS column_name", "value_count", "_values AS quantiles"
+    builds = {
+        f"_sketch{slot}": f"kll_sketch_agg_double(nanvl(double({quote(name)}), NULL), {_KLL_SIZE})"
+        for slot, name in enumerate(columns)
+    }
+    merges = array(f"kll_merge_agg_double({sketch}, {_KLL_SIZE})" for sketch in builds)
+    lanes = summarize(derive(df, _lane=f"spark_partition_id() % {_MERGE_LANES}"), ["_lane"], **builds)
+    sketches = summarize(lanes, merged=merges).selectExpr("posexplode(merged) AS (slot, sketch)")
+    count = "kll_sketch_get_n_double(sketch)"
+    values = f"kll_sketch_get_quantile_double(sketch, {array(map(double, shares))})"
+    return sketches.selectExpr(
+        f"{slot_name(columns)} AS column_name",
+        f"{count} AS value_count",
+        f"IF({count} > 0, {values}, NULL) AS quantiles",
     )
 
 
+def sketch_group_quantiles(
+    df: DataFrame, value: str, shares: Mapping[str, float], keys: Sequence[str]
+) -> DataFrame:
+    """``sketch_quantiles`` for each of many groups.
+
+    A KLL sketch takes its full size even for a few values, so groups get Greenwald-Khanna
+    summaries, which grow with their data.
+    """
+    values = f"percentile_approx({quote(value)}, {array(map(double, shares.values()))}, {_GK_ACCURACY})"
+    rows = present(df, value).coalesce(_MAX_GK_PARTS)
+    sketched = summarize(rows, keys, value_count="count(*)", _values=values)
+    picks = [f"_values[{place}] AS {quote(name)}" for place, name in enumerate(shares)]
+    return sketched.selectExpr(*map(quote, keys), "value_count", *picks)
+
+
 def _pick(
     ranked: DataFrame, value: str, shares: Mapping[str, float], keys: Sequence[str]
 ) -> DataFrame:
     picks = {name: quantile_of(value, share) for name, share in shares.items()}
     return summarize(ranked, keys, value_count="coalesce(sum(weight), 0)", **picks)
-
-
-def _sketch(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """One ``_sketch`` per group and column; ``slot`` is the column's place in ``columns``."""
-    names = [f"_sketch_{place}" for place in range(len(columns))]
-    builds = {
-        name: f"kll_sketch_agg_double(nanvl(double({quote(column)}), NULL), {_SKETCH_SIZE})"
-        for name, column in zip(names, columns)
-    }
-    merges = {name: f"kll_merge_agg_double({name}, {_SKETCH_SIZE})" for name in names}
-    lanes = derive(df, _lane=f"spark_partition_id() % {_MERGE_LANES}")
-    merged = summarize(summarize(lanes, [*keys, "_lane"], **builds), keys, **merges)
-    return merged.selectExpr(*map(quote, keys), f"posexplode({array(names)}) AS (slot, _sketch)")
-
-
-def _estimate(sketches: DataFrame, shares: Sequence[float]) -> DataFrame:
-    count = "kll_sketch_get_n_double(_sketch)"
-    values = f"kll_sketch_get_quantile_double(_sketch, {array(map(double, shares))})"
-    estimates = derive(sketches, value_count=count, _values=f"IF({count} > 0, {values}, NULL)")
-    return estimates.drop("_sketch")

@@ -41,7 +41,7 @@ def label_regions(cells: DataFrame, y: str, x: str) -> DataFrame:
         labelled = materialize(relabelled.drop("_root"))
         inner_bits, bits = bits, bits + GROWTH_BITS
 
-    sizes = summarize(labelled, ["_region"], region_size="count(*)")
+    sizes = materialize(summarize(labelled, ["_region"], region_size="count(*)"))
     return derive(
         lookup(labelled, sizes, ["_region"]),
         region_y=f"int(_region DIV {_ROW_STRIDE} + ({top}))",
@@ -69,4 +69,4 @@ def _merge_within_tiles(labels: DataFrame, inner_bits: int, bits: int) -> DataFr
         regions, roots = smallest_connected(edges["a"].to_numpy(), edges["b"].to_numpy())
         return pa.table({"_region": regions, "_root": roots})
 
-    return links.groupBy("tile").applyInArrow(connect, "_region bigint, _root bigint")
+    return materialize(links.groupBy("tile").applyInArrow(connect, "_region bigint, _root bigint"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedlens.functions.sql import array, derive, quote, summarize, text
-from deedlens.functions.statistics import mean, sample_std_dev, sample_variance
+from deedlens.functions.statistics import sample_std_dev, sample_variance
 from deedlens.operators.reshape import slot_name, stack_columns
+from deedlens.scratch import materialize
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -90,22 +91,29 @@ def matched_contrast(df: DataFrame, flag: str, value: str, strata: Sequence[str]
 
 
 def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per numeric column, with its gaps, zeros, exact distinct count, range and moments."""
+    """One row per numeric column, with its gaps, zeros, exact distinct count, range and moments.
+
+    The one pass over the rows only counts distinct values; the rest follows from those counts.
+    """
     values = derive(stack_columns(df, columns), value="nanvl(value, NULL)")
+    counts = materialize(summarize(values, ["slot", "value"], rows="count(*)"))
+    filled = "nvl(sum(rows) FILTER (WHERE value IS NOT NULL), 0)"
+    mean = f"IF(count(value) = 1, min(value), try_divide(sum(rows * value), {filled}))"
+    means = summarize(counts, ["slot"], mean=mean)
     profile = summarize(
-        values,
+        counts.join(F.broadcast(means), "slot"),
         ["slot"],
-        missing_count="count(*) - count(value)",
-        value_count="count(value)",
-        zero_count="count_if(value = 0)",
-        distinct_count="count(DISTINCT value)",
+        missing_count=f"sum(rows) - {filled}",
+        value_count=filled,
+        zero_count="sum(IF(value = 0, rows, 0))",
+        distinct_count="count(value)",
         min_value="min(value)",
         max_value="max(value)",
-        mean_value=mean("value"),
-        std_dev=sample_std_dev("value"),
+        mean_value="max(mean)",
+        std_dev=f"sqrt(try_divide(sum(rows * (value - mean) * (value - mean)), {filled} - 1))",
     )
-    counts = [name for name in profile.columns if name.endswith("_count")]
-    complete = every_slot(profile, len(columns)).fillna(0, counts)
+    counters = [name for name in profile.columns if name.endswith("_count")]
+    complete = every_slot(profile, len(columns)).fillna(0, counters)
     return complete.selectExpr(f"{slot_name(columns)} AS column_name", "* EXCEPT (slot)")
 
 

@@ -12,6 +12,7 @@ from deedlens.functions.sql import derive, double, quote
 from deedlens.functions.statistics import tail_name
 from deedlens.operators.joins import lookup
 from deedlens.operators.quantiles import exact_quantiles, sketch_quantiles
+from deedlens.scratch import materialize
 
 LOW_TAIL = 0.01
 HIGH_TAIL = 0.99
@@ -54,7 +55,7 @@ def tails_by_group(
     """``tails`` with exact bounds for each group."""
     bounds = exact_quantiles(df, column, {"_low": low, "_high": high}, keys).drop("value_count")
     value = f"nanvl({quote(column)}, NULL)"
-    labelled = derive(lookup(df, bounds, keys), tail=tail_name(value, "_low", "_high"))
+    labelled = derive(lookup(df, materialize(bounds), keys), tail=tail_name(value, "_low", "_high"))
     return labelled.where("tail IS NOT NULL").drop("_low", "_high")
 
 

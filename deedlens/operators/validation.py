@@ -10,26 +10,32 @@ from pyspark.sql import DataFrame
 
 from deedlens.functions import csv_text
 from deedlens.functions.sql import array, derive, quote, summarize, text
-from deedlens.operators.reshape import slot_name, stack_columns
-from deedlens.operators.summaries import every_slot
+from deedlens.operators.reshape import slot_name
 
 
 def parse_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Add the typed columns of each ``line_text``, and whether the line is ``well_formed``.
 
-    One pattern checks the spelling of the whole line. Its fields can then hold neither commas nor
-    inner quotes, so a plain split will do, and the casts only have to catch what is out of range.
+    One pattern checks the spelling of the whole line. Spark's own CSV parser, which would accept
+    too much by itself, then converts the fields and notices whole numbers that are out of range.
     """
     spelled = csv_text.line_spelled_as("line_text", types.values())
-    fields = f"""IF({spelled}, split(replace(line_text, '"', ''), ','), NULL)"""
-    values, in_range = {}, []
-    for place, (column, sql_type) in enumerate(types.items()):
-        field = f"_fields[{place}]"
-        values[column] = f"IF({field} != '', {csv_text.convert(field, sql_type)}, NULL)"
-        in_range.append(f"({quote(column)} IS NOT NULL OR {field} = '')")
-    identified = f"{quote(next(iter(types)))} IS NOT NULL"
-    typed = derive(_computed_once(lines, "_fields", fields), **values)
-    return derive(typed, well_formed=" AND ".join([identified, *in_range[1:]])).drop("_fields")
+    # Dates stay text for now: on an impossible day the parser fails instead of marking the line.
+    read_as = [f"{quote(name)} {'string' if own == 'date' else own}" for name, own in types.items()]
+    schema = text(", ".join([*read_as, "_unread string"]))
+    options = "map('columnNameOfCorruptRecord', '_unread')"
+    record = f"from_csv(IF({spelled}, line_text, NULL), {schema}, {options})"
+
+    values = {name: f"_record.{quote(name)}" for name in types}
+    checks = [f"{quote(next(iter(types)))} IS NOT NULL", "_record._unread IS NULL"]
+    for name, sql_type in types.items():
+        if sql_type == "date":
+            checks.append(f"({values[name]} IS NULL OR {quote(name)} IS NOT NULL)")
+            values[name] = f"try_cast({values[name]} AS DATE)"
+        elif sql_type == "double":
+            checks.append(f"{csv_text.finite(quote(name))} IS NOT FALSE")
+    typed = derive(_computed_once(lines, "_record", record), **values)
+    return derive(typed, well_formed=" AND ".join(checks)).drop("_record")
 
 
 def diagnose_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -69,33 +75,15 @@ def infer_line_types(lines: DataFrame, keys: Sequence[str], columns: Sequence[st
         *map(quote, keys),
         f"posexplode(IF(size(_fields) = {len(columns)}, _fields, {padding})) AS (slot, value)",
     )
-    inferred = _infer(derive(fields, value=csv_text.unquote("value")), keys, nan_is_double=False)
-    return inferred.selectExpr(
-        *map(quote, keys), f"{slot_name(columns)} AS column_name", "filled_count", "inferred_type"
-    )
-
-
-def infer_column_types(table: DataFrame) -> DataFrame:
-    """For a table of text columns: each one's ``position`` and type, and the ``row_count``.
-
-    Every row bears on the types, and one pass gives the count as well.
-    """
-    columns = table.columns
-    inferred = _infer(stack_columns(table, columns, sql_type="string"), [], nan_is_double=True)
-    return every_slot(inferred, len(columns)).selectExpr(
+    unquoted = derive(fields, value=csv_text.unquote("value"))
+    judged = derive(unquoted, bits=csv_text.fitting_types("value"))
+    found = summarize(judged, [*keys, "slot"], filled_count="count(bits)", bits="bit_and(bits)")
+    return found.selectExpr(
+        *map(quote, keys),
         f"{slot_name(columns)} AS column_name",
-        "slot + 1 AS position",
-        "nvl(inferred_type, 'string') AS inferred_type",
-        "nvl(row_count, 0) AS row_count",
-    )
-
-
-def _infer(fields: DataFrame, keys: Sequence[str], nan_is_double: bool) -> DataFrame:
-    bits = f"bit_and({csv_text.fitting_types('value', nan_is_double)})"
-    found = summarize(
-        fields, [*keys, "slot"], row_count="count(*)", filled_count="count(value)", bits=bits
+        "filled_count",
+        f"{csv_text.narrowest_type('bits')} AS inferred_type",
     )
-    return derive(found, inferred_type=csv_text.narrowest_type("bits"))
 
 
 def _computed_once(df: DataFrame, name: str, sql: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedlens.functions.sql import array, derive
 from deedlens.operators.clipping import clip_outliers
-from deedlens.operators.quantiles import exact_quantiles, sketch_column_quantiles, sketch_quantiles
+from deedlens.operators.quantiles import exact_quantiles, sketch_columns, sketch_group_quantiles
 from deedlens.operators.summaries import contrast, group_stats
 from deedlens.operators.tails import outside, tails
 from deedlens.plans.preparation import priced
@@ -51,7 +51,7 @@ def column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched tail thresholds and quartiles of price and of each feature, from one pass."""
     columns = ["price", *FEATURES]
     shares = [percent / 100 for percent in PERCENTS]
-    sketched = sketch_column_quantiles(read_sales(spark, data_dir), columns, shares)
+    sketched = sketch_columns(read_sales(spark, data_dir), columns, shares)
     return sketched.selectExpr("*", f"posexplode({array(PERCENTS)}) AS (place, percent)").selectExpr(
         "column_name", "percent", "value_count", "quantiles[place] AS quantile_value"
     )
@@ -61,7 +61,7 @@ def price_per_sqft_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sketched typical and extreme price per square foot in each zipcode."""
     sized = priced(read_sales(spark, data_dir)).where("sqft_living > 0")
     rates = derive(sized, rate="price / sqft_living")
-    sketched = sketch_quantiles(rates, "rate", TAILS_AND_MEDIAN, ["zipcode"])
+    sketched = sketch_group_quantiles(rates, "rate", TAILS_AND_MEDIAN, ["zipcode"])
     return sketched.withColumnRenamed("value_count", "sale_count")
 
 

@@ -10,12 +10,15 @@ from deedlens.operators import validation
 from deedlens.schema import FEATURES, SALE_COLUMNS, SALE_TYPES, ddl
 from deedlens.scratch import scratch_dir, stage
 from deedlens.sources import deliveries, files
-from deedlens.sources.csv import read_csv_text
-from deedlens.sources.tables import read_table
+from deedlens.sources.csv import read_csv
+from deedlens.sources.tables import from_rows, read_table
 from deedlens.sources.versioned import VersionedTable
 
 _ORIGIN_TYPES = {"file_name": "string", "line_no": "int"}
 
+# What Spark can infer, in terms of the types that a sale column can have. The rest is text.
+_PLAIN_TYPES = {**{sql_type: sql_type for sql_type in SALE_TYPES.values()}, "decimal": "double"}
+
 
 @dataclass(frozen=True)
 class LoadTables:
@@ -46,10 +49,15 @@ def restore_deliveries(lines: DataFrame, folder: str) -> None:
 
 
 def describe_csv(spark: SparkSession, uri: str) -> DataFrame:
-    """The row count of headered CSV and each column's type, from the text alone and in one pass."""
-    return validation.infer_column_types(read_csv_text(spark, uri)).selectExpr(
-        "column_name", "position", "inferred_type AS data_type", "true AS nullable", "row_count"
-    )
+    """The row count of headered CSV and each column's type, inferred from every row of the text."""
+    table = read_csv(spark, uri)
+    rows = table.count()
+    columns = [
+        (name, position, _PLAIN_TYPES.get(sql_type.partition("(")[0], "string"), True, rows)
+        for position, (name, sql_type) in enumerate(table.dtypes, start=1)
+    ]
+    schema = "column_name string, position int, data_type string, nullable boolean, row_count bigint"
+    return from_rows(spark, columns, schema)
 
 
 def load_validated(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

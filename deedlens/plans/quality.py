@@ -7,6 +7,7 @@ from deedlens.operators import summaries
 from deedlens.operators.joins import lookup
 from deedlens.operators.ordering import preview
 from deedlens.schema import CELL, COMBINATION, FEATURES, MIN_MARKET_PRICE, SALE_COLUMNS
+from deedlens.scratch import materialize
 from deedlens.sources.tables import read_sales
 
 # Faults that show in a row by itself.
@@ -63,7 +64,7 @@ def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Whole rows are compared only for the few ids that occur more than once.
     repeated_ids = summarize(sales, ["sale_id"], rows="count(*)").where("rows > 1").drop("rows")
-    suspects = lookup(sales, repeated_ids, ["sale_id"], "left_semi")
+    suspects = lookup(sales, materialize(repeated_ids), ["sale_id"], "left_semi")
     per_id = summarize(
         summarize(suspects, SALE_COLUMNS, copies="count(*)"),
         ["sale_id"],

@@ -111,7 +111,7 @@ def before_and_after(spark: SparkSession, data_dir: str) -> DataFrame:
         market_ratio="exp(avg(ln(price_after / price_before)))",
     )
     renovated = pairs.where("yr_renovated_after > yr_renovated_before")
-    return lookup(renovated, market, period).selectExpr(
+    return lookup(renovated, materialize(market), period).selectExpr(
         "house_id",
         "date_after",
         "date_before",

@@ -29,11 +29,6 @@ def read_csv(
     return reader.csv(uri, schema=schema, inferSchema=schema is None)
 
 
-def read_csv_text(spark: SparkSession, uri: str) -> DataFrame:
-    """Read CSV files with every column as text; empty fields are null."""
-    return spark.read.options(**_DIALECT).csv(uri)
-
-
 def write_csv(
     df: DataFrame,
     uri: str,

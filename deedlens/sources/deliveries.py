@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedlens.functions.sql import derive, over, summarize, text
 from deedlens.operators.joins import lookup
-from deedlens.scratch import stage
+from deedlens.scratch import materialize, stage
 from deedlens.sources.tables import BATCH_BYTES
 
 # A restored file with more data lines than this is cut into parts, each written by its own task.
@@ -70,7 +70,8 @@ def number_lines(raw: DataFrame) -> DataFrame:
     )
     # Each part of a restored file has a header, and each of these is line 1.
     line_no = "IF(serial + shift = 1, 1, serial + shift + skipped) AS line_no"
-    return lookup(counted, origins, block, "inner").selectExpr("file_name", line_no, "line_text")
+    placed = lookup(counted, materialize(origins), block, "inner")
+    return placed.selectExpr("file_name", line_no, "line_text")
 
 
 def _with_origin(scan: DataFrame) -> DataFrame:

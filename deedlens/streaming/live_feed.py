@@ -16,7 +16,7 @@ from deedlens.operators.tails import HIGH_TAIL, LOW_TAIL
 from deedlens.plans.feed import CELL_MEASURES, cell_table, priced_sale_changes, sale_changes
 from deedlens.plans.preparation import priced
 from deedlens.schema import CELL
-from deedlens.scratch import materialize, scratch_dir
+from deedlens.scratch import scratch_dir
 from deedlens.sources import files
 from deedlens.sources.tables import read_sales, stream_table
 from deedlens.sources.versioned import VersionedTable
@@ -115,7 +115,7 @@ def price_alerts(
     stored = VersionedTable(spark, files.join(work_dir, "thresholds"), f"zipcode int, {bounds}")
     if not stored.exists():
         stored.replace(alert_thresholds(read_sales(spark, data_dir)))
-    thresholds = materialize(stored.read())
+    thresholds = stored.read()
     _, market_low, market_high = thresholds.where("zipcode IS NULL").first() or (None, None, None)
 
     schema = f"delivery_id bigint, sale_id bigint, zipcode int, price double, {bounds}"

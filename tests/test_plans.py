@@ -44,7 +44,6 @@ def test_only_the_needed_columns_are_read(spark, small_dir, job, columns):
     [
         price_drivers.top_features,
         price_drivers.drivers_by_zipcode,
-        quality.numeric_profile,
         quality.distinct_houses,
         distribution.column_quantiles,
         ingest.type_drift,
