@@ -87,7 +87,9 @@ def _parser() -> argparse.ArgumentParser:
     command("report", _report, "write the price report for a sales CSV", "input", "output_root")
     command("describe", _describe, "count a CSV's rows and infer its column types", "input")
 
-    cluster = command("cluster-report", _cluster_report, "report on ROOT/input in ROOT/output", "root")
+    cluster = command(
+        "cluster-report", _cluster_report, "write the report on ROOT/input to ROOT/output", "root"
+    )
     cluster.add_argument(
         "--restore-from", metavar="URI", help="first restore ROOT/input from a table of CSV lines"
     )

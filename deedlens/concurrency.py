@@ -1,14 +1,26 @@
-"""Run independent Spark actions side by side, so one's last task doesn't idle the cluster."""
+"""Keeping the cluster's cores busy."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """The actions' results, in order. All of them end before the first failure is raised."""
+    """Run independent Spark actions side by side, and return their results in order.
+
+    All of them end before the first failure is raised.
+    """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has far fewer partitions than there are cores, ahead of heavy row work.
+
+    A large table already has partitions enough and is never shuffled for this.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.select().rdd.getNumPartitions() <= cores else scan

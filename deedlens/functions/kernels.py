@@ -17,7 +17,7 @@ def pairwise_moments(values: np.ndarray) -> dict[str, np.ndarray]:
     present = ~np.isnan(values)
     weights = present.astype(float)
     # Unlike the mean, the median isn't dragged off by an outlier that a pair leaves out.
-    centre = np.array([np.median(row[has]) if has.any() else 0 for row, has in zip(values, present)])
+    centre = np.array([np.median(v[has]) if has.any() else 0 for v, has in zip(values, present)])
     offsets = np.where(present, values - centre[:, None], 0.0)
     count = weights @ weights.T
     drift = (offsets @ weights.T) / np.maximum(count, 1)

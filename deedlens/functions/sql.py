@@ -4,7 +4,7 @@ A long formula handed to Spark as one string costs one call into the JVM; built
 operators it costs several per operator.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,12 @@ def array(items: Iterable[object], sql_type: str | None = None) -> str:
     return f"CAST({untyped} AS ARRAY<{sql_type}>)" if sql_type else untyped
 
 
+def number_for(key: str, numbers: Mapping[int, float]) -> str:
+    """Look a whole-number expression up in a short table of doubles; null if it isn't there."""
+    values = array(map(double, numbers.values()), "double")
+    return f"map_from_arrays({array(numbers, 'bigint')}, {values})[{key}]"
+
+
 def over(keys: Sequence[str], order_by: str = "", frame: str = "") -> str:
     """An ``OVER`` clause for the groups of ``keys``."""
     partition = f"PARTITION BY {', '.join(map(quote, keys))}" if keys else ""

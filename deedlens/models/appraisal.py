@@ -1,4 +1,4 @@
-"""Jobs that use the hedonic model: testing it, putting ranges around it, and valuing renovations."""
+"""Jobs that use the hedonic model: a backtest, price ranges, typing errors and renovations."""
 
 import logging
 from datetime import date
@@ -21,6 +21,7 @@ BACKTEST_FROM = date(2015, 1, 1)
 # Testing on the last days of every month keeps the test sales spread over the same market phases.
 LATE_IN_MONTH = "day(sale_date) >= 25"
 RANGE_SHARES = {"low": 0.1, "high": 0.9}
+SUSPECT_FACTOR = 5
 
 # Houses that lack one of the strongest inputs get a range of their own, given enough examples.
 _VAGUE = "zipcode IS NULL OR grade IS NULL"
@@ -66,13 +67,15 @@ def backtest(spark: SparkSession, data_dir: str, test_from: date = BACKTEST_FROM
 def price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """A range that should hold the price eight times in ten, for sales kept out of training.
 
-    The range is the prediction times the 10% and 90% quantiles of price over prediction in training.
+    Its ends are the prediction times the 10% and 90% quantiles of price over prediction among the
+    training sales.
     """
     sales = derive(market_sales(read_sales(spark, data_dir), "sale_date"), vague=_VAGUE)
     training = sales.where(f"NOT {LATE_IN_MONTH}")
     model = HedonicModel.train(training)
     if model is None:
-        return from_rows(spark, [], "sale_id bigint, price double, low_price double, high_price double")
+        copied = "sale_id bigint, price double"
+        return from_rows(spark, [], f"{copied}, low_price double, high_price double")
 
     misses = derive(model.predict(training, "expected"), miss="price / expected")
     kinds = sketch_group_quantiles(misses, "miss", RANGE_SHARES, ["vague"]).collect()
@@ -87,13 +90,34 @@ def price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return tested.selectExpr("sale_id", "price", *ends)
 
 
+def suspect_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market sales whose price looks like it has a digit too many or too few.
+
+    These lie at least five times above or below what the house should fetch. ``likely_price``
+    moves the decimal point to where the price comes closest to that.
+    """
+    sales = market_sales(read_sales(spark, data_dir))
+    if model := HedonicModel.train(sales):
+        expected = model.predict(sales, "expected_price")
+    else:
+        expected = derive(sales, expected_price=double(None))
+    digits = "log10(price / expected_price)"
+    return expected.where(f"abs({digits}) >= log10({SUSPECT_FACTOR})").selectExpr(
+        "sale_id",
+        "zipcode",
+        "price",
+        "expected_price",
+        f"price / pow(10, round({digits})) AS likely_price",
+    )
+
+
 def renovation_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a renovation would add to each listing that has none on record.
 
-    Each house is priced twice, as it is and as if renovated. The model compares renovated sales with
-    like sales of the same zipcode and quarter, so the gain is a premium seen in the market and not
-    a promise; it takes no account of the cost. All figures are null for a house of unknown build
-    year, and if the past sales don't include both kinds of house.
+    Each house is priced twice, as it is and as if renovated. The model compares renovated sales
+    with like sales of the same zipcode and quarter, so the gain is a premium seen in the market and
+    not a promise; it takes no account of the cost. All figures are null for a house of unknown
+    build year, and if the past sales don't include both kinds of house.
     """
     sales = read_sales(spark, data_dir).where("yr_renovated IS NOT NULL AND yr_built IS NOT NULL")
     model = HedonicModel.train(sales, _RENOVATION_TERMS)
@@ -101,7 +125,8 @@ def renovation_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 
     if model and model.training.varies[model.training.columns.index("x_renovated")]:
         as_is = model.predict(derive(listings, yr_renovated="yr_built"), "as_is", "listed_on")
-        priced = model.predict(derive(as_is, yr_renovated="yr_built + 1L"), "renovated", "listed_on")
+        renovated = derive(as_is, yr_renovated="yr_built + 1L")
+        priced = model.predict(renovated, "renovated", "listed_on")
     else:
         priced = derive(listings, as_is=double(None), renovated=double(None))
     return priced.selectExpr(

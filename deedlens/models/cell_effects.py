@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedlens.functions.sql import derive, double, summarize
+from deedlens.functions.sql import derive, double, number_for, summarize
 from deedlens.operators.effects import additive_effects
 from deedlens.operators.gaps import fill_gaps
 from deedlens.operators.joins import lookup
@@ -25,12 +25,12 @@ def zipcode_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's geometric mean price against what its zipcode and build year alone predict."""
     sales = market_sales(read_sales(spark, data_dir), *CELL)
     cells = materialize(summarize(sales, CELL, weight="count(*)", value="avg(ln(price))"))
-    effects = additive_effects(cells, *CELL, axis_values(cells, "yr_built"))
-    fitted = lookup(cells, effects.key_effects, ["zipcode"]).selectExpr(
+    zipcodes, years = additive_effects(cells, *CELL, axis_values(cells, "yr_built"))
+    fitted = lookup(cells, zipcodes, ["zipcode"]).selectExpr(
         *CELL,
         "weight AS sale_count",
         "exp(value) AS typical_price",
-        f"exp(key_effect + {effects.axis_effect}) AS fitted_price",
+        f"exp(key_effect + {number_for('yr_built', years)}) AS fitted_price",
     )
     return derive(fitted, interaction_ratio="typical_price / fitted_price")
 
@@ -38,22 +38,22 @@ def zipcode_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def complete_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate for every cell, learned from the 'known' cells.
 
-    Comparing it with ``observed`` in the 'hidden' cells shows how well it fills the real gaps. Unlike
-    a price copied from a neighbouring year, it averages over all of a zipcode's cells.
+    Comparing it with ``observed`` in the 'hidden' cells shows how well it fills the real gaps.
+    Unlike a price copied from a neighbouring year, it averages over all of a zipcode's cells.
     """
     sales = market_sales(read_sales(spark, data_dir), *CELL)
     cells = materialize(summarize(sales, CELL, sales="count(*)", observed="avg(price)"))
     years = axis_values(cells, "yr_built")
     weight = f"1 / (1 / sales + 1 / {_MAX_CELL_WEIGHT})"
     known = derive(cells.where(f"NOT {HIDDEN}"), weight=weight, value="ln(observed)")
-    effects = additive_effects(known, *CELL, years, _ZIPCODE_SHRINKAGE, _YEAR_SMOOTHING)
-    estimate = double(None) if known.isEmpty() else f"exp(nvl(key_effect, 0) + {effects.axis_effect})"
+    zipcodes, levels = additive_effects(known, *CELL, years, _ZIPCODE_SHRINKAGE, _YEAR_SMOOTHING)
+    level = double(None) if zipcodes.isEmpty() else number_for("yr_built", levels)
 
-    located = lookup(cells, effects.key_effects, ["zipcode"])
+    located = lookup(cells, zipcodes, ["zipcode"])
     grid = fill_gaps(located, ["zipcode", "key_effect"], "yr_built", "observed", steps=years)
     return grid.selectExpr(
         *CELL,
         f"IF(source != yr_built, 'gap', IF({HIDDEN}, 'hidden', 'known')) AS cell_kind",
         "IF(source = yr_built, observed, NULL) AS observed",
-        f"{estimate} AS estimate",
+        f"exp(nvl(key_effect, 0) + {level}) AS estimate",
     )

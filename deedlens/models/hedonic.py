@@ -6,14 +6,15 @@ a date without training sales takes the level of the last quarter before it that
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from deedlens.concurrency import in_parallel
 from deedlens.functions.calendar import quarter_number
-from deedlens.functions.sql import derive, double, summarize
+from deedlens.functions.sql import array, derive, double, summarize
 from deedlens.models.linear import LinearFit, ridge
-from deedlens.operators.effects import AdditiveEffects, additive_effects
+from deedlens.operators.effects import additive_effects
 from deedlens.operators.joins import lookup
 from deedlens.operators.reshape import axis_values
 from deedlens.operators.scatter import Scatter, scatter
@@ -51,8 +52,8 @@ class HedonicModel:
     filled_terms: Mapping[str, str]
     training: Scatter
     fit: LinearFit
-    effects: AdditiveEffects
-    quarters: list[int]
+    zipcode_effects: DataFrame
+    quarter_levels: Mapping[int, float]
 
     @classmethod
     def train(cls, sales: DataFrame, terms: Mapping[str, str] = TERMS) -> "HedonicModel | None":
@@ -80,17 +81,23 @@ class HedonicModel:
         effects = additive_effects(
             residuals, "zipcode", "quarter", quarters, _ZIPCODE_SHRINKAGE, _QUARTER_SMOOTHING
         )
-        return cls(filled, total, fit, effects, quarters)
+        return cls(filled, total, fit, *effects)
 
     def predict(self, houses: DataFrame, name: str, day: str = "sale_date") -> DataFrame:
         """Add the median price expected on ``day``, kept within the range of training prices."""
-        known = " ".join(f"WHEN quarter >= {q} THEN {q}" for q in reversed(self.quarters))
-        located = lookup(houses, self.effects.key_effects, ["zipcode"])
-        quarter = f"nvl({quarter_number(day)}, {self.quarters[-1]})"
-        dated = derive(located, quarter=quarter, **self.filled_terms)
-        inputs = derive(dated, quarter=f"CASE {known} ELSE {self.quarters[0]} END")
-
-        log_price = f"{self.fit.sql()} + nvl(key_effect, 0) + {self.effects.axis_effect}"
+        inputs = derive(lookup(houses, self.zipcode_effects, ["zipcode"]), **self.filled_terms)
+        log_price = f"{self.fit.sql()} + nvl(key_effect, 0) + {self._market_level(day)}"
         lowest, highest = double(self.training.low[0]), double(self.training.high[0])
         price = f"exp(least(greatest({log_price}, {lowest}), {highest}))"
         return derive(inputs, **{name: price}).select(*houses.columns, name)
+
+    def _market_level(self, day: str) -> str:
+        """The level on a day as an SQL expression; an unknown day counts as the latest."""
+        first, last = min(self.quarter_levels), max(self.quarter_levels)
+        levels = accumulate(
+            range(first + 1, last + 1),
+            lambda before, quarter: self.quarter_levels.get(quarter, before),
+            initial=self.quarter_levels[first],
+        )
+        place = f"greatest(least({quarter_number(day)}, {last}) - {first}, 0)"
+        return f"{array(map(double, levels))}[{place}]"

@@ -4,6 +4,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
+from deedlens.concurrency import on_all_cores
 from deedlens.functions.sql import array, derive, double, over, summarize
 from deedlens.operators.joins import lookup
 from deedlens.plans.preparation import market_sales
@@ -11,7 +12,10 @@ from deedlens.schema import FEATURES
 from deedlens.scratch import materialize
 from deedlens.sources.tables import from_rows, read_sales
 
-INPUTS = {**{name: f"nanvl({name}, NULL)" for name in FEATURES}, "sale_date": "unix_date(sale_date)"}
+INPUTS = {
+    **{name: f"nanvl({name}, NULL)" for name in FEATURES},
+    "sale_date": "unix_date(sale_date)",
+}
 HELD_OUT = "nvl(day(sale_date) >= 25, false)"
 FOREST = {
     "numTrees": 8,
@@ -55,10 +59,10 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = materialize(summarize(sales.where("NOT held_out"), ["zipcode"], level=level))
     inputs = {name: f"nvl({sql}, {double(typical[name] or 0)})" for name, sql in INPUTS.items()}
     inputs["zipcode"] = "nvl(level, 0)"
-    rows = lookup(sales, levels, ["zipcode"]).selectExpr(
+    rows = lookup(on_all_cores(sales), levels, ["zipcode"]).selectExpr(
         "sale_id", "label", "held_out", f"{array(inputs.values())} AS inputs"
     )
-    training = rows.where("NOT held_out").select("label", array_to_vector("inputs").alias("features"))
+    training = rows.where("NOT held_out").withColumn("features", array_to_vector("inputs"))
     forest = RandomForestRegressor(**FOREST).fit(training)
 
     intact, *shuffled = _shuffled_errors(forest, rows.where("held_out"), typical.test_count)
@@ -71,7 +75,9 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_rows(spark, results, _SCHEMA)
 
 
-def _shuffled_errors(forest: RandomForestRegressionModel, test: DataFrame, size: int) -> list[float]:
+def _shuffled_errors(
+    forest: RandomForestRegressionModel, test: DataFrame, size: int
+) -> list[float]:
     """The mean squared error as is, and then with each input shuffled, from a single pass."""
     distinct = summarize(test, ["sale_id", "label", "inputs"], copies="count(*)")
     drawn = derive(distinct, draw="xxhash64(sale_id, label, inputs)")
@@ -80,7 +86,7 @@ def _shuffled_errors(forest: RandomForestRegressionModel, test: DataFrame, size:
     paired = derive(buckets, donor=f"nvl(lead(inputs) {in_turn}, first(inputs) {in_turn})")
 
     variants = derive(paired, slot=f"explode(sequence(-1, {len(INPUTS) - 1}))")
-    mixed = array(f"IF(slot = {slot}, donor[{slot}], inputs[{slot}])" for slot in range(len(INPUTS)))
+    mixed = array(f"IF(slot = {i}, donor[{i}], inputs[{i}])" for i in range(len(INPUTS)))
     vectors = derive(variants, inputs=mixed).withColumn("features", array_to_vector("inputs"))
     error = "sum(copies * pow(prediction - label, 2)) / sum(copies)"
     errors = summarize(forest.transform(vectors), ["slot"], error=error)

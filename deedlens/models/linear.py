@@ -68,7 +68,9 @@ def forward_selection(rows: Scatter, steps: int) -> list[tuple[str, float]]:
 
     def without(place: int) -> np.ndarray:
         own = unexplained[place]
-        return unexplained - np.outer(own, own) / own[place] if own[place] > COLLINEAR else unexplained
+        if own[place] <= COLLINEAR:
+            return unexplained
+        return unexplained - np.outer(own, own) / own[place]
 
     def preference(place: int) -> tuple[float, str]:
         return -round(float(1 - without(place)[0, 0]), 9), rows.columns[place].lower()

@@ -43,7 +43,8 @@ def price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
         r_squared = 1 - fit.squared_error(summary) / summary.products[0, 0]
         for term, error in zip(coefficients.items(), linear.standard_errors(summary, fit)):
             terms.append((*term, error, r_squared, summary.count))
-    schema = "term string, coefficient double, std_error double, r_squared double, sale_count bigint"
+    schema = """term string, coefficient double, std_error double, r_squared double,
+                sale_count bigint"""
     return from_rows(spark, terms, schema)
 
 

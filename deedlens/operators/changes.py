@@ -1,10 +1,14 @@
-"""Change sets: at most one row per key, which replaces that key's rows or, if ``deleted``, ends them."""
+"""Change sets, and keeping tables and their totals up to date with them.
+
+A change set has at most one row per key. It replaces that key's rows or, if ``deleted``, ends them.
+"""
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from deedlens.functions.sql import quote, summarize
+from deedlens.functions.sql import derive, quote, summarize
 from deedlens.operators.joins import lookup
 
 
@@ -27,38 +31,39 @@ def apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> D
     return unchanged.unionByName(changes.where("NOT deleted").select(*map(quote, rows.columns)))
 
 
-def summary_changes(
-    rows: DataFrame,
-    changes: DataFrame,
-    keys: Sequence[str],
+def total_changes(
+    totals: DataFrame,
+    removed: DataFrame,
+    added: DataFrame,
     groups: Sequence[str],
-    measures: Mapping[str, str],
+    amounts: Mapping[str, str],
     also_touched: DataFrame | None = None,
 ) -> DataFrame:
-    """The change set for a summary of ``rows`` by ``groups``, given a change set for the rows.
+    """The change set for a table of ``totals`` by ``groups``, when rows are removed and added.
 
-    It covers the groups that lose or gain a row, and those in ``also_touched``; emptied groups are
-    ``deleted``. Each measure is a single SQL aggregate call. Touched groups are summed afresh, not
-    adjusted: that can be repeated safely, and a withdrawn extreme value leaves no rounding residue.
+    ``amounts`` maps each total to the SQL for one row's share of it. Use whole numbers or decimals,
+    so that a removed row leaves nothing behind, and let every row count towards one of them: a
+    group is ``deleted`` once all its totals are 0. Only groups that lose or gain a row, and those
+    in ``also_touched``, are in the result.
     """
-    changed_keys = changes.selectExpr(*map(quote, keys), "true AS _touched")
-    old = lookup(rows, changed_keys, keys).selectExpr("*", "_touched IS NULL AS _current")
-    new = changes.selectExpr(*map(quote, rows.columns), "true AS _touched", "NOT deleted AS _current")
-    both = old.unionByName(new)
+
+    def signed(rows: DataFrame, sign: str) -> DataFrame:
+        shares = [f"{sign}({sql}) AS {quote(name)}" for name, sql in amounts.items()]
+        return rows.selectExpr(*map(quote, groups), *shares, "true AS _touched")
+
+    parts = [totals, signed(removed, "-"), signed(added, "+")]
     if also_touched is not None:
-        marks = also_touched.selectExpr(*map(quote, groups), "true AS _touched", "false AS _current")
-        both = both.unionByName(marks, allowMissingColumns=True)
-    summary = summarize(
-        both,
-        groups,
-        **{name: f"{sql} FILTER (WHERE _current)" for name, sql in measures.items()},
-        deleted="NOT bool_or(_current)",
-        _touched="bool_or(_touched)",
-    )
-    return summary.where("_touched").drop("_touched")
-
-
-def _one_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: str) -> DataFrame:
+        parts.append(also_touched.selectExpr(*map(quote, groups), "true AS _touched"))
+    entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    sums = {name: f"nvl(sum({quote(name)}), 0)" for name in amounts}
+    touched = summarize(entries, groups, **sums, _touched="bool_or(_touched)").where("_touched")
+    emptied = " AND ".join(f"{quote(name)} = 0" for name in amounts)
+    return derive(touched.drop("_touched"), deleted=emptied)
+
+
+def _one_per_key(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: str
+) -> DataFrame:
     rest = ", ".join(quote(column) for column in df.columns if column not in keys)
     order = ", ".join(map(quote, order_by))
     chosen = summarize(df, keys, _row=f"{pick}(struct({rest}), struct({order}))")

@@ -30,7 +30,9 @@ def flag(df: DataFrame, name: str, condition: str) -> DataFrame:
     return derive(df, **{name: f"IF({condition}, 1, 0)"})
 
 
-def fill_constant(df: DataFrame, value: float = 0, columns: Sequence[str] | None = None) -> DataFrame:
+def fill_constant(
+    df: DataFrame, value: float = 0, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Replace null and NaN in numeric columns. Types and all other columns stay as they are."""
     return df.fillna(value, None if columns is None else [quote(column) for column in columns])
 

@@ -57,7 +57,7 @@ def nearest_centre(centres: np.ndarray, columns: Sequence[str]) -> str:
 
 
 def _starting_centres(points: DataFrame, columns: Sequence[str], k: int, seed: int) -> np.ndarray:
-    corners = {f"_box{i}": f"floor({quote(name)} / {_BOX_WIDTH}D)" for i, name in enumerate(columns)}
+    corners = {f"_box{i}": f"floor({quote(c)} / {_BOX_WIDTH}D)" for i, c in enumerate(columns)}
     means = {column: f"avg({quote(column)})" for column in columns}
     boxes = summarize(derive(points, **corners), list(corners), _rows="count(*)", **means)
     # A fixed row order makes the seeded start the same however the input was partitioned.

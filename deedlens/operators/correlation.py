@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from itertools import combinations
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 
 from deedlens.functions import statistics
-from deedlens.functions.sql import array, derive, double, over, quote, summarize, text
+from deedlens.functions.sql import array, derive, double, over, quote, summarize
 from deedlens.functions.statistics import unit_interval
 from deedlens.operators.joins import lookup
 from deedlens.operators.moments import CORRELATION, all_pair_moments, moments_of, target_moments
@@ -39,19 +40,23 @@ def correlations(
 def dense_correlations(df: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
     """``correlations`` over a whole table without nulls or NaN, at little more than scan cost."""
     offsets, _ = recentre(df, [target, *features])
-
-    def product(i: int, j: int) -> str:
-        return f"(sum(_d{i} * _d{j}) - try_divide(sum(_d{i}) * sum(_d{j}), count(*)))"
-
-    entries = array(
-        f"struct({text(feature)} AS feature, {product(i, i)} AS ss_x, {product(i, 0)} AS sp)"
-        for i, feature in enumerate(features, start=1)
+    places = range(1, len(features) + 1)
+    sums = summarize(
+        offsets,
+        n="count(*)",
+        y="sum(_d0)",
+        yy="sum(_d0 * _d0)",
+        xs=array((f"sum(_d{i})" for i in places), "double"),
+        xx=array((f"sum(_d{i} * _d{i})" for i in places), "double"),
+        xy=array((f"sum(_d{i} * _d0)" for i in places), "double"),
     )
-    sums = summarize(offsets, pair_count="count(*)", ss_y=product(0, 0), entries=entries)
-    # The origin is one of the rows, so a constant column's offsets and ss are exactly zero.
-    ratio = unit_interval("nanvl(try_divide(sp, sqrt(ss_x) * sqrt(ss_y)), NULL)")
-    return sums.selectExpr("pair_count", "ss_y", "inline(entries)").selectExpr(
-        "feature", "pair_count", f"{ratio} AS correlation"
+    # The origin is one of the rows, so a constant column's offsets and spread are exactly zero.
+    spreads = "sqrt(xx[slot] - x * x / n) * sqrt(yy - y * y / n)"
+    ratio = f"nanvl(try_divide(xy[slot] - x * y / n, {spreads}), NULL)"
+    return derive(sums.selectExpr("*", "posexplode(xs) AS (slot, x)"), ratio=ratio).selectExpr(
+        f"{slot_name(features)} AS feature",
+        "n AS pair_count",
+        f"{unit_interval('ratio')} AS correlation",
     )
 
 
@@ -61,7 +66,9 @@ def rank_features(scores: DataFrame, decimals: int = 9, keys: Sequence[str] = ()
     Correlations are compared after rounding, so that summation order can't decide a tie. A window
     holds one row per feature, however long the table was.
     """
-    order = f"round(correlation, {decimals}) DESC NULLS LAST, lower(feature), feature"
+    # lower() would load Unicode case tables, which takes each JVM longer than the whole ranking.
+    name = f"translate(feature, '{ascii_uppercase}', '{ascii_lowercase}')"
+    order = f"round(correlation, {decimals}) DESC NULLS LAST, {name}, feature"
     return derive(scores, position=f"row_number() {over(keys, order)}")
 
 

@@ -1,15 +1,15 @@
 """How much of the variation in a value its groupings explain."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from deedlens.concurrency import on_all_cores
 from deedlens.functions.kernels import absorbed_equations
-from deedlens.functions.sql import array, derive, double, quote, summarize
+from deedlens.functions.sql import array, derive, double, number_for, quote, summarize
 from deedlens.functions.statistics import sample_std_dev
 from deedlens.operators.moments import moments_of, pool_moments
 from deedlens.operators.ordering import running_total
@@ -29,7 +29,8 @@ def variance_between(df: DataFrame, keys: Sequence[str], factor: str, value: str
     ``level_spread`` is the sample deviation of the level means. It, ``explained_share`` and
     ``f_statistic`` are null for a single level, the latter two also without variation to explain.
     """
-    levels = summarize(present(df, value), [*keys, factor], n="count(*)", **moments_of(quote(value)))
+    rows = present(df, value)
+    levels = summarize(rows, [*keys, factor], n="count(*)", **moments_of(quote(value)))
     pooled = pool_moments(
         levels,
         keys,
@@ -61,7 +62,7 @@ def pair_effects(df: DataFrame, features: Sequence[str], value: str) -> DataFram
     def member(names: Sequence[str]) -> str:
         return f"_values[{array(features.index(name) for name in names)}[slot]]"
 
-    repeated = rows.selectExpr(
+    repeated = on_all_cores(rows).selectExpr(
         f"{array(f'double({quote(feature)})' for feature in features)} AS _values",
         f"{quote(value)} - {double(overall.mean_y)} AS excess",
     ).selectExpr("*", f"explode({array(range(len(pairs)))}) AS slot")
@@ -105,14 +106,6 @@ def band_means(df: DataFrame, features: Sequence[str], target: str, bands: int =
     return curves.selectExpr(f"{slot_name(features)} AS feature", "* EXCEPT (slot)")
 
 
-@dataclass(frozen=True)
-class AdditiveEffects:
-    """A cell's fitted value is its key's ``key_effect`` plus the SQL expression ``axis_effect``."""
-
-    key_effects: DataFrame
-    axis_effect: str
-
-
 def additive_effects(
     cells: DataFrame,
     key: str,
@@ -120,8 +113,10 @@ def additive_effects(
     steps: Sequence[int],
     shrinkage: float = 0.0,
     smoothing: float = 0.0,
-) -> AdditiveEffects:
-    """Fit the cells' ``value`` by an effect per key plus one per axis step, weighted by ``weight``.
+) -> tuple[DataFrame, dict[int, float]]:
+    """Fit the cells' ``value``, weighted by ``weight``, by an effect per key plus one per step.
+
+    Returns a table with each key's ``key_effect``, and the effects of the steps.
 
     The keys may be many, so the tasks solve their effects out, leaving one equation per step. That
     gives the exact least-squares fit in two passes over ``cells`` instead of iterating towards it.
@@ -156,9 +151,10 @@ def additive_effects(
 
     rises = np.diff(np.eye(size), axis=0) / np.sqrt(np.diff(np.array(steps, dtype=float)))[:, None]
     effects = _solve_semidefinite(system[:, :size] + smoothing * rises.T @ rises, system[:, size])
-    axis_effect = f"{array(map(double, effects), 'double')}[{place}]"
-    key_effect = f"sum(weight * (value - {axis_effect})) / (sum(weight) + {double(shrinkage)})"
-    return AdditiveEffects(materialize(summarize(cells, [key], key_effect=key_effect)), axis_effect)
+    step_effects = dict(zip(steps, effects.tolist()))
+    residuals = derive(cells, value=f"value - {number_for(quote(axis), step_effects)}")
+    key_effect = f"sum(weight * value) / (sum(weight) + {double(shrinkage)})"
+    return materialize(summarize(residuals, [key], key_effect=key_effect)), step_effects
 
 
 def _solve_semidefinite(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:

@@ -38,7 +38,7 @@ def nearest_points(
     top, *lower = _levels(leaves, keys, k)
 
     # The points beside a query on the curve give it a first reach, which is usually close to final.
-    beside = f"sort_array(transform(_contents, point -> {_squared('point.y - _y', 'point.x - _x')}))"
+    beside = f"sort_array(transform(_contents, p -> {_squared('p.y - _y', 'p.x - _x')}))"
     asked = leaves.selectExpr(*map(quote, keys), "_contents", "inline(_queries)")
     asked = derive(asked, _reach=f"get({beside}, {k - 1})").drop("_contents")
 
@@ -53,7 +53,11 @@ def nearest_points(
 
 
 def _leaves(
-    queries: DataFrame, points: DataFrame, query_id: str, keys: Sequence[str], payload: Sequence[str]
+    queries: DataFrame,
+    points: DataFrame,
+    query_id: str,
+    keys: Sequence[str],
+    payload: Sequence[str],
 ) -> DataFrame:
     """Sort points and queries together along the curve, and cut the sequence into short runs."""
     placed = [*map(quote, keys), f"{z_order('y', 'x')} AS _curve"]
@@ -107,7 +111,7 @@ def _levels(leaves: DataFrame, keys: Sequence[str], k: int) -> list[DataFrame]:
 
 
 def _boxes_in_reach(opened: DataFrame, k: int) -> DataFrame:
-    """The boxes just uncovered that a query must open, with its reach shortened by what they show."""
+    """Shorten each query's reach by the boxes just uncovered, and keep those still within it."""
     near = _squared("greatest(_top - _y, _y - _bottom, 0)", "greatest(_left - _x, _x - _right, 0)")
     far = _squared("greatest(_y - _top, _bottom - _y)", "greatest(_x - _left, _right - _x)")
     shortest = f"least(_reach, min(IF(_size >= {k}, {far}, NULL)) {over(['_query'])})"

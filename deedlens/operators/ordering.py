@@ -90,7 +90,8 @@ def running_total(df: DataFrame, keys: Sequence[str], order_by: str, weight: str
     pieces = summarize(sliced, piece, **{weight: f"sum({amount})"})
     starts = derive(pieces, _start=before(keys, "_slice"), weight_total=total).drop(weight)
     started = lookup(sliced, materialize(starts), piece)
-    return derive(started, weight_before=f"_start + {before(piece, order)}").drop("_slice", "_start")
+    summed = derive(started, weight_before=f"_start + {before(piece, order)}")
+    return summed.drop("_slice", "_start")
 
 
 def groups_fit_one_task(df: DataFrame, keys: Sequence[str]) -> bool:

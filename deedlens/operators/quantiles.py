@@ -78,7 +78,8 @@ def sketch_columns(df: DataFrame, columns: Sequence[str], shares: Sequence[float
         for slot, name in enumerate(columns)
     }
     merges = array(f"kll_merge_agg_double({sketch}, {_KLL_SIZE})" for sketch in builds)
-    lanes = summarize(derive(df, _lane=f"spark_partition_id() % {_MERGE_LANES}"), ["_lane"], **builds)
+    in_lanes = derive(df, _lane=f"spark_partition_id() % {_MERGE_LANES}")
+    lanes = summarize(in_lanes, ["_lane"], **builds)
     sketches = summarize(lanes, merged=merges).selectExpr("posexplode(merged) AS (slot, sketch)")
     count = "kll_sketch_get_n_double(sketch)"
     values = f"kll_sketch_get_quantile_double(sketch, {array(map(double, shares))})"
@@ -97,7 +98,8 @@ def sketch_group_quantiles(
     A KLL sketch takes its full size even for a few values, so groups get Greenwald-Khanna
     summaries, which grow with their data.
     """
-    values = f"percentile_approx({quote(value)}, {array(map(double, shares.values()))}, {_GK_ACCURACY})"
+    wanted = array(map(double, shares.values()))
+    values = f"percentile_approx({quote(value)}, {wanted}, {_GK_ACCURACY})"
     rows = present(df, value).coalesce(_MAX_GK_PARTS)
     sketched = summarize(rows, keys, value_count="count(*)", _values=values)
     picks = [f"_values[{place}] AS {quote(name)}" for place, name in enumerate(shares)]

@@ -39,12 +39,12 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def diagnose_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Add each line's first fault as ``reason``, its ``field_count`` and the leftmost ``bad_column``.
+    """Add each line's first fault as ``reason``, its ``field_count`` and leftmost ``bad_column``.
 
     The reasons are 'blank', 'field_count', 'missing_id' and 'bad_value'; a sound line has none.
     This looks at every field on its own, so run it only on what ``parse_lines`` turned down.
     """
-    fields = f"transform({csv_text.split_fields('line_text')}, field -> {csv_text.unquote('field')})"
+    fields = f"transform({csv_text.split_fields('line_text')}, raw -> {csv_text.unquote('raw')})"
     unfit = " ".join(
         f"WHEN place IN ({', '.join(map(str, places))}) THEN NOT {csv_text.fits('field', sql_type)}"
         for sql_type in csv_text.SPELLINGS
@@ -52,10 +52,11 @@ def diagnose_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
     faults = f"transform(_fields, (field, place) -> field IS NOT NULL AND CASE {unfit} END)"
     first_fault = f"get({array(map(text, types))}, int(array_position({faults}, true)) - 1)"
+    complete = f"size(_fields) = {len(types)} AND _fields[0] IS NOT NULL"
     checked = derive(
         _computed_once(lines, "_fields", fields),
         field_count="size(_fields)",
-        bad_column=f"IF(size(_fields) = {len(types)} AND _fields[0] IS NOT NULL, {first_fault}, NULL)",
+        bad_column=f"IF({complete}, {first_fault}, NULL)",
     )
     reason = f"""CASE WHEN trim(line_text) = '' THEN 'blank'
                       WHEN field_count != {len(types)} THEN 'field_count'

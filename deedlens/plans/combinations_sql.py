@@ -49,12 +49,14 @@ FROM means m JOIN bounds b ON m.zipcode IS NOT DISTINCT FROM b.zipcode
 WHERE avg_price <= low OR avg_price >= high"""
 
 COMBINATION_TOTALS = f"""
-SELECT grouping(bedrooms, bathrooms, sqft_living)::INT AS left_out, bedrooms, bathrooms, sqft_living,
+SELECT grouping(bedrooms, bathrooms, sqft_living)::INT AS left_out,
+       bedrooms, bathrooms, sqft_living,
        count(*) AS sale_count, avg(price) AS avg_price, stddev_samp(price) AS price_std_dev
 FROM ({PRICED_SALES}) GROUP BY CUBE (bedrooms, bathrooms, sqft_living) HAVING count(*) > 0"""
 
 _PAIR_SUMS = " UNION ALL ".join(
-    f"""SELECT '{a}' AS feature_a, '{b}' AS feature_b, count(*) AS group_count, sum(part) AS explained
+    f"""SELECT '{a}' AS feature_a, '{b}' AS feature_b,
+               count(*) AS group_count, sum(part) AS explained
         FROM (SELECT count(*) * pow(avg(price) - (SELECT mean FROM overall), 2) AS part
               FROM priced GROUP BY "{a}", "{b}")"""
     for a, b in combinations(PAIRED_FEATURES, 2)
@@ -71,7 +73,8 @@ SELECT feature_a, feature_b, group_count, explained / total AS explained_share,
 FROM ({_PAIR_SUMS}), overall"""
 
 ROOM_MARGINAL_PRICE = f"""
-SELECT *, (avg_price - lag(avg_price) OVER w) / (room_count - lag(room_count) OVER w) AS gain_per_room
+SELECT *, (avg_price - lag(avg_price) OVER w) / (room_count - lag(room_count) OVER w)
+            AS gain_per_room
 FROM (SELECT feature, x AS room_count, count(*) AS sale_count, avg(price) AS avg_price
       FROM {stacked("house_sales", ROOMS)} WHERE price IS NOT NULL AND x IS NOT NULL GROUP BY ALL)
 WINDOW w AS (PARTITION BY feature ORDER BY room_count)"""

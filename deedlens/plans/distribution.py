@@ -52,7 +52,8 @@ def column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["price", *FEATURES]
     shares = [percent / 100 for percent in PERCENTS]
     sketched = sketch_columns(read_sales(spark, data_dir), columns, shares)
-    return sketched.selectExpr("*", f"posexplode({array(PERCENTS)}) AS (place, percent)").selectExpr(
+    listed = sketched.selectExpr("*", f"posexplode({array(PERCENTS)}) AS (place, percent)")
+    return listed.selectExpr(
         "column_name", "percent", "value_count", "quantiles[place] AS quantile_value"
     )
 

@@ -16,7 +16,8 @@ PRICES_TO_CHECK = """
 SELECT sale_id, house_id, zipcode, price FROM house_sales WHERE price <= 1000 OR price >= 3000000"""
 
 GRADE_PRICE_STATS = """
-SELECT grade, count(price) AS sale_count, avg(price) AS avg_price, stddev_samp(price) AS price_std_dev
+SELECT grade, count(price) AS sale_count, avg(price) AS avg_price,
+       stddev_samp(price) AS price_std_dev
 FROM house_sales GROUP BY grade"""
 
 WATERFRONT_PREMIUM = """

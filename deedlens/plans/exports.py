@@ -12,7 +12,9 @@ from deedlens.sources.tables import read_sales, read_table
 EXPORT_ORDER = ("zipcode", "yr_built", "sale_id", "price")
 
 
-def export_sorted_sales(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def export_sorted_sales(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Write all sales as many files that, taken in name order, are sorted by zipcode."""
     sales = read_sales(spark, data_dir).select(*EXPORT_ORDER)
     numbered = number_rows(sales, ascending(*EXPORT_ORDER)).select("position", *EXPORT_ORDER)

@@ -1,10 +1,8 @@
 """The results of ``exports`` in DuckDB SQL."""
 
 EXPORT_SORTED_SALES = """
-SELECT row_number() OVER (ORDER BY zipcode NULLS LAST, yr_built NULLS LAST, sale_id, price NULLS LAST)
-         AS position,
-       zipcode, yr_built, sale_id, price
-FROM house_sales"""
+SELECT row_number() OVER w AS position, zipcode, yr_built, sale_id, price FROM house_sales
+WINDOW w AS (ORDER BY zipcode NULLS LAST, yr_built NULLS LAST, sale_id, price NULLS LAST)"""
 
 EXPORT_LISTINGS = "SELECT * REPLACE (nullif(remarks, '') AS remarks) FROM house_listings"
 

@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedlens.functions.sql import summarize
-from deedlens.operators.changes import latest_per_key, summary_changes
+from deedlens.functions.calendar import hours_between, utc_week_start
+from deedlens.functions.sql import derive, summarize
+from deedlens.operators.changes import latest_per_key, total_changes
+from deedlens.operators.joins import lookup
 from deedlens.plans.preparation import priced
 from deedlens.schema import CELL, SALE_COLUMNS, SALE_TYPES, ddl
 from deedlens.scratch import materialize, scratch_dir
@@ -14,37 +16,51 @@ from deedlens.sources.tables import read_sales, read_table
 from deedlens.sources.versioned import VersionedTable
 
 PRECEDENCE = ("revision", "delivery_id")
+DELAY_HOURS = hours_between("recorded_at", "received_at")
+LATE_AFTER_HOURS = 72
 CELL_SALE_COLUMNS = ("sale_id", *CELL, "price")
-CELL_MEASURES = {"sale_count": "count(*)", "avg_price": "avg(price)"}
+
+# Stored totals are decimals, so that taking a price out again restores them exactly.
+EXACT_PRICE = "CAST(price AS DECIMAL(38, 10))"
+CELL_AMOUNTS = {"sale_count": "1L", "price_total": EXACT_PRICE}
+MEAN_PRICE = "try_divide(double(price_total), sale_count)"
 
 
 def sale_changes(feed: DataFrame, columns: Sequence[str] = SALE_COLUMNS) -> DataFrame:
-    """The change set of a feed: per sale, the greatest revision and then delivery, whenever sent."""
+    """A feed's change set: per sale, the greatest revision wins, then the greatest delivery id."""
     deliveries = feed.selectExpr(*PRECEDENCE, *columns, "voided AS deleted")
     return latest_per_key(deliveries, ["sale_id"], PRECEDENCE)
 
 
 def priced_sale_changes(feed: DataFrame) -> DataFrame:
-    """``sale_changes`` as the price matrix sees them: a sale that loses its price leaves its cell."""
+    """``sale_changes`` for the price matrix: a sale that loses its price leaves its cell."""
     changes = sale_changes(feed, CELL_SALE_COLUMNS)
     return changes.selectExpr(*CELL_SALE_COLUMNS, "deleted OR price IS NULL AS deleted")
 
 
 def cell_table(spark: SparkSession, root: str) -> VersionedTable:
     """The stored price matrix: one row per zipcode and build year that has a priced sale."""
-    schema = "zipcode int, yr_built int, sale_count bigint, avg_price double"
+    schema = "zipcode int, yr_built int, sale_count bigint, price_total decimal(38, 10)"
     return VersionedTable(spark, files.join(root, "price_cells"), schema, CELL)
 
 
+def mean_cells(cells: DataFrame) -> DataFrame:
+    """Stored cells with their ``sale_count`` and ``avg_price``."""
+    return cells.selectExpr(*CELL, "sale_count", f"{MEAN_PRICE} AS avg_price")
+
+
 def refresh_cells(cells: VersionedTable, sales: DataFrame, feed: DataFrame) -> None:
-    """Upsert the cells that a feed touches and remove emptied ones. Repeating this is harmless.
+    """Upsert the cells that a feed touches, and remove emptied ones.
 
-    ``feed`` holds everything since ``sales``. It may have grown since it was last applied, so the
-    cells of its outdated deliveries count as touched too.
+    The table's first version summarises ``sales``, and ``feed`` holds everything since. Counting
+    from that version makes a repeat harmless. The feed may have grown since it was last applied,
+    so the cells of its outdated deliveries count as touched too.
     """
     changes = materialize(priced_sale_changes(feed))
-    rows = priced(sales).select(*CELL_SALE_COLUMNS)
-    cells.merge(summary_changes(rows, changes, ["sale_id"], CELL, CELL_MEASURES, also_touched=feed))
+    counted = priced(sales).select(*CELL_SALE_COLUMNS)
+    removed = lookup(counted, changes.select("sale_id"), ["sale_id"], "left_semi")
+    added = changes.where("NOT deleted")
+    cells.merge(total_changes(cells.read(before=1), removed, added, CELL, CELL_AMOUNTS, feed))
 
 
 def merge_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -60,15 +76,16 @@ def merge_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 def refresh_price_matrix(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Update the stored price matrix from the feed, and list each cell without and with the feed."""
+    """Update the stored price matrix from the feed, and list each cell before and after."""
     sales = read_sales(spark, data_dir)
     cells = cell_table(spark, work_dir or scratch_dir(spark))
     if not cells.exists():
-        cells.replace(summarize(priced(sales), CELL, **CELL_MEASURES))
+        totals = {name: f"sum({amount})" for name, amount in CELL_AMOUNTS.items()}
+        cells.replace(summarize(priced(sales), CELL, **totals))
     refresh_cells(cells, sales, read_table(spark, data_dir, "sale_feed"))
 
-    old = cells.read(before=1).toDF(*CELL, "old_count", "old_avg_price")
-    new = cells.read().toDF(*CELL, "new_count", "new_avg_price")
+    old = mean_cells(cells.read(before=1)).toDF(*CELL, "old_count", "old_avg_price")
+    new = mean_cells(cells.read()).toDF(*CELL, "new_count", "new_avg_price")
     return summarize(
         old.unionByName(new, allowMissingColumns=True),
         CELL,
@@ -77,3 +94,27 @@ def refresh_price_matrix(
         new_count="nvl(max(new_count), 0)",
         new_avg_price="max(new_avg_price)",
     )
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the feed brought in each UTC week of arrival, and how long it took to arrive.
+
+    ``bad_clock_count`` counts deliveries without a sending time or with one after their arrival;
+    they are left out of the delays.
+    """
+    deliveries = derive(
+        read_table(spark, data_dir, "sale_feed"),
+        week_start=utc_week_start("received_at"),
+        delay=f"IF(recorded_at <= received_at, {DELAY_HOURS}, NULL)",
+    )
+    return summarize(
+        deliveries,
+        ["week_start"],
+        report_count="count_if(NOT voided AND revision <= 1)",
+        correction_count="count_if(NOT voided AND revision > 1)",
+        withdrawal_count="count_if(voided)",
+        late_count=f"count_if(delay > {LATE_AFTER_HOURS})",
+        bad_clock_count="count_if(delay IS NULL)",
+        avg_delay_hours="avg(delay)",
+        max_delay_hours="max(delay)",
+    )

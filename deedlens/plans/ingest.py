@@ -1,14 +1,14 @@
-"""Loading delivered sale CSV files, so that a damaged line can't turn a numeric column into text."""
+"""Loading delivered sale CSV files, so that no damaged line turns a numeric column into text."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedlens.concurrency import in_parallel
+from deedlens.concurrency import in_parallel, on_all_cores
 from deedlens.functions.sql import derive, text
 from deedlens.operators import validation
 from deedlens.schema import FEATURES, SALE_COLUMNS, SALE_TYPES, ddl
-from deedlens.scratch import scratch_dir, stage
+from deedlens.scratch import materialize, scratch_dir
 from deedlens.sources import deliveries, files
 from deedlens.sources.csv import read_csv
 from deedlens.sources.tables import from_rows, read_table
@@ -48,6 +48,17 @@ def restore_deliveries(lines: DataFrame, folder: str) -> None:
     deliveries.restore_files(lines, folder, header=",".join(SALE_COLUMNS))
 
 
+def read_sales_csv(spark: SparkSession, uri: str) -> DataFrame:
+    """Read a sound, headered sales CSV with inferred types, so that it may have further columns.
+
+    The known columns then get their usual types: neither small ids nor an empty column may change
+    what counts as a numeric feature.
+    """
+    inferred = read_csv(spark, uri)
+    known = [name for name in inferred.columns if name in SALE_TYPES]
+    return derive(inferred, **{name: f"CAST({name} AS {SALE_TYPES[name]})" for name in known})
+
+
 def describe_csv(spark: SparkSession, uri: str) -> DataFrame:
     """The row count of headered CSV and each column's type, inferred from every row of the text."""
     table = read_csv(spark, uri)
@@ -56,14 +67,15 @@ def describe_csv(spark: SparkSession, uri: str) -> DataFrame:
         (name, position, _PLAIN_TYPES.get(sql_type.partition("(")[0], "string"), True, rows)
         for position, (name, sql_type) in enumerate(table.dtypes, start=1)
     ]
-    schema = "column_name string, position int, data_type string, nullable boolean, row_count bigint"
+    schema = """column_name string, position int, data_type string, nullable boolean,
+                row_count bigint"""
     return from_rows(spark, columns, schema)
 
 
 def load_validated(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load the well-formed lines into a typed table and quarantine the rest; a rerun replaces both."""
+    """Load well-formed lines into a typed table and quarantine the rest. A rerun replaces both."""
     tables = LoadTables.under(spark, work_dir or scratch_dir(spark))
-    parsed = stage(parse_sales(_lines(spark, data_dir)))
+    parsed = materialize(parse_sales(_lines(spark, data_dir)))
     in_parallel(
         spark,
         lambda: tables.sales.replace(parsed.where("well_formed")),
@@ -94,4 +106,4 @@ def type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "house_csv_lines").drop("line_id")
+    return on_all_cores(read_table(spark, data_dir, "house_csv_lines").drop("line_id"))

@@ -21,7 +21,8 @@ _FIRST_UNFIT = " ".join(
     for place, (column, sql_type) in _PLACED_TYPES
 )
 _TYPED = ", ".join(
-    f'TRY_CAST(f[{place}] AS {sql_type}) AS "{column}"' for place, (column, sql_type) in _PLACED_TYPES
+    f'TRY_CAST(f[{place}] AS {sql_type}) AS "{column}"'
+    for place, (column, sql_type) in _PLACED_TYPES
 )
 
 # Cut at the quotes, every other piece lies outside them; its commas are marked with a line break.
@@ -37,7 +38,8 @@ split AS (
     lambda field: nullif(regexp_replace(field, '^"(.*)"$', '\\1', 's'), '')) AS f
   FROM house_csv_lines WHERE line_no > 1),
 judged AS (
-  SELECT *, CASE WHEN len(f) = 22 AND f[1] IS NOT NULL THEN CASE {_FIRST_UNFIT} END END AS bad_column,
+  SELECT *, CASE WHEN len(f) = 22 AND f[1] IS NOT NULL THEN CASE {_FIRST_UNFIT} END END
+           AS bad_column,
          CASE WHEN regexp_full_match(line_text, ' *') THEN 'blank'
               WHEN len(f) != 22 THEN 'field_count'
               WHEN f[1] IS NULL THEN 'missing_id'

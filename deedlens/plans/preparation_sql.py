@@ -19,7 +19,9 @@ def at_rank(value: str, top: int, bottom: int) -> str:
 
 def stacked(table: str, columns: Sequence[str], keep: str = "price") -> str:
     """A subquery with one (``feature``, ``x``) row per table row and column."""
-    parts = [f"""SELECT {keep}, '{c}' AS feature, "{c}"::DOUBLE AS x FROM {table}""" for c in columns]
+    parts = [
+        f"""SELECT {keep}, '{c}' AS feature, "{c}"::DOUBLE AS x FROM {table}""" for c in columns
+    ]
     return f"({' UNION ALL '.join(parts)})"
 
 
@@ -33,7 +35,8 @@ priced AS (SELECT * FROM house_sales WHERE price IS NOT NULL),
 dated AS (
   SELECT * REPLACE (coalesce(yr_renovated, (SELECT max(yr_built) FROM priced)) AS yr_renovated)
   FROM priced),
-flagged AS (SELECT *, CASE WHEN yr_renovated > yr_built THEN 1 ELSE 0 END AS IsRenovated FROM dated),
+flagged AS (
+  SELECT *, CASE WHEN yr_renovated > yr_built THEN 1 ELSE 0 END AS IsRenovated FROM dated),
 prepared AS (SELECT * REPLACE ({_ZERO_FILLED}), zipcode AS area FROM flagged),
 feature_values AS {stacked("prepared", RANKED_FEATURES, "price, area")}"""
 
@@ -68,7 +71,8 @@ JOIN (SELECT {_MEDIANS} FROM house_sales) m ON true"""
 
 def _capped(column: str) -> str:
     low, high = (f"(SELECT {at_rank(column, top, 100)} FROM priced)" for top in (1, 99))
-    return f"CASE WHEN {column} < {low} THEN {low} WHEN {column} > {high} THEN {high} ELSE {column} END"
+    return f"""CASE WHEN {column} < {low} THEN {low} WHEN {column} > {high} THEN {high}
+                    ELSE {column} END"""
 
 
 def _score(column: str) -> str:

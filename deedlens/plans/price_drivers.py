@@ -1,4 +1,4 @@
-"""Which features move with price. Unless noted, jobs work on the sales as ``prepare`` cleans them."""
+"""Which features move with price. Unless noted, the sales are first cleaned by ``prepare``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,7 +69,7 @@ def unfilled_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of uncleaned numeric columns correlated, to find features that repeat each other."""
+    """Every pair of uncleaned numeric columns correlated, to find redundant features."""
     return correlation.correlation_matrix(read_sales(spark, data_dir), ["price", *FEATURES])
 
 
@@ -92,7 +92,7 @@ def drivers_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drivers_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's correlation with price, with and without the outer 1% of prices at each end."""
+    """Each feature's correlation with price, with and without both 1% tails of the prices."""
     sales = read_sales(spark, data_dir)
     low, high = map(double, tail_bounds(priced(sales), "price"))
     prepared = prepare(sales)

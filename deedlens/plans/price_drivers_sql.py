@@ -16,8 +16,9 @@ def _pair(a: str, b: str) -> str:
 _RANKING = f"""
 {CLEANING_STEPS},
 ranking AS (
-  SELECT *, (row_number() OVER (ORDER BY round(Correlation, 9) DESC NULLS LAST, lower(Feature)))::INT
-              AS position
+  SELECT *,
+         (row_number() OVER (ORDER BY round(Correlation, 9) DESC NULLS LAST, lower(Feature)))::INT
+           AS position
   FROM (SELECT feature AS Feature, {pearson("x", "price")} AS Correlation
         FROM (SELECT unnest({[*FEATURES, "IsRenovated"]}) AS feature)
         LEFT JOIN feature_values USING (feature) GROUP BY 1)),
@@ -46,8 +47,8 @@ scores AS (
   SELECT area, feature, {pearson("x", "price")} AS correlation, count(*) AS sale_count
   FROM feature_values WHERE feature != 'zipcode' GROUP BY area, feature)
 SELECT area AS zipcode,
-       (row_number() OVER (PARTITION BY area ORDER BY round(correlation, 6) DESC, lower(feature)))::INT
-         AS position,
+       (row_number() OVER (PARTITION BY area
+                           ORDER BY round(correlation, 6) DESC, lower(feature)))::INT AS position,
        feature, correlation, sale_count
 FROM scores WHERE correlation IS NOT NULL QUALIFY position <= 5"""
 
@@ -91,6 +92,6 @@ coded AS {stacked("priced", CATEGORIES)},
 marks AS (
   SELECT feature, c.x::INT AS category, price, (r.x IS NOT DISTINCT FROM c.x)::INT AS mark
   FROM (SELECT DISTINCT feature, x FROM coded) c JOIN coded r USING (feature))
-SELECT feature, category, sum(mark)::BIGINT AS sale_count, avg(price) FILTER (mark = 1) AS avg_price,
-       {pearson("mark", "price")} AS correlation
+SELECT feature, category, sum(mark)::BIGINT AS sale_count,
+       avg(price) FILTER (mark = 1) AS avg_price, {pearson("mark", "price")} AS correlation
 FROM marks GROUP BY feature, category"""

@@ -133,7 +133,7 @@ def sorted_decade_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decade_prices_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grade by build-decade matrix, flipped for charting: a row per decade, a line per grade."""
+    """The grade by build-decade matrix flipped to a row per decade and a column per grade."""
     by_grade = _by_decade(read_sales(spark, data_dir), "grade")
     flipped = reshape.transpose(by_grade, "grade", "decade", GRADES)
     return flipped.toDF("decade", *(f"grade{grade}" for grade in GRADES))

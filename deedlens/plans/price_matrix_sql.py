@@ -19,10 +19,11 @@ filled AS (
 
 _OBSERVED_CELLS = """
 located AS (
-  SELECT * FROM house_sales WHERE price IS NOT NULL AND zipcode IS NOT NULL AND yr_built IS NOT NULL),
+  SELECT * FROM house_sales
+  WHERE price IS NOT NULL AND zipcode IS NOT NULL AND yr_built IS NOT NULL),
 cells AS (
-  SELECT zipcode, yr_built, count(*) AS sale_count, avg(price) AS avg_price FROM located GROUP BY ALL)
-"""
+  SELECT zipcode, yr_built, count(*) AS sale_count, avg(price) AS avg_price
+  FROM located GROUP BY ALL)"""
 
 SPARSE_MATRIX = f"""
 WITH {_GRID}
@@ -98,6 +99,7 @@ PRICE_SPIKES = f"""
 WITH {_OBSERVED_CELLS}
 SELECT * FROM (
   SELECT c.*, count(*)::INT AS neighbour_count, {at_rank("n.avg_price", 1, 2)} AS baseline
-  FROM cells c JOIN cells n ON c.zipcode = n.zipcode AND abs(c.yr_built - n.yr_built) BETWEEN 1 AND 5
+  FROM cells c
+  JOIN cells n ON c.zipcode = n.zipcode AND abs(c.yr_built - n.yr_built) BETWEEN 1 AND 5
   GROUP BY 1, 2, 3, 4)
 WHERE neighbour_count >= 3 AND baseline > 0 AND avg_price > 2 * baseline"""

@@ -40,7 +40,7 @@ def first_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def newest_build_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest build year of all sales and of the priced ones, which fills unknown renovations."""
+    """The newest build year of all sales, and that of the priced ones."""
     return summarize(
         read_sales(spark, data_dir),
         newest_year="max(yr_built)",

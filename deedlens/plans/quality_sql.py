@@ -6,7 +6,8 @@ SALE_COUNT = "SELECT count(*) AS row_count FROM house_sales"
 
 COLUMN_REPORT = " UNION ALL ".join(
     f"""SELECT '{column}' AS column_name, {position} AS position, '{sql_type}' AS data_type,
-               true AS nullable, count(*) FILTER ("{column}" IS NULL) AS null_count FROM house_sales"""
+               true AS nullable, count(*) FILTER ("{column}" IS NULL) AS null_count
+        FROM house_sales"""
     for position, (column, sql_type) in enumerate(SALE_TYPES.items(), start=1)
 )
 

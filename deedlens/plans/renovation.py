@@ -68,7 +68,7 @@ def bootstrap_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The premium when unknown renovation years count as the newest year, as none, or not at all."""
+    """The premium with unknown renovation years as the newest year, as none, or left out."""
     years = ["yr_built", "yr_renovated"]
     sums = summarize(priced(read_sales(spark, data_dir)), years, n="count(*)", total="sum(price)")
     sums = materialize(sums)
@@ -104,7 +104,8 @@ def before_and_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     period = ["year_before", "year_after"]
     pairs = resales(read_sales(spark, data_dir)).where("yr_renovated_after >= yr_renovated_before")
-    pairs = materialize(derive(pairs, year_before="year(date_before)", year_after="year(date_after)"))
+    pairs = derive(pairs, year_before="year(date_before)", year_after="year(date_after)")
+    pairs = materialize(pairs)
     market = summarize(
         pairs.where("yr_renovated_after = yr_renovated_before"),
         period,

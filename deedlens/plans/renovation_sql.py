@@ -3,8 +3,10 @@
 from deedlens.plans.preparation_sql import CLEANING_STEPS
 
 _SIDES = """
-count(*) FILTER (IsRenovated = 1) AS renovated_count, count(*) FILTER (IsRenovated = 0) AS other_count,
-avg(price) FILTER (IsRenovated = 1) AS renovated_mean, avg(price) FILTER (IsRenovated = 0) AS other_mean,
+count(*) FILTER (IsRenovated = 1) AS renovated_count,
+count(*) FILTER (IsRenovated = 0) AS other_count,
+avg(price) FILTER (IsRenovated = 1) AS renovated_mean,
+avg(price) FILTER (IsRenovated = 0) AS other_mean,
 renovated_mean - other_mean AS difference"""
 
 RENOVATION_STATS = f"""

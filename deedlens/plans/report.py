@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from deedlens.concurrency import in_parallel
-from deedlens.functions.sql import derive
 from deedlens.operators.cleaning import fill_constant
 from deedlens.operators.reshape import stack_columns
 from deedlens.plans import ingest
@@ -20,10 +19,9 @@ from deedlens.plans.preparation import with_renovation_flag
 from deedlens.plans.price_drivers import leaders, write_ranking
 from deedlens.plans.price_matrix import PriceMatrix, write_filled_matrix, write_matrix
 from deedlens.plans.renovation import write_renovation_stats
-from deedlens.schema import SALE_COLUMNS, SALE_TYPES
+from deedlens.schema import SALE_COLUMNS
 from deedlens.scratch import stage
 from deedlens.sources import files
-from deedlens.sources.csv import read_csv
 from deedlens.sources.deliveries import read_lines
 from deedlens.sources.tables import from_rows
 
@@ -86,13 +84,9 @@ def write_report(sales: DataFrame, output_root: str, filled: bool = True) -> Rep
 def run_report(spark: SparkSession, input_uri: str, output_root: str) -> DataFrame:
     """Write all five folders for a headered sales CSV, and return a one-row summary of them.
 
-    Types are inferred, so further numeric columns join the ranking. The known columns then get
-    their usual types: neither small ids nor an empty column may change what counts as a feature.
+    The text is parsed once, into a columnar copy. Further numeric columns join the ranking.
     """
-    inferred = read_csv(spark, input_uri)
-    known = {name: sql_type for name, sql_type in SALE_TYPES.items() if name in inferred.columns}
-    sales = derive(inferred, **{name: f"CAST({name} AS {known[name]})" for name in known})
-    report = write_report(stage(sales), output_root)
+    report = write_report(stage(ingest.read_sales_csv(spark, input_uri)), output_root)
     *sizes, findings = in_parallel(
         spark,
         report.extreme_groups.count,

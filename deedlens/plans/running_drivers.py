@@ -47,7 +47,8 @@ def settled_correlations(moments: DataFrame, keys: Sequence[str] = ()) -> DataFr
     """Each feature's ``sale_count`` and ``correlation`` over a group's ``feature_moments``."""
     newest = f"max(IF(feature = 'yr_built' AND built_known, max_x, NULL)) {over(keys)}"
     settled = """CASE WHEN pending AND feature = 'yr_renovated' THEN newest
-                      WHEN pending AND feature = 'IsRenovated' THEN int(newest > pending_built) END"""
+                      WHEN pending AND feature = 'IsRenovated' THEN int(newest > pending_built)
+                 END"""
     # Both features are constant within a pending class, so only their level has to be set.
     levels = {part: f"coalesce({settled}, {part})" for part in ("mean_x", "min_x", "max_x")}
     pooled = pool_moments(derive(derive(moments, newest=newest), **levels), [*keys, "feature"])
@@ -80,8 +81,10 @@ def correlations_by_year(spark: SparkSession, store: str) -> DataFrame:
     return settled_correlations(counted, ["up_to"]).withColumnRenamed("up_to", "sale_year")
 
 
-def cumulative_drivers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """How each feature's correlation with price moves as one year of sales after another is added."""
+def cumulative_drivers(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """How each feature's correlation with price moves as the years of sales add up."""
     store = files.join(work_dir or scratch_dir(spark), "feature_moments")
     load_years(read_sales(spark, data_dir), store)
     return correlations_by_year(spark, store)

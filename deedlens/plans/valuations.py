@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedlens.operators.gaps import BACKWARD, fill_across
+from deedlens.functions.sql import derive, summarize
+from deedlens.operators.gaps import BACKWARD, FORWARD, fill_across
+from deedlens.operators.joins import lookup
+from deedlens.operators.quantiles import quantile_of, ranked_values
 from deedlens.operators.reshape import numbered_columns, to_series
-from deedlens.sources.tables import read_table
+from deedlens.plans.preparation import market_sales
+from deedlens.sources.tables import read_sales, read_table
 
 YEAR_PREFIX = "y"
 
@@ -21,3 +25,28 @@ def valuation_series(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["house_id", "zipcode"]
     points = to_series(valuations, keys, "valuation_year", "valuation", YEAR_PREFIX)
     return points.select("house_id", "valuation_year", "zipcode", "valuation")
+
+
+def assessment_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each zipcode's valuations track what houses then sell for.
+
+    A market sale's ratio is the house's latest valuation up to the year of sale over its price;
+    sales without such a valuation above 0 are left out. ``median_ratio`` gives the level of the
+    valuations, and ``quartile_spread``, the interquartile range over it, how uneven they are.
+    """
+    valuations = read_table(spark, data_dir, "house_valuations").drop("zipcode")
+    years = numbered_columns(valuations, YEAR_PREFIX)
+    sales = market_sales(read_sales(spark, data_dir), "house_id", "sale_date")
+    sales = sales.select("house_id", "sale_date", "zipcode", "price")
+    valued = fill_across(lookup(sales, valuations, ["house_id"], "inner"), years, [FORWARD])
+
+    cases = [f"WHEN year(sale_date) >= {y.removeprefix(YEAR_PREFIX)} THEN {y}" for y in years]
+    ratios = derive(valued, ratio=f"CASE {' '.join(reversed(cases))} END / price")
+    low, median, high = (quantile_of("ratio", share) for share in (0.25, 0.5, 0.75))
+    return summarize(
+        ranked_values(ratios.where("ratio > 0"), "ratio", ["zipcode"]),
+        ["zipcode"],
+        sale_count="sum(weight)",
+        median_ratio=median,
+        quartile_spread=f"({high} - {low}) / {median}",
+    )

@@ -15,7 +15,7 @@ DEFAULT_SETTINGS = {
 }
 
 
-def build_session(name: str = "deedlens", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master, memory and ``spark.checkpoint.dir`` come from the cluster."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

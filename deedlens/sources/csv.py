@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from deedlens.sources import files
+
 # Quotes are doubled rather than escaped with a backslash, and white space is data.
 _DIALECT = {
     "header": True,
@@ -14,6 +16,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# How the names of Spark's data files, markers, staging folders and checksums begin.
+_OWN = ("part-", "_SUCCESS", "_temporary", "__magic", ".part-", "._SUCCESS", ".spark-staging")
+
 
 def read_csv(
     spark: SparkSession, uri: str, schema: StructType | str | None = None, multiline: bool = False
@@ -41,7 +46,12 @@ def write_csv(
     Nulls become empty fields, and ``order_by`` sorts the rows of each file. A single file suits
     summaries: its rows are still computed in parallel, but one task writes them. Otherwise each
     partition becomes a file, and the file names sort in partition order.
+
+    Only earlier Spark output is overwritten: a folder that holds anything else is refused.
     """
+    foreign = [name for name in files.list_names(df.sparkSession, uri) if not name.startswith(_OWN)]
+    if foreign:
+        raise FileExistsError(f"{uri} holds {foreign[0]}, which no earlier run wrote")
     if single_file:
         df = df.repartition(1)
     if order_by:

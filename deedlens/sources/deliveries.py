@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedlens.functions.sql import derive, over, summarize, text
 from deedlens.operators.joins import lookup
-from deedlens.scratch import materialize, stage
-from deedlens.sources.tables import BATCH_BYTES
+from deedlens.scratch import materialize
+from deedlens.sources import files, tables
 
 # A restored file with more data lines than this is cut into parts, each written by its own task.
 PART_LINES = 500_000
 
 
 def restore_files(lines: DataFrame, folder: str, header: str) -> None:
-    """Overwrite a folder with the CSV files that a table of numbered lines describes.
+    """Write the CSV files that a table of numbered lines describes, below a landing folder.
 
-    A file becomes ``file_name=<name>/skipped=<n>/part-*``, where n data lines lie in earlier
-    parts. Every part starts with a header: the file's own line 1, or else ``header``.
+    A file becomes ``restored/file_name=<name>/skipped=<n>/part-*``, where n data lines lie in
+    earlier parts. Every part starts with a header: the file's own line 1, or else ``header``.
+    This replaces an earlier restore and leaves delivered files alone.
     """
     part = ["file_name", "skipped"]
     placed = derive(lines, skipped=f"greatest(line_no - 2, 0) DIV {PART_LINES} * {PART_LINES}")
@@ -27,7 +28,7 @@ def restore_files(lines: DataFrame, folder: str, header: str) -> None:
     headers = summarize(placed, part, line_no="1", line_text=f"nvl({own_header}, {text(header)})")
     parts = headers.unionByName(placed.where("line_no > 1").select(*headers.columns))
     in_order = parts.repartition(*part).sortWithinPartitions(*part, "line_no").drop("line_no")
-    in_order.write.partitionBy(*part).mode("overwrite").text(folder)
+    in_order.write.partitionBy(*part).mode("overwrite").text(files.join(folder, "restored"))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +38,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_text(spark: SparkSession, folder: str) -> DataFrame:
     """The text of the files that land under a folder. Pass each batch to ``number_lines``."""
-    reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.option("maxBytesPerTrigger", tables.BATCH_BYTES)
     return _with_origin(reader.text(folder, recursiveFileLookup=True))
 
 
@@ -45,11 +46,11 @@ def number_lines(raw: DataFrame) -> DataFrame:
     """Number the lines of a text scan, without bringing a file together in one task.
 
     A task reads a block of a file in order and counts up as it goes. A line's number is its place
-    in the block plus the lines of the earlier blocks. The scan is staged, because a second scan
-    might cut the blocks differently.
+    in the block plus the lines of the earlier blocks. The scan is materialized, because a second
+    scan might cut the blocks differently.
     """
     block = ["path", "block_start"]
-    counted = stage(derive(raw, serial="monotonically_increasing_id()"))
+    counted = materialize(derive(raw, serial="monotonically_increasing_id()"))
     blocks = summarize(counted, block, first_serial="min(serial)", lines="count(*)")
     earlier = f"sum(lines) {over(['path'], 'block_start')} - lines"
 

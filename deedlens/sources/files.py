@@ -28,6 +28,12 @@ def touch(spark: SparkSession, uri: str) -> None:
     system.create(path, False).close()
 
 
+def remove(spark: SparkSession, uri: str) -> None:
+    """Remove a file or folder. Only for what the caller itself has made in this run."""
+    system, path = _resolve(spark, uri)
+    system.delete(path, True)
+
+
 def list_names(spark: SparkSession, uri: str) -> list[str]:
     """The sorted names in a folder; none if the folder doesn't exist."""
     system, path = _resolve(spark, uri)

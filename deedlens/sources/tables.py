@@ -38,11 +38,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(pattern)
 
 
+def as_struct(schema: str | StructType) -> StructType:
+    """A schema, whether it is given as a string or as a type."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Make a table from a few rows held in memory, such as fitted coefficients.
 
     The rows travel as Arrow, so reading the table starts no Python worker.
     """
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = as_struct(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -10,28 +10,33 @@ from pyspark.sql.types import StructType
 
 from deedlens.functions.sql import derive
 from deedlens.operators.changes import apply_changes, latest_per_key
+from deedlens.operators.joins import lookup
 from deedlens.scratch import materialize
 from deedlens.sources import files
-from deedlens.sources.tables import from_rows
+from deedlens.sources.tables import as_struct, from_rows
 
 # After this many change sets the next merge writes a snapshot, which keeps reading cheap.
 MAX_CHANGE_SETS = 16
 
+# Superseded snapshots stay for a while, for readers that are still at work on them.
+KEPT_SNAPSHOTS = 8
+
 _NAME = re.compile(r"v(\d+)-(snapshot|changes|rows)-[0-9a-f]+")
 
 
 class _Commit(NamedTuple):
     version: int
     kind: str
-    folder: str
+    name: str
 
 
 class VersionedTable:
     """Each write fills a new folder, and then a marker file in ``commits`` makes it count.
 
     A stop midway therefore leaves the previous table readable. A write that names a ``version``
-    which is already there does nothing, so a repeated micro-batch is harmless. Nothing is ever
-    overwritten or removed. There may be one writer at a time.
+    which is already there does nothing, so a repeated micro-batch is harmless. There may be one
+    writer at a time. A long-running writer removes its own outdated versions, but never any that
+    an earlier run wrote.
 
     A table with ``keys`` is changed by ``merge``, one without by ``append``, and either by
     ``replace``.
@@ -41,29 +46,40 @@ class VersionedTable:
         self, spark: SparkSession, root: str, schema: StructType | str, keys: Sequence[str] = ()
     ) -> None:
         self.spark, self.root, self.keys = spark, root, list(keys)
-        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        self.schema = as_struct(schema).toNullable()
+        self._written: list[_Commit] = []
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return bool(self._commits())
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those before a version. Later writes don't affect the result."""
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those before a version. Later writes don't affect the result.
+
+        ``matching``, a materialized change set, narrows the scan to the keys that it names.
+        """
+
+        def scan(commits: list[_Commit], schema: StructType) -> DataFrame:
+            rows = self.spark.read.schema(schema).parquet(*map(self._folder, commits))
+            if matching is None:
+                return rows
+            return lookup(rows, matching.select(*self.keys), self.keys, "left_semi")
+
         commits = self._in_effect(before)
-        whole = [commit.folder for commit in commits if commit.kind != "changes"]
-        partial = [commit.folder for commit in commits if commit.kind == "changes"]
+        whole = [commit for commit in commits if commit.kind != "changes"]
+        partial = [commit for commit in commits if commit.kind == "changes"]
         if not commits:
             return from_rows(self.spark, [], self.schema)
         if not partial:
-            return self._scan(whole, self.schema)
+            return scan(whole, self.schema)
 
         marks = StructType.fromDDL("deleted boolean, _version bigint")
-        changes = self._scan(partial, StructType([*self.schema, *marks]))
+        changes = scan(partial, StructType([*self.schema, *marks]))
         if len(partial) > 1:
             changes = materialize(latest_per_key(changes, self.keys, ["_version"]))
         if not whole:
             return changes.where("NOT deleted").select(*self.schema.names)
-        return apply_changes(self._scan(whole, self.schema), changes, self.keys)
+        return apply_changes(scan(whole, self.schema), changes, self.keys)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -97,20 +113,32 @@ class VersionedTable:
         return version if version >= following else None
 
     def _commit(self, df: DataFrame, version: int, kind: str) -> None:
-        name = f"v{version:09d}-{kind}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(files.join(self.root, name))
-        files.touch(self.spark, files.join(self.root, "commits", name))
+        commit = _Commit(version, kind, f"v{version:09d}-{kind}-{uuid.uuid4().hex[:12]}")
+        df.write.parquet(self._folder(commit))
+        files.touch(self.spark, self._marker(commit))
+        self._written.append(commit)
+        self._retire()
+
+    def _retire(self) -> None:
+        """Remove what this writer wrote before its last ``KEPT_SNAPSHOTS`` snapshots."""
+        while sum(commit.kind == "snapshot" for commit in self._written[1:]) >= KEPT_SNAPSHOTS:
+            outdated = self._written.pop(0)
+            files.remove(self.spark, self._marker(outdated))
+            files.remove(self.spark, self._folder(outdated))
 
     def _commits(self) -> list[_Commit]:
         names = files.list_names(self.spark, files.join(self.root, "commits"))
         matches = filter(None, map(_NAME.fullmatch, names))
-        return sorted(_Commit(int(m[1]), m[2], files.join(self.root, m[0])) for m in matches)
+        return sorted(_Commit(int(match[1]), match[2], match[0]) for match in matches)
 
     def _in_effect(self, before: int | None = None) -> list[_Commit]:
         """The newest snapshot and everything after it."""
-        commits = [commit for commit in self._commits() if before is None or commit.version < before]
+        commits = [one for one in self._commits() if before is None or one.version < before]
         snapshots = [place for place, commit in enumerate(commits) if commit.kind == "snapshot"]
         return commits[max(snapshots, default=0) :]
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders)
+    def _folder(self, commit: _Commit) -> str:
+        return files.join(self.root, commit.name)
+
+    def _marker(self, commit: _Commit) -> str:
+        return files.join(self.root, "commits", commit.name)

@@ -1,4 +1,4 @@
-"""The report's analyses kept current. The state holds summaries, so it doesn't grow with the sales."""
+"""The report's analyses kept current. The state holds summaries, never the sales themselves."""
 
 from pyspark.sql import DataFrame, SparkSession
 

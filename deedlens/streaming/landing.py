@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedlens.concurrency import in_parallel
 from deedlens.functions.sql import summarize
 from deedlens.plans.ingest import LoadTables, parse_sales
-from deedlens.scratch import stage
+from deedlens.scratch import materialize
 from deedlens.sources import deliveries, files
 from deedlens.sources.versioned import VersionedTable
 from deedlens.streaming.runner import run_stream
@@ -26,7 +26,7 @@ def load_landed_files(
 
     def load(raw: DataFrame, batch: int) -> None:
         lines = deliveries.number_lines(raw)
-        parsed = stage(parse_sales(lines))
+        parsed = materialize(parse_sales(lines))
         # The headers give an entry to files that hold nothing else.
         headers = lines.where("line_no = 1").select("file_name")
         entries = summarize(

@@ -4,30 +4,31 @@ A delivery counts however late it comes, so there is no watermark and the state
 sale. For a large feed, configure Spark's RocksDB state store.
 """
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deedlens.concurrency import in_parallel
-from deedlens.functions.calendar import hours_between, utc_week_start
+from deedlens.functions.calendar import utc_week_start
 from deedlens.functions.sql import derive, double
-from deedlens.operators.changes import earliest_per_key, summary_changes
+from deedlens.operators.changes import earliest_per_key, total_changes
 from deedlens.operators.joins import lookup
 from deedlens.operators.quantiles import exact_quantiles_with_overall
 from deedlens.operators.tails import HIGH_TAIL, LOW_TAIL
-from deedlens.plans.feed import CELL_MEASURES, cell_table, priced_sale_changes, sale_changes
+from deedlens.plans import feed
 from deedlens.plans.preparation import priced
-from deedlens.schema import CELL
 from deedlens.scratch import scratch_dir
 from deedlens.sources import files
 from deedlens.sources.tables import read_sales, stream_table
 from deedlens.sources.versioned import VersionedTable
 from deedlens.streaming.runner import run_stream
 
-LATE_AFTER_HOURS = 72
 WEEK = ("zipcode", "week_start")
-WEEK_MEASURES = {
-    "sale_count": "count_if(NOT late)",
-    "late_count": "count_if(late)",
-    "avg_price": "avg(IF(late, NULL, price))",
+WEEK_AMOUNTS = {
+    "sale_count": "IF(late, 0L, 1L)",
+    "late_count": "IF(late, 1L, 0L)",
+    "price_total": f"IF(late, 0, {feed.EXACT_PRICE})",
 }
 
 # A zipcode with fewer past prices is judged by the whole market's thresholds.
@@ -42,7 +43,7 @@ def current_sales(
     Withdrawals stay in the state, so an older revision that arrives later can't revive a sale.
     """
     work_dir = work_dir or scratch_dir(spark)
-    changes = sale_changes(stream_table(spark, data_dir, "sale_feed"))
+    changes = feed.sale_changes(stream_table(spark, data_dir, "sale_feed"))
     sales = _sale_table(changes, work_dir, "current_sales")
     run_stream(changes, work_dir, sales.merge, "update", every)
     return sales.read()
@@ -51,18 +52,14 @@ def current_sales(
 def live_price_matrix(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the zipcode by build-year mean prices current; a corrected sale leaves its former cell."""
+    """Keep the zipcode by build-year mean prices current; a corrected sale leaves its old cell."""
     work_dir = work_dir or scratch_dir(spark)
-    changes = priced_sale_changes(stream_table(spark, data_dir, "sale_feed"))
-    counted, cells = _sale_table(changes, work_dir, "counted_sales"), cell_table(spark, work_dir)
-
-    def update(changed: DataFrame, batch: int) -> None:
-        before = counted.read(before=batch)
-        touched = summary_changes(before, changed, ["sale_id"], CELL, CELL_MEASURES)
-        in_parallel(spark, lambda: cells.merge(touched, batch), lambda: counted.merge(changed, batch))
-
+    changes = feed.priced_sale_changes(stream_table(spark, data_dir, "sale_feed"))
+    counted = _sale_table(changes, work_dir, "counted_sales")
+    cells = feed.cell_table(spark, work_dir)
+    update = partial(_recount, counted, cells, feed.CELL_AMOUNTS)
     run_stream(changes, work_dir, update, "update", every)
-    return cells.read()
+    return feed.mean_cells(cells.read())
 
 
 def weekly_prices(
@@ -74,33 +71,31 @@ def weekly_prices(
     took over 72 hours, and then also goes to the table ``late_reports``.
     """
     work_dir = work_dir or scratch_dir(spark)
-    feed = priced(stream_table(spark, data_dir, "sale_feed"), "recorded_at")
-    reports = feed.where("revision = 1 AND NOT voided").select(
+    deliveries = priced(stream_table(spark, data_dir, "sale_feed"), "recorded_at")
+    reports = deliveries.where("revision = 1 AND NOT voided").select(
         "sale_id", "delivery_id", "received_at", "recorded_at", "zipcode", "price"
     )
     changes = derive(
         earliest_per_key(reports, ["sale_id"], ["received_at", "delivery_id"]),
         week_start=utc_week_start("recorded_at"),
-        late=f"{hours_between('recorded_at', 'received_at')} > {LATE_AFTER_HOURS}",
+        late=f"{feed.DELAY_HOURS} > {feed.LATE_AFTER_HOURS}",
         deleted="false",
     )
     counted = _sale_table(changes, work_dir, "counted_reports")
     late_reports = _sale_table(changes.drop("late"), work_dir, "late_reports")
-    schema = "zipcode int, week_start date, sale_count bigint, late_count bigint, avg_price double"
+    schema = """zipcode int, week_start date, sale_count bigint, late_count bigint,
+                price_total decimal(38, 10)"""
     weeks = VersionedTable(spark, files.join(work_dir, "weekly_prices"), schema, WEEK)
 
     def update(changed: DataFrame, batch: int) -> None:
-        before = counted.read(before=batch)
-        touched = summary_changes(before, changed, ["sale_id"], WEEK, WEEK_MEASURES)
         in_parallel(
             spark,
-            lambda: weeks.merge(touched, batch),
-            lambda: counted.merge(changed, batch),
+            lambda: _recount(counted, weeks, WEEK_AMOUNTS, changed, batch),
             lambda: late_reports.merge(derive(changed, deleted="NOT late"), batch),
         )
 
     run_stream(changes, work_dir, update, "update", every)
-    return weeks.read()
+    return derive(weeks.read(), avg_price=feed.MEAN_PRICE).drop("price_total")
 
 
 def price_alerts(
@@ -121,16 +116,16 @@ def price_alerts(
     schema = f"delivery_id bigint, sale_id bigint, zipcode int, price double, {bounds}"
     alerts = VersionedTable(spark, files.join(work_dir, "alerts"), schema)
 
-    def raise_alerts(deliveries: DataFrame, batch: int) -> None:
+    def raise_alerts(arrived: DataFrame, batch: int) -> None:
         judged = derive(
-            lookup(deliveries, thresholds, ["zipcode"]),
+            lookup(arrived, thresholds, ["zipcode"]),
             low_price=f"nvl(low_price, {double(market_low)})",
             high_price=f"nvl(high_price, {double(market_high)})",
         )
         alerts.append(judged.where("price <= low_price OR price >= high_price"), batch)
 
-    feed = priced(stream_table(spark, data_dir, "sale_feed")).where("NOT voided")
-    reports = feed.select("delivery_id", "sale_id", "zipcode", "price")
+    deliveries = priced(stream_table(spark, data_dir, "sale_feed")).where("NOT voided")
+    reports = deliveries.select("delivery_id", "sale_id", "zipcode", "price")
     run_stream(reports, work_dir, raise_alerts, every=every)
     return alerts.read()
 
@@ -142,6 +137,25 @@ def alert_thresholds(sales: DataFrame) -> DataFrame:
     return thresholds.where(f"zipcode IS NULL OR value_count >= {MIN_ALERT_HISTORY}")
 
 
+def _recount(
+    counted: VersionedTable,
+    totals: VersionedTable,
+    amounts: Mapping[str, str],
+    changed: DataFrame,
+    batch: int,
+) -> None:
+    """Take the changed sales' previous versions out of the totals, and put their new ones in.
+
+    Both tables are read as they were before this batch, so it doesn't matter which of them an
+    interrupted attempt had already written.
+    """
+    removed, added = counted.read(batch, matching=changed), changed.where("NOT deleted")
+    touched = total_changes(totals.read(batch), removed, added, totals.keys, amounts)
+    in_parallel(
+        totals.spark, lambda: totals.merge(touched, batch), lambda: counted.merge(changed, batch)
+    )
+
+
 def _sale_table(changes: DataFrame, work_dir: str, name: str) -> VersionedTable:
     schema = changes.drop("deleted").schema
     return VersionedTable(changes.sparkSession, files.join(work_dir, name), schema, ["sale_id"])

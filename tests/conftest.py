@@ -97,6 +97,12 @@ def empty_dir(tmp_path_factory):
     return datasets.write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def dir_of(tmp_path_factory):
+    """Write the given sales, and otherwise empty tables, to a new folder."""
+    return lambda sales: datasets.write_tables(tmp_path_factory.mktemp("own"), 3, house_sales=sales)
+
+
 @pytest.fixture
 def tiny_limits(monkeypatch):
     """Lower every size limit, so that small tables take the paths meant for huge ones."""

@@ -16,6 +16,7 @@ _VALUATION_TYPES = {
     **{f"y{year}": "double" for year in range(2004, 2016)},
 }
 _ALL_TYPES = {**TABLE_TYPES, "house_valuations": _VALUATION_TYPES}
+_SALE_YEARS = [2011, 2012, 2014, 2015]
 _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
@@ -27,15 +28,18 @@ _ARROW_TYPES = {
 }
 
 HEADER = ",".join(SALE_COLUMNS)
-GOOD_LINE = "1,2,2015-03-04,5e5,3,2.25,1800,5000,1.5,0,0,3,7,1500,300,1970,0,10,31.5,-160.25,1700,4000"
+GOOD_LINE = (
+    "1,2,2015-03-04,5e5,3,2.25,1800,5000,1.5,0,0,3,7,1500,300,1970,0,10,31.5,-160.25,1700,4000"
+)
 FEED_START = datetime(2016, 1, 4, tzinfo=UTC)
 
 # Made-up field contents, from sound to badly damaged.
 ODD_FIELDS = [
-    *("", '""', '"7"', '""7""', '"7', '7"', '"', " 7", "7 ", "+7", "-0", "007", "+", "7.", ".5", "."),
+    *("", '""', '"7"', '""7""', '"7', '7"', '"', " 7", "7 ", "+7", "-0", "007"),
+    *("+", "7.", ".5", "."),
     *("1e3", "1E+3", "1e", "1e999", "-1e999", "1e-999", "9" * 400, "NaN", "Infinity", "1d", "0x1F"),
     *("2147483647", "2147483648", "-2147483648", "-2147483649", "00000000000000000000001"),
-    *("9223372036854775807", "9223372036854775808", '"1,250"', "1;2", "N/A", "٣", "2½", "7 "),
+    *("9223372036854775807", "9223372036854775808", '"1,250"', "1;2", "N/A", "٣", "2½", "7\u2028"),
     *("2016-02-29", "2015-02-29", "2015-1-2", "0000-01-01", "2015-13-01", "2015-03-04T00:00", "\t"),
 ]
 
@@ -71,10 +75,11 @@ def sale(rng: random.Random, sale_id: int, gaps: float = 0.0) -> dict:
     built = rng.choice([1899, 1900, *range(1950, 1960), 1999, 2014, 2015, 2020])
     renovated = rng.choice([0, 0, 0, 0, built - 1, built, built + 7, built + 9])
     grade = rng.randint(4, 11)
-    log_price = 7 + 0.7 * math.log(living) + 0.09 * grade + 0.04 * zipcode + 0.2 * (renovated > built)
+    log_price = 7 + 0.7 * math.log(living) + 0.09 * grade + 0.04 * zipcode
+    log_price += 0.2 * (renovated > built)
     row = {
         "house_id": 7_000_000_000 + (1 if rng.random() < 0.1 else rng.randrange(200)),
-        "sale_date": date(rng.choice([2011, 2012, 2014, 2015]), rng.randint(1, 12), rng.randint(1, 28)),
+        "sale_date": date(rng.choice(_SALE_YEARS), rng.randint(1, 12), rng.randint(1, 28)),
         "price": round(math.exp(log_price + rng.gauss(0, 0.1)), -3) + rng.choice([0, 0, 0.25]),
         "bedrooms": rng.randint(2, 4),
         "bathrooms": rng.choice([0.0, 1.0, 1.75, 2.5]),
@@ -136,8 +141,11 @@ def awkward_tables() -> dict[str, list[dict]]:
         listing.update({name: value for name, value in oddity.items() if name != "price"})
 
     valuations = [
-        {"house_id": number, "zipcode": rng.choice([None, 10, 11])}
-        | {f"y{year}": rng.choice([None] * (number % 9) * 3 + [0.0, 1e5 + year]) for year in range(2004, 2016)}
+        {"house_id": 7_000_000_000 + number, "zipcode": rng.choice([None, 10, 11])}
+        | {
+            f"y{year}": rng.choice([None] * (number % 9) * 3 + [0.0, 1e5 + year])
+            for year in range(2004, 2016)
+        }
         for number in range(60)
     ]
     return {
@@ -177,7 +185,8 @@ def csv_line(row: dict, quote: str = "") -> str:
 def delivery(delivery_id: int, row: dict, revision: int = 1, **fields: object) -> dict:
     """A sale as a message on the feed."""
     times = {"received_at": FEED_START, "recorded_at": FEED_START}
-    return {"delivery_id": delivery_id, "revision": revision, "voided": False, **times, **row, **fields}
+    message = {"delivery_id": delivery_id, "revision": revision, "voided": False}
+    return message | times | row | fields
 
 
 def _tables_of(sales: list[dict], lines: list[str]) -> dict[str, list[dict]]:
@@ -212,7 +221,8 @@ def _awkward_lines(sales: list[dict]) -> list[dict]:
         fields = GOOD_LINE.split(",")
         return ",".join([*fields[:place], field, *fields[place + 1 :]])
 
-    broken = ["", "   ", "\t", HEADER, GOOD_LINE[:30], GOOD_LINE + ",", GOOD_LINE * 300, '"a",' * 9000]
+    broken = ["", "   ", "\t", HEADER, GOOD_LINE[:30], GOOD_LINE + ","]
+    broken += [GOOD_LINE * 300, '"a",' * 9000]
     files = {
         "plain.csv": [HEADER, *map(csv_line, sales[:200]), GOOD_LINE, GOOD_LINE],
         "all quoted+é.csv": [HEADER, *(csv_line(row, '"') for row in sales[200:260])],

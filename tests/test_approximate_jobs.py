@@ -30,7 +30,8 @@ def assert_quantile(found, values, share):
 
 
 def by_zipcode(sales):
-    return {None if pd.isna(code) else int(code): own for code, own in sales.groupby("zipcode", dropna=False)}
+    groups = sales.groupby("zipcode", dropna=False)
+    return {None if pd.isna(code) else int(code): own for code, own in groups}
 
 
 def test_column_quantiles_keep_their_rank_error(spark, data_dir):

@@ -48,7 +48,8 @@ def value_of(field, sql_type):
         return None
     if sql_type == "date" and re.fullmatch(r"\d{4}-\d\d-\d\d", field, re.ASCII):
         return date.fromisoformat(field)
-    if sql_type == "double" and set(field) <= set("0123456789+-.eE") and math.isfinite(float(field)):
+    decimal = set(field) <= set("0123456789+-.eE")
+    if sql_type == "double" and decimal and math.isfinite(float(field)):
         return float(field)
     limit = {"int": 2**31, "bigint": 2**63}.get(sql_type)
     if limit and set(field) <= set("0123456789+-") and -limit <= int(field) < limit:
@@ -98,6 +99,22 @@ def test_writing_twice_leaves_one_file_with_nulls_as_empty_fields(table, tmp_pat
     assert only.read_text() == 'a,x,s\n1,1.2E7,"a,b"\n2,,\n'
 
 
+def test_a_folder_of_other_files_is_not_overwritten(table, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_csv(table("a int", [(1,)]), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_restoring_twice_spares_delivered_files_and_repeats_no_line(spark, table, tmp_path):
+    (tmp_path / "new.csv").write_text("header\n")
+    archived = [("old.csv", 1, "header"), ("old.csv", 2, "data")]
+    for _ in range(2):
+        lines = table("file_name string, line_no int, line_text string", archived)
+        ingest.restore_deliveries(lines, str(tmp_path))
+    assert_rows(read_lines(spark, str(tmp_path)), [("new.csv", 1, "header"), *archived])
+
+
 def test_sales_read_back_with_their_types_inferred(spark, awkward_dir, tmp_path):
     sales, folder = read_sales(spark, awkward_dir), str(tmp_path / "sales")
     write_csv(sales, folder, single_file=False)
@@ -111,7 +128,10 @@ def test_sales_read_back_with_their_types_inferred(spark, awkward_dir, tmp_path)
 @pytest.mark.parametrize(
     ("lines", "types"),
     [
-        (["1,1,1,2015-01-01,"] * 50 + ["2,2147483648,NaN,7,"], ["int", "bigint", "double", "string", "string"]),
+        (
+            ["1,1,1,2015-01-01,"] * 50 + ["2,2147483648,NaN,7,"],
+            ["int", "bigint", "double", "string", "string"],
+        ),
         ([], ["string"] * 5),
     ],
 )

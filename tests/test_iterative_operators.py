@@ -86,11 +86,13 @@ def test_nearest_points_equal_brute_force(table, any_limits):
     spots += [(3, rng.randrange(-9, 9) * 10**5, 0) for _ in range(17)]
     points = [(*spot, rng.randrange(300)) for spot in spots]
     asked = [(rng.randint(1, 4), int(rng.gauss(0, 40)), int(rng.gauss(0, 40))) for _ in range(80)]
-    queries = list(enumerate([*asked, (1, 3, 3), (1, -900_000, 1_800_000), (1, 900_000, -1_800_000)]))
+    asked += [(1, 3, 3), (1, -900_000, 1_800_000), (1, 900_000, -1_800_000)]
+    queries = list(enumerate(asked))
 
     expected = []
     for number, (group, y, x) in queries:
-        near = sorted(((y - py) ** 2 + (x - px) ** 2, tag) for g, py, px, tag in points if g == group)
+        own = [point[1:] for point in points if point[0] == group]
+        near = sorted(((y - py) ** 2 + (x - px) ** 2, tag) for py, px, tag in own)
         expected += [(number, tag, rank) for rank, (_, tag) in enumerate(near[:5], start=1)]
     found = nearest_points(
         table("q int, g int, y bigint, x bigint", [(number, *query) for number, query in queries]),

@@ -15,13 +15,16 @@ def log_error(estimate, actual):
     return np.abs(np.log(estimate / actual)).mean()
 
 
-def with_doubled_prices(tmp_path, chosen):
-    """The awkward tables, with the market prices of the chosen sales doubled."""
+def with_doubled_prices(tmp_path, chosen, *columns):
+    """The awkward tables, with market prices doubled where ``chosen`` holds for the columns."""
+
+    def doubled(row):
+        values = [row[column] for column in columns]
+        applies = (row["price"] or 0) >= 1000 and None not in values and chosen(*values)
+        return row | {"price": 2 * row["price"]} if applies else row
+
     tables = datasets.awkward_tables()
-    tables["house_sales"] = [
-        row | {"price": 2 * row["price"]} if (row["price"] or 0) >= 1000 and chosen(row) else row
-        for row in tables["house_sales"]
-    ]
+    tables["house_sales"] = [doubled(row) for row in tables["house_sales"]]
     return datasets.write_tables(tmp_path, **tables)
 
 
@@ -38,14 +41,16 @@ def regular_dir(tmp_path_factory):
 def test_the_backtest_beats_zipcode_means(spark, medium_dir):
     tested = appraisal.backtest(spark, medium_dir).toPandas()
     training = load(medium_dir, "price >= 1000 AND sale_date < '2015-01-01'")
-    baseline = tested.zipcode.map(training.groupby("zipcode").price.mean()).fillna(training.price.mean())
+    means = training.groupby("zipcode").price.mean()
+    baseline = tested.zipcode.map(means).fillna(training.price.mean())
     assert len(tested) == len(load(medium_dir, "price >= 1000 AND sale_date >= '2015-01-01'"))
     assert np.allclose(tested.baseline_price, baseline)
-    assert log_error(tested.predicted_price, tested.price) < 0.55 * log_error(baseline, tested.price)
+    model_error = log_error(tested.predicted_price, tested.price)
+    assert model_error < 0.55 * log_error(baseline, tested.price)
 
 
 def test_test_prices_do_not_reach_the_predictions(spark, awkward_dir, tmp_path):
-    changed = with_doubled_prices(tmp_path, lambda row: row["sale_date"] and row["sale_date"].year >= 2015)
+    changed = with_doubled_prices(tmp_path, lambda day: day.year >= 2015, "sale_date")
     predicted = appraisal.backtest(spark, awkward_dir).drop("price").collect()
     assert all(0 < row.predicted_price < math.inf for row in predicted)
     assert_rows(appraisal.backtest(spark, changed).drop("price"), predicted, 1e-7)
@@ -61,7 +66,7 @@ def test_ranges_hold_eight_prices_in_ten_and_are_narrow(spark, medium_dir):
 
 
 def test_test_prices_do_not_reach_the_ranges(spark, awkward_dir, tmp_path):
-    changed = with_doubled_prices(tmp_path, lambda row: row["sale_date"] and row["sale_date"].day >= 25)
+    changed = with_doubled_prices(tmp_path, lambda day: day.day >= 25, "sale_date")
     ranges = appraisal.price_ranges(spark, awkward_dir).drop("price").collect()
     assert all(0 < row.low_price <= row.high_price < math.inf for row in ranges)
     assert_rows(appraisal.price_ranges(spark, changed).drop("price"), ranges, 1e-7)
@@ -73,7 +78,8 @@ def test_completion_beats_copying_a_neighbouring_year(spark, medium_dir):
     cells["copied"] = known.bfill().fillna(known.ffill())
     hidden = cells[cells.cell_kind == "hidden"].dropna(subset="copied")
     assert len(hidden) >= 500
-    assert log_error(hidden.estimate, hidden.observed) < 0.8 * log_error(hidden.copied, hidden.observed)
+    model_error = log_error(hidden.estimate, hidden.observed)
+    assert model_error < 0.8 * log_error(hidden.copied, hidden.observed)
 
 
 def test_completion_covers_the_grid_from_known_cells_alone(spark, awkward_dir, tmp_path):
@@ -87,13 +93,10 @@ def test_completion_covers_the_grid_from_known_cells_alone(spark, awkward_dir, t
     cells = cell_effects.complete_matrix(spark, awkward_dir)
     assert_rows(cells.drop("estimate"), expected)
 
-    def is_hidden(row):
-        return None not in (row["zipcode"], row["yr_built"]) and (row["zipcode"] + row["yr_built"]) % 5 == 0
-
     estimates = cells.drop("observed").collect()
     assert all(0 < row.estimate < math.inf for row in estimates)
-    changed = cell_effects.complete_matrix(spark, with_doubled_prices(tmp_path, is_hidden))
-    assert_rows(changed.drop("observed"), estimates, 1e-7)
+    changed = with_doubled_prices(tmp_path, lambda *cell: sum(cell) % 5 == 0, "zipcode", "yr_built")
+    assert_rows(cell_effects.complete_matrix(spark, changed).drop("observed"), estimates, 1e-7)
 
 
 def test_segments_are_settled_compact_and_ordered_by_price(spark, medium_dir):
@@ -135,6 +138,15 @@ def test_importance_finds_the_features_that_set_the_price(spark, regular_dir):
     assert ranked[0].model_rmse < 0.5 * np.log(load(regular_dir).price).std()
 
 
+def test_stray_digits_are_found_and_put_right(spark, tmp_path):
+    rng = random.Random(4)
+    sales = [datasets.sale(rng, number, gaps=0.03 * (number > 2)) for number in range(800)]
+    mistyped = [row | {"price": row["price"] * slip} for row, slip in zip(sales, (10, 100, 0.1))]
+    data_dir = datasets.write_tables(tmp_path, house_sales=mistyped + sales[3:])
+    found = appraisal.suspect_prices(spark, data_dir).select("sale_id", "likely_price")
+    assert_rows(found, [(row["sale_id"], row["price"]) for row in sales[:3]])
+
+
 def test_renovation_gains_recover_the_premium_in_the_sales(spark, regular_dir):
     gains = appraisal.renovation_gains(spark, regular_dir).toPandas()
     unrenovated = load(regular_dir, "(yr_renovated > yr_built) IS NOT TRUE", "house_listings")
@@ -148,6 +160,7 @@ def test_degenerate_sales_give_no_made_up_findings(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     for job in (appraisal.backtest, appraisal.price_ranges, importance.feature_importance):
         assert job(spark, data_dir).isEmpty()
+    assert appraisal.suspect_prices(spark, data_dir).isEmpty()
     assert appraisal.renovation_gains(spark, data_dir).where("gain IS NOT NULL").isEmpty()
     assert segments.market_segments(spark, data_dir).where("NOT segment <=> 1").isEmpty()
     completed = cell_effects.complete_matrix(spark, data_dir)

@@ -39,17 +39,18 @@ def test_price_regression(spark, data_dir):
     design = with_intercept(sales[names])
     variance = np.sum((sales.price - design @ coefficients) ** 2) / (len(sales) - 6)
     errors = np.sqrt(variance * np.diag(np.linalg.inv(design.T @ design)))
-    expected = [(*term, r_squared, len(sales)) for term in zip(["intercept", *names], coefficients, errors)]
+    terms = zip(["intercept", *names], coefficients, errors)
+    expected = [(*term, r_squared, len(sales)) for term in terms]
     assert_rows(regressions.price_regression(spark, data_dir), expected, TOLERANCE)
 
 
-def test_a_repeated_predictor_leaves_no_unique_fit_but_can_be_selected(spark, tmp_path):
-    sales = [row | {"sqft_above": row["sqft_living"]} for row in datasets.awkward_tables()["house_sales"]]
-    data_dir = datasets.write_tables(tmp_path / "repeated", house_sales=sales)
+def test_a_repeated_predictor_leaves_no_unique_fit_but_can_be_selected(spark, dir_of):
+    sales = datasets.awkward_tables()["house_sales"]
+    data_dir = dir_of([row | {"sqft_above": row["sqft_living"]} for row in sales])
     assert regressions.price_regression(spark, data_dir).isEmpty()
 
     sales = [{"sale_id": n, "price": 3.0 * n, "sqft_living": n, "sqft_above": n} for n in range(9)]
-    data_dir = datasets.write_tables(tmp_path / "exact", house_sales=sales)
+    data_dir = dir_of(sales)
     names = ["sqft_above", "bathrooms", "bedrooms", "condition", "floors"]
     expected = [(step, name, 1.0) for step, name in enumerate(names, start=1)]
     assert_rows(regressions.select_features(spark, data_dir), expected)
@@ -58,8 +59,8 @@ def test_a_repeated_predictor_leaves_no_unique_fit_but_can_be_selected(spark, tm
 def test_forward_selection(spark, data_dir):
     sales, chosen, expected = connect(data_dir).sql(PREPARED_SALES).df(), [], []
     for step in range(1, 6):
-        open_features = [name for name in RANKED_FEATURES if name not in chosen]
-        reached, best = max((fit(sales[[*chosen, name]], sales.price)[1], name) for name in open_features)
+        left = [name for name in RANKED_FEATURES if name not in chosen]
+        reached, best = max((fit(sales[[*chosen, name]], sales.price)[1], name) for name in left)
         chosen.append(best)
         expected.append((step, best, reached))
     assert_rows(regressions.select_features(spark, data_dir), expected, TOLERANCE)
@@ -71,7 +72,8 @@ def test_ridge_cross_validation(spark, data_dir):
     target, results = np.log(sales.price), []
     for year, test in sales.groupby(sales.sale_date.dt.year):
         train = sales.index.difference(test.index)
-        scaled = (sales[names] - sales.loc[train, names].mean()) / sales.loc[train, names].std(ddof=0)
+        known = sales.loc[train, names]
+        scaled = (sales[names] - known.mean()) / known.std(ddof=0)
         x, y = scaled.loc[train].to_numpy(), target - target[train].mean()
         for power in regressions.PENALTY_POWERS:
             slopes = np.linalg.solve(x.T @ x + len(x) * 10.0**power * np.eye(10), x.T @ y[train])
@@ -82,10 +84,10 @@ def test_ridge_cross_validation(spark, data_dir):
     assert_rows(regressions.ridge_cross_validation(spark, data_dir), expected, TOLERANCE)
 
 
-def test_equally_good_penalties_go_to_the_greatest(spark, tmp_path):
+def test_equally_good_penalties_go_to_the_greatest(spark, dir_of):
     house = datasets.uniform_tables()["house_sales"][0]
     sales = [house | {"sale_date": date(2010 + n % 2, 1, 1), "price": 1e5 + n} for n in range(8)]
-    found = regressions.ridge_cross_validation(spark, datasets.write_tables(tmp_path, house_sales=sales))
+    found = regressions.ridge_cross_validation(spark, dir_of(sales))
     assert_rows(found.where("is_best").select("test_year", "penalty_power"), [(2010, 0), (2011, 0)])
 
 
@@ -102,13 +104,13 @@ def test_zipcode_regressions(spark, data_dir):
     assert_rows(regressions.zipcode_regressions(spark, data_dir), expected, TOLERANCE)
 
 
-def test_a_zipcode_whose_grade_follows_its_build_year_has_no_fit(spark, tmp_path):
-    house = {"sale_id": 1, "zipcode": 1}
+def test_a_zipcode_whose_grade_follows_its_build_year_has_no_fit(spark, dir_of):
     sales = [
-        house | {"price": 1e5 + n, "sqft_living": 900 + n, "grade": n % 7, "yr_built": 1950 + 3 * (n % 7)}
+        {"sale_id": n, "zipcode": 1, "price": 1e5 + n, "sqft_living": 900 + n}
+        | {"grade": n % 7, "yr_built": 1950 + 3 * (n % 7)}
         for n in range(50)
     ]
-    found = regressions.zipcode_regressions(spark, datasets.write_tables(tmp_path, 3, house_sales=sales))
+    found = regressions.zipcode_regressions(spark, dir_of(sales))
     assert_rows(found, [(1, 50, None, None, None, None)])
 
 
@@ -124,36 +126,40 @@ def test_zipcode_year_effects(spark, data_dir):
     assert_rows(cell_effects.zipcode_year_effects(spark, data_dir), expected, TOLERANCE)
 
 
-def test_effects_fit_a_long_chain_and_separate_islands_exactly(spark, tmp_path):
-    cells = [(n // 2, 1900 + (n + 1) // 2) for n in range(150)] + [(500, 2000), (501, 2001), (501, 2002)]
+def test_effects_fit_a_long_chain_and_separate_islands_exactly(spark, dir_of):
+    cells = [(n // 2, 1900 + (n + 1) // 2) for n in range(150)]
+    cells += [(500, 2000), (501, 2001), (501, 2002)]
     sales = [
         {"sale_id": n, "zipcode": zipcode, "yr_built": year, "price": 1e5 * (1 + n * 7 % 11)}
         for n, (zipcode, year) in enumerate(cells)
     ]
-    found = cell_effects.zipcode_year_effects(spark, datasets.write_tables(tmp_path, house_sales=sales))
+    found = cell_effects.zipcode_year_effects(spark, dir_of(sales))
     assert_rows(found.select("interaction_ratio"), [(1.0,)] * len(cells), TOLERANCE)
 
 
 def test_repeat_sales_index(spark, data_dir):
-    daily = load(data_dir, "price >= 1000").groupby(["house_id", "sale_date"]).price.mean().reset_index()
+    sales = load(data_dir, "price >= 1000")
+    daily = sales.groupby(["house_id", "sale_date"]).price.mean().reset_index()
     daily["quarter"] = daily.sale_date.dt.to_period("Q").dt.start_time
     pairs = daily.join(daily.groupby("house_id").shift(), rsuffix="_before").dropna()
     pairs = pairs[pairs.quarter != pairs.quarter_before]
     quarters = sorted({*pairs.quarter, *pairs.quarter_before})
-    design = np.column_stack([1.0 * (pairs.quarter == q) - (pairs.quarter_before == q) for q in quarters])
+    design = np.column_stack(
+        [1.0 * (pairs.quarter == start) - (pairs.quarter_before == start) for start in quarters]
+    )
     levels = [0, *np.linalg.lstsq(design[:, 1:], np.log(pairs.price / pairs.price_before))[0]]
     counts = np.count_nonzero(design, axis=0).tolist()
     expected = zip([quarter.date() for quarter in quarters], counts, 100 * np.exp(levels))
     assert_rows(price_index.repeat_sales_index(spark, data_dir), expected, TOLERANCE)
 
 
-def test_quarters_without_a_link_to_the_first_have_no_index(spark, tmp_path):
+def test_quarters_without_a_link_to_the_first_have_no_index(spark, dir_of):
     resold = [(1, 1, 1e5), (1, 2, 2e5), (1, 7, 3e5), (2, 4, 1e5), (2, 10, 1e5)]
     sales = [
         {"sale_id": 1, "house_id": house, "sale_date": date(2010, month, 5), "price": price}
         for house, month, price in resold
     ]
-    found = price_index.repeat_sales_index(spark, datasets.write_tables(tmp_path, house_sales=sales))
+    found = price_index.repeat_sales_index(spark, dir_of(sales))
     levels = {1: 100.0, 4: None, 7: 150.0, 10: None}
     assert_rows(found, [(date(2010, month, 1), 1, level) for month, level in levels.items()])
 
@@ -170,12 +176,14 @@ def test_listings_are_priced_from_the_saved_model(spark, data_dir, tmp_path):
     listings = load(data_dir, table="house_listings")
     offsets = listings.zipcode.map(residuals.groupby(sales.zipcode).mean()).fillna(0)
     estimates = np.exp(with_intercept(predictors(listings)) @ coefficients + offsets)
+    ratios = listings.asking_price / estimates
     expected = [
         (int(number), *(None if np.isnan(value) else value for value in values))
-        for number, *values in zip(listings.listing_id, estimates, listings.asking_price / estimates)
+        for number, *values in zip(listings.listing_id, estimates, ratios)
     ]
 
-    assert_rows(listing_model.listing_estimates(spark, data_dir, str(tmp_path)), expected, TOLERANCE)
+    found = listing_model.listing_estimates(spark, data_dir, str(tmp_path))
+    assert_rows(found, expected, TOLERANCE)
     saved = listing_model.model_table(spark, str(tmp_path))
     again = listing_model.price_listings(read_table(spark, data_dir, "house_listings"), saved)
     assert_rows(again, expected, TOLERANCE)

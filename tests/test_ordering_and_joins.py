@@ -57,7 +57,8 @@ def test_lookup_matches_nulls_and_keeps_repeats(table, any_limits, how):
         "left_semi": [(key,) for key in keys if key in names],
         "left_anti": [(key,) for key in keys if key not in names],
     }[how]
-    rows, known = table("k int", [(key,) for key in keys]), table("k int, name string", names.items())
+    rows = table("k int", [(key,) for key in keys])
+    known = table("k int, name string", names.items())
     assert_rows(joins.lookup(rows, known, ["k"], how), expected)
 
 

@@ -19,7 +19,8 @@ from tests.compare import plan_of
 
 
 def scanned_columns(plan):
-    return [set(re.findall(r"(\w+):", read)) for read in re.findall(r"ReadSchema: struct<(.*)>", plan)]
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    return [set(re.findall(r"(\w+):", columns)) for columns in scans]
 
 
 def steps(plan, name):
@@ -72,7 +73,8 @@ def test_row_by_row_results_do_not_shuffle_the_rows(spark, small_dir, job):
 
 def test_tail_thresholds_reach_the_parquet_scan(spark, small_dir):
     plan = plan_of(distribution.extreme_sales(spark, small_dir))
-    assert re.search(r"PushedFilters: .*Or\(LessThanOrEqual\(price,.*GreaterThanOrEqual\(price,", plan)
+    (pushed,) = re.findall(r"PushedFilters: (.*)", plan)
+    assert "Or(LessThanOrEqual(price," in pushed and "GreaterThanOrEqual(price," in pushed
 
 
 def test_top_k_does_not_sort_the_table(spark, small_dir):

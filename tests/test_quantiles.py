@@ -12,7 +12,9 @@ from deedlens.operators import quantiles, tails
 from tests.compare import assert_rows
 
 SHARES = {"least": 0, "low": 0.07, "median": 0.5, "high": 0.99, "most": 1}
-VALUES = st.one_of(st.none(), st.just(math.nan), st.integers(-30, 30).map(float), st.floats(-1e300, 1e300))
+VALUES = st.one_of(
+    st.none(), st.just(math.nan), st.integers(-30, 30).map(float), st.floats(-1e300, 1e300)
+)
 GROUPED_VALUES = st.lists(st.tuples(st.sampled_from([None, 1, 1, 1, 2]), VALUES), min_size=80)
 
 
@@ -38,7 +40,8 @@ def test_exact_quantiles_equal_sorting(table, any_limits, rows):
 
 def test_overall_quantiles_include_rows_without_a_key(table):
     rows = [(1, 1.0), (1, 2.0), (2, 9.0), (None, 5.0), (None, 6.0), (3, None)]
-    found = quantiles.exact_quantiles_with_overall(table("k int, x double", rows), "x", {"m": 0.5}, "k")
+    df = table("k int, x double", rows)
+    found = quantiles.exact_quantiles_with_overall(df, "x", {"m": 0.5}, "k")
     assert_rows(found, [(1, 2, 1.0), (2, 1, 9.0), (None, 5, 5.0)])
 
 

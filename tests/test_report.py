@@ -5,9 +5,15 @@ import logging
 import pytest
 
 from deedlens import cli
-from deedlens.plans import combinations_sql, price_drivers_sql, price_matrix_sql, renovation_sql
-from deedlens.plans import ingest, report
 from deedlens.operators.reshape import to_series
+from deedlens.plans import (
+    combinations_sql,
+    ingest,
+    price_drivers_sql,
+    price_matrix_sql,
+    renovation_sql,
+    report,
+)
 from deedlens.schema import SALE_COLUMNS
 from deedlens.sources.csv import read_csv, write_csv
 from deedlens.sources.tables import read_sales
@@ -23,7 +29,8 @@ def assert_report(spark, root, data_dir, folders):
     assert_matches_sql(written["q1"], combinations_sql.EXTREME_GROUPS, data_dir)
     assert_matches_sql(written["q3"], renovation_sql.RENOVATION_STATS, data_dir)
     years = [written["q2"][year].cast("double") for year in written["q2"].columns[1:]]
-    cells = written["q2"].select("zipcode", *years).unpivot("zipcode", None, "year_label", "avg_price")
+    matrix = written["q2"].select("zipcode", *years)
+    cells = matrix.unpivot("zipcode", None, "year_label", "avg_price")
     sparse = f"SELECT * EXCLUDE (position) FROM ({price_matrix_sql.SPARSE_MATRIX})"
     assert_matches_sql(cells, sparse, data_dir)
     if "q2_more" in folders:
@@ -57,7 +64,8 @@ def test_extra_columns_are_ranked_but_small_ids_are_not(spark, tmp_path):
 
 def test_the_cluster_job_reports_on_the_well_formed_lines(spark, awkward_dir, tmp_path):
     archive, saved = f"{awkward_dir}/house_csv_lines.parquet", str(tmp_path / "summary")
-    cli.main(["cluster-report", tmp_path.as_uri(), "--restore-from", archive, "--save", saved], spark)
+    options = ["--restore-from", archive, "--save", saved]
+    cli.main(["cluster-report", tmp_path.as_uri(), *options], spark)
 
     loaded = ingest.load_validated(spark, awkward_dir).select(*SALE_COLUMNS)
     loaded.write.parquet(str(tmp_path / "loaded" / "house_sales.parquet"))
@@ -72,7 +80,9 @@ def test_a_job_can_be_listed_and_run_by_name(spark, small_dir, tmp_path, capsys)
     assert "AveragePrice" in capsys.readouterr().out and (tmp_path / "q3.csv").is_dir()
 
 
-@pytest.mark.parametrize("arguments", [["no.such_job", "."], ["renovation.premium", ".", "--every", "1 hour"]])
+@pytest.mark.parametrize(
+    "arguments", [["no.such_job", "."], ["renovation.premium", ".", "--every", "1 hour"]]
+)
 def test_a_mistaken_command_is_refused_before_spark_starts(arguments):
     with pytest.raises(SystemExit):
         cli.main(["run", *arguments])

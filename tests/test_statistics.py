@@ -23,9 +23,11 @@ def test_nan_survives_dropping_nulls_but_not_filling(table):
 
 
 def test_an_unknown_renovation_year_is_the_newest_priced_build_year(table):
-    rows = [(100, 1950, 0), (200, 1960, None), (300, 2000, None), (400, 1970, 1990), (None, 2015, 0)]
-    flagged = with_renovation_flag(table("price double, yr_built int, yr_renovated int", rows))
-    assert_rows(flagged.drop("yr_built"), [(100.0, 0, 0), (200.0, 2000, 1), (300.0, 2000, 0), (400.0, 1990, 1)])
+    rows = [(100, 1950, 0), (200, 1960, None), (300, 2000, None), (400, 1970, 1990)]
+    sales = table("price double, yr_built int, yr_renovated int", [*rows, (None, 2015, 0)])
+    flagged = with_renovation_flag(sales)
+    expected = [(100.0, 0, 0), (200.0, 2000, 1), (300.0, 2000, 0), (400.0, 1990, 1)]
+    assert_rows(flagged.drop("yr_built"), expected)
     gap = summaries.contrast(flagged, "IsRenovated", "price")
     assert_rows(gap, [(2, 300.0, 2, 200.0, 100.0, 50.0, math.sqrt(20000))])
 
@@ -72,14 +74,16 @@ def test_the_matrix_does_not_depend_on_arrow_batches(spark, settings, awkward_di
 
 
 def test_a_column_can_be_constant_in_one_pair_only(table):
-    df = table("a double, b double, c double", [(0.1, 1, 1), (0.1, 2, 2), (0.1, 3, 3), (5, None, 4)])
-    found = {(r.column_a, r.column_b): r.correlation for r in correlation.correlation_matrix(df, df.columns).collect()}
+    rows = [(0.1, 1, 1), (0.1, 2, 2), (0.1, 3, 3), (5, None, 4)]
+    df = table("a double, b double, c double", rows)
+    pairs = correlation.correlation_matrix(df, df.columns).collect()
+    found = {(pair.column_a, pair.column_b): pair.correlation for pair in pairs}
     assert found["a", "b"] is None and found["a", "c"] > 0.7
 
 
 def test_pooled_moments_equal_those_of_all_rows(table):
     rng = np.random.default_rng(1)
-    rows = [(part, rng.normal(1e6 * part), rng.normal(part)) for part in range(4) for _ in range(20)]
+    rows = [(part, rng.normal(1e6 * part), rng.normal(part)) for part in [0, 1, 2, 3] * 20]
     df = table("part int, x double, y double", rows)
     pooled = moments.pool_moments(moments.target_moments(df, "y", ["x"], ["part"]), ["feature"])
     assert_rows(pooled, moments.target_moments(df, "y", ["x"]).collect())

@@ -36,7 +36,8 @@ def test_merges_insert_replace_and_delete(stored, table, monkeypatch, max_change
 
 def test_a_failed_write_leaves_the_old_table(spark, stored):
     before = stored.read().collect()
-    failing = spark.range(0, 4, 1, 4).selectExpr("int(id) k", "IF(id = 3, raise_error('stop'), 'x') v")
+    last_fails = "IF(id = 3, raise_error('stop'), 'x') AS v"
+    failing = spark.range(0, 4, 1, 4).selectExpr("int(id) AS k", last_fails)
     with pytest.raises(PySparkException):
         stored.replace(failing)
     assert_rows(stored.read(), before)
@@ -50,6 +51,15 @@ def test_rows_without_their_commit_marker_do_not_count(stored, table, monkeypatc
     assert_rows(stored.read(), before)
 
 
+def test_a_writer_retires_only_its_own_outdated_versions(spark, stored, table, monkeypatch):
+    monkeypatch.setattr(versioned, "KEPT_SNAPSHOTS", 2)
+    later_run = VersionedTable(spark, stored.root, ROWS, ["k"])
+    for number in range(1, 5):
+        later_run.replace(table(ROWS, [(number, "x")]))
+    assert sorted(int(folder.name[1:10]) for folder in Path(stored.root).glob("v*")) == [0, 3, 4]
+    assert_rows(stored.read(), [(4, "x")])
+
+
 def test_a_repeated_version_is_written_once(spark, table, tmp_path):
     log = VersionedTable(spark, str(tmp_path / "log"), ROWS)
     assert not log.exists() and log.read().isEmpty()
@@ -60,7 +70,10 @@ def test_a_repeated_version_is_written_once(spark, table, tmp_path):
 
 @pytest.mark.parametrize(
     ("job", "sql"),
-    [(feed.merge_feed, feed_sql.MERGE_FEED), (feed.refresh_price_matrix, feed_sql.REFRESH_PRICE_MATRIX)],
+    [
+        (feed.merge_feed, feed_sql.MERGE_FEED),
+        (feed.refresh_price_matrix, feed_sql.REFRESH_PRICE_MATRIX),
+    ],
     ids=["sales", "cells"],
 )
 def test_a_feed_can_be_applied_again_as_it_grows(spark, tmp_path, job, sql):
@@ -78,21 +91,25 @@ def test_a_refresh_writes_only_touched_cells_and_removes_emptied_ones(spark, tmp
     moved = datasets.delivery(1, sales[0] | {"zipcode": 2})
     data_dir = datasets.write_tables(tmp_path / "data", house_sales=sales, sale_feed=[moved])
     feed.refresh_price_matrix(spark, data_dir, str(tmp_path))
-    assert_rows(feed.cell_table(spark, str(tmp_path)).read(), [(2, 1950, 2, 15.0), (3, 1950, 1, 30.0)])
+    stored = feed.mean_cells(feed.cell_table(spark, str(tmp_path)).read())
+    assert_rows(stored, [(2, 1950, 2, 15.0), (3, 1950, 1, 30.0)])
     (changes,) = tmp_path.glob("price_cells/*-changes-*")
-    assert_rows(spark.read.parquet(str(changes)).select("zipcode", "deleted"), [(1, True), (2, False)])
+    written = spark.read.parquet(str(changes))
+    assert_rows(written.select("zipcode", "deleted"), [(1, True), (2, False)])
 
 
 def test_years_can_be_added_and_reloaded_one_by_one(spark, awkward_dir, tmp_path):
     sales, store = read_sales(spark, awkward_dir), str(tmp_path / "moments")
-    for rows in ("year(sale_date) < 2015", "year(sale_date) = 2015 AND grade = 7", "year(sale_date) = 2015"):
-        running_drivers.load_years(sales.where(rows), store)
+    for years in ("< 2015", "= 2015 AND grade = 7", "= 2015"):
+        running_drivers.load_years(sales.where(f"year(sale_date) {years}"), store)
     found = running_drivers.correlations_by_year(spark, store)
     assert_matches_sql(found, running_drivers_sql.CUMULATIVE_DRIVERS, awkward_dir)
 
 
 def session_without_checkpoint_dir(master, chosen):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(sparkContext=context, conf={})
 
 

@@ -37,8 +37,8 @@ def stop_after_first_commit(monkeypatch, run):
         run()
 
 
-@pytest.mark.parametrize(("job", "source", "sql"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
-def test_a_resumed_stream_neither_loses_nor_recounts(spark, tmp_path, monkeypatch, job, source, sql):
+@pytest.mark.parametrize(("job", "source", "sql"), STREAMS, ids=[s[0].__name__ for s in STREAMS])
+def test_a_resumed_stream_counts_every_row_once(spark, tmp_path, monkeypatch, job, source, sql):
     monkeypatch.setattr(tables, "BATCH_BYTES", 1)
     given = datasets.awkward_tables()
     # The newest houses come last, so rows of earlier batches have to change sides.
@@ -56,12 +56,23 @@ def test_a_resumed_stream_neither_loses_nor_recounts(spark, tmp_path, monkeypatc
     assert_matches_sql(run(), sql, data_dir)
 
 
+def test_a_withdrawn_giant_price_leaves_no_trace(spark, tmp_path):
+    cell = {"zipcode": 1, "yr_built": 1950}
+    prices = enumerate([250_000.01, 1e25])
+    reports = [datasets.delivery(n, {"sale_id": n, "price": price, **cell}) for n, price in prices]
+    data_dir = datasets.write_tables(tmp_path / "data", sale_feed=reports)
+    live_feed.live_price_matrix(spark, data_dir, str(tmp_path))
+    datasets.add_file(data_dir, "sale_feed", [datasets.delivery(2, {"sale_id": 1}, 2, voided=True)])
+    cells = live_feed.live_price_matrix(spark, data_dir, str(tmp_path))
+    assert_rows(cells, [(1, 1950, 1, 250_000.01)], tolerance=0)
+
+
 def test_an_earlier_delivery_read_later_takes_a_report_off_the_late_table(spark, tmp_path):
-    late = {"received_at": FEED_START.replace(day=20)}
-    reports = [datasets.delivery(n, {"sale_id": n, "price": 5.0, "zipcode": 1}, **late) for n in (1, 2)]
+    late = {"price": 5.0, "zipcode": 1, "received_at": FEED_START.replace(day=20)}
+    reports = [datasets.delivery(n, {"sale_id": n, **late}) for n in (1, 2)]
     data_dir = datasets.write_tables(tmp_path / "data", sale_feed=reports)
     live_feed.weekly_prices(spark, data_dir, str(tmp_path))
-    late_table = VersionedTable(spark, str(tmp_path / "late_reports"), "sale_id bigint", ["sale_id"])
+    late_table = VersionedTable(spark, f"{tmp_path}/late_reports", "sale_id bigint", ["sale_id"])
     assert_rows(late_table.read(), [(1,), (2,)])
 
     timely = datasets.delivery(3, {"sale_id": 1, "price": 7.0, "zipcode": 1})
@@ -85,7 +96,8 @@ def test_landed_files_are_loaded_once_and_fully_accounted_for(spark, tmp_path, m
     (landing / "bare.csv").write_text(HEADER + "\n")
     stop_after_first_commit(monkeypatch, run)
 
-    assert_rows(run(), [("a b+c.csv", 2, 2, 5e5), ("late.csv", 1, 1, None), ("bare.csv", 0, 0, None)])
+    ledger = [("a b+c.csv", 2, 2, 5e5), ("late.csv", 1, 1, None), ("bare.csv", 0, 0, None)]
+    assert_rows(run(), ledger)
     loaded = LoadTables.under(spark, work_dir)
     origins = loaded.sales.read().select("file_name", "line_no")
     assert_rows(origins, [("a b+c.csv", 2), ("a b+c.csv", 5), ("late.csv", 2)])
