@@ -17,6 +17,11 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [action.result() for action in running]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for steps whose bytes understate their work."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has far fewer partitions than there are cores, ahead of heavy row work.
 

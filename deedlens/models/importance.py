@@ -4,7 +4,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from deedlens.concurrency import on_all_cores
+from deedlens.concurrency import on_all_cores, shuffle_partitions
 from deedlens.functions.sql import array, derive, double, over, summarize
 from deedlens.operators.joins import lookup
 from deedlens.plans.preparation import market_sales
@@ -82,6 +82,7 @@ def _shuffled_errors(
     distinct = summarize(test, ["sale_id", "label", "inputs"], copies="count(*)")
     drawn = derive(distinct, draw="xxhash64(sale_id, label, inputs)")
     buckets = derive(drawn, bucket=f"pmod(draw, {size // _BUCKET_ROWS + 1})")
+    buckets = buckets.repartition(shuffle_partitions(test.sparkSession), "bucket")
     in_turn = over(["bucket"], "draw")
     paired = derive(buckets, donor=f"nvl(lead(inputs) {in_turn}, first(inputs) {in_turn})")
 

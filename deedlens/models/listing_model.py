@@ -7,8 +7,7 @@ from deedlens.models.linear import LinearFit, least_squares
 from deedlens.operators.joins import lookup
 from deedlens.operators.scatter import scatter
 from deedlens.plans.preparation import market_sales
-from deedlens.scratch import scratch_dir
-from deedlens.sources import files
+from deedlens.scratch import job_dir
 from deedlens.sources.tables import from_rows, read_sales, read_table
 from deedlens.sources.versioned import VersionedTable
 
@@ -21,7 +20,7 @@ _LOG_SIZE = "ln(sqft_living)"
 def model_table(spark: SparkSession, root: str) -> VersionedTable:
     """The saved model. Coefficients and offsets share a table, so they are replaced together."""
     schema = "term string, zipcode int, value double"
-    return VersionedTable(spark, files.join(root, "listing_model"), schema)
+    return VersionedTable(spark, root, schema)
 
 
 def train(sales: DataFrame, model: VersionedTable) -> None:
@@ -51,6 +50,6 @@ def price_listings(listings: DataFrame, model: VersionedTable) -> DataFrame:
 
 def listing_estimates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Train and save the model on past sales, then price the listings from what was saved."""
-    model = model_table(spark, work_dir or scratch_dir(spark))
+    model = model_table(spark, job_dir(spark, work_dir, "listing_model"))
     train(read_sales(spark, data_dir), model)
     return price_listings(read_table(spark, data_dir, "house_listings"), model)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from deedlens.concurrency import shuffle_partitions
 from deedlens.functions.geo import z_order
 from deedlens.functions.sql import derive, over, quote, summarize
 from deedlens.operators.joins import lookup
@@ -42,7 +43,8 @@ def nearest_points(
     asked = leaves.selectExpr(*map(quote, keys), "_contents", "inline(_queries)")
     asked = derive(asked, _reach=f"get({beside}, {k - 1})").drop("_contents")
 
-    opened = lookup(asked.repartition("_query"), top, keys, "inner")
+    by_query = asked.repartition(shuffle_partitions(asked.sparkSession), "_query")
+    opened = lookup(by_query, top, keys, "inner")
     for level in lower:
         opened = lookup(_boxes_in_reach(opened, k), level, ["_id"], "inner", costly_rows=True)
 

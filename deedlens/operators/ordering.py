@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedlens.concurrency import shuffle_partitions
 from deedlens.functions.sql import array, derive, over, quote, summarize
 from deedlens.operators.joins import lookup
 from deedlens.scratch import materialize
@@ -104,8 +105,9 @@ def groups_fit_one_task(df: DataFrame, keys: Sequence[str]) -> bool:
 
 def _range_slices(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Partition into consecutive ranges, numbered in ``_slice``. Materialize before use."""
-    slices = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
-    # The source partition breaks ties, so a huge run of equal rows is split as well.
+    # The source partition breaks ties, so a huge run of equal rows is split as well. Such rows
+    # compress so well that, without a fixed number of slices, Spark would merge them again.
+    slices = min(shuffle_partitions(df.sparkSession), _MAX_SLICES)
     tagged = df.withColumn("_slice", F.spark_partition_id())
     ranges = tagged.repartitionByRange(slices, *order, "_slice")
     return ranges.withColumn("_slice", F.spark_partition_id())

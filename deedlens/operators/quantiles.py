@@ -12,8 +12,8 @@ from deedlens.functions.statistics import rank_of
 from deedlens.operators.ordering import running_total
 from deedlens.operators.reshape import slot_name
 
-# The largest KLL sketch. It holds this many values exactly; beyond that its rank error has a
-# standard deviation of about 0.00002, a fifth of the 0.0001 that the reports allow.
+# The largest KLL sketch. It holds this many values exactly; beyond that its rank error is random,
+# typically 0.00001 and 99% of the time below 0.00005, where the reports allow 0.0001.
 _KLL_SIZE = 65_535
 
 # KLL sketches are merged in two steps, so that no task receives one from every input partition.

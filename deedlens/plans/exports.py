@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedlens.operators.ordering import ascending, number_rows
 from deedlens.operators.summaries import group_mean
-from deedlens.scratch import scratch_dir
-from deedlens.sources import files
+from deedlens.scratch import job_dir
 from deedlens.sources.csv import write_csv
 from deedlens.sources.tables import read_sales, read_table
 
@@ -18,7 +17,7 @@ def export_sorted_sales(
     """Write all sales as many files that, taken in name order, are sorted by zipcode."""
     sales = read_sales(spark, data_dir).select(*EXPORT_ORDER)
     numbered = number_rows(sales, ascending(*EXPORT_ORDER)).select("position", *EXPORT_ORDER)
-    return write_csv(numbered, _folder(spark, work_dir, "sorted_sales.csv"), single_file=False)
+    return write_csv(numbered, job_dir(spark, work_dir, "sorted_sales.csv"), single_file=False)
 
 
 def export_listings(
@@ -26,7 +25,7 @@ def export_listings(
 ) -> DataFrame:
     """Write the listings with their free text intact; only empty remarks come back as null."""
     listings = read_table(spark, data_dir, "house_listings")
-    return write_csv(listings, _folder(spark, work_dir, "listings.csv"), single_file)
+    return write_csv(listings, job_dir(spark, work_dir, "listings.csv"), single_file)
 
 
 def export_zipcode_prices(
@@ -34,8 +33,4 @@ def export_zipcode_prices(
 ) -> DataFrame:
     """Write each zipcode's number of priced sales and mean price as a single file."""
     means = group_mean(read_sales(spark, data_dir), ["zipcode"], "price", "avg_price", "sale_count")
-    return write_csv(means, _folder(spark, work_dir, "zipcode_prices.csv"), order_by=["zipcode"])
-
-
-def _folder(spark: SparkSession, work_dir: str | None, name: str) -> str:
-    return files.join(work_dir or scratch_dir(spark), name)
+    return write_csv(means, job_dir(spark, work_dir, "zipcode_prices.csv"), order_by=["zipcode"])

@@ -10,7 +10,7 @@ from deedlens.operators.changes import latest_per_key, total_changes
 from deedlens.operators.joins import lookup
 from deedlens.plans.preparation import priced
 from deedlens.schema import CELL, SALE_COLUMNS, SALE_TYPES, ddl
-from deedlens.scratch import materialize, scratch_dir
+from deedlens.scratch import job_dir, materialize
 from deedlens.sources import files
 from deedlens.sources.tables import read_sales, read_table
 from deedlens.sources.versioned import VersionedTable
@@ -64,8 +64,11 @@ def refresh_cells(cells: VersionedTable, sales: DataFrame, feed: DataFrame) -> N
 
 
 def merge_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Bring the stored sale table up to date with the feed. The first run stores the sales."""
-    root = files.join(work_dir or scratch_dir(spark), "merged_sales")
+    """Bring the stored sale table up to date, and return it.
+
+    The first run stores the sales. The feed holds every delivery since then.
+    """
+    root = job_dir(spark, work_dir, "merged_sales")
     table = VersionedTable(spark, root, ddl(SALE_TYPES), ["sale_id"])
     if not table.exists():
         table.replace(read_sales(spark, data_dir))
@@ -78,7 +81,7 @@ def refresh_price_matrix(
 ) -> DataFrame:
     """Update the stored price matrix from the feed, and list each cell before and after."""
     sales = read_sales(spark, data_dir)
-    cells = cell_table(spark, work_dir or scratch_dir(spark))
+    cells = cell_table(spark, job_dir(spark, work_dir, "refreshed_matrix"))
     if not cells.exists():
         totals = {name: f"sum({amount})" for name, amount in CELL_AMOUNTS.items()}
         cells.replace(summarize(priced(sales), CELL, **totals))

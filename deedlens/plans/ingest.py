@@ -8,7 +8,7 @@ from deedlens.concurrency import in_parallel, on_all_cores
 from deedlens.functions.sql import derive, text
 from deedlens.operators import validation
 from deedlens.schema import FEATURES, SALE_COLUMNS, SALE_TYPES, ddl
-from deedlens.scratch import materialize, scratch_dir
+from deedlens.scratch import job_dir, materialize
 from deedlens.sources import deliveries, files
 from deedlens.sources.csv import read_csv
 from deedlens.sources.tables import from_rows, read_table
@@ -38,9 +38,9 @@ class LoadTables:
 
 
 def parse_sales(lines: DataFrame) -> DataFrame:
-    """The lines after each header, typed. Only those not ``well_formed`` keep their text."""
-    parsed = validation.parse_lines(lines.where("line_no > 1"), SALE_TYPES)
-    return derive(parsed, line_no="int(line_no)", line_text="IF(well_formed, NULL, line_text)")
+    """Add the typed sale columns to each line. Only lines not ``well_formed`` keep their text."""
+    parsed = validation.parse_lines(lines, SALE_TYPES)
+    return derive(parsed, line_text="IF(well_formed, NULL, line_text)")
 
 
 def restore_deliveries(lines: DataFrame, folder: str) -> None:
@@ -74,8 +74,8 @@ def describe_csv(spark: SparkSession, uri: str) -> DataFrame:
 
 def load_validated(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load well-formed lines into a typed table and quarantine the rest. A rerun replaces both."""
-    tables = LoadTables.under(spark, work_dir or scratch_dir(spark))
-    parsed = materialize(parse_sales(_lines(spark, data_dir)))
+    tables = LoadTables.under(spark, job_dir(spark, work_dir, "csv_load"))
+    parsed = materialize(parse_sales(_data_lines(spark, data_dir)))
     in_parallel(
         spark,
         lambda: tables.sales.replace(parsed.where("well_formed")),
@@ -86,7 +86,7 @@ def load_validated(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that can't be loaded, with its first fault, for sending back to its source."""
-    rejected = parse_sales(_lines(spark, data_dir)).where("NOT well_formed")
+    rejected = parse_sales(_data_lines(spark, data_dir)).where("NOT well_formed")
     return validation.diagnose_lines(rejected, SALE_TYPES).select(
         "file_name", "line_no", "reason", "field_count", "bad_column", "line_text"
     )
@@ -105,5 +105,9 @@ def type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _data_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _lines(spark, data_dir).where("line_no > 1")
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "house_csv_lines").drop("line_id"))

@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from deedlens.operators.ordering import preview
-from deedlens.scratch import scratch_dir
-from deedlens.sources import files
+from deedlens.scratch import job_dir
 from deedlens.sources.csv import write_csv
 
 log = logging.getLogger(__name__)
@@ -22,7 +21,7 @@ def publish(
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Overwrite ``root/name`` with one CSV file, log its first rows, and return it as written."""
-    folder = files.join(root or scratch_dir(summary.sparkSession), name)
+    folder = job_dir(summary.sparkSession, root, name)
     written = write_csv(summary, folder, order_by=order_by, columns=columns)
     first_rows = [str(row.asDict()) for row in preview(written, shown).collect()]
     log.info("wrote %s, beginning with:\n%s", folder, "\n".join(first_rows))

@@ -21,8 +21,7 @@ from deedlens.plans.price_matrix import PriceMatrix, write_filled_matrix, write_
 from deedlens.plans.renovation import write_renovation_stats
 from deedlens.schema import SALE_COLUMNS
 from deedlens.scratch import stage
-from deedlens.sources import files
-from deedlens.sources.deliveries import read_lines
+from deedlens.sources import deliveries, files
 from deedlens.sources.tables import from_rows
 
 log = logging.getLogger(__name__)
@@ -104,8 +103,9 @@ def run_cluster_report(spark: SparkSession, root: str) -> DataFrame:
 
     The filled matrix, which only the charts need, is left out. Returns a one-row summary.
     """
-    parsed = ingest.parse_sales(read_lines(spark, files.join(root, INPUT_FOLDER)))
-    sales = stage(parsed.where("well_formed").select(*SALE_COLUMNS))
+    lines = deliveries.with_serials(deliveries.read_text(spark, files.join(root, INPUT_FOLDER)))
+    parsed = stage(ingest.parse_sales(lines).drop("line_text"))
+    sales = deliveries.without_headers(parsed).where("well_formed").select(*SALE_COLUMNS)
     report = write_report(sales, files.join(root, OUTPUT_FOLDER), filled=False)
     *sizes, findings = in_parallel(
         spark, sales.count, report.extreme_groups.count, report.matrix.count, report.findings

@@ -16,8 +16,7 @@ from deedlens.operators.reshape import axis_values, slot_name
 from deedlens.operators.summaries import every_slot
 from deedlens.plans.preparation import RANKED_FEATURES, RENOVATED, priced
 from deedlens.schema import FEATURES, ddl
-from deedlens.scratch import scratch_dir
-from deedlens.sources import files
+from deedlens.scratch import job_dir
 from deedlens.sources.tables import read_sales
 
 _CLASS_TYPES = {"pending": "boolean", "pending_built": "int", "built_known": "boolean"}
@@ -85,6 +84,6 @@ def cumulative_drivers(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """How each feature's correlation with price moves as the years of sales add up."""
-    store = files.join(work_dir or scratch_dir(spark), "feature_moments")
+    store = job_dir(spark, work_dir, "feature_moments")
     load_years(read_sales(spark, data_dir), store)
     return correlations_by_year(spark, store)

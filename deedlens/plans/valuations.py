@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedlens.functions.sql import derive, summarize
-from deedlens.operators.gaps import BACKWARD, FORWARD, fill_across
+from deedlens.operators.gaps import BACKWARD, fill_across
 from deedlens.operators.joins import lookup
 from deedlens.operators.quantiles import quantile_of, ranked_values
 from deedlens.operators.reshape import numbered_columns, to_series
@@ -38,10 +38,10 @@ def assessment_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     years = numbered_columns(valuations, YEAR_PREFIX)
     sales = market_sales(read_sales(spark, data_dir), "house_id", "sale_date")
     sales = sales.select("house_id", "sale_date", "zipcode", "price")
-    valued = fill_across(lookup(sales, valuations, ["house_id"], "inner"), years, [FORWARD])
+    valued = lookup(sales, valuations, ["house_id"], "inner")
 
-    cases = [f"WHEN year(sale_date) >= {y.removeprefix(YEAR_PREFIX)} THEN {y}" for y in years]
-    ratios = derive(valued, ratio=f"CASE {' '.join(reversed(cases))} END / price")
+    known = [f"IF(year(sale_date) >= {y.removeprefix(YEAR_PREFIX)}, {y}, NULL)" for y in years]
+    ratios = derive(valued, ratio=f"coalesce({', '.join(reversed(known))}) / price")
     low, median, high = (quantile_of("ratio", share) for share in (0.25, 0.5, 0.75))
     return summarize(
         ranked_values(ratios.where("ratio > 0"), "ratio", ["zipcode"]),

@@ -35,6 +35,11 @@ def scratch_dir(spark: SparkSession) -> str:
     return folder
 
 
+def job_dir(spark: SparkSession, work_dir: str | None, name: str) -> str:
+    """Where a job keeps its files: under its own name in ``work_dir``, or in a scratch folder."""
+    return files.join(work_dir or scratch_dir(spark), name)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, so that all its readers see the same rows in the same partitions."""
     if df not in _materialized:

@@ -31,27 +31,39 @@ def restore_files(lines: DataFrame, folder: str, header: str) -> None:
     in_order.write.partitionBy(*part).mode("overwrite").text(files.join(folder, "restored"))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of all delivered or restored files under a folder."""
-    return number_lines(_with_origin(spark.read.text(folder, recursiveFileLookup=True)))
+def read_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``line_text`` of all delivered or restored files under a folder, and where it lies."""
+    return _with_origin(spark.read.text(folder, recursiveFileLookup=True))
 
 
 def stream_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of the files that land under a folder. Pass each batch to ``number_lines``."""
+    """``read_text`` as a stream of the files that land."""
     reader = spark.readStream.option("maxBytesPerTrigger", tables.BATCH_BYTES)
     return _with_origin(reader.text(folder, recursiveFileLookup=True))
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
-    """Number the lines of a text scan, without bringing a file together in one task.
+def with_serials(scan: DataFrame) -> DataFrame:
+    """Give each line of a text scan a ``serial`` that counts up as a task reads its blocks.
 
-    A task reads a block of a file in order and counts up as it goes. A line's number is its place
-    in the block plus the lines of the earlier blocks. The scan is materialized, because a second
-    scan might cut the blocks differently.
+    A second scan might cut the blocks differently. So store the result, after any work on single
+    lines but with all lines kept, and pass that to ``without_headers`` or ``number_lines``.
+    """
+    return derive(scan, serial="monotonically_increasing_id()")
+
+
+def without_headers(stored: DataFrame) -> DataFrame:
+    """Drop the first line of each file, whatever it holds."""
+    firsts = summarize(stored.where("block_start = 0"), ["path"], serial="min(serial)")
+    return lookup(stored, materialize(firsts.select("serial")), ["serial"], "left_anti")
+
+
+def number_lines(stored: DataFrame) -> DataFrame:
+    """Add ``file_name`` and ``line_no``, without bringing a file together in one task.
+
+    A line's number is its place in its block plus the lines of the file's earlier blocks.
     """
     block = ["path", "block_start"]
-    counted = materialize(derive(raw, serial="monotonically_increasing_id()"))
-    blocks = summarize(counted, block, first_serial="min(serial)", lines="count(*)")
+    blocks = summarize(stored, block, first_serial="min(serial)", lines="count(*)")
     earlier = f"sum(lines) {over(['path'], 'block_start')} - lines"
 
     def restored(group: int) -> str:
@@ -70,9 +82,9 @@ def number_lines(raw: DataFrame) -> DataFrame:
         f"{earlier} + 1 - first_serial AS shift",
     )
     # Each part of a restored file has a header, and each of these is line 1.
-    line_no = "IF(serial + shift = 1, 1, serial + shift + skipped) AS line_no"
-    placed = lookup(counted, materialize(origins), block, "inner")
-    return placed.selectExpr("file_name", line_no, "line_text")
+    line_no = "int(IF(serial + shift = 1, 1, serial + shift + skipped))"
+    placed = lookup(stored, materialize(origins), block, "inner")
+    return derive(placed, line_no=line_no).drop(*block, "serial", "shift", "skipped")
 
 
 def _with_origin(scan: DataFrame) -> DataFrame:

@@ -8,14 +8,15 @@ def join(root: str, *names: str) -> str:
     return "/".join([str(root).rstrip("/"), *names])
 
 
-def _resolve(spark: SparkSession, uri: str):
+def resolve(spark: SparkSession, uri: str) -> tuple:
+    """Hadoop's file system and path objects for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(uri)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
 def make_temporary_folder(spark: SparkSession, uri: str) -> None:
     """Create a folder that must not exist yet, and have it removed when the application ends."""
-    system, path = _resolve(spark, uri)
+    system, path = resolve(spark, uri)
     if system.exists(path):
         raise FileExistsError(uri)
     system.mkdirs(path)
@@ -24,19 +25,13 @@ def make_temporary_folder(spark: SparkSession, uri: str) -> None:
 
 def touch(spark: SparkSession, uri: str) -> None:
     """Create an empty file. Fails if the file exists."""
-    system, path = _resolve(spark, uri)
+    system, path = resolve(spark, uri)
     system.create(path, False).close()
 
 
-def remove(spark: SparkSession, uri: str) -> None:
-    """Remove a file or folder. Only for what the caller itself has made in this run."""
-    system, path = _resolve(spark, uri)
-    system.delete(path, True)
-
-
 def list_names(spark: SparkSession, uri: str) -> list[str]:
     """The sorted names in a folder; none if the folder doesn't exist."""
-    system, path = _resolve(spark, uri)
+    system, path = resolve(spark, uri)
     if not system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(path))

@@ -33,10 +33,10 @@ class _Commit(NamedTuple):
 class VersionedTable:
     """Each write fills a new folder, and then a marker file in ``commits`` makes it count.
 
-    A stop midway therefore leaves the previous table readable. A write that names a ``version``
-    which is already there does nothing, so a repeated micro-batch is harmless. There may be one
-    writer at a time. A long-running writer removes its own outdated versions, but never any that
-    an earlier run wrote.
+    A stop midway therefore leaves the previous table readable. Writing the latest ``version`` again
+    does nothing, so a repeated micro-batch is harmless; an older one is refused, as it means that a
+    stream has lost its progress. There may be one writer at a time. A long-running writer removes
+    its own outdated versions, but never any that an earlier run wrote.
 
     A table with ``keys`` is changed by ``merge``, one without by ``append``, and either by
     ``replace``.
@@ -106,11 +106,13 @@ class VersionedTable:
             self._commit(apply_changes(self.read(), changes, self.keys), version, "snapshot")
 
     def _claim(self, version: int | None) -> int | None:
-        """The version to write, or None if it has been written before."""
-        following = max((commit.version for commit in self._commits()), default=-1) + 1
+        """The version to write, or None if it is the latest one over again."""
+        latest = max((commit.version for commit in self._written or self._commits()), default=-1)
         if version is None:
-            return following
-        return version if version >= following else None
+            return latest + 1
+        if version < latest:
+            raise ValueError(f"{self.root} is at version {latest}, past version {version}")
+        return version if version > latest else None
 
     def _commit(self, df: DataFrame, version: int, kind: str) -> None:
         commit = _Commit(version, kind, f"v{version:09d}-{kind}-{uuid.uuid4().hex[:12]}")
@@ -123,8 +125,9 @@ class VersionedTable:
         """Remove what this writer wrote before its last ``KEPT_SNAPSHOTS`` snapshots."""
         while sum(commit.kind == "snapshot" for commit in self._written[1:]) >= KEPT_SNAPSHOTS:
             outdated = self._written.pop(0)
-            files.remove(self.spark, self._marker(outdated))
-            files.remove(self.spark, self._folder(outdated))
+            for own in (self._marker(outdated), self._folder(outdated)):
+                system, path = files.resolve(self.spark, own)
+                system.delete(path, True)
 
     def _commits(self) -> list[_Commit]:
         names = files.list_names(self.spark, files.join(self.root, "commits"))

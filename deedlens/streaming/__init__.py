@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep results current as sales and corrections arrive.
 
-Each job keeps its progress and its tables under one ``work_dir``. Started again with the same
-folder, it carries on where it stopped, and neither loses nor recounts a row.
+Each job keeps its progress and its tables in a folder of its own name under ``work_dir``. Started
+again there, it carries on where it stopped, and neither loses nor recounts a row.
 """

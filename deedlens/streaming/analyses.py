@@ -7,25 +7,28 @@ from deedlens.operators.moments import STD_DEV_Y, moments_of, pool_moments
 from deedlens.plans import running_drivers
 from deedlens.plans.combinations import combination_means, extreme_means
 from deedlens.plans.preparation import priced
-from deedlens.scratch import scratch_dir
+from deedlens.scratch import job_dir
 from deedlens.sources import files
 from deedlens.sources.tables import stream_table
 from deedlens.sources.versioned import VersionedTable
 from deedlens.streaming.runner import run_stream
 
+# Each task has reduced its rows to summaries before they reach the state.
+STATE_PARTITIONS = 16
+
 
 def live_extreme_groups(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Republish the feature combinations with extreme mean price after each batch of sales."""
-    work_dir = work_dir or scratch_dir(spark)
+    folder = job_dir(spark, work_dir, "live_extreme_groups")
     means = combination_means(priced(stream_table(spark, data_dir, "house_sales")))
-    published = VersionedTable(spark, files.join(work_dir, "extreme_groups"), means.schema)
+    published = VersionedTable(spark, files.join(folder, "extreme_groups"), means.schema)
 
     def publish(all_means: DataFrame, batch: int) -> None:
         published.replace(extreme_means(all_means), batch)
 
-    run_stream(means, work_dir, publish, "complete", every)
+    run_stream(means, folder, publish, "complete", every, STATE_PARTITIONS)
     return published.read()
 
 
@@ -37,7 +40,7 @@ def live_renovation_stats(
     Sales with an unknown renovation year are kept apart by build year, because a newer house can
     still move them to the renovated side.
     """
-    work_dir = work_dir or scratch_dir(spark)
+    folder = job_dir(spark, work_dir, "live_renovation_stats")
     classes = summarize(
         running_drivers.with_pending_renovation(stream_table(spark, data_dir, "house_sales")),
         ["IsRenovated", "pending_built"],
@@ -46,7 +49,7 @@ def live_renovation_stats(
         **moments_of("price"),
     )
     schema = "IsRenovated int, sale_count bigint, AveragePrice double, PriceStdDev double"
-    published = VersionedTable(spark, files.join(work_dir, "renovation_stats"), schema)
+    published = VersionedTable(spark, files.join(folder, "renovation_stats"), schema)
 
     def publish(all_classes: DataFrame, batch: int) -> None:
         newest = double(all_classes.selectExpr("max(newest_built)").first()[0])
@@ -55,7 +58,7 @@ def live_renovation_stats(
         named = derive(stats, sale_count="n", AveragePrice="mean_y", PriceStdDev=STD_DEV_Y)
         published.replace(named, batch)
 
-    run_stream(classes, work_dir, publish, "complete", every)
+    run_stream(classes, folder, publish, "complete", every, STATE_PARTITIONS)
     return published.read()
 
 
@@ -63,13 +66,13 @@ def live_price_drivers(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Republish every feature's correlation with price after each batch of sales."""
-    work_dir = work_dir or scratch_dir(spark)
+    folder = job_dir(spark, work_dir, "live_price_drivers")
     moments = running_drivers.feature_moments(stream_table(spark, data_dir, "house_sales"))
     schema = "Feature string, sale_count bigint, Correlation double"
-    published = VersionedTable(spark, files.join(work_dir, "price_drivers"), schema)
+    published = VersionedTable(spark, files.join(folder, "price_drivers"), schema)
 
     def publish(all_moments: DataFrame, batch: int) -> None:
         published.replace(running_drivers.current_correlations(all_moments), batch)
 
-    run_stream(moments, work_dir, publish, "complete", every)
+    run_stream(moments, folder, publish, "complete", every, STATE_PARTITIONS)
     return published.read()

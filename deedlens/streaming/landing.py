@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedlens.concurrency import in_parallel
-from deedlens.functions.sql import summarize
+from deedlens.functions.sql import derive, summarize
 from deedlens.plans.ingest import LoadTables, parse_sales
 from deedlens.scratch import materialize
 from deedlens.sources import deliveries, files
@@ -25,12 +25,12 @@ def load_landed_files(
     ledger = VersionedTable(spark, files.join(work_dir, "ledger"), _LEDGER)
 
     def load(raw: DataFrame, batch: int) -> None:
-        lines = deliveries.number_lines(raw)
-        parsed = materialize(parse_sales(lines))
-        # The headers give an entry to files that hold nothing else.
-        headers = lines.where("line_no = 1").select("file_name")
+        stored = materialize(parse_sales(deliveries.with_serials(raw)))
+        # A header is neither loaded nor rejected, but it gives its file an entry in the ledger.
+        verdict = "IF(line_no > 1, well_formed, NULL)"
+        parsed = derive(deliveries.number_lines(stored), well_formed=verdict)
         entries = summarize(
-            parsed.unionByName(headers, allowMissingColumns=True),
+            parsed,
             ["file_name"],
             loaded_lines="count_if(well_formed)",
             rejected_lines="count_if(NOT well_formed)",

@@ -18,7 +18,7 @@ from deedlens.operators.quantiles import exact_quantiles_with_overall
 from deedlens.operators.tails import HIGH_TAIL, LOW_TAIL
 from deedlens.plans import feed
 from deedlens.plans.preparation import priced
-from deedlens.scratch import scratch_dir
+from deedlens.scratch import job_dir
 from deedlens.sources import files
 from deedlens.sources.tables import read_sales, stream_table
 from deedlens.sources.versioned import VersionedTable
@@ -42,10 +42,10 @@ def current_sales(
 
     Withdrawals stay in the state, so an older revision that arrives later can't revive a sale.
     """
-    work_dir = work_dir or scratch_dir(spark)
+    folder = job_dir(spark, work_dir, "current_sales")
     changes = feed.sale_changes(stream_table(spark, data_dir, "sale_feed"))
-    sales = _sale_table(changes, work_dir, "current_sales")
-    run_stream(changes, work_dir, sales.merge, "update", every)
+    sales = _sale_table(changes, folder, "current_sales")
+    run_stream(changes, folder, sales.merge, "update", every)
     return sales.read()
 
 
@@ -53,12 +53,12 @@ def live_price_matrix(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the zipcode by build-year mean prices current; a corrected sale leaves its old cell."""
-    work_dir = work_dir or scratch_dir(spark)
+    folder = job_dir(spark, work_dir, "live_price_matrix")
     changes = feed.priced_sale_changes(stream_table(spark, data_dir, "sale_feed"))
-    counted = _sale_table(changes, work_dir, "counted_sales")
-    cells = feed.cell_table(spark, work_dir)
+    counted = _sale_table(changes, folder, "counted_sales")
+    cells = feed.cell_table(spark, folder)
     update = partial(_recount, counted, cells, feed.CELL_AMOUNTS)
-    run_stream(changes, work_dir, update, "update", every)
+    run_stream(changes, folder, update, "update", every)
     return feed.mean_cells(cells.read())
 
 
@@ -70,7 +70,7 @@ def weekly_prices(
     Of a sale's deliveries the earliest received counts, even if it is read last. It is late if it
     took over 72 hours, and then also goes to the table ``late_reports``.
     """
-    work_dir = work_dir or scratch_dir(spark)
+    folder = job_dir(spark, work_dir, "weekly_prices")
     deliveries = priced(stream_table(spark, data_dir, "sale_feed"), "recorded_at")
     reports = deliveries.where("revision = 1 AND NOT voided").select(
         "sale_id", "delivery_id", "received_at", "recorded_at", "zipcode", "price"
@@ -81,11 +81,11 @@ def weekly_prices(
         late=f"{feed.DELAY_HOURS} > {feed.LATE_AFTER_HOURS}",
         deleted="false",
     )
-    counted = _sale_table(changes, work_dir, "counted_reports")
-    late_reports = _sale_table(changes.drop("late"), work_dir, "late_reports")
+    counted = _sale_table(changes, folder, "counted_reports")
+    late_reports = _sale_table(changes.drop("late"), folder, "late_reports")
     schema = """zipcode int, week_start date, sale_count bigint, late_count bigint,
                 price_total decimal(38, 10)"""
-    weeks = VersionedTable(spark, files.join(work_dir, "weekly_prices"), schema, WEEK)
+    weeks = VersionedTable(spark, files.join(folder, "weekly_prices"), schema, WEEK)
 
     def update(changed: DataFrame, batch: int) -> None:
         in_parallel(
@@ -94,7 +94,7 @@ def weekly_prices(
             lambda: late_reports.merge(derive(changed, deleted="NOT late"), batch),
         )
 
-    run_stream(changes, work_dir, update, "update", every)
+    run_stream(changes, folder, update, "update", every)
     return derive(weeks.read(), avg_price=feed.MEAN_PRICE).drop("price_total")
 
 
@@ -105,16 +105,16 @@ def price_alerts(
 
     The thresholds are stored on the first run, so a resumed stream judges by the same ones.
     """
-    work_dir = work_dir or scratch_dir(spark)
+    folder = job_dir(spark, work_dir, "price_alerts")
     bounds = "low_price double, high_price double"
-    stored = VersionedTable(spark, files.join(work_dir, "thresholds"), f"zipcode int, {bounds}")
+    stored = VersionedTable(spark, files.join(folder, "thresholds"), f"zipcode int, {bounds}")
     if not stored.exists():
         stored.replace(alert_thresholds(read_sales(spark, data_dir)))
     thresholds = stored.read()
     _, market_low, market_high = thresholds.where("zipcode IS NULL").first() or (None, None, None)
 
     schema = f"delivery_id bigint, sale_id bigint, zipcode int, price double, {bounds}"
-    alerts = VersionedTable(spark, files.join(work_dir, "alerts"), schema)
+    alerts = VersionedTable(spark, files.join(folder, "alerts"), schema)
 
     def raise_alerts(arrived: DataFrame, batch: int) -> None:
         judged = derive(
@@ -126,7 +126,7 @@ def price_alerts(
 
     deliveries = priced(stream_table(spark, data_dir, "sale_feed")).where("NOT voided")
     reports = deliveries.select("delivery_id", "sale_id", "zipcode", "price")
-    run_stream(reports, work_dir, raise_alerts, every=every)
+    run_stream(reports, folder, raise_alerts, every=every)
     return alerts.read()
 
 
@@ -156,6 +156,6 @@ def _recount(
     )
 
 
-def _sale_table(changes: DataFrame, work_dir: str, name: str) -> VersionedTable:
+def _sale_table(changes: DataFrame, folder: str, name: str) -> VersionedTable:
     schema = changes.drop("deleted").schema
-    return VersionedTable(changes.sparkSession, files.join(work_dir, name), schema, ["sale_id"])
+    return VersionedTable(changes.sparkSession, files.join(folder, name), schema, ["sale_id"])

@@ -13,8 +13,9 @@ from hypothesis import strategies as st
 from deedlens.operators.validation import diagnose_lines, parse_lines
 from deedlens.plans import exports, ingest
 from deedlens.schema import SALE_TYPES
+from deedlens.scratch import materialize
+from deedlens.sources import deliveries
 from deedlens.sources.csv import read_csv, write_csv
-from deedlens.sources.deliveries import read_lines
 from deedlens.sources.tables import read_sales, read_table
 from tests.compare import assert_rows
 from tests.datasets import ODD_FIELDS
@@ -31,6 +32,14 @@ def data_files(folder):
     return sorted(Path(folder).glob("part-*"))
 
 
+def stored_text(spark, folder):
+    return materialize(deliveries.with_serials(deliveries.read_text(spark, str(folder))))
+
+
+def numbered(stored):
+    return deliveries.number_lines(stored).select("file_name", "line_no", "line_text")
+
+
 def split(line):
     fields, quotes = [""], 0
     for character in line:
@@ -112,7 +121,7 @@ def test_restoring_twice_spares_delivered_files_and_repeats_no_line(spark, table
     for _ in range(2):
         lines = table("file_name string, line_no int, line_text string", archived)
         ingest.restore_deliveries(lines, str(tmp_path))
-    assert_rows(read_lines(spark, str(tmp_path)), [("new.csv", 1, "header"), *archived])
+    assert_rows(numbered(stored_text(spark, tmp_path)), [("new.csv", 1, "header"), *archived])
 
 
 def test_sales_read_back_with_their_types_inferred(spark, awkward_dir, tmp_path):
@@ -159,15 +168,18 @@ def test_restored_files_read_back_line_for_line(spark, settings, awkward_dir, tm
     lines = read_table(spark, awkward_dir, "house_csv_lines").drop("line_id")
     ingest.restore_deliveries(lines, str(tmp_path / "in"))
     settings({"spark.sql.files.maxPartitionBytes": 5000, "spark.sql.files.openCostInBytes": 0})
-    restored = read_lines(spark, str(tmp_path / "in")).collect()
+    stored = stored_text(spark, tmp_path / "in")
+    restored = numbered(stored).collect()
     assert set(restored) == set(lines.collect())
     assert sum(row.line_no > 1 for row in restored) == lines.where("line_no > 1").count()
+    data_lines = [(row.line_text,) for row in restored if row.line_no > 1]
+    assert_rows(deliveries.without_headers(stored).select("line_text"), data_lines)
 
 
 def test_a_load_accounts_for_every_line_once_even_when_rerun(spark, awkward_dir, tmp_path):
     for _ in range(2):
         loaded = ingest.load_validated(spark, awkward_dir, str(tmp_path))
-    quarantined = ingest.LoadTables.under(spark, str(tmp_path)).quarantine.read()
+    quarantined = ingest.LoadTables.under(spark, f"{tmp_path}/csv_load").quarantine.read()
     lines = read_table(spark, awkward_dir, "house_csv_lines").where("line_no > 1").drop("line_id")
     assert loaded.count() + quarantined.count() == lines.count()
     assert_rows(quarantined, lines.join(loaded, ["file_name", "line_no"], "anti").collect())

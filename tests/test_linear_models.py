@@ -184,7 +184,7 @@ def test_listings_are_priced_from_the_saved_model(spark, data_dir, tmp_path):
 
     found = listing_model.listing_estimates(spark, data_dir, str(tmp_path))
     assert_rows(found, expected, TOLERANCE)
-    saved = listing_model.model_table(spark, str(tmp_path))
+    saved = listing_model.model_table(spark, f"{tmp_path}/listing_model")
     again = listing_model.price_listings(read_table(spark, data_dir, "house_listings"), saved)
     assert_rows(again, expected, TOLERANCE)
 

@@ -60,11 +60,13 @@ def test_a_writer_retires_only_its_own_outdated_versions(spark, stored, table, m
     assert_rows(stored.read(), [(4, "x")])
 
 
-def test_a_repeated_version_is_written_once(spark, table, tmp_path):
+def test_a_repeated_version_is_skipped_and_an_older_one_refused(spark, table, tmp_path):
     log = VersionedTable(spark, str(tmp_path / "log"), ROWS)
     assert not log.exists() and log.read().isEmpty()
     for version in (0, 0, 1, 1):
         log.append(table(ROWS, [(version, "x")]), version)
+    with pytest.raises(ValueError, match="past version 0"):
+        log.append(table(ROWS, []), 0)
     assert_rows(log.read(), [(0, "x"), (1, "x")])
 
 
@@ -91,9 +93,9 @@ def test_a_refresh_writes_only_touched_cells_and_removes_emptied_ones(spark, tmp
     moved = datasets.delivery(1, sales[0] | {"zipcode": 2})
     data_dir = datasets.write_tables(tmp_path / "data", house_sales=sales, sale_feed=[moved])
     feed.refresh_price_matrix(spark, data_dir, str(tmp_path))
-    stored = feed.mean_cells(feed.cell_table(spark, str(tmp_path)).read())
+    stored = feed.mean_cells(feed.cell_table(spark, f"{tmp_path}/refreshed_matrix").read())
     assert_rows(stored, [(2, 1950, 2, 15.0), (3, 1950, 1, 30.0)])
-    (changes,) = tmp_path.glob("price_cells/*-changes-*")
+    (changes,) = tmp_path.glob("refreshed_matrix/price_cells/*-changes-*")
     written = spark.read.parquet(str(changes))
     assert_rows(written.select("zipcode", "deleted"), [(1, True), (2, False)])
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from deedlens.plans.ingest import LoadTables
-from deedlens.sources import files, tables
+from deedlens.sources import files, tables, versioned
 from deedlens.sources.versioned import VersionedTable
 from deedlens.streaming import analyses, analyses_sql, live_feed, live_feed_sql
 from deedlens.streaming.landing import load_landed_files
@@ -40,6 +40,7 @@ def stop_after_first_commit(monkeypatch, run):
 @pytest.mark.parametrize(("job", "source", "sql"), STREAMS, ids=[s[0].__name__ for s in STREAMS])
 def test_a_resumed_stream_counts_every_row_once(spark, tmp_path, monkeypatch, job, source, sql):
     monkeypatch.setattr(tables, "BATCH_BYTES", 1)
+    monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 2)
     given = datasets.awkward_tables()
     # The newest houses come last, so rows of earlier batches have to change sides.
     rows = sorted(given[source], key=lambda row: row.get("yr_built") or 0)
@@ -49,13 +50,22 @@ def test_a_resumed_stream_counts_every_row_once(spark, tmp_path, monkeypatch, jo
         return job(spark, data_dir, str(tmp_path / "work"))
 
     run()
-    datasets.add_file(data_dir, source, rows[150:300])
-    datasets.add_file(data_dir, source, rows[300:])
+    for later in (rows[150:250], rows[250:350], rows[350:]):
+        datasets.add_file(data_dir, source, later)
     stop_after_first_commit(monkeypatch, run)
     assert_matches_sql(run(), sql, data_dir)
     assert_matches_sql(run(), sql, data_dir)
 
 
+def test_small_state_gets_few_stores_and_the_session_keeps_its_setting(
+    spark, settings, uniform_dir, tmp_path
+):
+    settings({"spark.sql.shuffle.partitions": 500})
+    analyses.live_renovation_stats(spark, uniform_dir, str(tmp_path))
+    assert len(list(tmp_path.glob("*/progress/state/0/[0-9]*"))) == analyses.STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_a_withdrawn_giant_price_leaves_no_trace(spark, tmp_path):
     cell = {"zipcode": 1, "yr_built": 1950}
     prices = enumerate([250_000.01, 1e25])
@@ -72,7 +82,8 @@ def test_an_earlier_delivery_read_later_takes_a_report_off_the_late_table(spark,
     reports = [datasets.delivery(n, {"sale_id": n, **late}) for n in (1, 2)]
     data_dir = datasets.write_tables(tmp_path / "data", sale_feed=reports)
     live_feed.weekly_prices(spark, data_dir, str(tmp_path))
-    late_table = VersionedTable(spark, f"{tmp_path}/late_reports", "sale_id bigint", ["sale_id"])
+    late_folder = f"{tmp_path}/weekly_prices/late_reports"
+    late_table = VersionedTable(spark, late_folder, "sale_id bigint", ["sale_id"])
     assert_rows(late_table.read(), [(1,), (2,)])
 
     timely = datasets.delivery(3, {"sale_id": 1, "price": 7.0, "zipcode": 1})
