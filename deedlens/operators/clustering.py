@@ -11,9 +11,9 @@ from deedlens.functions.sql import array, derive, double, quote, summarize
 from deedlens.scratch import materialize
 
 # The start is found on boxes this wide, or on the distinct points if they fill too few boxes.
-_BOX_WIDTH = 0.5
+_BOX_WIDTH = 0.35
 _MIN_BOXES_PER_CLUSTER = 10
-_START_ITERATIONS = 12
+_START_ITERATIONS = 40
 
 # Refinement ends when less than this share of the rows would change cluster.
 _SETTLED_SHARE = 0.01

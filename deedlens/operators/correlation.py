@@ -20,6 +20,9 @@ from deedlens.operators.summaries import every_slot
 # In a table with running totals: a value's mean rank, less the mean of all ranks.
 _CENTRED_RANK = "(2 * weight_before + weight - weight_total) / 2"
 
+# The count, and the sums of a feature x, the target y, their squares and their product.
+_SUMS = ("n", "x", "y", "xx", "yy", "xy")
+
 
 def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
     """One row with the ``correlation`` of two columns over the ``pair_count`` rows having both."""
@@ -40,24 +43,29 @@ def correlations(
 def dense_correlations(df: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
     """``correlations`` over a whole table without nulls or NaN, at little more than scan cost."""
     offsets, _ = recentre(df, [target, *features])
-    places = range(1, len(features) + 1)
-    sums = summarize(
-        offsets,
-        n="count(*)",
-        y="sum(_d0)",
-        yy="sum(_d0 * _d0)",
-        xs=array((f"sum(_d{i})" for i in places), "double"),
-        xx=array((f"sum(_d{i} * _d{i})" for i in places), "double"),
-        xy=array((f"sum(_d{i} * _d0)" for i in places), "double"),
-    )
-    # The origin is one of the rows, so a constant column's offsets and spread are exactly zero.
-    spreads = "sqrt(xx[slot] - x * x / n) * sqrt(yy - y * y / n)"
-    ratio = f"nanvl(try_divide(xy[slot] - x * y / n, {spreads}), NULL)"
-    return derive(sums.selectExpr("*", "posexplode(xs) AS (slot, x)"), ratio=ratio).selectExpr(
+    return _power_sums(offsets, len(features)).selectExpr(
         f"{slot_name(features)} AS feature",
         "n AS pair_count",
-        f"{unit_interval('ratio')} AS correlation",
+        f"{_correlation_of(*_SUMS)} AS correlation",
+    )
+
+
+def subset_correlations(
+    df: DataFrame, target: str, features: Sequence[str], condition: str
+) -> DataFrame:
+    """``dense_correlations`` of all rows and of those that meet an SQL condition, in one scan."""
+    marked = derive(df, _inside=condition)
+    offsets, _ = recentre(marked, [target, *features], ["_inside"], preferably="_inside")
+    inside = [f"sum({name}) FILTER (WHERE _inside)" for name in _SUMS]
+    both = summarize(
+        _power_sums(offsets, len(features), ["_inside"]),
+        ["slot"],
+        subset_count=inside[0],
+        correlation=_correlation_of(*(f"sum({name})" for name in _SUMS)),
+        subset_correlation=_correlation_of(*inside),
     )
+    complete = every_slot(both, len(features)).fillna(0, ["subset_count"])
+    return complete.selectExpr(f"{slot_name(features)} AS feature", "* EXCEPT (slot)")
 
 
 def rank_features(scores: DataFrame, decimals: int = 9, keys: Sequence[str] = ()) -> DataFrame:
@@ -124,3 +132,19 @@ def category_correlations(df: DataFrame, target: str, features: Sequence[str]) -
         "mean",
         f"{unit_interval(ratio)} AS correlation",
     )
+
+
+def _power_sums(offsets: DataFrame, features: int, keys: Sequence[str] = ()) -> DataFrame:
+    """The ``_SUMS`` per group and feature ``slot``, for recentred columns with the target first."""
+    sums = array(
+        f"struct(sum(_d{i}) AS x, sum(_d{i} * _d{i}) AS xx, sum(_d{i} * _d0) AS xy)"
+        for i in range(1, features + 1)
+    )
+    wide = summarize(offsets, keys, n="count(*)", y="sum(_d0)", yy="sum(_d0 * _d0)", sums=sums)
+    return wide.selectExpr("*", "posexplode(sums) AS (slot, own)").select("*", "own.*")
+
+
+def _correlation_of(n: str, x: str, y: str, xx: str, yy: str, xy: str) -> str:
+    # A constant column is its own origin, so its offsets and spread are exactly zero.
+    spreads = f"sqrt({xx} - {x} * {x} / {n}) * sqrt({yy} - {y} * {y} / {n})"
+    return unit_interval(f"nanvl(try_divide({xy} - {x} * {y} / {n}, {spreads}), NULL)")

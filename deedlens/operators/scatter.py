@@ -14,6 +14,9 @@ MAX_GROUPS = 10_000
 # A predictor is redundant if the others leave less than this share of its variance unexplained.
 COLLINEAR = 1e-11
 
+# An origin is the median of this many values, so that it is not an outlier.
+_ORIGIN_ROWS = 9
+
 
 @dataclass(frozen=True)
 class Scatter:
@@ -47,19 +50,25 @@ class Scatter:
 
 
 def recentre(
-    df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
+    df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), preferably: str = "true"
 ) -> tuple[DataFrame, np.ndarray]:
-    """Measure the columns from one of the table's own rows: (``_d0``, ``_d1``, ...) and that row.
+    """Measure each column from one of its own values: (``_d0``, ``_d1``, ...) and those origins.
 
     Plain sums of squares lose their digits when values lie far from zero. From a nearby origin
-    they don't, and they cost a fraction of Spark's running moments. Any row will do.
+    they don't, and they cost a fraction of Spark's running moments. The choice affects rounding
+    only. It falls on rows that meet the SQL condition ``preferably``, if there are any.
     """
-    origin = df.select(*map(quote, columns)).first() or [0.0] * len(columns)
+
+    def some(rows: DataFrame) -> list:
+        return rows.select(*map(quote, columns)).take(_ORIGIN_ROWS)
+
+    examples = some(df.where(preferably)) or some(df) or [[0.0] * len(columns)]
+    origin = np.sort(np.array(examples, dtype=float), axis=0)[len(examples) // 2]
     offsets = [
         f"{quote(column)} - {double(start)} AS _d{place}"
         for place, (column, start) in enumerate(zip(columns, origin))
     ]
-    return df.selectExpr(*map(quote, keep), *offsets), np.array(list(origin), dtype=float)
+    return df.selectExpr(*map(quote, keep), *offsets), origin
 
 
 def scatter(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> Scatter | None:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedlens.functions.sql import double
 from deedlens.operators import correlation
-from deedlens.operators.cleaning import numeric_columns
+from deedlens.operators.cleaning import fill_constant, numeric_columns
 from deedlens.operators.effects import band_means
 from deedlens.operators.tails import tail_bounds
-from deedlens.plans.preparation import RANKED_FEATURES, prepare, priced
+from deedlens.plans.preparation import RANKED_FEATURES, prepare, priced, with_renovation_flag
 from deedlens.plans.publishing import publish
 from deedlens.schema import FEATURES
 from deedlens.sources.tables import from_rows, read_sales, read_table
@@ -75,10 +75,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drivers_by_zipcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five features most correlated with price within each zipcode."""
-    # Wrapped in a struct, an unknown zipcode escapes the filling and stays apart from zipcode 0.
-    sales = prepare(read_sales(spark, data_dir).selectExpr("*", "struct(zipcode) AS recorded"))
-    sales = sales.drop("zipcode").select("*", "recorded.zipcode")
     features = [feature for feature in RANKED_FEATURES if feature != "zipcode"]
+    sales = fill_constant(with_renovation_flag(read_sales(spark, data_dir)), 0, features)
     scores = correlation.correlations(sales, "price", features, ["zipcode"])
     return leaders(correlation.rank_features(scores, 6, ["zipcode"])).selectExpr(
         "zipcode", "position", "feature", "correlation", "pair_count AS sale_count"
@@ -95,17 +93,9 @@ def drivers_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's correlation with price, with and without both 1% tails of the prices."""
     sales = read_sales(spark, data_dir)
     low, high = map(double, tail_bounds(priced(sales), "price"))
-    prepared = prepare(sales)
-    kept = prepared.where(f"price > {low} AND price < {high}")
-    full = correlation.dense_correlations(prepared, "price", RANKED_FEATURES)
-    trimmed = correlation.dense_correlations(kept, "price", RANKED_FEATURES)
-    both = full.selectExpr("feature", "correlation AS full_correlation").join(trimmed, "feature")
-    return both.selectExpr(
-        "feature",
-        "pair_count AS kept_count",
-        "full_correlation",
-        "correlation AS trimmed_correlation",
-    )
+    kept = f"price > {low} AND price < {high}"
+    both = correlation.subset_correlations(prepare(sales), "price", RANKED_FEATURES, kept)
+    return both.toDF("feature", "kept_count", "full_correlation", "trimmed_correlation")
 
 
 def top_driver_curves(spark: SparkSession, data_dir: str) -> DataFrame:

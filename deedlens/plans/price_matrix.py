@@ -34,6 +34,7 @@ class PriceMatrix:
 
     cells: DataFrame
     years: list[int | None]
+    row_keys: tuple[str, ...] = ("zipcode",)
 
     @classmethod
     def of(cls, sales: DataFrame) -> "PriceMatrix":
@@ -44,8 +45,8 @@ class PriceMatrix:
     def filled(self) -> "PriceMatrix":
         """Every known year for every zipcode; a gap takes the next later price, else the last."""
         years = [year for year in self.years if year is not None]
-        keys = [column for column in self.cells.columns if column not in ("yr_built", "avg_price")]
-        return PriceMatrix(fill_gaps(self.cells, keys, "yr_built", "avg_price", steps=years), years)
+        cells = fill_gaps(self.cells, self.row_keys, "yr_built", "avg_price", steps=years)
+        return PriceMatrix(cells, years, self.row_keys)
 
     def wide(self) -> DataFrame:
         """A row per zipcode and a column per year."""
@@ -84,7 +85,8 @@ def filled_matrix(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 def series_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line chart's data: each zipcode's filled series, tagged with one of four panels."""
     matrix = PriceMatrix.of(read_sales(spark, data_dir))
-    tagged = PriceMatrix(assign_panels(matrix.cells, "zipcode", PANELS), matrix.years)
+    cells = assign_panels(matrix.cells, "zipcode", PANELS)
+    tagged = PriceMatrix(cells, matrix.years, ("zipcode", "position", "panel"))
     return tagged.filled().cells.select(*CELL, "avg_price", "position", "panel")
 
 

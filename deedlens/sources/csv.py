@@ -17,7 +17,7 @@ _DIALECT = {
 }
 
 # How the names of Spark's data files, markers, staging folders and checksums begin.
-_OWN = ("part-", "_SUCCESS", "_temporary", "__magic", ".part-", "._SUCCESS", ".spark-staging")
+_OWN = ("part-", "_", ".spark-staging", ".part-", "._")
 
 
 def read_csv(

@@ -24,9 +24,9 @@ def restore_files(lines: DataFrame, folder: str, header: str) -> None:
     """
     part = ["file_name", "skipped"]
     placed = derive(lines, skipped=f"greatest(line_no - 2, 0) DIV {PART_LINES} * {PART_LINES}")
-    own_header = "max(IF(line_no = 1, line_text, NULL))"
-    headers = summarize(placed, part, line_no="1", line_text=f"nvl({own_header}, {text(header)})")
-    parts = headers.unionByName(placed.where("line_no > 1").select(*headers.columns))
+    headless = summarize(placed, part, line_no="min(line_no)").where("line_no > 1")
+    headers = derive(headless, line_no="1", line_text=text(header))
+    parts = headers.unionByName(placed.select(*headers.columns))
     in_order = parts.repartition(*part).sortWithinPartitions(*part, "line_no").drop("line_no")
     in_order.write.partitionBy(*part).mode("overwrite").text(files.join(folder, "restored"))
 

@@ -57,7 +57,9 @@ def add_file(data_dir: Path, table: str, rows: list[dict]) -> None:
     folder.mkdir(parents=True, exist_ok=True)
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in _ALL_TYPES[table].items()})
     number = len(list(folder.iterdir()))
-    pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"part-{number:03d}.parquet")
+    # A running stream must never see a file that is only half written.
+    pq.write_table(pa.Table.from_pylist(rows, schema), folder / "_incoming")
+    (folder / "_incoming").rename(folder / f"part-{number:03d}.parquet")
 
 
 def write_tables(data_dir: Path, parts: int = 1, **tables: list[dict]) -> str:

@@ -45,6 +45,7 @@ def test_only_the_needed_columns_are_read(spark, small_dir, job, columns):
     [
         price_drivers.top_features,
         price_drivers.drivers_by_zipcode,
+        price_drivers.drivers_without_outliers,
         quality.distinct_houses,
         distribution.column_quantiles,
         ingest.type_drift,

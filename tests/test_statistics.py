@@ -65,6 +65,18 @@ def test_correlations_keep_their_digits_far_from_zero(table):
         assert found.first().correlation == pytest.approx(expected, rel=1e-6)
 
 
+def test_an_outlier_in_the_first_row_does_not_blur_other_groups(table):
+    rows = [(0, 1e12), *((1, 0.1 * step) for step in range(11))]
+    others = scatter_by(table("part int, x double", rows), ["x"], "part")[1]
+    assert others.products[0, 0] == pytest.approx(1.1)
+
+
+def test_a_feature_can_be_constant_in_the_subset_only(table):
+    df = table("y double, x double", [(0, 7.3)] * 20 + [(step, 0.1) for step in range(1, 8)])
+    found = correlation.subset_correlations(df, "y", ["x"], "y > 0").first()
+    assert (found.subset_count, found.subset_correlation) == (7, None) and found.correlation < 0
+
+
 def test_the_matrix_does_not_depend_on_arrow_batches(spark, settings, awkward_dir):
     sales = spark.read.parquet(f"{awkward_dir}/house_sales.parquet")
     columns = ["price", "lat", "sqft_above", "waterfront"]

@@ -1,5 +1,8 @@
 """Streams end in the batch result, whatever the batches and wherever they were stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -57,6 +60,21 @@ def test_a_resumed_stream_counts_every_row_once(spark, tmp_path, monkeypatch, jo
     assert_matches_sql(run(), sql, data_dir)
 
 
+def test_a_stream_with_an_interval_keeps_picking_up_files(spark, tmp_path):
+    first, second = (datasets.delivery(n, {"sale_id": n}) for n in (1, 2))
+    data_dir = datasets.write_tables(tmp_path / "data", sale_feed=[first])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(live_feed.current_sales, spark, data_dir, every="1 second")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        datasets.add_file(data_dir, "sale_feed", [second])
+        query.processAllAvailable()
+        query.stop()
+    assert_rows(running.result().select("sale_id"), [(1,), (2,)])
+
+
 def test_small_state_gets_few_stores_and_the_session_keeps_its_setting(
     spark, settings, uniform_dir, tmp_path
 ):
