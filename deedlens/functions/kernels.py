@@ -89,10 +89,11 @@ def smallest_connected(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray,
     nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
     ends = ends.reshape(2, -1)
     root = np.arange(len(nodes))
-    while not np.array_equal(*(pair := root[ends])):
-        np.minimum.at(root, pair.max(axis=0), pair.min(axis=0))
-        while not np.array_equal(root, jumped := root[root]):
-            root = jumped
+    # Hang the larger root of each edge under the smaller, then point every node at its new root.
+    while not np.array_equal(root[ends[0]], root[ends[1]]):
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
     return nodes, nodes[root]
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedlens.functions.sql import derive, double, number_for, summarize
-from deedlens.operators.effects import additive_effects
+from deedlens.operators.additive import additive_effects
 from deedlens.operators.gaps import fill_gaps
 from deedlens.operators.joins import lookup
 from deedlens.operators.reshape import axis_values

@@ -14,7 +14,7 @@ from deedlens.concurrency import in_parallel
 from deedlens.functions.calendar import quarter_number
 from deedlens.functions.sql import array, derive, double, summarize
 from deedlens.models.linear import LinearFit, ridge
-from deedlens.operators.effects import additive_effects
+from deedlens.operators.additive import additive_effects
 from deedlens.operators.joins import lookup
 from deedlens.operators.reshape import axis_values
 from deedlens.operators.scatter import Scatter, scatter

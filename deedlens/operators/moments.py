@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from deedlens.functions.kernels import merge_pairwise_moments, pairwise_moments
-from deedlens.functions.sql import derive, over, quote, summarize
+from deedlens.functions.sql import array, derive, over, quote, summarize
 from deedlens.functions.statistics import mean, unit_interval
 from deedlens.operators.quantiles import present
 from deedlens.operators.reshape import slot_name, stack_columns
@@ -71,7 +71,8 @@ def all_pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
-            part = pairwise_moments(np.array([c.to_numpy(False) for c in batch.columns]))
+            values = batch["row"].flatten().to_numpy().reshape(-1, len(columns))
+            part = pairwise_moments(np.ascontiguousarray(values.T))
             total = part if total is None else merge_pairwise_moments(total, part)
         if total is None:
             return
@@ -81,7 +82,9 @@ def all_pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             rows |= {f"{m}_{side}": total[m][entries] for m in ("mean", "ss", "min", "max")}
         yield pa.record_batch({**rows, "sp": total["sp"][first, second]})
 
-    doubles = df.selectExpr(*(f"double({quote(c)}) AS _v{i}" for i, c in enumerate(columns)))
+    # One array column reaches Python in less than half the time that separate columns take.
+    packed = array(f"nvl(double({quote(column)}), double('NaN'))" for column in columns)
+    doubles = df.selectExpr(f"{packed} AS row")
     schema = ", ".join(["slot int", *(f"{c} {t}" for c, t in PAIR_MOMENT_TYPES.items())])
     return pool_moments(doubles.mapInArrow(summarize_partition, schema).where("n > 0"), ["slot"])
 
