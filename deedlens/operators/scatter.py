@@ -114,7 +114,8 @@ def _gather(df: DataFrame, keys: list[str], aggregates: list[str]) -> dict[tuple
     """Compute the aggregates per group, in as many scans as code generation needs.
 
     An aggregation wider than ``spark.sql.codegen.maxFields`` runs several times slower than two
-    narrower ones together.
+    narrower ones together. Raising that setting is no remedy: Spark then also fuses the wide price
+    matrix into methods that keep the JVM's compiler busy for minutes.
     """
     width = int(df.sparkSession.conf.get("spark.sql.codegen.maxFields")) - len(keys)
     values: dict[tuple, list[float]] = {}

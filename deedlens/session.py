@@ -7,8 +7,6 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Lets the few hundred sums of a regression run as one generated loop over one scan.
-    "spark.sql.codegen.maxFields": "400",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for each column expression quadruples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
