@@ -57,7 +57,7 @@ class HedonicModel:
 
     @classmethod
     def train(cls, sales: DataFrame, terms: Mapping[str, str] = TERMS) -> "HedonicModel | None":
-        """Fit the dated market sales in three scans; None if there are none."""
+        """Fit the dated market sales; None if there are none."""
         sales = market_sales(sales, "sale_date")
         means = {name: f"nvl(avg({sql}), 0)" for name, sql in terms.items()}
         typical = summarize(sales, n="count(*)", **means).first()

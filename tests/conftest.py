@@ -33,6 +33,8 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.explainMode", "simple")
         # Far from UTC, so that a result that depends on the session's zone fails.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
