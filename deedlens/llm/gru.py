@@ -12,7 +12,7 @@ from types import SimpleNamespace
 
 import numpy as np
 
-from deedlens.llm.optimizer import Adam, random_weights, sigmoid, views
+from deedlens.llm.optimizer import Adam, random_weights, views
 from deedlens.llm.strings import bounds_of
 
 END = 0
@@ -20,6 +20,12 @@ END = 0
 _MAX_LANES = 512
 _MAX_GRADIENT_NORM = 1.0
 
+# States lie from -1 to 1, so bounding the output weights keeps every exponential finite.
+_MAX_LOGIT = 70
+
+# The parts of the cell: its two gates, and the candidate state's terms from state and input.
+_RESET, _KEEP, _RECALLED, _DRIVEN = range(4)
+
 # Training uses fewer lanes if its documents would otherwise give fewer updates than this.
 _MIN_UPDATES = 100
 
@@ -36,44 +42,43 @@ class RecurrentNetwork:
         _, class_of_rank, class_sizes = np.unique(bands, return_inverse=True, return_counts=True)
         self._class, self._class_bounds = class_of_rank.astype(np.uint16), bounds_of(class_sizes)
 
+        # Every layer's input ends in a constant 1, so the last column of its matrix is the bias.
         self._hidden = hidden
         self._shapes = {
             "embedding": (len(masses), hidden),
-            "from_input": (3 * hidden, hidden),
-            "from_state": (3 * hidden, hidden),
-            "bias": (3 * hidden,),
-            "to_class": (len(class_sizes), hidden),
-            "class_bias": (len(class_sizes),),
-            "to_unit": (len(masses), hidden),
-            "unit_bias": (len(masses),),
+            "cell": (4, hidden, 2 * hidden + 1),
+            "to_class": (len(class_sizes), hidden + 1),
+            "to_unit": (len(masses), hidden + 1),
         }
         self.weights = random_weights(self._shapes, seed)
         net, shares = views(self.weights, self._shapes), masses[by_rank] / masses.sum()
+        class_shares = np.bincount(self._class, shares)
         net.to_class[:], net.to_unit[:] = 0, 0
-        net.class_bias[:] = np.log(np.bincount(self._class, shares))
-        net.unit_bias[:] = np.log(shares)
-        # The update gate starts out keeping most of the state.
-        net.bias[hidden : 2 * hidden] = 1
+        net.to_class[:, -1] = np.log(class_shares)
+        net.to_unit[:, -1] = np.log(shares / class_shares[self._class])
+        net.cell[[_RESET, _KEEP]] /= 2
+        net.cell[_KEEP, :, -1] = 0.5
 
     def log_likelihoods(self, units: np.ndarray, sizes: np.ndarray, window: int) -> np.ndarray:
         """The natural log probability of each document, given all their units end to end."""
-        net, totals = views(self.weights, self._shapes), np.zeros(len(sizes))
-        state = None
+        net, totals, state = views(self.weights, self._shapes), np.zeros(len(sizes)), None
         for inputs, targets, owners in self._windows(units, sizes, _MAX_LANES, window):
             states = self._recur(net, inputs, state).states
-            state, used = states[-1], np.flatnonzero(owners >= 0)
+            state, used = states[-1], self._by_class(targets, owners >= 0)
             chances = self._predict(net, _by_token(states).take(used, axis=0), targets[used])[0]
             totals += np.bincount(owners[used], chances, len(sizes))
         return totals
 
     def train(self, units: np.ndarray, sizes: np.ndarray, window: int, rate: float) -> None:
         """Read the documents once, with an update after each window."""
-        optimizer, state = Adam(self.weights), None
+        net, optimizer, state = views(self.weights, self._shapes), Adam(self.weights), None
         lanes = min(max(len(units) // (window * _MIN_UPDATES), 8), _MAX_LANES)
         for inputs, targets, owners in self._windows(units, sizes, lanes, window):
             gradient, state = self.gradient(inputs, targets, owners >= 0, state)
             gradient /= max(1.0, float(np.linalg.norm(gradient)) / _MAX_GRADIENT_NORM)
             optimizer.step(gradient, rate)
+            for layer in (net.to_class, net.to_unit):
+                layer /= np.maximum(np.abs(layer).sum(axis=1, keepdims=True) / _MAX_LOGIT, 1)
 
     def gradient(
         self, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray, state: np.ndarray | None
@@ -81,51 +86,71 @@ class RecurrentNetwork:
         """The gradient of one window's loss per place, and the state that the window ends in."""
         total, hidden = np.zeros_like(self.weights), self._hidden
         net, slope = views(self.weights, self._shapes), views(total, self._shapes)
-        seen, used = self._recur(net, inputs, state), np.flatnonzero(real)
-        tokens = _by_token(seen.states)
-        d_tokens = np.zeros_like(tokens)
-        d_tokens[used] = self._predict(net, tokens.take(used, axis=0), targets[used], slope)[1]
-        d_states = d_tokens.reshape(*inputs.shape, hidden).transpose(0, 2, 1)
-
-        d_embedded, carried = np.empty_like(seen.embedded), 0
+        seen, used = self._recur(net, inputs, state), self._by_class(targets, real)
+        tokens = _by_token(seen.states).take(used, axis=0)
+        d_tokens = self._predict(net, tokens, targets[used], slope)[1]
+        sources = np.full(inputs.size, len(used))
+        sources[used] = np.arange(len(used))
+        d_states = d_tokens.take(sources.reshape(inputs.shape), axis=0).transpose(0, 2, 1)
+
+        cell, d_cell = net.cell.reshape(4 * hidden, -1), slope.cell.reshape(4 * hidden, -1)
+        d_parts, carried = np.empty_like(seen.parts[0]), 0
+        d_embedded = np.empty((hidden, *inputs.shape), total.dtype)
         for step in reversed(range(len(inputs))):
-            before, gates, recalled, candidate = seen.steps[step]
+            joint, (reset, keep, recalled, candidate) = seen.joint[step], seen.parts[step]
             d_state = d_states[step] + carried
-            d_kept = d_state * gates[hidden:]
-            d_candidate = (d_state - d_kept) * (1 - candidate * candidate)
-            d_gates = np.vstack([d_candidate * recalled, d_state * (before - candidate)])
-            d_gates *= gates * (1 - gates)
-            d_driven = np.vstack([d_gates, d_candidate])
-            d_recalled = np.vstack([d_gates, d_candidate * gates[:hidden]])
-            slope.from_input += d_driven @ seen.embedded[step]
-            slope.from_state += d_recalled @ before.T
-            slope.bias += d_driven.sum(axis=1)
-            d_embedded[step] = d_driven.T @ net.from_input
-            carried = (d_kept + net.from_state.T @ d_recalled) * seen.continues[step]
-
+            d_kept = d_state * keep
+            d_new = d_state - d_kept
+            np.multiply(d_new, 1 - candidate * candidate, out=d_parts[_DRIVEN])
+            np.multiply(d_parts[_DRIVEN], reset, out=d_parts[_RECALLED])
+            np.multiply(d_parts[_RECALLED] * recalled, 1 - reset, out=d_parts[_RESET])
+            np.multiply(d_new, seen.states[step] - candidate, out=d_parts[_KEEP])
+            d_parts[:_RECALLED] *= 2
+            d_flat = d_parts.reshape(4 * hidden, -1)
+            d_cell += d_flat @ joint.T
+            d_joint = cell[:, :-1].T @ d_flat
+            d_embedded[:, step] = d_joint[hidden:]
+            carried = (d_kept + d_joint[:hidden]) * seen.continues[step]
+
+        self._separate(slope.cell)
         rows = inputs.ravel().astype(np.intp)
-        for place, column in enumerate(d_embedded.reshape(-1, hidden).T):
-            slope.embedding[:, place] = np.bincount(rows, column, len(slope.embedding))
+        for place, column in enumerate(d_embedded):
+            slope.embedding[:, place] = np.bincount(rows, column.ravel(), len(slope.embedding))
         return total / inputs.size, seen.states[-1]
 
+    def _separate(self, cell: np.ndarray) -> None:
+        """Keep the input out of the recalled term, and the state out of the driven one."""
+        cell[_RECALLED, :, self._hidden : -1] = cell[_DRIVEN, :, : self._hidden] = 0
+
     def _recur(
         self, net: SimpleNamespace, inputs: np.ndarray, state: np.ndarray | None
     ) -> SimpleNamespace:
-        """The ``states`` after each step, as (step, hidden, lane), and what their gradient needs."""
-        hidden, dtype = self._hidden, self.weights.dtype
-        embedded = net.embedding.take(inputs, axis=0)
+        """The ``states`` after each step, as (step, hidden, lane), and what the gradient needs."""
+        (steps, lanes), hidden, dtype = inputs.shape, self._hidden, self.weights.dtype
+        joint = np.empty((steps, 2 * hidden + 1, lanes), dtype)
+        joint[:, hidden:-1], joint[:, -1] = net.embedding.take(inputs, axis=0).transpose(0, 2, 1), 1
         continues = (inputs != self._rank[END]).astype(dtype)
-        states, steps = np.empty((len(inputs), hidden, inputs.shape[1]), dtype), []
-        state = np.zeros_like(states[0]) if state is None else state
-        for step in range(len(inputs)):
-            before = state * continues[step]
-            driven = net.from_input @ embedded[step].T + net.bias[:, None]
-            recalled = net.from_state @ before
-            gates = sigmoid(driven[: 2 * hidden] + recalled[: 2 * hidden])
-            candidate = np.tanh(driven[2 * hidden :] + gates[:hidden] * recalled[2 * hidden :])
-            state = states[step] = candidate + gates[hidden:] * (before - candidate)
-            steps.append((before, gates, recalled[2 * hidden :], candidate))
-        return SimpleNamespace(states=states, steps=steps, embedded=embedded, continues=continues)
+        parts = np.empty((steps, 4, hidden, lanes), dtype)
+        states = np.empty((steps, hidden, lanes), dtype)
+        self._separate(net.cell)
+        cell, state = net.cell.reshape(4 * hidden, -1), 0 if state is None else state
+        for step in range(steps):
+            before = np.multiply(state, continues[step], out=joint[step, :hidden])
+            np.matmul(cell, joint[step], out=parts[step].reshape(4 * hidden, lanes))
+            gates, (reset, keep, recalled, candidate) = parts[step, :_RECALLED], parts[step]
+            # The logistic function of twice the value, computed in place.
+            np.tanh(gates, out=gates)
+            gates *= 0.5
+            gates += 0.5
+            candidate += reset * recalled
+            np.tanh(candidate, out=candidate)
+            state = np.add(candidate, keep * (before - candidate), out=states[step])
+        return SimpleNamespace(states=states, joint=joint, parts=parts, continues=continues)
+
+    def _by_class(self, targets: np.ndarray, real: np.ndarray) -> np.ndarray:
+        """The real places, in the order of their targets' classes."""
+        used = np.flatnonzero(real)
+        return used[np.argsort(self._class.take(targets[used]), kind="stable")]
 
     def _predict(
         self,
@@ -134,43 +159,36 @@ class RecurrentNetwork:
         targets: np.ndarray,
         slope: SimpleNamespace | None = None,
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """Each target's log P(class) + log P(unit | class).
+        """log P(class) + log P(unit | class) for targets that are in the order of their classes.
 
-        With ``slope``, fill in the output layers' gradients and return those of the states too.
+        With ``slope``, fill in the output layers' gradients and return those of the states too,
+        followed by a row of zeros.
         """
-        classes = self._class.take(targets)
-        order = np.argsort(classes, kind="stable")
-        states, targets, classes = states.take(order, axis=0), targets[order], classes[order]
-        chances = np.zeros(len(targets))
-        d_states = np.zeros_like(states) if slope else None
-
-        def softmax(matrix: str, bias: str, options: slice, rows: slice, chosen: np.ndarray) -> None:
-            weights = getattr(net, matrix)[options]
-            odds = weights @ states[rows].T
-            odds += getattr(net, bias)[options, None]
-            odds -= odds.max(axis=0)
-            picks = chosen.astype(np.intp) * len(chosen) + np.arange(len(chosen))
+        chances = np.zeros(len(targets), states.dtype)
+        d_states = np.zeros((len(targets) + 1, self._hidden), states.dtype) if slope else None
+
+        def softmax(layer: str, options: slice, rows: slice, picks: np.ndarray) -> None:
+            weights, own = getattr(net, layer)[options], states[rows]
+            odds = weights @ own.T
             picked = odds.take(picks)
-            totals = np.exp(odds, out=odds).sum(axis=0)
+            totals = np.add.reduce(np.exp(odds, out=odds))
             chances[rows] += picked - np.log(totals)
             if slope:
                 odds /= totals
                 odds.ravel()[picks] -= 1
-                getattr(slope, matrix)[options] = odds @ states[rows]
-                getattr(slope, bias)[options] = odds.sum(axis=1)
-                d_states[rows] += odds.T @ weights
+                np.matmul(odds, own, out=getattr(slope, layer)[options])
+                d_states[rows] += odds.T @ weights[:, :-1]
 
-        softmax("to_class", "class_bias", slice(None), slice(None), classes)
+        classes, places = self._class.take(targets).astype(np.intp), np.arange(len(targets))
+        softmax("to_class", slice(None), slice(len(targets)), classes * len(targets) + places)
         members = np.bincount(classes)
-        row_bounds, unit_bounds = bounds_of(members).tolist(), self._class_bounds.tolist()
+        row_bounds, unit_bounds = bounds_of(members), self._class_bounds
+        picks = (targets - unit_bounds[classes]) * members[classes] + places - row_bounds[classes]
         for number in np.flatnonzero(members).tolist():
-            rows = slice(*row_bounds[number : number + 2])
-            options = slice(*unit_bounds[number : number + 2])
-            softmax("to_unit", "unit_bias", options, rows, targets[rows] - options.start)
-
-        back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        return chances[back], d_states.take(back, axis=0) if slope else None
+            rows = slice(row_bounds[number], row_bounds[number + 1])
+            options = slice(unit_bounds[number], unit_bounds[number + 1])
+            softmax("to_unit", options, rows, picks[rows])
+        return chances, d_states
 
     def _windows(
         self, units: np.ndarray, sizes: np.ndarray, max_lanes: int, window: int
@@ -198,4 +216,8 @@ class RecurrentNetwork:
 
 
 def _by_token(states: np.ndarray) -> np.ndarray:
-    return states.transpose(0, 2, 1).reshape(-1, states.shape[1])
+    """A row for each step and lane: its state, and a 1."""
+    steps, hidden, lanes = states.shape
+    rows = np.ones((steps, lanes, hidden + 1), states.dtype)
+    rows[:, :, :-1] = states.transpose(0, 2, 1)
+    return rows.reshape(-1, hidden + 1)

@@ -28,7 +28,7 @@ from deedlens.llm.gru import END, RecurrentNetwork
 from deedlens.scratch import stage
 
 # A task trains on about this many tokens between two averagings of the weights.
-SHARD_TOKENS = 2_000_000
+SHARD_TOKENS = 3_000_000
 
 # The training documents are dealt into rounds at these shares. Early rounds are short, so that the
 # tasks' weights are averaged before they drift apart.
@@ -79,9 +79,11 @@ def score_documents(
     units = _Units(_most_frequent(counts, settings.own_words), settings.endings)
     seen, distinct = _unit_counts(counts, units)
     seen[END], distinct[END] = ends, min(ends, 1)
-    masses = seen + _SMOOTHING * np.where(np.arange(units.size) < units.first_shared, 1, distinct + 1)
+    slots = np.where(np.arange(units.size) < units.first_shared, 1, distinct + 1)
+    masses = seen / _SMOOTHING + slots
 
-    weights = f"array(double(seen > 0), log10(seen + {double(_SMOOTHING)})) AS weights"
+    # Masses are in units of an unseen word's, whose logarithm is then exactly 0.
+    weights = f"array(double(seen > 0), log10(seen / {double(_SMOOTHING)} + 1)) AS weights"
     entries = counts.selectExpr("word", "uses", weights)
     encoded = _encode(rows, entries, units)
     network = RecurrentNetwork(masses, settings.hidden, settings.classes, settings.seed)
@@ -89,8 +91,8 @@ def score_documents(
     lift = _unit_scores(network, masses, settings.window)
     scored = stage(encoded.withColumn("lift", lift).drop("units", "group"))
 
-    log_counts = f"sums[1] + {double(math.log10(ends + _SMOOTHING))}"
-    log_total = double(math.log10(seen.sum() + _SMOOTHING * (distinct.sum() + 1)))
+    log_counts = f"sums[1] + {double(math.log10(ends / _SMOOTHING + 1))}"
+    log_total = double(math.log10(seen.sum() / _SMOOTHING + distinct.sum() + 1))
     return lexicon.add_rare_words(scored, entries, 2).selectExpr(
         "doc_id",
         "n_tokens",

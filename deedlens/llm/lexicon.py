@@ -66,7 +66,12 @@ class FrequentWords:
     def add_up(self, words: pa.LargeListArray) -> dict[str, pa.Array]:
         """For each list of words, the ``sums`` over the frequent ones and the ``rare`` others."""
         bounds, missing = words.offsets.to_numpy(), len(self._words)
-        places = pc.index_in(words.values, self._words).fill_null(missing).to_numpy()
+        # Searching the batch for the lexicon's words builds the smaller of the two hash tables.
+        coded = pc.dictionary_encode(words.values)
+        found = pc.index_in(self._words, coded.dictionary)
+        entries = np.full(len(coded.dictionary), missing)
+        entries[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        places = entries.take(coded.indices.to_numpy())
         rows, rare = owners_of(np.diff(bounds)), np.flatnonzero(places == missing)
         sums = [np.bincount(rows, weights.take(places), len(words)) for weights in self._weights]
         flat = np.column_stack(sums).astype(float).ravel()
