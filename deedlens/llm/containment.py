@@ -29,10 +29,8 @@ _WORD_BYTES[0x80:] = True
 # An item is a candidate once this many hash functions agree with the text's windows.
 _MIN_VOTES = 2
 
-# The odd number nearest to 2^64 over the golden ratio, for mixing word hashes.
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
-
-_SIEVE_MASK = 2**22 - 1
+# Wider windows take their minima from those of windows this wide.
+_BASE_WIDTH = 16
 
 
 def hash_count(threshold: float, miss_rate: float) -> int:
@@ -65,8 +63,10 @@ class ContainmentIndex:
         for width in np.unique(widths).tolist():
             own = signatures[:, widths == width]
             self._partitions[width] = np.sort(own), numbers[widths == width][np.argsort(own)]
-        self._sieve = np.zeros(_SIEVE_MASK + 1, bool)
-        self._sieve[signatures & _SIEVE_MASK] = True
+        # The low bits of all minima, which rule out most windows without a search.
+        self._low_bits = (1 << (16 * signatures.size).bit_length()) - 1
+        self._sieve = np.zeros(self._low_bits + 1, bool)
+        self._sieve[signatures & self._low_bits] = True
 
     def search(self, texts: pa.Array) -> list[list[tuple[int, float]]]:
         """For each text, the number and the exact containment of every item found in it."""
@@ -82,13 +82,17 @@ class ContainmentIndex:
 
     def _candidates(self, words: pa.LargeListArray) -> Iterator[tuple[int, np.ndarray]]:
         shingles, sizes = self._shingle_hashes(words)
-        windows = {width: _windows(sizes, width) for width in self._partitions}
+        base = min([_BASE_WIDTH, *self._partitions])
+        rows, firsts = _windows(sizes, base)
+        lasts = np.cumsum(sizes)[rows] - 1
+        columns = shingles.take(np.minimum(firsts + np.arange(base)[:, None], lasts))
+        windows = {width: _windows(-(-sizes // base), width // base) for width in self._partitions}
         agreements = defaultdict(set)
         for slot, factor in enumerate(self._factors):
-            permuted = shingles * factor
+            least = (columns * factor).min(axis=0)
             for width, (rows, firsts) in windows.items():
-                minima = np.minimum.reduceat(permuted, firsts)
-                likely = np.flatnonzero(self._sieve.take(minima & _SIEVE_MASK))
+                minima = least if width == base else np.minimum.reduceat(least, firsts)
+                likely = np.flatnonzero(self._sieve.take(minima & self._low_bits))
                 known = self._partitions[width][0][slot]
                 lows = np.searchsorted(known, minima[likely], "left")
                 highs = np.searchsorted(known, minima[likely], "right")
@@ -110,7 +114,7 @@ class ContainmentIndex:
         lasts = np.repeat(bounds[1:] - 1, sizes)
         mixed = np.zeros(len(firsts), np.uint64)
         for step in range(self._shingle_words):
-            mixed = (mixed + hashes.take(np.minimum(firsts + step, lasts))) * _MIXER
+            mixed = (mixed + hashes.take(np.minimum(firsts + step, lasts))) * strings.MIXER
         return (mixed >> 32).astype(np.uint32), sizes
 
     def _shingle_set(self, words: list[str]) -> set[tuple[str, ...]]:

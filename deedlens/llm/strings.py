@@ -5,14 +5,17 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 
 # A task works on about this much text at a time, which bounds its working arrays.
 BATCH_BYTES = 2 * 2**20
 
 WHITESPACE = b" \t\n\v\f\r"
 
+# The odd number nearest to 2^64 over the golden ratio, for mixing hashes.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
+
+_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def byte_set(members: bytes) -> np.ndarray:
     """A table that tells for each byte value whether it is one of ``members``."""
@@ -30,9 +33,9 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def by_bytes(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of whole texts, each with about ``BATCH_BYTES``."""
-    batch_of_text = buffers(texts)[1][:-1] // BATCH_BYTES
+def by_bytes(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices of whole texts, each with about ``size`` bytes."""
+    batch_of_text = buffers(texts)[1][:-1] // size
     firsts = np.flatnonzero(np.diff(batch_of_text, prepend=-1))
     for first, end in pairwise([*firsts, len(texts)]):
         yield texts[first:end]
@@ -72,11 +75,20 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_WHITESPACE) -> pa.
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each word, computed once per distinct word."""
-    coded = pc.dictionary_encode(words)
-    distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes.take(coded.indices.to_numpy())
+    """A 64-bit hash of each non-empty word: the sum of a hash of each of its 8-byte pieces."""
+    data, offsets = buffers(words)
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    counts = (np.diff(offsets) + 7) >> 3
+    bounds, word = bounds_of(counts), owners_of(counts)
+    starts = (offsets - 8 * bounds).take(word) + 8 * np.arange(len(word))
+    remaining = offsets[1:].take(word) - starts
+    mixed = eights[starts] & _LOW_BYTES.take(remaining, mode="clip")
+    for salt in (remaining.view(np.uint64), 1):
+        mixed *= MIXER
+        mixed ^= mixed >> 32
+        mixed += salt
+    return np.diff(np.cumulative_sum(mixed, include_initial=True).take(bounds)) * MIXER
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
