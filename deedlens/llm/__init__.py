@@ -8,6 +8,8 @@ rules, and each one's docstring adds its own:
 - Other columns never bear on a result. Where an operator adds its result to the input rows, it
   replaces columns of the same names.
 - An empty table gives an empty result with the usual columns.
+
+Several operators read their input twice, so it should be a stored table and not a costly plan.
 """
 
 import sys

@@ -33,7 +33,7 @@ class AttentionNetwork:
         self.weights = random_weights(self._shapes, seed).astype(np.float64)
 
     def forward(self, features: np.ndarray, sizes: np.ndarray) -> SimpleNamespace:
-        """Each bag's ``score`` from 0 to 1, each instance's ``attention``, and the steps between."""
+        """Each bag's ``score`` from 0 to 1, each instance's ``attention``, and the layers."""
         net = views(self.weights, self._shapes)
         firsts, bag = bounds_of(sizes)[:-1], owners_of(sizes)
         encoded = np.tanh(features @ net.encoder.T + net.encoder_bias)
@@ -58,7 +58,8 @@ class AttentionNetwork:
         d_interest = blame * ((seen.encoded - seen.pooled[bag]) @ net.output)
         slope.attention[:] = d_interest @ (seen.content * seen.gate)
         d_gated = np.outer(d_interest, net.attention) * seen.gate
-        d_content, d_gate = d_gated * (1 - seen.content**2), d_gated * seen.content * (1 - seen.gate)
+        d_content = d_gated * (1 - seen.content**2)
+        d_gate = d_gated * seen.content * (1 - seen.gate)
         slope.content[:], slope.gate[:] = d_content.T @ seen.encoded, d_gate.T @ seen.encoded
 
         d_encoded = np.outer(blame, net.output) + d_content @ net.content + d_gate @ net.gate

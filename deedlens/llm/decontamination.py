@@ -55,7 +55,8 @@ def with_matches(
     match_type = f"array<struct<item_id: {id_type}, containment: double>>"
 
     def search(block: pa.Table) -> Column:
-        index = ContainmentIndex(block["text"].combine_chunks(), shingle_words, threshold, miss_rate)
+        items = block["text"].combine_chunks()
+        index = ContainmentIndex(items, shingle_words, threshold, miss_rate)
         ids = block["item_id"].to_pylist()
         fields = {"item_id": block["item_id"].type, "containment": pa.float64()}
 

@@ -56,7 +56,7 @@ def _compare_bytes(members: DataFrame) -> DataFrame:
         F.collect_list(F.struct("text", "first", "size")).alias("variants")
     )
     # Members need the texts to tell their group only where two of them collide.
-    bare = "transform(variants, v -> struct(string(NULL) AS text, v.first AS first, v.size AS size))"
+    bare = "transform(variants, v -> struct(string(NULL) AS text, v.first, v.size))"
     groups = stage(listed.selectExpr("hash", f"IF(size(variants) > 1, variants, {bare}) AS found"))
     own = F.expr("filter(found, v -> v.text IS NULL OR v.text = text)[0]")
     matched = lookup(members, groups, ["hash"], "inner").withColumn("own", own)

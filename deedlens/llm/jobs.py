@@ -1,8 +1,8 @@
 """The operators with their production settings, on a folder of corpus tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality) and
-``benchmark`` (item_id, text). Jobs that learn hold out a fold of the documents, chosen by a checksum
-of the id, so that their results show how well they do on unseen text.
+``benchmark`` (item_id, text). Jobs that learn hold out a fold of the documents, chosen by a
+checksum of the id, so that their results show how well they do on unseen text.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -134,7 +134,7 @@ def export_and_verify(docs: DataFrame, work_dir: str | None = None) -> DataFrame
 
 
 def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
-    """The classifier for some documents, fitted on the folder's labels outside the held-out fold."""
+    """The classifier fitted on those documents that have labels outside the held-out fold."""
     labels = read_table(docs.sparkSession, data_dir, "labels")
     return fit_quality_model(docs, labels.where(~in_fold(*QUALITY_FOLD)))
 
@@ -142,8 +142,9 @@ def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
 def mixture_levels() -> list[Level]:
     """The tree of the target mixture: domains, their languages, and those languages' sources."""
     domains = {source: name for name, sources in DOMAIN_SOURCES.items() for source in sources}
+    domain = by_value("source", domains, "web")
     return [
-        Level("domain", by_value("domain", DOMAIN_WEIGHTS, 0.0), by_value("source", domains, "web")),
+        Level("domain", by_value("domain", DOMAIN_WEIGHTS, 0.0), domain),
         Level("lang", by_value("lang", LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT)),
         Level("source"),
     ]

@@ -107,7 +107,7 @@ def _score_words(counts: DataFrame, width: int, longest_gram: int) -> DataFrame:
     word_scores = _log_frequencies(summarize(known, totals=add).first().totals)
     scored = [known.selectExpr("word", "uses", f"{word_scores} AS weights")]
 
-    # The shorter n-grams at a place are prefixes of the longest, so they are counted from its total.
+    # The shorter n-grams at a place are prefixes of the longest, and are counted from its total.
     longest = summarize(_grams(known, longest_gram), ["gram"], counts=add)
     prefixes = "explode(transform(sequence(1, length(gram)), size -> left(gram, size))) AS gram"
     grams = summarize(longest.selectExpr(prefixes, "counts"), ["gram"], counts=add)

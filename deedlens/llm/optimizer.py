@@ -22,7 +22,7 @@ def random_weights(shapes: Shapes, seed: int) -> np.ndarray:
 def views(vector: np.ndarray, shapes: Shapes) -> SimpleNamespace:
     """The named arrays that make up a vector of weights or gradients. They share its memory."""
     parts = np.split(vector, np.cumsum([math.prod(shape) for shape in shapes.values()]))
-    return SimpleNamespace(**{name: part.reshape(shapes[name]) for name, part in zip(shapes, parts)})
+    return SimpleNamespace(**dict(zip(shapes, map(np.reshape, parts, shapes.values()))))
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

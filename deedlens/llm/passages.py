@@ -44,7 +44,8 @@ def describe_passages(texts: pa.Array, passage_words: int) -> tuple[np.ndarray,
     first_word = first_words[text] + place * words_in_text[text] // counts[text]
     first_byte = offsets[text]
     first_byte[place > 0] = starts[first_word[place > 0]]
-    n_words, n_bytes = np.diff(first_word, append=len(starts)), np.diff(first_byte, append=len(data))
+    n_words = np.diff(first_word, append=len(starts))
+    n_bytes = np.diff(first_byte, append=len(data))
 
     def shares(kinds: np.ndarray, width: int, sizes: np.ndarray) -> np.ndarray:
         cells = np.repeat(np.arange(len(sizes)) * width, sizes) + kinds

@@ -14,7 +14,7 @@ CLASHING_NAMES = """
 
 @pytest.fixture(scope="session")
 def documents(table):
-    """Build a table of documents that also has a column for each clashing name, and a dotted one."""
+    """Build a table of documents with a column for each clashing name, and a dotted one."""
 
     def build(rows, schema=DOCS):
         extras = dict.fromkeys([*CLASHING_NAMES, "odd.name"], F.lit("mine"))

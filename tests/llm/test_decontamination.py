@@ -53,7 +53,8 @@ def test_odd_rows_are_flagged_and_dropped(documents, table, monkeypatch, block_b
     flagged = decontamination.flag_contaminated(documents(rows), benchmark).collect()
     expected = [(doc_id, found := brute_matches(text, items), bool(found)) for doc_id, text in rows]
     assert {row[0] for row in expected if row[2]} == {4, 15, 77, None}
-    assert_rows([(r.doc_id, list(map(tuple, r.matches)), r.contaminated) for r in flagged], expected)
+    listed = [(row.doc_id, list(map(tuple, row.matches)), row.contaminated) for row in flagged]
+    assert_rows(listed, expected)
     kept = decontamination.drop_contaminated(documents(rows), benchmark)
     clean = [(doc_id, "mine") for doc_id, found, _ in expected if not found]
     assert kept.columns == documents(rows).columns

@@ -95,7 +95,8 @@ def test_a_graph_too_large_for_one_task_is_contracted(table, monkeypatch):
     edges = [(n, n + 1) for n in range(100)] + [(-1, -n) for n in range(2, 200)] + [(7, 7)]
     edges += [*combinations(range(500, 510), 2), (1000, 1001), (1001, 1000)]
     found = defaultdict(set)
-    for node, root in components.connected_components(table("left long, right long", edges)).collect():
+    graph = table("left long, right long", edges)
+    for node, root in components.connected_components(graph).collect():
         found[root].add(node)
     expected = brute_components({node for edge in edges for node in edge}, edges)
     assert set(map(frozenset, found.values())) == set(map(frozenset, expected.values()))

@@ -82,13 +82,15 @@ def test_near_duplicates_equal_brute_force(spark, medium_dir, texts):
 def test_the_language_model_beats_word_counts_on_held_out_text(spark, medium_dir, texts):
     scored = jobs.language_model_scores(spark, medium_dir).collect()
     training = [row for row in texts.items() if remainder(row[0], 5) != 1]
-    expected = [(n, remainder(n, 5) == 1, *rest) for n, *rest in base_scores(texts.items(), training)]
+    counted = base_scores(texts.items(), training)
+    expected = [(n, remainder(n, 5) == 1, *rest) for n, *rest in counted]
     assert_rows([row[:-1] for row in scored], expected)
     assert np.mean([row.score > row.base_score for row in scored if row.held_out]) > 0.95
 
 
 def test_held_out_quality_and_languages_are_predicted(spark, medium_dir, given):
-    scored = jobs.quality_scores(spark, medium_dir).join(given("labels"), "doc_id").where("held_out")
+    scored = jobs.quality_scores(spark, medium_dir).where("held_out")
+    scored = scored.join(given("labels"), "doc_id")
     assert np.mean([row.predicted == row.quality for row in scored.collect()]) > 0.97
     named = jobs.languages(spark, medium_dir).join(given("documents"), "doc_id").where("held_out")
     assert np.mean([row.lang_pred == row.lang for row in named.collect()]) > 0.98
@@ -125,7 +127,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, medium_dir,
     assert np.mean([(row.doc_id in good) == row.quality for row in labels]) > 0.98
     prints = {doc_id: simhash(texts[doc_id]) for doc_id in good}
     groups = brute_components(prints.values(), brute_pairs(list(prints.values()), 2))
-    assert distinct == Counter({min(n for n in good if prints[n] in own) for own in groups.values()})
+    firsts = {min(n for n in good if prints[n] in own) for own in groups.values()}
+    assert distinct == Counter(firsts)
     items = given("benchmark").collect()
     assert clean == Counter(n for n in distinct if not brute_matches(texts[n], items))
     assert len(texts) > len(good) > len(distinct) > len(clean)
@@ -139,7 +142,9 @@ def hostile_rows():
     return [(*row, rng.choice(["en", "zz", None]), rng.choice(["src1", "", None])) for row in rows]
 
 
-@pytest.mark.parametrize("rows", [hostile_rows(), [(None,) * 4] * 2, []], ids=["odd", "null", "empty"])
+@pytest.mark.parametrize(
+    "rows", [hostile_rows(), [(None,) * 4] * 2, []], ids=["odd", "null", "empty"]
+)
 def test_every_job_and_the_pipeline_survive_hostile_tables(spark, documents, tmp_path, rows):
     tables = {
         "documents": documents(rows, "doc_id bigint, text string, lang string, source string"),

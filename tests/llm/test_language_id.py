@@ -45,7 +45,8 @@ def brute_force(rows):
     for doc_id, text, _ in rows:
         sums = [round(sum(score(word, lang) for word in words(text)), 7) for lang in names]
         chance = 1 / sum(10 ** (total - max(sums)) for total in sums)
-        yield (doc_id, names[sums.index(max(sums))], chance) if words(text) else (doc_id, "und", 0.0)
+        best = names[sums.index(max(sums))]
+        yield (doc_id, best, chance) if words(text) else (doc_id, "und", 0.0)
 
 
 def training_rows():
@@ -58,9 +59,11 @@ def test_scores_equal_brute_force_wherever_the_lexicon_is_split(
     documents, monkeypatch, frequent_bytes
 ):
     monkeypatch.setattr(lexicon, "FREQUENT_BYTES", frequent_bytes)
-    unseen = ["kalokalokalo", "qungq", "qpfq", "qжq", "qqq", "ΩΩ", "KA, sch!", "qaq quq", "12", None]
+    unseen = ["kalokalokalo", "qungq", "qpfq", "qжq", "qqq", "ΩΩ"]
+    unseen += ["KA, sch!", "qaq quq", "12", None]
     rows = training_rows() + [(n, text, None) for n, text in enumerate(unseen)]
-    assert_rows(identify_languages(documents(rows, LABELLED), F.col("lang")), brute_force(rows), 1e-6)
+    found = identify_languages(documents(rows, LABELLED), F.col("lang"))
+    assert_rows(found, brute_force(rows), 1e-6)
 
 
 def test_unseen_and_odd_texts_each_get_a_row(documents):

@@ -48,13 +48,15 @@ def test_the_gradient_equals_finite_differences(network):
     sequences = [[5, 1, 8, 8, 2, 3, END], [6, END], [7, 4, END]]
     windows = network._windows(np.concatenate(sequences), np.array([7, 2, 3]), 2, 50)
     ((inputs, targets, owners),) = windows
-    gradient, start = network.gradient(inputs, targets, owners >= 0, None)[0], network.weights.copy()
+    gradient, _ = network.gradient(inputs, targets, owners >= 0, None)
+    start = network.weights.copy()
 
     def loss(weights):
         network.weights[:] = weights
         return -likelihoods(network, sequences, 50).sum() / inputs.size
 
-    measured = [(loss(start + step) - loss(start - step)) / 2e-6 for step in 1e-6 * np.eye(len(start))]
+    steps = 1e-6 * np.eye(len(start))
+    measured = [(loss(start + step) - loss(start - step)) / 2e-6 for step in steps]
     assert gradient == pytest.approx(measured, abs=1e-7)
 
 

@@ -78,7 +78,8 @@ def test_trusted_patterns_discover_unseen_formats_round_by_round(documents, roun
         for span in spans
         if not span.is_seed
     ]
-    assert_rows(added, [("phone", value) for value in [f"555-01{n:02}" for n in range(9)] * 2 + [*more]])
+    expected = [f"555-01{n:02}" for n in range(9)] * 2 + [*more]
+    assert_rows(added, [("phone", value) for value in expected])
     trusted = {row.pattern: row.confidence for row in findings.patterns.collect()}
     confidence = 0
     for _ in range(rounds):

@@ -27,7 +27,8 @@ def test_the_gradient_equals_finite_differences():
         return -np.mean(labels * np.log(score) + (1 - labels) * np.log(1 - score))
 
     gradient = network.gradient(features, sizes, labels)
-    measured = [(loss(start + step) - loss(start - step)) / 2e-6 for step in 1e-6 * np.eye(len(start))]
+    steps = 1e-6 * np.eye(len(start))
+    measured = [(loss(start + step) - loss(start - step)) / 2e-6 for step in steps]
     assert gradient == pytest.approx(measured, abs=1e-7)
 
 
@@ -35,7 +36,8 @@ def test_a_text_is_described_alike_in_any_batch():
     texts = [text or "" for text in ODD_TEXTS]
     together, sizes = describe_passages(pa.array(texts), 64)
     assert sizes.tolist() == [1] * (len(texts) - 1) + [1094]
-    assert np.array_equal(together, np.vstack([describe_passages(pa.array([t]), 64)[0] for t in texts]))
+    alone = [describe_passages(pa.array([text]), 64)[0] for text in texts]
+    assert np.array_equal(together, np.vstack(alone))
 
 
 def spoiled_corpus():
@@ -73,8 +75,12 @@ def test_every_odd_row_gets_the_score_of_its_text(documents, model):
     assert model.score(documents([])).collect() == []
 
 
-@pytest.mark.parametrize(("bounds", "bags"), [({"max_documents": 20}, 20), ({"max_passages": 85}, 10)])
-def test_the_sample_is_bounded_and_ignores_partitioning(documents, table, monkeypatch, bounds, bags):
+@pytest.mark.parametrize(
+    ("bounds", "bags"), [({"max_documents": 20}, 20), ({"max_passages": 85}, 10)]
+)
+def test_the_sample_is_bounded_and_ignores_partitioning(
+    documents, table, monkeypatch, bounds, bags
+):
     samples = []
     monkeypatch.setattr(AttentionNetwork, "fit", lambda self, rows, *rest: samples.append(rows))
     docs, labels = documents(list(spoiled_corpus())), table(LABELS, [(n, 1) for n in range(400)])
