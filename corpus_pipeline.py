@@ -5,6 +5,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage
 unchanged, whatever their names. Null texts are empty texts, and no rows in gives no rows out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deedlens.llm import jobs
@@ -14,6 +16,7 @@ from deedlens.llm.simhash import drop_near_duplicates
 from deedlens.llm.token_counts import token_count
 from deedlens.llm.vocabulary import Vocabulary
 from deedlens.scratch import stage
+from deedlens.session import build_session
 from deedlens.sources.tables import read_table
 
 
@@ -38,9 +41,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return plan_mixture(docs, jobs.mixture_levels(), tokens).select(docs)
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Write every row, repeats included, as token ids, and list what the files give back."""
-    return jobs.export_and_verify(docs)
+    return jobs.export_and_verify(docs, work_dir)
 
 
 STAGES = [
@@ -58,7 +63,20 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     The token files are kept in ``work_dir``; without one they last until the application ends.
     """
     docs = read_table(spark, sf_dir, "documents")
-    *selections, (_, output) = STAGES
-    for _, select in selections:
+    for _, select in STAGES[:-1]:
         docs = stage(select(spark, docs, sf_dir))
-    return jobs.export_and_verify(docs, work_dir) if work_dir else output(spark, docs, sf_dir)
+    return write_token_ids(spark, docs, sf_dir, work_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and show how much it wrote."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("work_dir", help="where to write the new folder token_ids")
+    args = parser.parse_args()
+    written = run(build_session("corpus pipeline"), args.data_dir, args.work_dir)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
