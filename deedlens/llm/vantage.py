@@ -87,12 +87,12 @@ def search_tree(points: np.ndarray, radius: int) -> Iterator[np.ndarray]:
 
 def overlapping_shards(points: DataFrame, radius: int) -> DataFrame:
     """Each distinct ``fingerprint`` with every ``shard`` that it lies in."""
-    points = stage(points.select("fingerprint").distinct())
+    points = stage(derive(points.select("fingerprint").distinct(), shard="0L"))
     first = "coalesce(min_by(fingerprint, xxhash64(fingerprint)), 0)"
     total, vantage = summarize(points, total="count(*)", vantage=first).first()
     per_core = total // points.sparkSession.sparkContext.defaultParallelism
     limit = min(max(per_core, MIN_SHARD_POINTS), MAX_SHARD_POINTS)
-    points = derive(points, shard="0L", vantage=f"bigint('{vantage}')")
+    points = derive(points, vantage=f"bigint('{vantage}')")
 
     largest, stalls = total, 0
     for level in count():
