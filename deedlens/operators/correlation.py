@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 
 from deedlens.functions import statistics
-from deedlens.functions.sql import array, derive, double, over, quote, summarize
+from deedlens.functions.sql import array, derive, double, over, quote, summarize, text
 from deedlens.functions.statistics import unit_interval
 from deedlens.operators.joins import lookup
 from deedlens.operators.moments import CORRELATION, all_pair_moments, moments_of, target_moments
@@ -34,15 +34,24 @@ def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
 def correlations(
     df: DataFrame, target: str, features: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
-    """``pearson`` of each ``feature`` with the target, for every group that has such pairs."""
-    return target_moments(df, target, features, keys).selectExpr(
+    """``pearson`` of each ``feature`` with the target.
+
+    Without keys every feature has a row. With keys, a group has one for each feature that it has
+    pairs of.
+    """
+    moments = target_moments(df, target, features, keys)
+    if not keys:
+        slot = f"int(array_position({array(map(text, features))}, feature) - 1)"
+        complete = every_slot(derive(moments, slot=slot), len(features))
+        moments = derive(complete, feature=slot_name(features), n="nvl(n, 0)")
+    return moments.selectExpr(
         *map(quote, keys), "feature", "n AS pair_count", f"{CORRELATION} AS correlation"
     )
 
 
 def dense_correlations(df: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
     """``correlations`` over a whole table without nulls or NaN, at little more than scan cost."""
-    offsets, _ = recentre(df, [target, *features])
+    offsets = recentre(df, [target, *features])
     return _power_sums(offsets, len(features)).selectExpr(
         f"{slot_name(features)} AS feature",
         "n AS pair_count",
@@ -55,7 +64,7 @@ def subset_correlations(
 ) -> DataFrame:
     """``dense_correlations`` of all rows and of those that meet an SQL condition, in one scan."""
     marked = derive(df, _inside=condition)
-    offsets, _ = recentre(marked, [target, *features], ["_inside"], preferably="_inside")
+    offsets = recentre(marked, [target, *features], ["_inside"], preferably="_inside")
     inside = [f"sum({name}) FILTER (WHERE _inside)" for name in _SUMS]
     both = summarize(
         _power_sums(offsets, len(features), ["_inside"]),

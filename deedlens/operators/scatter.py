@@ -1,12 +1,15 @@
 """Reduce a table of any length to the count, means and cross products that linear models need."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from deedlens.functions.sql import array, double, quote, summarize
+from deedlens.functions.statistics import mean
+from deedlens.operators.joins import lookup
+from deedlens.sources.tables import from_rows
 
 # ``scatter_by`` gathers one matrix per group, so the number of groups is checked.
 MAX_GROUPS = 10_000
@@ -14,9 +17,6 @@ MAX_GROUPS = 10_000
 # A predictor is redundant if the others leave less than this share of its variance unexplained.
 COLLINEAR = 1e-11
 
-# An origin is the median of this many values, so that it is not an outlier.
-_ORIGIN_ROWS = 9
-
 
 @dataclass(frozen=True)
 class Scatter:
@@ -51,24 +51,15 @@ class Scatter:
 
 def recentre(
     df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), preferably: str = "true"
-) -> tuple[DataFrame, np.ndarray]:
-    """Measure each column from one of its own values: (``_d0``, ``_d1``, ...) and those origins.
+) -> DataFrame:
+    """Measure each column from its mean, as ``_d0``, ``_d1`` and so on. This costs one pass.
 
-    Plain sums of squares lose their digits when values lie far from zero. From a nearby origin
-    they don't, and they cost a fraction of Spark's running moments. The choice affects rounding
-    only. It falls on rows that meet the SQL condition ``preferably``, if there are any.
+    Plain sums of squares lose their digits when values lie far from zero. From the mean they
+    don't, and they cost a fraction of Spark's running moments. The means are those of the rows
+    that meet the SQL condition ``preferably``, if there are any.
     """
-
-    def some(rows: DataFrame) -> list:
-        return rows.select(*map(quote, columns)).take(_ORIGIN_ROWS)
-
-    examples = some(df.where(preferably)) or some(df) or [[0.0] * len(columns)]
-    origin = np.sort(np.array(examples, dtype=float), axis=0)[len(examples) // 2]
-    offsets = [
-        f"{quote(column)} - {double(start)} AS _d{place}"
-        for place, (column, start) in enumerate(zip(columns, origin))
-    ]
-    return df.selectExpr(*map(quote, keep), *offsets), origin
+    origins = _means(df.where(preferably), columns, []) or _means(df, columns, [])
+    return _offsets(df, columns, map(double, origins.get((), [0.0] * len(columns))), keep)
 
 
 def scatter(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> Scatter | None:
@@ -89,7 +80,15 @@ def _scatters(
 ) -> dict[tuple, Scatter]:
     size = len(columns)
     first, second = np.triu_indices(size)
-    offsets, origin = recentre(df, columns, [*keys, weight] if weight else keys)
+    if not (origins := _means(df, columns, keys)):
+        return {}
+    if keys:
+        schema = df.selectExpr(*map(quote, keys), "array(0D) AS _origin").schema
+        table = from_rows(df.sparkSession, [(*key, at) for key, at in origins.items()], schema)
+        df, starts = lookup(df, table, keys), [f"_origin[{place}]" for place in range(size)]
+    else:
+        starts = map(double, origins[()])
+    offsets = _offsets(df, columns, starts, [*keys, weight] if weight else keys)
     times = f"{quote(weight)} * " if weight else ""
     aggregates = [
         f"sum({times}1D)",
@@ -99,17 +98,30 @@ def _scatters(
     ]
     scatters = {}
     for group, (count, *values) in _gather(offsets, keys, aggregates).items():
-        if count:
-            total, low, high, upper = np.split(np.array(values), [size, 2 * size, 3 * size])
-            raw = np.empty((size, size))
-            raw[first, second] = raw[second, first] = upper
-            mean, products = origin + total / count, raw - np.outer(total, total) / count
-            scatters[group] = Scatter(
-                tuple(columns), int(count), mean, origin + low, origin + high, products
-            )
+        total, low, high, upper = np.split(np.array(values), [size, 2 * size, 3 * size])
+        origin, raw = np.array(origins[group]), np.empty((size, size))
+        raw[first, second] = raw[second, first] = upper
+        centre, products = origin + total / count, raw - np.outer(total, total) / count
+        scatters[group] = Scatter(
+            tuple(columns), int(count), centre, origin + low, origin + high, products
+        )
     return scatters
 
 
+def _means(df: DataFrame, columns: Sequence[str], keys: list[str]) -> dict[tuple, list[float]]:
+    """The column means of each group that has rows."""
+    found = _gather(df, keys, [mean(quote(column)) for column in columns])
+    return {group: means for group, means in found.items() if None not in means}
+
+
+def _offsets(
+    df: DataFrame, columns: Sequence[str], origins: Iterable[str], keep: Sequence[str]
+) -> DataFrame:
+    pairs = enumerate(zip(map(quote, columns), origins))
+    offsets = [f"{column} - {origin} AS _d{place}" for place, (column, origin) in pairs]
+    return df.selectExpr(*map(quote, keep), *offsets)
+
+
 def _gather(df: DataFrame, keys: list[str], aggregates: list[str]) -> dict[tuple, list[float]]:
     """Compute the aggregates per group, in as many scans as code generation needs.
 

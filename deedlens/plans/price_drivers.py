@@ -23,33 +23,38 @@ def ranking(prepared: DataFrame) -> DataFrame:
     return ranked.selectExpr("feature AS Feature", "correlation AS Correlation", "position")
 
 
-def leaders(ranked: DataFrame) -> DataFrame:
-    """The first five of a ranking, without those whose correlation is undefined."""
-    return ranked.where(f"position <= {TOP_FEATURES} AND correlation IS NOT NULL")
+def leaders(ranked: DataFrame, k: int = TOP_FEATURES) -> DataFrame:
+    """The first ``k`` of a ranking, without those whose correlation is undefined."""
+    return ranked.where(f"position <= {k} AND correlation IS NOT NULL")
 
 
-def write_ranking(prepared: DataFrame, root: str | None) -> DataFrame:
-    """Write the ranking to ``q4.csv`` in position order, and log its first five."""
+def write_ranking(prepared: DataFrame, root: str | None, k: int = TOP_FEATURES) -> DataFrame:
+    """Write the ranking to ``q4.csv`` in position order, and log its first ``k``."""
     written = publish(
         ranking(prepared),
         root,
         "q4.csv",
-        shown=TOP_FEATURES,
+        shown=k,
         order_by=["position"],
         columns=["Feature", "Correlation"],
     )
     return correlation.rank_features(written)
 
 
-def ranked_features(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """All numeric features ranked by correlation with price; also written to ``q4.csv``."""
+def ranked_features(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, k: int = TOP_FEATURES
+) -> DataFrame:
+    """All numeric features ranked by correlation with price; also written to ``q4.csv``.
+
+    The first ``k`` are logged.
+    """
     sales = read_table(spark, data_dir, "house_sales", declared=False)
-    return write_ranking(prepare(sales), work_dir)
+    return write_ranking(prepare(sales), work_dir, k)
 
 
-def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five features most correlated with price."""
-    return leaders(ranking(_prepared(spark, data_dir)))
+def top_features(spark: SparkSession, data_dir: str, k: int = TOP_FEATURES) -> DataFrame:
+    """The ``k`` features most correlated with price, by default five."""
+    return leaders(ranking(_prepared(spark, data_dir)), k)
 
 
 def ranking_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

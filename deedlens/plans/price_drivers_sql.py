@@ -32,9 +32,9 @@ TOP_FEATURES = f"WITH {_RANKING} SELECT * FROM leaders"
 
 SIZE_CORRELATION = f"SELECT {_pair('sqft_living', 'price')}"
 
-UNFILLED_CORRELATIONS = f"""
-SELECT feature, count(*) AS pair_count, {pearson("x", "price")} AS correlation
-FROM {stacked("house_sales", FEATURES)} WHERE price IS NOT NULL AND NOT isnan(x) GROUP BY feature"""
+UNFILLED_CORRELATIONS = " UNION ALL ".join(
+    f"SELECT '{feature}' AS feature, {_pair(feature, 'price')}" for feature in FEATURES
+)
 
 CORRELATION_MATRIX = " UNION ALL ".join(
     f"SELECT '{a}' AS column_a, '{b}' AS column_b, {_pair(a, b)}"

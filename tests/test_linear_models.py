@@ -1,5 +1,6 @@
 """The models with an exact answer, against least squares on the full design matrix."""
 
+import random
 from datetime import date
 
 import numpy as np
@@ -7,6 +8,7 @@ import pandas as pd
 import pytest
 
 from deedlens.models import cell_effects, listing_model, price_index, regressions
+from deedlens.plans import price_drivers
 from deedlens.plans.preparation import RANKED_FEATURES
 from deedlens.plans.preparation_sql import PREPARED_SALES
 from deedlens.sources.tables import read_table
@@ -66,7 +68,7 @@ def test_forward_selection(spark, data_dir):
     assert_rows(regressions.select_features(spark, data_dir), expected, TOLERANCE)
 
 
-def test_ridge_cross_validation(spark, data_dir):
+def ridge_errors(data_dir):
     names = list(regressions.RIDGE_PREDICTORS)
     sales = load(data_dir, "price >= 1000").dropna(subset=["sale_date", *names])
     target, results = np.log(sales.price), []
@@ -80,8 +82,31 @@ def test_ridge_cross_validation(spark, data_dir):
             misses = (y - scaled @ slopes)[test.index]
             results.append((int(year), power, len(test), np.sqrt(np.mean(misses**2))))
     best = pd.DataFrame(results).groupby(1)[3].mean().idxmin()
-    expected = [(*row, bool(row[1] == best)) for row in results]
-    assert_rows(regressions.ridge_cross_validation(spark, data_dir), expected, TOLERANCE)
+    return [(*row, bool(row[1] == best)) for row in results]
+
+
+def test_ridge_cross_validation(spark, data_dir):
+    found = regressions.ridge_cross_validation(spark, data_dir)
+    assert_rows(found, ridge_errors(data_dir), TOLERANCE)
+
+
+@pytest.mark.parametrize("direction", [1, -1], ids=["first", "last"])
+def test_extreme_rows_spoil_nothing_wherever_they_stand(spark, tmp_path, direction):
+    rng = random.Random(5)
+    sales = [datasets.sale(rng, number) for number in range(3000)]
+    extremes = [sales[0] | {"bedrooms": 2_000_000_000, "sqft_above": 2_000_000_000}] * 5
+    data_dir = datasets.write_tables(tmp_path, house_sales=(extremes + sales)[::direction])
+    assert_rows(regressions.ridge_cross_validation(spark, data_dir), ridge_errors(data_dir))
+
+    prepared = connect(data_dir).sql(PREPARED_SALES).df()
+    expected = prepared[list(RANKED_FEATURES)].astype(float).corrwith(prepared.price).dropna()
+    ranked = price_drivers.top_features(spark, data_dir, k=19)
+    assert_rows(ranked.drop("position"), expected.items())
+
+    predictors = prepared[list(regressions.HEADLINE_PREDICTORS)].astype(float)
+    slopes = fit(predictors / predictors.std(), prepared.price)[0][1:] / predictors.std()
+    terms = regressions.price_regression(spark, data_dir).where("term != 'intercept'")
+    assert_rows(terms.select("term", "coefficient"), slopes.items())
 
 
 def test_equally_good_penalties_go_to_the_greatest(spark, dir_of):
