@@ -11,9 +11,11 @@ from deedlens.functions.sql import derive, quote, summarize
 from deedlens.operators.quantiles import value_counts
 from deedlens.scratch import materialize
 
-# Distinct values per task, and the most tasks per group; the plan of draws grows with the latter.
+# A task draws from about this many distinct values at a time, or shares draws among so many blocks.
 BLOCK_VALUES = 4_000
-_MAX_BLOCKS = 8_192
+FAN_OUT = 1_024
+
+_BLOCK = ["group", "block"]
 
 
 def bootstrap_means(
@@ -22,39 +24,52 @@ def bootstrap_means(
     """The ``mean`` of each listed group in each ``resample`` from 1; resample 0 is the data itself.
 
     Every resample draws exactly the group's size with replacement. Distinct values are hashed into
-    blocks; the draws are first shared out among the blocks, and each block then draws its share.
-    Blocks and seeds depend on the values alone, so neither partitioning nor a retry changes a draw.
+    blocks; the draws are first shared out down a tree of blocks, and each block then draws its
+    share. Blocks and seeds depend on the values alone, so neither partitioning nor a retry changes
+    a draw.
     """
     rows = df.selectExpr(f"int({quote(group)}) AS group", f"double({quote(value)}) AS value")
     counts = materialize(value_counts(rows.where(rows.group.isin(*groups)), "value", ["group"]))
-    block_count = min(counts.count() // BLOCK_VALUES + 1, _MAX_BLOCKS)
+    block_count = counts.count() // BLOCK_VALUES + 1
     blocks = derive(counts, block=f"pmod(xxhash64(value), {block_count})")
-    sizes = sorted(summarize(blocks, ["group", "block"], size="sum(weight)").collect())
-
-    plan = {}
-    for place, label in enumerate(groups):
-        own = {block: size for owner, block, size in sizes if owner == label}
-        if total := sum(own.values()):
-            random = np.random.default_rng([seed, place])
-            draws = random.multinomial(total, np.array(list(own.values())) / total, resamples)
-            for block, share in zip(own, draws.T):
-                plan[label, block] = (share, [seed, place, block + 1], total)
-
-    def draw(block: pa.Table) -> pa.Table:
-        label = block["group"][0].as_py()
-        share, block_seed, total = plan[label, block["block"][0].as_py()]
+    sizes = summarize(blocks, _BLOCK, weight="sum(weight)")
+    plan = _share_draws(sizes, block_count, resamples, seed)
+
+    def draw(block: pa.Table, planned: pa.Table) -> pa.Table:
+        (own,) = planned.to_pylist()
         values, weights = block["value"].to_numpy(), block["weight"].to_numpy()
-        sums = np.r_[(values * weights).sum(), resampled_sums(values, weights, share, block_seed)]
+        block_seed = [seed, own["group"] % 2**32, own["block"], 0]
+        sums = resampled_sums(values, weights, np.array(own["draws"]), block_seed)
         return pa.table(
             {
-                "group": np.full(len(sums), label, dtype="int32"),
-                "resample": np.arange(len(sums), dtype="int32"),
-                "total": sums,
-                "size": np.full(len(sums), total, dtype="int64"),
+                "group": np.full(resamples + 1, own["group"], dtype="int32"),
+                "resample": np.arange(resamples + 1, dtype="int32"),
+                "total": [(values * weights).sum(), *sums],
+                "size": [weights.sum(), *own["draws"]],
             }
         )
 
     schema = "group int, resample int, total double, size bigint"
-    sums = blocks.groupBy("group", "block").applyInArrow(draw, schema)
-    means = summarize(sums, ["group", "resample"], mean="sum(total) / max(size)")
+    sums = blocks.groupBy(_BLOCK).cogroup(plan.groupBy(_BLOCK)).applyInArrow(draw, schema)
+    means = summarize(sums, ["group", "resample"], mean="sum(total) / sum(size)")
     return means.withColumnRenamed("group", group)
+
+
+def _share_draws(sizes: DataFrame, block_count: int, resamples: int, seed: int) -> DataFrame:
+    """Each block's number of ``draws`` in every resample: its random share of its parent's."""
+    if block_count == 1:
+        return materialize(sizes.selectExpr(*_BLOCK, f"array_repeat(weight, {resamples}) AS draws"))
+    children = derive(sizes, child="block", block=f"block DIV {FAN_OUT}")
+    parents = summarize(children, _BLOCK, weight="sum(weight)")
+    above = _share_draws(parents, -(-block_count // FAN_OUT), resamples, seed)
+
+    def share(siblings: pa.Table, planned: pa.Table) -> pa.Table:
+        (parent,), siblings = planned.to_pylist(), siblings.sort_by("child")
+        weights = siblings["weight"].to_numpy()
+        own_seed = [seed, parent["group"] % 2**32, parent["block"], block_count]
+        random = np.random.default_rng(own_seed)
+        draws = random.multinomial(parent["draws"], weights / weights.sum()).T.tolist()
+        return pa.table({"group": siblings["group"], "block": siblings["child"], "draws": draws})
+
+    families = children.groupBy(_BLOCK).cogroup(above.groupBy(_BLOCK))
+    return materialize(families.applyInArrow(share, "group int, block bigint, draws array<bigint>"))

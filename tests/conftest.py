@@ -64,19 +64,26 @@ def table(spark):
     return lambda schema, rows: from_rows(spark, rows, schema).coalesce(3)
 
 
+def shared_tables(scale: str) -> str:
+    """The folder of the shared tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return shared_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return shared_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return shared_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -114,6 +121,7 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(nearest, "FANOUT_BITS", 2)
     monkeypatch.setattr(regions, "TILE_BITS", 2)
     monkeypatch.setattr(resampling, "BLOCK_VALUES", 50)
+    monkeypatch.setattr(resampling, "FAN_OUT", 3)
     monkeypatch.setattr(deliveries, "PART_LINES", 40)
 
 
