@@ -4,11 +4,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from deedlens.concurrency import on_all_cores, shuffle_partitions
+from deedlens.concurrency import shuffle_partitions
 from deedlens.functions.sql import array, derive, double, over, summarize
 from deedlens.operators.joins import lookup
 from deedlens.plans.preparation import market_sales
-from deedlens.schema import FEATURES
+from deedlens.schema import FEATURES, SALE_COLUMNS
 from deedlens.scratch import materialize
 from deedlens.sources.tables import from_rows, read_sales
 
@@ -17,15 +17,22 @@ INPUTS = {
     "sale_date": "unix_date(sale_date)",
 }
 HELD_OUT = "nvl(day(sale_date) >= 25, false)"
+_DRAW = f"xxhash64({', '.join(SALE_COLUMNS)})"
 FOREST = {
     "numTrees": 8,
     "maxDepth": 8,
     "maxBins": 32,
     "minInstancesPerNode": 5,
     "featureSubsetStrategy": "0.6",
+    "weightCol": "copies",
     "seed": 0,
 }
 
+# The forest draws its samples partition by partition. So the rows are dealt and ordered by their
+# content, into a number of partitions that follows from their count alone.
+_PARTITION_ROWS = 500_000
+_EXTRA_PARTITIONS = 8
+
 # A zipcode's price level is pulled towards the market's by this many imaginary sales.
 _ZIPCODE_SHRINKAGE = 10
 
@@ -45,10 +52,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     the training sales. There are no rows unless both training and test sales exist.
     """
     sales = market_sales(read_sales(spark, data_dir))
-    sales = derive(sales, label="ln(price)", held_out=HELD_OUT)
+    sales = derive(sales, label="ln(price)", held_out=HELD_OUT, draw=_DRAW)
     counted = {**INPUTS, "label": "label"}
     typical = summarize(
         sales,
+        sale_count="count(*)",
         test_count="count_if(held_out)",
         **{name: f"avg({sql}) FILTER (WHERE NOT held_out)" for name, sql in counted.items()},
     ).first()
@@ -59,9 +67,12 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = materialize(summarize(sales.where("NOT held_out"), ["zipcode"], level=level))
     inputs = {name: f"nvl({sql}, {double(typical[name] or 0)})" for name, sql in INPUTS.items()}
     inputs["zipcode"] = "nvl(level, 0)"
-    rows = lookup(on_all_cores(sales), levels, ["zipcode"]).selectExpr(
-        "sale_id", "label", "held_out", f"{array(inputs.values())} AS inputs"
-    )
+    # Single precision hides the last digits of the means, which depend on the order of summation.
+    packed = array((f"float({sql})" for sql in inputs.values()), "double")
+    described = derive(lookup(sales, levels, ["zipcode"]), inputs=packed)
+    distinct = summarize(described, ["draw", "label", "held_out", "inputs"], copies="count(*)")
+    dealt = distinct.repartition(typical.sale_count // _PARTITION_ROWS + _EXTRA_PARTITIONS, "draw")
+    rows = materialize(dealt.sortWithinPartitions("draw", "label", "inputs"))
     training = rows.where("NOT held_out").withColumn("features", array_to_vector("inputs"))
     forest = RandomForestRegressor(**FOREST).fit(training)
 
@@ -79,9 +90,7 @@ def _shuffled_errors(
     forest: RandomForestRegressionModel, test: DataFrame, size: int
 ) -> list[float]:
     """The mean squared error as is, and then with each input shuffled, from a single pass."""
-    distinct = summarize(test, ["sale_id", "label", "inputs"], copies="count(*)")
-    drawn = derive(distinct, draw="xxhash64(sale_id, label, inputs)")
-    buckets = derive(drawn, bucket=f"pmod(draw, {size // _BUCKET_ROWS + 1})")
+    buckets = derive(test, bucket=f"pmod(draw, {size // _BUCKET_ROWS + 1})")
     buckets = buckets.repartition(shuffle_partitions(test.sparkSession), "bucket")
     in_turn = over(["bucket"], "draw")
     paired = derive(buckets, donor=f"nvl(lead(inputs) {in_turn}, first(inputs) {in_turn})")

@@ -3,32 +3,44 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deedlens.functions.sql import array, derive, double, quote, summarize
-from deedlens.scratch import materialize
 
-# The start is found on boxes this wide, or on the distinct points if they fill too few boxes.
-_BOX_WIDTH = 0.35
+# The start is found on a grid of boxes. Their width is adjusted until their number is in range.
+_FIRST_BOX_WIDTH = 0.35
 _MIN_BOXES_PER_CLUSTER = 10
+MAX_BOXES = 20_000
+
+_STARTS = 4
 _START_ITERATIONS = 40
 
 # Refinement ends when less than this share of the rows would change cluster.
 _SETTLED_SHARE = 0.01
-_MAX_PASSES = 50
+MAX_PASSES = 100
 
 
 def kmeans_centres(points: DataFrame, columns: Sequence[str], k: int, seed: int = 0) -> np.ndarray:
-    """Up to ``k`` centres for standardised columns without gaps.
+    """``k`` centres for standardised columns without gaps, or one per point if those are fewer.
+
+    Each k-means iteration over the rows is a full scan. So the rows are first reduced to a bounded
+    grid of weighted boxes, which gives a good start, and only the last few iterations read the
+    rows. The result depends on the seed, but not on the partitioning.
+    """
+    means, weights = _boxes(points, columns, k)
+    random = np.random.default_rng(seed)
+    starts = [_cluster_boxes(means, weights, min(k, len(means)), random) for _ in range(_STARTS)]
+    return refine_centres(points, columns, min(starts, key=lambda start: start[0])[1])
+
 
-    Each k-means iteration over the rows is a full scan. So MLlib first clusters a grid of weighted
-    boxes, whose size hardly grows with the table, and only the last few iterations read the rows.
+def refine_centres(points: DataFrame, columns: Sequence[str], centres: np.ndarray) -> np.ndarray:
+    """Lloyd's iterations on the rows. An empty cluster restarts at the row that is served worst.
+
+    With the centres returned, at least 99% of the rows are nearest to their own cluster's mean.
     """
-    centres = _starting_centres(points, columns, k, seed)
     previous = None
-    for _ in range(_MAX_PASSES):
+    for _ in range(MAX_PASSES):
         moved = "true" if previous is None else f"_cluster != {nearest_centre(previous, columns)}"
         clusters = summarize(
             derive(points, _cluster=nearest_centre(centres, columns)),
@@ -37,38 +49,77 @@ def kmeans_centres(points: DataFrame, columns: Sequence[str], k: int, seed: int
             moved=f"count_if({moved})",
             mean=array(f"avg({quote(column)})" for column in columns),
         ).collect()
-        if sum(c.moved for c in clusters) < _SETTLED_SHARE * sum(c.rows for c in clusters):
-            break
+        empty = sorted(set(range(len(centres))) - {cluster["_cluster"] for cluster in clusters})
+        restart = _farthest_point(points, columns, centres) if empty else None
+        moved_share = sum(c.moved for c in clusters) / sum(c.rows for c in clusters)
+        if restart is None and moved_share < _SETTLED_SHARE:
+            return previous
         previous, centres = centres, centres.copy()
         for cluster in clusters:
             centres[cluster["_cluster"]] = cluster.mean
-    return previous
+        if restart is not None:
+            previous, centres[empty[0]] = None, restart
+    raise RuntimeError(f"k-means has not settled after {MAX_PASSES} passes")
 
 
 def nearest_centre(centres: np.ndarray, columns: Sequence[str]) -> str:
     """The SQL expression for the place, from 0, of the centre nearest to a row."""
+    distances = _squared_distances(centres, columns)
+    return f"int(array_position({distances}, array_min({distances})) - 1)"
+
+
+def _squared_distances(centres: np.ndarray, columns: Sequence[str]) -> str:
+    def squared_distance(centre: np.ndarray) -> str:
+        gaps = (f"({quote(name)} - {double(place)})" for place, name in zip(centre, columns))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    return array(map(squared_distance, centres))
+
+
+def _farthest_point(points: DataFrame, columns: Sequence[str], centres: np.ndarray) -> tuple | None:
+    """The row farthest from its centre; None if all rows lie on centres, but for rounding."""
+    names = list(map(quote, columns))
+    apart = derive(points, _gap=f"array_min({_squared_distances(centres, columns)})")
+    return apart.where("_gap > 1e-24").orderBy(F.desc("_gap"), *names).select(*names).first()
+
+
+def _boxes(points: DataFrame, columns: Sequence[str], k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and the row count of each filled box, in the order of the grid."""
+    names, width, may_narrow = list(map(quote, columns)), _FIRST_BOX_WIDTH, True
+    while True:
+        corners = {f"_box{i}": f"rint({name} / {double(width)})" for i, name in enumerate(names)}
+        boxes = summarize(
+            derive(points, **corners),
+            list(corners),
+            rows="count(*)",
+            mean=array(f"avg({name})" for name in names),
+            extent=f"array_max({array(f'max({name}) - min({name})' for name in names)})",
+        ).take(MAX_BOXES + 1)
+        extent = max(box.extent for box in boxes)
+        if len(boxes) > MAX_BOXES:
+            width, may_narrow = 2 * width, False
+        elif may_narrow and extent > 0 and len(boxes) < _MIN_BOXES_PER_CLUSTER * k:
+            width = extent / 2
+        else:
+            boxes.sort()
+            return np.array([box.mean for box in boxes]), np.array([box.rows for box in boxes])
+
+
+def _cluster_boxes(
+    means: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """The cost and centres of weighted k-means++ (Arthur and Vassilvitskii, 2007)."""
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return np.array([np.square(means - centre).sum(axis=1) for centre in centres])
 
-    def closeness(centre: np.ndarray) -> str:
-        products = (f"{double(weight)} * {quote(name)}" for weight, name in zip(centre, columns))
-        return f"{' + '.join(products)} - {double(centre @ centre / 2)}"
-
-    scores = array(map(closeness, centres))
-    return f"int(array_position({scores}, array_max({scores})) - 1)"
-
-
-def _starting_centres(points: DataFrame, columns: Sequence[str], k: int, seed: int) -> np.ndarray:
-    corners = {f"_box{i}": f"floor({quote(c)} / {_BOX_WIDTH}D)" for i, c in enumerate(columns)}
-    means = {column: f"avg({quote(column)})" for column in columns}
-    boxes = summarize(derive(points, **corners), list(corners), _rows="count(*)", **means)
-    # A fixed row order makes the seeded start the same however the input was partitioned.
-    boxes = materialize(boxes.sortWithinPartitions(*corners))
-    if boxes.count() < _MIN_BOXES_PER_CLUSTER * k:
-        distinct = summarize(points, columns, _rows="count(*)")
-        boxes = materialize(distinct.sortWithinPartitions(*map(quote, columns)))
-        if len(few := boxes.drop("_rows").take(k + 1)) <= k:
-            return np.array(few)
-    vectors = VectorAssembler(inputCols=list(columns), outputCol="_point").transform(boxes)
-    kmeans = KMeans(
-        featuresCol="_point", weightCol="_rows", k=k, seed=seed, maxIter=_START_ITERATIONS
-    )
-    return np.array(kmeans.fit(vectors).clusterCenters())
+    centres, odds = means[:0], weights
+    while len(centres) < k and odds.any():
+        centres = np.vstack([centres, means[random.choice(len(means), p=odds / odds.sum())]])
+        odds = weights * distances(centres).min(axis=0)
+    for _ in range(_START_ITERATIONS):
+        shares = weights * (distances(centres).argmin(axis=0) == np.arange(len(centres))[:, None])
+        filled = shares.any(axis=1)
+        centres[filled] = shares[filled] @ means / shares[filled].sum(axis=1, keepdims=True)
+    # Rounded, so that the order of summation can't choose between two equally good starts.
+    return float(np.float32(weights @ distances(centres).min(axis=0))), centres
