@@ -4,12 +4,12 @@ A change set has at most one row per key. It replaces that key's rows or, if ``d
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from deedlens.functions.sql import derive, quote, summarize
-from deedlens.operators.joins import lookup
+from deedlens.operators.joins import join_null_safe, lookup
+from deedlens.scratch import materialize
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -25,40 +25,56 @@ def earliest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return _one_per_key(df, keys, order_by, "min_by")
 
 
+def superseding(
+    changes: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    latest_wins: bool = True,
+) -> DataFrame:
+    """The changes that beat their key's stored row in ``order_by``, materialized.
+
+    Rows stored without an order lose to any change. A change that is stored already is left out.
+    """
+    order = f"struct({', '.join(map(quote, order_by))})"
+    ordered = stored.where(f"{quote(order_by[0])} IS NOT NULL")
+    # Both sides have one row per key, so this join has no hot key.
+    rivals = join_null_safe(changes, ordered.selectExpr(*keys, f"{order} AS _stored"), keys, "left")
+    wins = f"_stored IS NULL OR {order} {'>' if latest_wins else '<'} _stored"
+    return materialize(rivals.where(wins).drop("_stored"))
+
+
 def apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows after a change set. Rows of other keys stay, repeats included."""
     unchanged = lookup(rows, changes.select(*map(quote, keys)), keys, "left_anti")
     return unchanged.unionByName(changes.where("NOT deleted").select(*map(quote, rows.columns)))
 
 
-def total_changes(
-    totals: DataFrame,
-    removed: DataFrame,
-    added: DataFrame,
-    groups: Sequence[str],
-    amounts: Mapping[str, str],
-    also_touched: DataFrame | None = None,
+def net_amounts(
+    removed: DataFrame, added: DataFrame, groups: Sequence[str], amounts: Mapping[str, str]
 ) -> DataFrame:
-    """The change set for a table of ``totals`` by ``groups``, when rows are removed and added.
+    """By how much each group's totals move when some rows are removed and others added.
 
     ``amounts`` maps each total to the SQL for one row's share of it. Use whole numbers or decimals,
-    so that a removed row leaves nothing behind, and let every row count towards one of them: a
-    group is ``deleted`` once all its totals are 0. Only groups that lose or gain a row, and those
-    in ``also_touched``, are in the result.
+    so that a removed row leaves nothing behind, and let every row count towards one of them.
     """
 
     def signed(rows: DataFrame, sign: str) -> DataFrame:
         shares = [f"{sign}({sql}) AS {quote(name)}" for name, sql in amounts.items()]
-        return rows.selectExpr(*map(quote, groups), *shares, "true AS _touched")
-
-    parts = [totals, signed(removed, "-"), signed(added, "+")]
-    if also_touched is not None:
-        parts.append(also_touched.selectExpr(*map(quote, groups), "true AS _touched"))
-    entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    sums = {name: f"nvl(sum({quote(name)}), 0)" for name in amounts}
-    touched = summarize(entries, groups, **sums, _touched="bool_or(_touched)").where("_touched")
-    emptied = " AND ".join(f"{quote(name)} = 0" for name in amounts)
-    return derive(touched.drop("_touched"), deleted=emptied)
+        return rows.selectExpr(*map(quote, groups), *shares)
+
+    return _add_up(signed(removed, "-"), signed(added, "+"), groups)
+
+
+def total_changes(totals: DataFrame, net: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The change set that moves ``totals`` by ``net_amounts``. A group of all zeros is deleted."""
+    emptied = " AND ".join(f"{quote(name)} = 0" for name in net.columns if name not in groups)
+    return derive(_add_up(totals, net, groups), deleted=emptied)
+
+
+def _add_up(first: DataFrame, second: DataFrame, groups: Sequence[str]) -> DataFrame:
+    sums = {name: f"sum({quote(name)})" for name in first.columns if name not in groups}
+    return summarize(first.unionByName(second), groups, **sums)
 
 
 def _one_per_key(

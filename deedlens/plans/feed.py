@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedlens.functions.calendar import hours_between, utc_week_start
 from deedlens.functions.sql import derive, summarize
-from deedlens.operators.changes import latest_per_key, total_changes
-from deedlens.operators.joins import lookup
+from deedlens.operators.changes import latest_per_key, superseding
 from deedlens.plans.preparation import priced
-from deedlens.schema import CELL, SALE_COLUMNS, SALE_TYPES, ddl
+from deedlens.plans.price_totals import EXACT_PRICE, PriceTotals
+from deedlens.schema import CELL, SALE_COLUMNS, TABLE_TYPES, ddl
 from deedlens.scratch import job_dir, materialize
 from deedlens.sources import files
 from deedlens.sources.tables import read_sales, read_table
@@ -18,77 +18,87 @@ from deedlens.sources.versioned import VersionedTable
 PRECEDENCE = ("revision", "delivery_id")
 DELAY_HOURS = hours_between("recorded_at", "received_at")
 LATE_AFTER_HOURS = 72
-CELL_SALE_COLUMNS = ("sale_id", *CELL, "price")
-
-# Stored totals are decimals, so that taking a price out again restores them exactly.
-EXACT_PRICE = "CAST(price AS DECIMAL(38, 10))"
 CELL_AMOUNTS = {"sale_count": "1L", "price_total": EXACT_PRICE}
-MEAN_PRICE = "try_divide(double(price_total), sale_count)"
-
 
-def sale_changes(feed: DataFrame, columns: Sequence[str] = SALE_COLUMNS) -> DataFrame:
-    """A feed's change set: per sale, the greatest revision wins, then the greatest delivery id."""
-    deliveries = feed.selectExpr(*PRECEDENCE, *columns, "voided AS deleted")
-    return latest_per_key(deliveries, ["sale_id"], PRECEDENCE)
 
+class SaleStore:
+    """The stored sales, each with the revision and delivery that it comes from, if any.
 
-def priced_sale_changes(feed: DataFrame) -> DataFrame:
-    """``sale_changes`` for the price matrix: a sale that loses its price leaves its cell."""
-    changes = sale_changes(feed, CELL_SALE_COLUMNS)
-    return changes.selectExpr(*CELL_SALE_COLUMNS, "deleted OR price IS NULL AS deleted")
+    Withdrawals are stored too. So batches of the feed can come in any order, and more than once.
+    """
 
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        schema = _feed_schema(["sale_id", *PRECEDENCE, *SALE_COLUMNS[1:], "voided"])
+        self.table = VersionedTable(spark, root, schema, ["sale_id"])
 
-def cell_table(spark: SparkSession, root: str) -> VersionedTable:
-    """The stored price matrix: one row per zipcode and build year that has a priced sale."""
-    schema = "zipcode int, yr_built int, sale_count bigint, price_total decimal(38, 10)"
-    return VersionedTable(spark, files.join(root, "price_cells"), schema, CELL)
+    def replace(self, sales: DataFrame) -> None:
+        """Start again from recorded sales, which any delivery supersedes."""
+        self.table.replace(_as_undelivered(sales))
 
+    def merge(self, feed: DataFrame, version: int | None = None) -> None:
+        """Apply a batch of deliveries, reading and rewriting only the files that they touch."""
+        self.table.merge(winning_deliveries(feed, self.table, version), version)
 
-def mean_cells(cells: DataFrame) -> DataFrame:
-    """Stored cells with their ``sale_count`` and ``avg_price``."""
-    return cells.selectExpr(*CELL, "sale_count", f"{MEAN_PRICE} AS avg_price")
+    def read(self) -> DataFrame:
+        """The sales that stand."""
+        return self.table.read().where("NOT voided").drop("voided")
 
 
-def refresh_cells(cells: VersionedTable, sales: DataFrame, feed: DataFrame) -> None:
-    """Upsert the cells that a feed touches, and remove emptied ones.
+def winning_deliveries(feed: DataFrame, table: VersionedTable, version: int | None) -> DataFrame:
+    """A batch's change set for a table of sales as it was before ``version``.
 
-    The table's first version summarises ``sales``, and ``feed`` holds everything since. Counting
-    from that version makes a repeat harmless. The feed may have grown since it was last applied,
-    so the cells of its outdated deliveries count as touched too.
+    Per sale the greatest revision wins, then the greatest delivery id, whether it is in the batch
+    or in the table. A withdrawal stays on as a row without a price.
     """
-    changes = materialize(priced_sale_changes(feed))
-    counted = priced(sales).select(*CELL_SALE_COLUMNS)
-    removed = lookup(counted, changes.select("sale_id"), ["sale_id"], "left_semi")
-    added = changes.where("NOT deleted")
-    cells.merge(total_changes(cells.read(before=1), removed, added, CELL, CELL_AMOUNTS, feed))
+    deliveries = derive(feed, price="IF(voided, NULL, price)").select(*table.schema.names)
+    latest = latest_per_key(deliveries, ["sale_id"], PRECEDENCE)
+    changes = materialize(derive(latest, deleted="false"))
+    return superseding(changes, table.read(version, changes), ["sale_id"], PRECEDENCE)
+
+
+def cell_totals(spark: SparkSession, root: str) -> PriceTotals:
+    """The stored price matrix: totals for each zipcode and build year that has a priced sale."""
+    schema = _feed_schema(["sale_id", *PRECEDENCE, *CELL, "price"])
+    return PriceTotals(spark, root, schema, CELL, CELL_AMOUNTS)
 
 
 def merge_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Bring the stored sale table up to date, and return it.
+    """Apply the feed to the stored sale table, and return that table.
 
-    The first run stores the sales. The feed holds every delivery since then.
+    Only the first run reads the sales, to store them. The feed may be any batch of deliveries.
     """
-    root = job_dir(spark, work_dir, "merged_sales")
-    table = VersionedTable(spark, root, ddl(SALE_TYPES), ["sale_id"])
-    if not table.exists():
-        table.replace(read_sales(spark, data_dir))
-    table.merge(sale_changes(read_table(spark, data_dir, "sale_feed")))
-    return table.read()
+    store = SaleStore(spark, job_dir(spark, work_dir, "merged_sales"))
+    if not store.table.exists():
+        store.replace(read_sales(spark, data_dir))
+    store.merge(read_table(spark, data_dir, "sale_feed"))
+    return store.read().select(*SALE_COLUMNS)
 
 
 def refresh_price_matrix(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Update the stored price matrix from the feed, and list each cell before and after."""
-    sales = read_sales(spark, data_dir)
-    cells = cell_table(spark, job_dir(spark, work_dir, "refreshed_matrix"))
-    if not cells.exists():
-        totals = {name: f"sum({amount})" for name, amount in CELL_AMOUNTS.items()}
-        cells.replace(summarize(priced(sales), CELL, **totals))
-    refresh_cells(cells, sales, read_table(spark, data_dir, "sale_feed"))
-
-    old = mean_cells(cells.read(before=1)).toDF(*CELL, "old_count", "old_avg_price")
-    new = mean_cells(cells.read()).toDF(*CELL, "new_count", "new_avg_price")
+    """Update the stored price matrix from the feed, and list each cell as first stored and now.
+
+    Only the first run reads the sales, to store them. The feed may be any batch of deliveries.
+    """
+    root = job_dir(spark, work_dir, "refreshed_matrix")
+    cells = cell_totals(spark, root)
+    first = VersionedTable(spark, files.join(root, "first_totals"), cells.totals.schema)
+    if not first.exists():
+        cells.start_from(_as_undelivered(priced(read_sales(spark, data_dir))))
+        first.replace(cells.totals.read())
+
+    # A batch is stored before it is applied, so that the next run can finish it after a stop.
+    schema = f"{_feed_schema(cells.counted.schema.names)}, deleted boolean"
+    batch = VersionedTable(spark, files.join(root, "last_batch"), schema)
+    if batch.version > cells.version:
+        cells.recount(batch.read(), batch.version)
+    changes = winning_deliveries(read_table(spark, data_dir, "sale_feed"), cells.counted, None)
+    batch.replace(changes, cells.version + 1)
+    cells.recount(changes, batch.version)
+
+    old = cells.means(first.read()).toDF(*CELL, "old_count", "old_avg_price")
+    new = cells.means().toDF(*CELL, "new_count", "new_avg_price")
     return summarize(
         old.unionByName(new, allowMissingColumns=True),
         CELL,
@@ -121,3 +131,11 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
         avg_delay_hours="avg(delay)",
         max_delay_hours="max(delay)",
     )
+
+
+def _as_undelivered(sales: DataFrame) -> DataFrame:
+    return derive(sales, revision="int(NULL)", delivery_id="bigint(NULL)", voided="false")
+
+
+def _feed_schema(columns: Sequence[str]) -> str:
+    return ddl({column: TABLE_TYPES["sale_feed"][column] for column in columns})

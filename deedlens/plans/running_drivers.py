@@ -67,14 +67,17 @@ def current_correlations(moments: DataFrame) -> DataFrame:
 
 def load_years(sales: DataFrame, store: str) -> None:
     """Store the moments of each sale year in ``sales``, replacing just those years."""
-    dated = derive(priced(sales, "sale_date"), sale_year="year(sale_date)")
-    writer = feature_moments(dated, ["sale_year"]).repartition("sale_year").write
+    dated = derive(sales.where("sale_date IS NOT NULL"), sale_year="year(sale_date)")
+    # A blank row for every year replaces also one that no longer has any price.
+    years = dated.select("sale_year").distinct()
+    rows = feature_moments(dated, ["sale_year"]).unionByName(years, allowMissingColumns=True)
+    writer = rows.repartition("sale_year").write
     writer.option("partitionOverwriteMode", "dynamic").parquet(store, "overwrite", "sale_year")
 
 
 def correlations_by_year(spark: SparkSession, store: str) -> DataFrame:
     """For each stored year, the correlations over it and all earlier years."""
-    stored = spark.read.schema(ddl(_STORED_TYPES)).parquet(store)
+    stored = spark.read.schema(ddl(_STORED_TYPES)).parquet(store).where("n > 0")
     years = array(axis_values(stored, "sale_year"), "int")
     counted = derive(stored, up_to=f"explode(filter({years}, later -> later >= sale_year))")
     return settled_correlations(counted, ["up_to"]).withColumnRenamed("up_to", "sale_year")

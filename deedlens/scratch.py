@@ -3,6 +3,8 @@
 Everything goes to the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 import weakref
@@ -23,6 +25,7 @@ def shared_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="deedlens-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(root)
     return root

@@ -57,11 +57,15 @@ def without_headers(stored: DataFrame) -> DataFrame:
     return lookup(stored, materialize(firsts.select("serial")), ["serial"], "left_anti")
 
 
-def number_lines(stored: DataFrame) -> DataFrame:
+def number_lines(stored: DataFrame, folder: str) -> DataFrame:
     """Add ``file_name`` and ``line_no``, without bringing a file together in one task.
 
-    A line's number is its place in its block plus the lines of the file's earlier blocks.
+    A file's name is its path below the ``folder`` that was read. A line's number is its place in
+    its block plus the lines of the file's earlier blocks.
     """
+    system, root = files.resolve(stored.sparkSession, folder)
+    above = text(f"^[^/]*(//[^/]*)?(/[^/]+){{{system.makeQualified(root).depth()}}}/")
+    delivered_name = f"regexp_replace(path, {above}, '')"
     block = ["path", "block_start"]
     blocks = summarize(stored, block, first_serial="min(serial)", lines="count(*)")
     earlier = f"sum(lines) {over(['path'], 'block_start')} - lines"
@@ -77,7 +81,7 @@ def number_lines(stored: DataFrame) -> DataFrame:
     restored_name = f"replace({decoded(decoded(restored(1)))}, '__HIVE_DEFAULT_PARTITION__', '')"
     origins = blocks.selectExpr(
         *block,
-        f"""nvl({restored_name}, {decoded("substring_index(path, '/', -1)")}) AS file_name""",
+        f"nvl({restored_name}, {decoded(delivered_name)}) AS file_name",
         f"nvl(bigint({restored(2)}), 0) AS skipped",
         f"{earlier} + 1 - first_serial AS shift",
     )

@@ -1,5 +1,7 @@
 """The few file operations Spark has no call for, on any file system that Hadoop can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -35,3 +37,17 @@ def list_names(spark: SparkSession, uri: str) -> list[str]:
     if not system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(path))
+
+
+def write_text(spark: SparkSession, uri: str, content: str) -> None:
+    """Create a text file. Fails if the file exists."""
+    system, path = resolve(spark, uri)
+    with closing(system.create(path, False)) as stream:
+        stream.write(content.encode())
+
+
+def read_text(spark: SparkSession, uri: str) -> str:
+    """The content of a small text file."""
+    system, path = resolve(spark, uri)
+    with closing(system.open(path)) as stream:
+        return stream.readAllBytes().decode()

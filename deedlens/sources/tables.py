@@ -1,4 +1,4 @@
-"""The house tables, each a Parquet file or folder named ``<table>.parquet``."""
+"""The tables of a data folder: Parquet named ``<table>.parquet``, or what a job has published."""
 
 from collections.abc import Iterable, Sequence
 
@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from deedlens.schema import TABLE_TYPES, ddl
 from deedlens.sources import files
+from deedlens.sources.versioned import VersionedTable
 
 # A backlog is worked off in micro-batches of about this size, so a failure repeats little work.
 BATCH_BYTES = 256 * 2**30
@@ -19,12 +20,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = T
 
     Tables that gain columns over time, such as the yearly valuations, have no declaration.
     """
+    if published := VersionedTable.find(spark, files.join(data_dir, name)):
+        return published.read()
     reader = spark.read
     if declared and name in TABLE_TYPES:
         reader = reader.schema(ddl(TABLE_TYPES[name]))
     return reader.parquet(files.join(data_dir, f"{name}.parquet"))
 
 
+def write_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Publish a new version of a table, all at once, and return it as it reads back."""
+    table = VersionedTable(df.sparkSession, files.join(data_dir, name), df.schema)
+    table.replace(df)
+    return table.read()
+
+
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded sales."""
     return read_table(spark, data_dir, "house_sales")
@@ -38,16 +48,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(pattern)
 
 
-def as_struct(schema: str | StructType) -> StructType:
-    """A schema, whether it is given as a string or as a type."""
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
 def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Make a table from a few rows held in memory, such as fitted coefficients.
 
     The rows travel as Arrow, so reading the table starts no Python worker.
     """
-    struct = as_struct(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

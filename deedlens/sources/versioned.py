@@ -1,147 +1,221 @@
 """A Parquet table that changes all at once or not at all, on plain files or an object store."""
 
+import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deedlens.functions.sql import derive
-from deedlens.operators.changes import apply_changes, latest_per_key
+from deedlens.functions.sql import derive, quote, summarize
+from deedlens.operators.changes import apply_changes
 from deedlens.operators.joins import lookup
 from deedlens.scratch import materialize
 from deedlens.sources import files
-from deedlens.sources.tables import as_struct, from_rows
 
-# After this many change sets the next merge writes a snapshot, which keeps reading cheap.
-MAX_CHANGE_SETS = 16
+# Rewritten rows go into files of up to about this many.
+FILE_ROWS = 16_000_000
 
-# Superseded snapshots stay for a while, for readers that are still at work on them.
-KEPT_SNAPSHOTS = 8
+# Once more than this many files are under a quarter full, the next write joins them.
+MAX_SMALL_FILES = 16
 
-_NAME = re.compile(r"v(\d+)-(snapshot|changes|rows)-[0-9a-f]+")
+# Superseded versions stay for a while, for readers that are still at work on them. At least 2.
+KEPT_VERSIONS = 16
 
+# To choose files, a batch's keys are described by at most this many spans.
+MAX_KEY_SPANS = 100_000
 
-class _Commit(NamedTuple):
-    version: int
-    kind: str
-    name: str
+_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
+
+
+class _File(NamedTuple):
+    path: str
+    rows: int
+    low: int
+    high: int
 
 
 class VersionedTable:
-    """Each write fills a new folder, and then a marker file in ``commits`` makes it count.
+    """A version is a list of files, and a marker in ``commits`` makes it count.
 
     A stop midway therefore leaves the previous table readable. Writing the latest ``version`` again
     does nothing, so a repeated micro-batch is harmless; an older one is refused, as it means that a
     stream has lost its progress. There may be one writer at a time. A long-running writer removes
-    its own outdated versions, but never any that an earlier run wrote.
+    its own outdated files, but never any that an earlier run wrote.
 
-    A table with ``keys`` is changed by ``merge``, one without by ``append``, and either by
-    ``replace``.
+    A table with ``keys``, of which the first is a whole number, is changed by ``merge``. Each
+    file holds a range of that key, and a change rewrites only the files whose range it touches. A
+    table without keys is changed by ``append``, and either kind by ``replace``.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, schema: StructType | str, keys: Sequence[str] = ()
     ) -> None:
         self.spark, self.root, self.keys = spark, root, list(keys)
-        self.schema = as_struct(schema).toNullable()
-        self._written: list[_Commit] = []
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = declared.toNullable()
+        self._position = f"nvl(bigint({quote(keys[0])}), 0)" if keys else "0L"
+        self._written: list[tuple[str, set[str]]] = []
+        self._own_files: set[str] = set()
+
+    @classmethod
+    def find(cls, spark: SparkSession, root: str) -> "VersionedTable | None":
+        """The table at a location, for reading with its stored columns; None if there is none."""
+        table = cls(spark, root, StructType())
+        if not (commits := table._commits()):
+            return None
+        return cls(spark, root, table._read_listing(commits[max(commits)])["schema"])
+
+    @property
+    def version(self) -> int:
+        """The latest version; -1 before the first."""
+        return max(self._commits(), default=-1)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits())
+        return self.version >= 0
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before a version. Later writes don't affect the result.
 
-        ``matching``, a materialized change set, narrows the scan to the keys that it names.
+        ``matching``, a materialized table with one row per key, narrows the rows to its keys, and
+        the scan to the files that can hold them.
         """
-
-        def scan(commits: list[_Commit], schema: StructType) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(*map(self._folder, commits))
-            if matching is None:
-                return rows
-            return lookup(rows, matching.select(*self.keys), self.keys, "left_semi")
-
-        commits = self._in_effect(before)
-        whole = [commit for commit in commits if commit.kind != "changes"]
-        partial = [commit for commit in commits if commit.kind == "changes"]
-        if not commits:
-            return from_rows(self.spark, [], self.schema)
-        if not partial:
-            return scan(whole, self.schema)
-
-        marks = StructType.fromDDL("deleted boolean, _version bigint")
-        changes = scan(partial, StructType([*self.schema, *marks]))
-        if len(partial) > 1:
-            changes = materialize(latest_per_key(changes, self.keys, ["_version"]))
-        if not whole:
-            return changes.where("NOT deleted").select(*self.schema.names)
-        return apply_changes(scan(whole, self.schema), changes, self.keys)
+        listed = self._files(before)
+        if matching is None or not (listed := self._touched(listed, matching)):
+            return self._scan(listed)
+        return lookup(self._scan(listed), matching.select(*self.keys), self.keys, "left_semi")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         if (version := self._claim(version)) is not None:
-            self._commit(rows.select(*self.schema.names), version, "snapshot")
+            rows = rows.select(*self.schema.names)
+            self._commit(self._in_files(rows, rows.count()) if self.keys else rows, [], version)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows to a table without keys."""
         if self.keys:
             raise ValueError("a table with keys is changed by merge, not by append")
-        if (version := self._claim(version)) is not None:
-            self._commit(rows.select(*self.schema.names), version, "rows")
+        if (version := self._claim(version)) is None:
+            return
+        listed, rows = self._files(), rows.select(*self.schema.names)
+        if small := self._to_join(listed):
+            joined = self._in_files(self._scan(small), sum(file.rows for file in small))
+            rows = joined.unionByName(rows)
+        self._commit(rows, sorted({*listed} - {*small}), version)
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
-        """Apply a change set (see ``operators.changes``). Usually only the changes are written."""
+        """Apply a change set (see ``operators.changes``)."""
         if not self.keys:
             raise ValueError("a table without keys is changed by append, not by merge")
         if (version := self._claim(version)) is None:
             return
-        changes = changes.select(*self.schema.names, "deleted")
-        if sum(commit.kind == "changes" for commit in self._in_effect()) < MAX_CHANGE_SETS:
-            self._commit(derive(changes, _version=f"{version}L"), version, "changes")
+        listed, changes = self._files(), materialize(changes)
+        rewritten = sorted({*self._touched(listed, changes), *self._to_join(listed)})
+        if rewritten:
+            rows = apply_changes(self._scan(rewritten), changes, self.keys)
         else:
-            self._commit(apply_changes(self.read(), changes, self.keys), version, "snapshot")
+            rows = changes.where("NOT deleted").select(*self.schema.names)
+        size = changes.count() + sum(file.rows for file in rewritten)
+        self._commit(self._in_files(rows, size), sorted({*listed} - {*rewritten}), version)
+
+    def _scan(self, listed: Sequence[_File]) -> DataFrame:
+        if not listed:
+            return self.spark.range(1).limit(0).select().to(self.schema)
+        paths = [files.join(self.root, file.path) for file in listed]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _touched(self, listed: list[_File], keyed: DataFrame) -> list[_File]:
+        """The files whose range may hold one of the keys."""
+        if not listed:
+            return []
+        for shift in count(0, 9):
+            blocks = derive(keyed, _block=f"shiftright({self._position}, {shift})")
+            ends = {"low": f"min({self._position})", "high": f"max({self._position})"}
+            spans = sorted(summarize(blocks, ["_block"], **ends).take(MAX_KEY_SPANS + 1))
+            if len(spans) <= MAX_KEY_SPANS:
+                break
+
+        def is_touched(file: _File) -> bool:
+            first = bisect_left(spans, file.low, key=lambda span: span.high)
+            return first < len(spans) and spans[first].low <= file.high
+
+        return list(filter(is_touched, listed))
+
+    def _to_join(self, listed: list[_File]) -> list[_File]:
+        small = [file for file in listed if 4 * file.rows < FILE_ROWS]
+        return small if len(small) > MAX_SMALL_FILES else []
+
+    def _in_files(self, rows: DataFrame, size: int) -> DataFrame:
+        parts = max(1, -(-size // FILE_ROWS))
+        if not self.keys:
+            return rows.repartition(parts)
+        # The source partition breaks ties, so that a hot key spreads over several files.
+        ranges = rows.repartitionByRange(parts, F.expr(self._position), F.spark_partition_id())
+        return ranges.sortWithinPartitions(*self.keys)
 
     def _claim(self, version: int | None) -> int | None:
         """The version to write, or None if it is the latest one over again."""
-        latest = max((commit.version for commit in self._written or self._commits()), default=-1)
+        latest = self.version
         if version is None:
             return latest + 1
         if version < latest:
             raise ValueError(f"{self.root} is at version {latest}, past version {version}")
         return version if version > latest else None
 
-    def _commit(self, df: DataFrame, version: int, kind: str) -> None:
-        commit = _Commit(version, kind, f"v{version:09d}-{kind}-{uuid.uuid4().hex[:12]}")
-        df.write.parquet(self._folder(commit))
-        files.touch(self.spark, self._marker(commit))
-        self._written.append(commit)
+    def _commit(self, rows: DataFrame, kept: list[_File], version: int) -> None:
+        name = f"v{version:09d}-{uuid.uuid4().hex[:12]}"
+        folder = files.join(self.root, name)
+        rows.write.parquet(folder)
+        written = self.spark.read.schema(self.schema).parquet(folder)
+        located = written.selectExpr(
+            f"concat('{name}/', _metadata.file_name) AS path", f"{self._position} AS position"
+        )
+        facts = {"rows": "count(*)", "low": "min(position)", "high": "max(position)"}
+        added = [_File(*row) for row in summarize(located, ["path"], **facts).collect()]
+        listing = {"previous": self.version, "schema": self.schema.toDDL(), "files": kept + added}
+        files.write_text(self.spark, self._listing(name), json.dumps(listing))
+        files.touch(self.spark, self._marker(name))
+        self._written.append((name, {file.path for file in kept + added}))
+        self._own_files |= {name, *(file.path for file in added)}
         self._retire()
 
     def _retire(self) -> None:
-        """Remove what this writer wrote before its last ``KEPT_SNAPSHOTS`` snapshots."""
-        while sum(commit.kind == "snapshot" for commit in self._written[1:]) >= KEPT_SNAPSHOTS:
-            outdated = self._written.pop(0)
-            for own in (self._marker(outdated), self._folder(outdated)):
-                system, path = files.resolve(self.spark, own)
-                system.delete(path, True)
-
-    def _commits(self) -> list[_Commit]:
+        """Remove what this writer wrote and its last ``KEPT_VERSIONS`` versions don't need."""
+        if len(self._written) <= KEPT_VERSIONS:
+            return
+        outdated, _ = self._written.pop(0)
+        needed = set().union(*(paths for _, paths in self._written))
+        unused = self._own_files - needed - {path.partition("/")[0] for path in needed}
+        self._own_files -= unused
+        data = [files.join(self.root, path) for path in sorted(unused)]
+        for own in (self._marker(outdated), self._listing(outdated), *data):
+            system, path = files.resolve(self.spark, own)
+            system.delete(path, True)
+
+    def _commits(self) -> dict[int, str]:
         names = files.list_names(self.spark, files.join(self.root, "commits"))
-        matches = filter(None, map(_NAME.fullmatch, names))
-        return sorted(_Commit(int(match[1]), match[2], match[0]) for match in matches)
+        return {int(match[1]): match[0] for match in map(_NAME.fullmatch, names) if match}
+
+    def _files(self, before: int | None = None) -> list[_File]:
+        commits = self._commits()
+        later = [version for version in commits if before is not None and version >= before]
+        wanted = max(commits.keys() - later, default=-1)
+        if later and self._read_listing(commits[min(later)])["previous"] != wanted:
+            raise LookupError(f"{self.root} no longer has its rows from before version {before}")
+        listed = self._read_listing(commits[wanted])["files"] if wanted >= 0 else []
+        return [_File(*file) for file in listed]
 
-    def _in_effect(self, before: int | None = None) -> list[_Commit]:
-        """The newest snapshot and everything after it."""
-        commits = [one for one in self._commits() if before is None or one.version < before]
-        snapshots = [place for place, commit in enumerate(commits) if commit.kind == "snapshot"]
-        return commits[max(snapshots, default=0) :]
+    def _read_listing(self, name: str) -> dict:
+        return json.loads(files.read_text(self.spark, self._listing(name)))
 
-    def _folder(self, commit: _Commit) -> str:
-        return files.join(self.root, commit.name)
+    def _listing(self, name: str) -> str:
+        return files.join(self.root, "listings", f"{name}.json")
 
-    def _marker(self, commit: _Commit) -> str:
-        return files.join(self.root, "commits", commit.name)
+    def _marker(self, name: str) -> str:
+        return files.join(self.root, "commits", name)

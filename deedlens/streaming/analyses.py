@@ -11,9 +11,9 @@ from deedlens.scratch import job_dir
 from deedlens.sources import files
 from deedlens.sources.tables import stream_table
 from deedlens.sources.versioned import VersionedTable
-from deedlens.streaming.runner import run_stream
+from deedlens.streaming.runner import narrow_session, run_stream
 
-# Each task has reduced its rows to summaries before they reach the state.
+# For state that has a few rows per build year, however many sales there are.
 STATE_PARTITIONS = 16
 
 
@@ -28,7 +28,7 @@ def live_extreme_groups(
     def publish(all_means: DataFrame, batch: int) -> None:
         published.replace(extreme_means(all_means), batch)
 
-    run_stream(means, folder, publish, "complete", every, STATE_PARTITIONS)
+    run_stream(means, folder, publish, "complete", every)
     return published.read()
 
 
@@ -42,7 +42,7 @@ def live_renovation_stats(
     """
     folder = job_dir(spark, work_dir, "live_renovation_stats")
     classes = summarize(
-        running_drivers.with_pending_renovation(stream_table(spark, data_dir, "house_sales")),
+        running_drivers.with_pending_renovation(_sales_for_small_state(spark, data_dir)),
         ["IsRenovated", "pending_built"],
         n="count(*)",
         newest_built="max(yr_built)",
@@ -58,7 +58,7 @@ def live_renovation_stats(
         named = derive(stats, sale_count="n", AveragePrice="mean_y", PriceStdDev=STD_DEV_Y)
         published.replace(named, batch)
 
-    run_stream(classes, folder, publish, "complete", every, STATE_PARTITIONS)
+    run_stream(classes, folder, publish, "complete", every)
     return published.read()
 
 
@@ -67,12 +67,16 @@ def live_price_drivers(
 ) -> DataFrame:
     """Republish every feature's correlation with price after each batch of sales."""
     folder = job_dir(spark, work_dir, "live_price_drivers")
-    moments = running_drivers.feature_moments(stream_table(spark, data_dir, "house_sales"))
+    moments = running_drivers.feature_moments(_sales_for_small_state(spark, data_dir))
     schema = "Feature string, sale_count bigint, Correlation double"
     published = VersionedTable(spark, files.join(folder, "price_drivers"), schema)
 
     def publish(all_moments: DataFrame, batch: int) -> None:
         published.replace(running_drivers.current_correlations(all_moments), batch)
 
-    run_stream(moments, folder, publish, "complete", every, STATE_PARTITIONS)
+    run_stream(moments, folder, publish, "complete", every)
     return published.read()
+
+
+def _sales_for_small_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(narrow_session(spark, STATE_PARTITIONS), data_dir, "house_sales")

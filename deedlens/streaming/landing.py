@@ -28,7 +28,7 @@ def load_landed_files(
         stored = materialize(parse_sales(deliveries.with_serials(raw)))
         # A header is neither loaded nor rejected, but it gives its file an entry in the ledger.
         verdict = "IF(line_no > 1, well_formed, NULL)"
-        parsed = derive(deliveries.number_lines(stored), well_formed=verdict)
+        parsed = derive(deliveries.number_lines(stored, landing_dir), well_formed=verdict)
         entries = summarize(
             parsed,
             ["file_name"],

@@ -1,34 +1,34 @@
 """Jobs on the live feed of reports, corrections and withdrawals.
 
-A delivery counts however late it comes, so there is no watermark and the state holds one row per
-sale. For a large feed, configure Spark's RocksDB state store.
+A delivery counts however late it comes, so there is no watermark. The streams keep no state of
+their own: each micro-batch is compared with the stored sales, and rewrites only the files of those
+sales and totals that it touches.
 """
 
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from deedlens.concurrency import in_parallel
 from deedlens.functions.calendar import utc_week_start
 from deedlens.functions.sql import derive, double
-from deedlens.operators.changes import earliest_per_key, total_changes
+from deedlens.operators.changes import earliest_per_key, superseding
 from deedlens.operators.joins import lookup
 from deedlens.operators.quantiles import exact_quantiles_with_overall
 from deedlens.operators.tails import HIGH_TAIL, LOW_TAIL
 from deedlens.plans import feed
 from deedlens.plans.preparation import priced
-from deedlens.scratch import job_dir
+from deedlens.plans.price_totals import EXACT_PRICE, PriceTotals
+from deedlens.scratch import job_dir, materialize
 from deedlens.sources import files
 from deedlens.sources.tables import read_sales, stream_table
 from deedlens.sources.versioned import VersionedTable
 from deedlens.streaming.runner import run_stream
 
+ARRIVAL = ("received_at", "delivery_id")
 WEEK = ("zipcode", "week_start")
 WEEK_AMOUNTS = {
     "sale_count": "IF(late, 0L, 1L)",
     "late_count": "IF(late, 1L, 0L)",
-    "price_total": f"IF(late, 0, {feed.EXACT_PRICE})",
+    "price_total": f"IF(late, 0, {EXACT_PRICE})",
 }
 
 # A zipcode with fewer past prices is judged by the whole market's thresholds.
@@ -40,13 +40,12 @@ def current_sales(
 ) -> DataFrame:
     """Keep a table of each reported sale's current version.
 
-    Withdrawals stay in the state, so an older revision that arrives later can't revive a sale.
+    Withdrawals are remembered, so an older revision that arrives later can't revive a sale.
     """
     folder = job_dir(spark, work_dir, "current_sales")
-    changes = feed.sale_changes(stream_table(spark, data_dir, "sale_feed"))
-    sales = _sale_table(changes, folder, "current_sales")
-    run_stream(changes, folder, sales.merge, "update", every)
-    return sales.read()
+    store = feed.SaleStore(spark, files.join(folder, "sales"))
+    run_stream(stream_table(spark, data_dir, "sale_feed"), folder, store.merge, every=every)
+    return store.read()
 
 
 def live_price_matrix(
@@ -54,12 +53,13 @@ def live_price_matrix(
 ) -> DataFrame:
     """Keep the zipcode by build-year mean prices current; a corrected sale leaves its old cell."""
     folder = job_dir(spark, work_dir, "live_price_matrix")
-    changes = feed.priced_sale_changes(stream_table(spark, data_dir, "sale_feed"))
-    counted = _sale_table(changes, folder, "counted_sales")
-    cells = feed.cell_table(spark, folder)
-    update = partial(_recount, counted, cells, feed.CELL_AMOUNTS)
-    run_stream(changes, folder, update, "update", every)
-    return feed.mean_cells(cells.read())
+    cells = feed.cell_totals(spark, folder)
+
+    def update(arrived: DataFrame, batch: int) -> None:
+        cells.recount(feed.winning_deliveries(arrived, cells.counted, batch), batch)
+
+    run_stream(stream_table(spark, data_dir, "sale_feed"), folder, update, every=every)
+    return cells.means()
 
 
 def weekly_prices(
@@ -72,30 +72,32 @@ def weekly_prices(
     """
     folder = job_dir(spark, work_dir, "weekly_prices")
     deliveries = priced(stream_table(spark, data_dir, "sale_feed"), "recorded_at")
-    reports = deliveries.where("revision = 1 AND NOT voided").select(
-        "sale_id", "delivery_id", "received_at", "recorded_at", "zipcode", "price"
+    reports = deliveries.where("revision = 1 AND NOT voided").selectExpr(
+        "sale_id",
+        *ARRIVAL,
+        "recorded_at",
+        "zipcode",
+        "price",
+        f"{utc_week_start('recorded_at')} AS week_start",
+        f"{feed.DELAY_HOURS} > {feed.LATE_AFTER_HOURS} AS late",
     )
-    changes = derive(
-        earliest_per_key(reports, ["sale_id"], ["received_at", "delivery_id"]),
-        week_start=utc_week_start("recorded_at"),
-        late=f"{feed.DELAY_HOURS} > {feed.LATE_AFTER_HOURS}",
-        deleted="false",
-    )
-    counted = _sale_table(changes, folder, "counted_reports")
-    late_reports = _sale_table(changes.drop("late"), folder, "late_reports")
-    schema = """zipcode int, week_start date, sale_count bigint, late_count bigint,
-                price_total decimal(38, 10)"""
-    weeks = VersionedTable(spark, files.join(folder, "weekly_prices"), schema, WEEK)
-
-    def update(changed: DataFrame, batch: int) -> None:
+    weeks = PriceTotals(spark, folder, reports.schema, WEEK, WEEK_AMOUNTS)
+    schema = reports.drop("late").schema
+    late_reports = VersionedTable(spark, files.join(folder, "late_reports"), schema, ["sale_id"])
+
+    def update(arrived: DataFrame, batch: int) -> None:
+        earliest = earliest_per_key(arrived, ["sale_id"], ARRIVAL)
+        changes = materialize(derive(earliest, deleted="false"))
+        stored = weeks.counted.read(batch, changes)
+        changed = superseding(changes, stored, ["sale_id"], ARRIVAL, latest_wins=False)
         in_parallel(
             spark,
-            lambda: _recount(counted, weeks, WEEK_AMOUNTS, changed, batch),
+            lambda: weeks.recount(changed, batch),
             lambda: late_reports.merge(derive(changed, deleted="NOT late"), batch),
         )
 
-    run_stream(changes, folder, update, "update", every)
-    return derive(weeks.read(), avg_price=feed.MEAN_PRICE).drop("price_total")
+    run_stream(reports, folder, update, every=every)
+    return weeks.means()
 
 
 def price_alerts(
@@ -135,27 +137,3 @@ def alert_thresholds(sales: DataFrame) -> DataFrame:
     shares = {"low_price": LOW_TAIL, "high_price": HIGH_TAIL}
     thresholds = exact_quantiles_with_overall(sales, "price", shares, "zipcode")
     return thresholds.where(f"zipcode IS NULL OR value_count >= {MIN_ALERT_HISTORY}")
-
-
-def _recount(
-    counted: VersionedTable,
-    totals: VersionedTable,
-    amounts: Mapping[str, str],
-    changed: DataFrame,
-    batch: int,
-) -> None:
-    """Take the changed sales' previous versions out of the totals, and put their new ones in.
-
-    Both tables are read as they were before this batch, so it doesn't matter which of them an
-    interrupted attempt had already written.
-    """
-    removed, added = counted.read(batch, matching=changed), changed.where("NOT deleted")
-    touched = total_changes(totals.read(batch), removed, added, totals.keys, amounts)
-    in_parallel(
-        totals.spark, lambda: totals.merge(touched, batch), lambda: counted.merge(changed, batch)
-    )
-
-
-def _sale_table(changes: DataFrame, folder: str, name: str) -> VersionedTable:
-    schema = changes.drop("deleted").schema
-    return VersionedTable(changes.sparkSession, files.join(folder, name), schema, ["sale_id"])

@@ -1,17 +1,13 @@
 """Running a stream into versioned tables."""
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deedlens.concurrency import shuffle_partitions
 from deedlens.scratch import materialize
 from deedlens.sources import files
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_starting = threading.Lock()
-
 
 def run_stream(
     stream: DataFrame,
@@ -19,16 +15,12 @@ def run_stream(
     handle_batch: Callable[[DataFrame, int], None],
     output_mode: str = "append",
     every: str | None = None,
-    max_partitions: int | None = None,
 ) -> None:
     """Hand each micro-batch and its number to ``handle_batch``.
 
     By default this works off what has arrived and returns. With ``every``, such as '1 minute', it
     keeps running. After a stop the last batch may come again under the same number; using that
     number as the version of a ``VersionedTable`` makes the repeat harmless.
-
-    Each shuffle partition has a state store that writes files for every batch, so a stream with
-    little state should set ``max_partitions``.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -37,21 +29,23 @@ def run_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
-    with _partitions_at_most(stream.sparkSession, max_partitions):
-        query = writer.start(checkpointLocation=files.join(work_dir, "progress"))
+    query = writer.start(checkpointLocation=files.join(work_dir, "progress"))
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-@contextmanager
-def _partitions_at_most(spark: SparkSession, limit: int | None) -> Iterator[None]:
-    """Lower the setting just while a stream starts and takes its own copy of the session."""
-    with _starting:
-        usual = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, usual if limit is None else min(int(usual), limit))
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS, usual)
+def narrow_session(spark: SparkSession, max_partitions: int) -> SparkSession:
+    """A session of its own, with the same settings but few shuffle partitions.
+
+    Each shuffle partition has a state store that writes files for every batch, so a stream whose
+    state is small whatever the data should be read from such a session.
+    """
+    own = spark.newSession()
+    defaults = own.conf.getAll
+    for name, value in spark.conf.getAll.items() - defaults.items():
+        if own.conf.isModifiable(name) or not name.startswith("spark."):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", min(shuffle_partitions(spark), max_partitions))
+    return own

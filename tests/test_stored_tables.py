@@ -1,5 +1,6 @@
 """Tables that are kept between runs: atomic commits, reruns and incremental loads."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -25,9 +26,10 @@ def stored(spark, table, tmp_path):
     return keyed
 
 
-@pytest.mark.parametrize("max_change_sets", [0, 1, 16])
-def test_merges_insert_replace_and_delete(stored, table, monkeypatch, max_change_sets):
-    monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", max_change_sets)
+@pytest.mark.parametrize(("file_rows", "key_spans"), [(1, 2), (2, 100), (100, 100)])
+def test_merges_insert_replace_and_delete(stored, table, monkeypatch, file_rows, key_spans):
+    monkeypatch.setattr(versioned, "FILE_ROWS", file_rows)
+    monkeypatch.setattr(versioned, "MAX_KEY_SPANS", key_spans)
     stored.merge(table(CHANGES, [(2, "new", False), (3, None, True), (4, "added", False)]))
     stored.merge(table(CHANGES, [(3, "back", False), (4, None, True), (None, None, True)]))
     assert_rows(stored.read(), [(1, "a"), (1, "a"), (2, "new"), (3, "back")])
@@ -52,12 +54,40 @@ def test_rows_without_their_commit_marker_do_not_count(stored, table, monkeypatc
 
 
 def test_a_writer_retires_only_its_own_outdated_versions(spark, stored, table, monkeypatch):
-    monkeypatch.setattr(versioned, "KEPT_SNAPSHOTS", 2)
+    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 2)
     later_run = VersionedTable(spark, stored.root, ROWS, ["k"])
     for number in range(1, 5):
         later_run.replace(table(ROWS, [(number, "x")]))
     assert sorted(int(folder.name[1:10]) for folder in Path(stored.root).glob("v*")) == [0, 3, 4]
     assert_rows(stored.read(), [(4, "x")])
+    with pytest.raises(LookupError, match="before version 3"):
+        stored.read(before=3)
+
+
+def test_a_change_touches_only_the_files_of_its_keys(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "FILE_ROWS", 100)
+    keyed = VersionedTable(spark, str(tmp_path), ROWS, ["k"])
+    ids = spark.range(0, 1500, 1, 30)
+    keyed.replace(ids.selectExpr("int(IF(id % 3 = 0, -1, id)) AS k", "'old' AS v"))
+    before = set(keyed.read().inputFiles())
+    assert keyed.read().where("k = -1").select("_metadata.file_name").distinct().count() >= 4
+
+    changes = scratch.materialize(table(CHANGES, [(200, "new", False), (1300, None, True)]))
+    assert len(keyed.read(matching=changes).inputFiles()) == 2
+    keyed.merge(changes)
+    assert len(before - set(keyed.read().inputFiles())) == 2
+    assert_rows(keyed.read().groupBy("v").count(), [("old", 1498), ("new", 1)])
+
+
+def test_appended_files_are_joined_and_the_old_ones_retired(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_SMALL_FILES", 2)
+    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 2)
+    log = VersionedTable(spark, str(tmp_path), ROWS)
+    for number in range(9):
+        log.append(table(ROWS, [(number, "x")]))
+    assert_rows(log.read(), [(number, "x") for number in range(9)])
+    assert len(log.read().inputFiles()) <= 3 and len(list(tmp_path.glob("v*"))) <= 3
+    assert len(list(tmp_path.glob("commits/v*"))) == 2
 
 
 def test_a_repeated_version_is_skipped_and_an_older_one_refused(spark, table, tmp_path):
@@ -78,26 +108,51 @@ def test_a_repeated_version_is_skipped_and_an_older_one_refused(spark, table, tm
     ],
     ids=["sales", "cells"],
 )
-def test_a_feed_can_be_applied_again_as_it_grows(spark, tmp_path, job, sql):
+@pytest.mark.parametrize("order", [(0, 1, 2, 1), (2, 0, 1)])
+def test_batches_in_any_order_equal_the_whole_feed(spark, tmp_path, monkeypatch, job, sql, order):
+    monkeypatch.setattr(versioned, "FILE_ROWS", 200)
+    monkeypatch.setattr(versioned, "MAX_SMALL_FILES", 0)
+    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 2)
     tables = datasets.awkward_tables()
-    deliveries = tables.pop("sale_feed")
-    data_dir = datasets.write_tables(tmp_path / "data", sale_feed=deliveries[:150], **tables)
-    job(spark, data_dir, str(tmp_path / "work"))
-    datasets.add_file(data_dir, "sale_feed", deliveries[150:])
-    for _ in range(2):
-        assert_matches_sql(job(spark, data_dir, str(tmp_path / "work")), sql, data_dir)
+    for run, part in enumerate(order):
+        # Only the first run is given the sales.
+        given = {"sale_feed": tables["sale_feed"][part::3]}
+        given["house_sales"] = [] if run else tables["house_sales"]
+        data_dir = datasets.write_tables(tmp_path / f"run{run}", **given)
+        found = job(spark, data_dir, str(tmp_path / "work"))
+    assert_matches_sql(found, sql, datasets.write_tables(tmp_path / "whole", **tables))
 
 
-def test_a_refresh_writes_only_touched_cells_and_removes_emptied_ones(spark, tmp_path):
+def test_a_stopped_refresh_is_finished_before_the_next_batch(spark, tmp_path, monkeypatch):
     sales = [{"sale_id": n, "zipcode": n, "yr_built": 1950, "price": 10.0 * n} for n in (1, 2, 3)]
-    moved = datasets.delivery(1, sales[0] | {"zipcode": 2})
-    data_dir = datasets.write_tables(tmp_path / "data", house_sales=sales, sale_feed=[moved])
-    feed.refresh_price_matrix(spark, data_dir, str(tmp_path))
-    stored = feed.mean_cells(feed.cell_table(spark, f"{tmp_path}/refreshed_matrix").read())
-    assert_rows(stored, [(2, 1950, 2, 15.0), (3, 1950, 1, 30.0)])
-    (changes,) = tmp_path.glob("refreshed_matrix/price_cells/*-changes-*")
-    written = spark.read.parquet(str(changes))
-    assert_rows(written.select("zipcode", "deleted"), [(1, True), (2, False)])
+    commit = versioned.files.touch
+
+    def refresh(name, *deliveries):
+        given = {"house_sales": sales, "sale_feed": list(deliveries)}
+        data_dir = datasets.write_tables(tmp_path / name, **given)
+        return feed.refresh_price_matrix(spark, data_dir, str(tmp_path))
+
+    def commit_all_but_the_sales(spark, uri):
+        if "/counted/commits/v000000001" in uri:
+            raise OSError("stopped by the test")
+        commit(spark, uri)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(versioned.files, "touch", commit_all_but_the_sales)
+        refresh("moved", datasets.delivery(1, sales[0] | {"zipcode": 2}))
+    found = refresh("raised", datasets.delivery(2, sales[2] | {"price": 50.0}))
+    cells = [(1, 1950, 1, 10.0, 0, None), (2, 1950, 1, 20.0, 2, 15.0), (3, 1950, 1, 30.0, 1, 50.0)]
+    assert_rows(found, cells)
+    stored = feed.cell_totals(spark, f"{tmp_path}/refreshed_matrix").totals.read()
+    assert_rows(stored.select("zipcode"), [(2,), (3,)])
+
+
+def test_a_year_reloaded_without_prices_is_gone(spark, dir_of, tmp_path):
+    sales = [{"sale_id": n, "sale_date": date(2010 + n % 2, 1, 1), "price": 9.0} for n in range(5)]
+    for rows in (sales, [sales[0] | {"price": None}]):
+        running_drivers.load_years(read_sales(spark, dir_of(rows)), str(tmp_path))
+    found = running_drivers.correlations_by_year(spark, str(tmp_path))
+    assert_rows(found.select("sale_year", "sale_count"), [(2011, 2)] * 19)
 
 
 def test_years_can_be_added_and_reloaded_one_by_one(spark, awkward_dir, tmp_path):

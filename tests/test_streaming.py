@@ -43,7 +43,9 @@ def stop_after_first_commit(monkeypatch, run):
 @pytest.mark.parametrize(("job", "source", "sql"), STREAMS, ids=[s[0].__name__ for s in STREAMS])
 def test_a_resumed_stream_counts_every_row_once(spark, tmp_path, monkeypatch, job, source, sql):
     monkeypatch.setattr(tables, "BATCH_BYTES", 1)
-    monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(versioned, "FILE_ROWS", 150)
+    monkeypatch.setattr(versioned, "MAX_SMALL_FILES", 1)
+    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 2)
     given = datasets.awkward_tables()
     # The newest houses come last, so rows of earlier batches have to change sides.
     rows = sorted(given[source], key=lambda row: row.get("yr_built") or 0)
@@ -76,21 +78,30 @@ def test_a_stream_with_an_interval_keeps_picking_up_files(spark, tmp_path):
 
 
 def test_small_state_gets_few_stores_and_the_session_keeps_its_setting(
-    spark, settings, uniform_dir, tmp_path
+    spark, settings, uniform_dir, tmp_path, monkeypatch
 ):
     settings({"spark.sql.shuffle.partitions": 500})
-    analyses.live_renovation_stats(spark, uniform_dir, str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.setattr(spark.conf, "set", lambda name, value: pytest.fail(f"{name} was changed"))
+        analyses.live_renovation_stats(spark, uniform_dir, str(tmp_path))
     assert len(list(tmp_path.glob("*/progress/state/0/[0-9]*"))) == analyses.STATE_PARTITIONS
     assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
 
 
-def test_a_withdrawn_giant_price_leaves_no_trace(spark, tmp_path):
+def test_state_that_grows_with_the_data_gets_all_partitions(spark, settings, uniform_dir, tmp_path):
+    settings({"spark.sql.shuffle.partitions": 19})
+    analyses.live_extreme_groups(spark, uniform_dir, str(tmp_path))
+    assert len(list(tmp_path.glob("*/progress/state/0/[0-9]*"))) == 19
+
+
+def test_giant_prices_count_and_leave_no_trace_once_withdrawn(spark, tmp_path):
     cell = {"zipcode": 1, "yr_built": 1950}
-    prices = enumerate([250_000.01, 1e25])
+    prices = enumerate([250_000.01, 1e25, 1e29, 1.5e308, 1.5e308])
     reports = [datasets.delivery(n, {"sale_id": n, "price": price, **cell}) for n, price in prices]
     data_dir = datasets.write_tables(tmp_path / "data", sale_feed=reports)
-    live_feed.live_price_matrix(spark, data_dir, str(tmp_path))
-    datasets.add_file(data_dir, "sale_feed", [datasets.delivery(2, {"sale_id": 1}, 2, voided=True)])
+    assert_rows(live_feed.live_price_matrix(spark, data_dir, str(tmp_path)), [(1, 1950, 5, 6e307)])
+    withdrawals = [datasets.delivery(9 + n, {"sale_id": n}, 2, voided=True) for n in range(1, 5)]
+    datasets.add_file(data_dir, "sale_feed", withdrawals)
     cells = live_feed.live_price_matrix(spark, data_dir, str(tmp_path))
     assert_rows(cells, [(1, 1950, 1, 250_000.01)], tolerance=0)
 
