@@ -6,6 +6,7 @@ from deedlens.functions.calendar import month_number
 from deedlens.functions.geo import grid_step, on_globe
 from deedlens.functions.sql import derive, double, over, summarize
 from deedlens.operators.gaps import FORWARD, fill_gaps
+from deedlens.operators.joins import lookup
 from deedlens.operators.nearest import nearest_points
 from deedlens.operators.ordering import rank_by, top_k
 from deedlens.operators.quantiles import exact_quantiles, quantile_of, ranked_values
@@ -71,7 +72,8 @@ def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price each listing by the five nearest sales with its zipcode and number of bedrooms."""
     keys = ["zipcode", "bedrooms"]
     listings = read_table(spark, data_dir, "house_listings")
-    sales = _placed(priced(read_sales(spark, data_dir), *keys))
+    wanted = materialize(_placed(listings).select(*keys).distinct())
+    sales = lookup(_placed(priced(read_sales(spark, data_dir), *keys)), wanted, keys, "left_semi")
     nearest = nearest_points(
         _placed(listings), sales, "listing_id", keys, ["sale_id", "price"], COMPARABLES
     )
