@@ -8,12 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from deedlens import catalog
-from deedlens.plans import ingest, report
+from deedlens.plans import charts, ingest, refresh, report
 from deedlens.session import build_session
 from deedlens.sources import files
 from deedlens.streaming.landing import load_landed_files
 
 _EVERY = "keep running, with a micro-batch at this interval, such as '1 minute'"
+_REPORT_OPTIONS = {
+    "low_tail": "the quantile up to which a mean price is extreme",
+    "high_tail": "the quantile from which a mean price is extreme",
+    "rank_error": "by what share the ranks of those quantiles may be off",
+    "top_features": "how many features to name as the most correlated",
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -37,14 +43,26 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return report.run_report(spark, args.input, args.output_root)
+    return report.run_report(spark, args.input, args.output_root, _report_options(args))
 
 
 def _cluster_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.restore_from:
         folder = files.join(args.root, report.INPUT_FOLDER)
         ingest.restore_deliveries(spark.read.parquet(args.restore_from), folder)
-    return report.run_cluster_report(spark, args.root)
+    return report.run_cluster_report(spark, args.root, _report_options(args))
+
+
+def _charts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return charts.run_charts(spark, args.input, args.output_root, _report_options(args))
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return refresh.refresh_folder(spark, args.data_dir, args.output_root, _report_options(args))
+
+
+def _report_options(args: argparse.Namespace) -> report.ReportOptions:
+    return report.ReportOptions(**{name: getattr(args, name) for name in _REPORT_OPTIONS})
 
 
 def _describe(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -84,10 +102,20 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command("report", _report, "write the price report for a sales CSV", "input", "output_root")
+    def reporting(name: str, action, summary: str, *arguments: str) -> argparse.ArgumentParser:
+        added = command(name, action, summary, *arguments)
+        for option, meaning in _REPORT_OPTIONS.items():
+            usual = getattr(report.ReportOptions, option)
+            flag = f"--{option.replace('_', '-')}"
+            added.add_argument(flag, type=type(usual), default=usual, help=f"{meaning} ({usual})")
+        return added
+
+    reporting("report", _report, "write the price report for a sales CSV", "input", "output_root")
+    reporting("charts", _charts, "write the chart data for a sales CSV", "input", "output_root")
+    reporting("refresh", _refresh, "load, merge the feed and report", "data_dir", "output_root")
     command("describe", _describe, "count a CSV's rows and infer its column types", "input")
 
-    cluster = command(
+    cluster = reporting(
         "cluster-report", _cluster_report, "write the report on ROOT/input to ROOT/output", "root"
     )
     cluster.add_argument(

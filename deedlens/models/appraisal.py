@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedlens.functions.sql import derive, double, summarize
 from deedlens.models.hedonic import TERMS, HedonicModel
 from deedlens.operators.joins import lookup
-from deedlens.operators.quantiles import sketch_group_quantiles
+from deedlens.operators.quantiles import exact_quantiles_with_overall
 from deedlens.operators.summaries import group_mean
 from deedlens.plans.preparation import RENOVATED, market_sales
 from deedlens.scratch import materialize
@@ -23,9 +23,10 @@ LATE_IN_MONTH = "day(sale_date) >= 25"
 RANGE_SHARES = {"low": 0.1, "high": 0.9}
 SUSPECT_FACTOR = 5
 
-# Houses that lack one of the strongest inputs get a range of their own, given enough examples.
+# Houses that lack one of the strongest inputs get a range of their own. Each kind's range is pulled
+# towards that of all houses by this many imaginary sales.
 _VAGUE = "zipcode IS NULL OR grade IS NULL"
-_MIN_CALIBRATION_ROWS = 50
+_RANGE_SHRINKAGE = 20
 
 # What a renovation adds may depend on the age, size and state of the house.
 _RENOVATION_TERMS = {
@@ -68,7 +69,8 @@ def price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """A range that should hold the price eight times in ten, for sales kept out of training.
 
     Its ends are the prediction times the 10% and 90% quantiles of price over prediction among the
-    training sales.
+    training sales. Each of those is predicted without its own part in its zipcode's effect, as a
+    test sale is; otherwise zipcodes with few sales would get ranges that are too narrow.
     """
     sales = derive(market_sales(read_sales(spark, data_dir), "sale_date"), vague=_VAGUE)
     training = sales.where(f"NOT {LATE_IN_MONTH}")
@@ -77,13 +79,19 @@ def price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
         copied = "sale_id bigint, price double"
         return from_rows(spark, [], f"{copied}, low_price double, high_price double")
 
-    misses = derive(model.predict(training, "expected"), miss="price / expected")
-    kinds = sketch_group_quantiles(misses, "miss", RANGE_SHARES, ["vague"]).collect()
-    commonest = max(kinds, key=lambda kind: (kind.value_count, kind.vague))
-    calibrated = {kind.vague: kind for kind in kinds if kind.value_count >= _MIN_CALIBRATION_ROWS}
-    vague, clear = (calibrated.get(kind, commonest) for kind in (True, False))
+    # Rounded to a hundredth of a percent, the misses have few distinct values at any scale.
+    misses = derive(model.left_out_errors(training, "miss"), miss="rint(miss * 1e4) / 1e4")
+    found = exact_quantiles_with_overall(misses, "miss", RANGE_SHARES, "vague").collect()
+    kinds = {kind.vague: kind for kind in found}
+
+    def miss(vague: bool, end: str) -> str:
+        overall = kinds[None]
+        own = kinds.get(vague, overall)
+        trust = own.value_count / (own.value_count + _RANGE_SHRINKAGE)
+        return double(trust * own[end] + (1 - trust) * overall[end])
+
     ends = [
-        f"expected * IF(vague, {double(vague[end])}, {double(clear[end])}) AS {end}_price"
+        f"expected * exp(IF(vague, {miss(True, end)}, {miss(False, end)})) AS {end}_price"
         for end in RANGE_SHARES
     ]
     tested = model.predict(sales.where(LATE_IN_MONTH), "expected")

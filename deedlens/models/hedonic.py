@@ -54,6 +54,7 @@ class HedonicModel:
     fit: LinearFit
     zipcode_effects: DataFrame
     quarter_levels: Mapping[int, float]
+    zipcode_sizes: DataFrame
 
     @classmethod
     def train(cls, sales: DataFrame, terms: Mapping[str, str] = TERMS) -> "HedonicModel | None":
@@ -81,7 +82,8 @@ class HedonicModel:
         effects = additive_effects(
             residuals, "zipcode", "quarter", quarters, _ZIPCODE_SHRINKAGE, _QUARTER_SMOOTHING
         )
-        return cls(filled, total, fit, *effects)
+        sizes = summarize(cells, ["zipcode"], _sales="sum(weight)")
+        return cls(filled, total, fit, *effects, sizes)
 
     def predict(self, houses: DataFrame, name: str, day: str = "sale_date") -> DataFrame:
         """Add the median price expected on ``day``, kept within the range of training prices."""
@@ -91,6 +93,16 @@ class HedonicModel:
         price = f"exp(least(greatest({log_price}, {lowest}), {highest}))"
         return derive(inputs, **{name: price}).select(*houses.columns, name)
 
+    def left_out_errors(self, training: DataFrame, name: str) -> DataFrame:
+        """Add each training sale's error in log price, had its zipcode's effect not seen it.
+
+        That effect is a shrunken mean, so leaving one sale out just scales up the sale's error.
+        """
+        sized = lookup(self.predict(training, name), materialize(self.zipcode_sizes), ["zipcode"])
+        evidence = f"(_sales + {double(_ZIPCODE_SHRINKAGE)})"
+        error = f"ln(price / {name}) * {evidence} / ({evidence} - 1)"
+        return derive(sized, **{name: error}).drop("_sales")
+
     def _market_level(self, day: str) -> str:
         """The level on a day as an SQL expression; an unknown day counts as the latest."""
         first, last = min(self.quarter_levels), max(self.quarter_levels)

@@ -4,25 +4,23 @@
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from deedlens.functions.sql import array, derive, double, quote, summarize
+from deedlens.functions.sql import array, derive, double, over, quote, summarize
 from deedlens.functions.statistics import rank_of
+from deedlens.operators.joins import lookup
 from deedlens.operators.ordering import running_total
-from deedlens.operators.reshape import slot_name
+from deedlens.scratch import materialize
 
-# The largest KLL sketch. It holds this many values exactly; beyond that its rank error is random,
-# typically 0.00001 and 99% of the time below 0.00005, where the reports allow 0.0001.
-_KLL_SIZE = 65_535
+RANK_ERROR = 0.0001
 
-# KLL sketches are merged in two steps, so that no task receives one from every input partition.
-_MERGE_LANES = 1024
+# The first histogram has eight buckets for each doubling, so it needs to know nothing of the data.
+_FIRST_BUCKET = "nvl(signum(_value) * rint(8 * log2(abs(_value)) + 10000), 0)"
 
-# Greenwald-Khanna summaries are built to half the allowed rank error. Spark merges a group's
-# summaries in one step, so the number of tasks that build them is limited instead.
-_GK_ACCURACY = 20_000
-_MAX_GK_PARTS = 8192
+# Each later pass cuts a bucket that holds a wanted rank into this many.
+SUB_BUCKETS = 2**16
 
 
 def present(df: DataFrame, value: str) -> DataFrame:
@@ -65,45 +63,57 @@ def exact_quantiles_with_overall(
     return _pick(running_total(merged, keys, value, "weight"), value, shares, keys)
 
 
-def sketch_quantiles(df: DataFrame, value: str, shares: Mapping[str, float]) -> DataFrame:
-    """Like ``exact_quantiles`` of a whole column, to a rank error of 0.0001 and in one pass."""
-    picks = [f"quantiles[{place}] AS {quote(name)}" for place, name in enumerate(shares)]
-    return sketch_columns(df, [value], list(shares.values())).selectExpr("value_count", *picks)
-
-
-def sketch_columns(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
-    """Sketch many columns in one pass: their ``value_count`` and a list of ``quantiles``."""
-    builds = {
-        f"_sketch{slot}": f"kll_sketch_agg_double(nanvl(double({quote(name)}), NULL), {_KLL_SIZE})"
-        for slot, name in enumerate(columns)
-    }
-    merges = array(f"kll_merge_agg_double({sketch}, {_KLL_SIZE})" for sketch in builds)
-    in_lanes = derive(df, _lane=f"spark_partition_id() % {_MERGE_LANES}")
-    lanes = summarize(in_lanes, ["_lane"], **builds)
-    sketches = summarize(lanes, merged=merges).selectExpr("posexplode(merged) AS (slot, sketch)")
-    count = "kll_sketch_get_n_double(sketch)"
-    values = f"kll_sketch_get_quantile_double(sketch, {array(map(double, shares))})"
-    return sketches.selectExpr(
-        f"{slot_name(columns)} AS column_name",
-        f"{count} AS value_count",
-        f"IF({count} > 0, {values}, NULL) AS quantiles",
-    )
-
-
-def sketch_group_quantiles(
-    df: DataFrame, value: str, shares: Mapping[str, float], keys: Sequence[str]
+def approximate_quantiles(
+    df: DataFrame,
+    value: str,
+    shares: Mapping[str, float],
+    keys: Sequence[str] = (),
+    rank_error: float = RANK_ERROR,
 ) -> DataFrame:
-    """``sketch_quantiles`` for each of many groups.
+    """Like ``exact_quantiles``, but as doubles whose rank may be off by ``rank_error`` times n.
 
-    A KLL sketch takes its full size even for a few values, so groups get Greenwald-Khanna
-    summaries, which grow with their data.
+    This suits columns with too many distinct values to shuffle them all. A histogram finds the
+    bucket that holds each wanted rank, and further passes cut only those buckets finer, until one
+    end of the bucket is close enough. That usually takes two passes. The bound always holds, the
+    result doesn't depend on the partitioning, and no task gets more than a histogram of a group.
     """
-    wanted = array(map(double, shares.values()))
-    values = f"percentile_approx({quote(value)}, {wanted}, {_GK_ACCURACY})"
-    rows = present(df, value).coalesce(_MAX_GK_PARTS)
-    sketched = summarize(rows, keys, value_count="count(*)", _values=values)
-    picks = [f"_values[{place}] AS {quote(name)}" for place, name in enumerate(shares)]
-    return sketched.selectExpr(*map(quote, keys), "value_count", *picks)
+    groups = [*keys, "_all"]
+    values = present(df, value).selectExpr(
+        *map(quote, keys), "true AS _all", f"double({quote(value)}) AS _value"
+    )
+    ranks = array(rank_of(share, "value_count") for share in shares.values())
+    buckets = _histogram(values, groups, _FIRST_BUCKET)
+    buckets = derive(buckets, value_count=f"sum(_size) {over(groups)}")
+    buckets = buckets.selectExpr("*", f"posexplode({ranks}) AS (_share, _rank)")
+
+    wanted, answers = ["value_count", "_share", "_rank"], []
+    slack = f"{double(rank_error)} * value_count"
+    is_close = f"_low = _high OR least(_rank - 1, _size - _rank) <= {slack}"
+    while True:
+        holding = derive(buckets, _rank="_rank - _before").where("_rank BETWEEN 1 AND _size")
+        holding = materialize(holding.drop("_bucket", "_before"))
+        answers.append(holding.where(is_close))
+        if (too_wide := holding.where(f"NOT ({is_close})")).isEmpty():
+            break
+        listed = f"collect_list(struct({', '.join(wanted)}, _low AS _from, _high AS _to))"
+        open_buckets = materialize(summarize(too_wide, groups, _open=listed))
+        rows = lookup(values, open_buckets, groups, "inner")
+        inside = rows.selectExpr("*", "inline(_open)").where("_value BETWEEN _from AND _to")
+        finer = f"floor((_value - _from) / (_to - _from) * {SUB_BUCKETS})"
+        buckets = _histogram(inside, [*groups, *wanted], finer)
+
+    nearer_end = "IF(_rank - 1 <= _size - _rank, _low, _high)"
+    picks = {name: f"max(IF(_share = {n}, {nearer_end}, NULL))" for n, name in enumerate(shares)}
+    found = reduce(DataFrame.unionByName, answers)
+    return summarize(found, keys, value_count="coalesce(max(value_count), 0)", **picks)
+
+
+def _histogram(values: DataFrame, groups: Sequence[str], bucket: str) -> DataFrame:
+    """Each filled bucket's size, its lowest and highest value, and the values before it."""
+    measures = {"_size": "count(*)", "_low": "min(_value)", "_high": "max(_value)"}
+    buckets = summarize(derive(values, _bucket=bucket), [*groups, "_bucket"], **measures)
+    so_far = over(groups, "_bucket", "ROWS UNBOUNDED PRECEDING")
+    return derive(buckets, _before=f"sum(_size) {so_far} - _size")
 
 
 def _pick(

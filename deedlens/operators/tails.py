@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from deedlens.functions.sql import derive, double, quote
 from deedlens.functions.statistics import tail_name
 from deedlens.operators.joins import lookup
-from deedlens.operators.quantiles import exact_quantiles, sketch_quantiles
+from deedlens.operators.quantiles import approximate_quantiles, exact_quantiles
 from deedlens.scratch import materialize
 
 LOW_TAIL = 0.01
@@ -19,11 +19,23 @@ HIGH_TAIL = 0.99
 
 
 def tail_bounds(
-    df: DataFrame, column: str, low: float = LOW_TAIL, high: float = HIGH_TAIL, exact: bool = True
+    df: DataFrame,
+    column: str,
+    low: float = LOW_TAIL,
+    high: float = HIGH_TAIL,
+    rank_error: float = 0,
 ) -> tuple[float | None, float | None]:
-    """The two quantiles of a whole column; None for a column without values."""
-    quantiles = exact_quantiles if exact else sketch_quantiles
-    bounds = quantiles(df, column, {"_low": low, "_high": high}).first()
+    """The two quantiles of a whole column; None for a column without values.
+
+    Their ranks may be off by ``rank_error`` times the number of values.
+    """
+    if not (0 <= low <= high <= 1 and 0 <= rank_error < 1):
+        raise ValueError("the tail shares must be in order, and with the rank error from 0 to 1")
+    shares = {"_low": low, "_high": high}
+    if rank_error:
+        bounds = approximate_quantiles(df, column, shares, rank_error=rank_error).first()
+    else:
+        bounds = exact_quantiles(df, column, shares).first()
     return bounds["_low"], bounds["_high"]
 
 
@@ -33,18 +45,26 @@ def outside(df: DataFrame, column: str, low: float | None, high: float | None) -
 
 
 def tails(
-    df: DataFrame, column: str, low: float = LOW_TAIL, high: float = HIGH_TAIL, exact: bool = True
+    df: DataFrame,
+    column: str,
+    low: float = LOW_TAIL,
+    high: float = HIGH_TAIL,
+    rank_error: float = 0,
 ) -> DataFrame:
     """The rows in either tail, with ``tail`` as 'low', 'high' or 'both'."""
-    bounds = tail_bounds(df, column, low, high, exact)
+    bounds = tail_bounds(df, column, low, high, rank_error)
     return derive(outside(df, column, *bounds), tail=tail_name(quote(column), *map(double, bounds)))
 
 
 def label_tails(
-    df: DataFrame, column: str, low: float = LOW_TAIL, high: float = HIGH_TAIL, exact: bool = True
+    df: DataFrame,
+    column: str,
+    low: float = LOW_TAIL,
+    high: float = HIGH_TAIL,
+    rank_error: float = 0,
 ) -> DataFrame:
     """All rows, with ``tail`` as in ``tails`` and null for the rest."""
-    bounds = tail_bounds(df, column, low, high, exact)
+    bounds = tail_bounds(df, column, low, high, rank_error)
     name = tail_name(quote(column), *map(double, bounds))
     return derive(df, tail=f"IF({_beyond(column, *bounds)}, {name}, NULL)")
 

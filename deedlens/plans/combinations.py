@@ -10,6 +10,7 @@ from deedlens.operators.quantiles import present
 from deedlens.operators.reshape import slot_name, stack_columns
 from deedlens.operators.series import step_gain
 from deedlens.operators.summaries import cube_stats, group_mean
+from deedlens.operators.tails import HIGH_TAIL, LOW_TAIL
 from deedlens.plans.preparation import priced
 from deedlens.plans.publishing import publish
 from deedlens.schema import COMBINATION
@@ -38,20 +39,41 @@ def combination_means(sales: DataFrame, *within: str) -> DataFrame:
     return group_mean(sales, [*within, *COMBINATION], "price", "avg_price", "sale_count")
 
 
-def extreme_means(means: DataFrame) -> DataFrame:
-    """The ``combination_means`` in the outer 1% at either end, one vote per combination."""
-    return tails.tails(materialize(means), "avg_price", exact=False).drop("tail")
+def extreme_means(
+    means: DataFrame, low: float = LOW_TAIL, high: float = HIGH_TAIL, rank_error: float = 0
+) -> DataFrame:
+    """The ``combination_means`` in either tail, with one vote per combination."""
+    return tails.tails(materialize(means), "avg_price", low, high, rank_error).drop("tail")
 
 
-def write_extreme_groups(sales: DataFrame, root: str | None) -> DataFrame:
+def marked_combinations(
+    sales: DataFrame, low: float = LOW_TAIL, high: float = HIGH_TAIL, rank_error: float = 0
+) -> DataFrame:
+    """Every combination with its mean price, and whether that is in a tail."""
+    means = materialize(combination_means(sales))
+    labelled = tails.label_tails(means, "avg_price", low, high, rank_error)
+    return labelled.selectExpr(*COMBINATION, "avg_price", "tail IS NOT NULL AS is_significant")
+
+
+def write_extreme_groups(
+    sales: DataFrame, root: str | None, low: float, high: float, rank_error: float
+) -> DataFrame:
     """Write the extreme combinations to ``q1.csv``."""
-    extreme = extreme_means(combination_means(priced(sales)))
+    extreme = extreme_means(combination_means(priced(sales)), low, high, rank_error)
     return publish(extreme.drop("sale_count"), root, "q1.csv")
 
 
-def extreme_groups(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The combinations whose mean price is in the bottom or top 1%; also written to ``q1.csv``."""
-    return write_extreme_groups(read_sales(spark, data_dir), work_dir)
+def extreme_groups(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    low_tail: float = LOW_TAIL,
+    high_tail: float = HIGH_TAIL,
+    rank_error: float = 0,
+) -> DataFrame:
+    """The combinations whose mean price is in a tail, by default of 1%; written to ``q1.csv``."""
+    sales = read_sales(spark, data_dir)
+    return write_extreme_groups(sales, work_dir, low_tail, high_tail, rank_error)
 
 
 def mean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +81,15 @@ def mean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_mean(read_sales(spark, data_dir), COMBINATION, "price", "avg_price")
 
 
-def labelled_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scatter chart's data: every combination, marked if its mean price is in a 1% tail."""
-    labelled = _labelled(read_sales(spark, data_dir))
-    return labelled.selectExpr(*COMBINATION, "avg_price", "tail IS NOT NULL AS is_significant")
+def labelled_groups(
+    spark: SparkSession,
+    data_dir: str,
+    low_tail: float = LOW_TAIL,
+    high_tail: float = HIGH_TAIL,
+    rank_error: float = 0,
+) -> DataFrame:
+    """The scatter chart's data: every combination, marked if its mean price is in a tail."""
+    return marked_combinations(read_sales(spark, data_dir), low_tail, high_tail, rank_error)
 
 
 def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedlens.functions.sql import array, derive
 from deedlens.operators.clipping import clip_outliers
-from deedlens.operators.quantiles import exact_quantiles, sketch_columns, sketch_group_quantiles
-from deedlens.operators.summaries import contrast, group_stats
+from deedlens.operators.quantiles import approximate_quantiles, exact_quantiles
+from deedlens.operators.reshape import slot_name, stack_columns
+from deedlens.operators.summaries import contrast, every_slot, group_stats
 from deedlens.operators.tails import outside, tails
 from deedlens.plans.preparation import priced
 from deedlens.schema import FEATURES, MIN_MARKET_PRICE
@@ -48,22 +49,25 @@ def waterfront_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketched tail thresholds and quartiles of price and of each feature, from one pass."""
+    """Tail thresholds and quartiles of price and of each feature, to a rank error of 0.0001."""
     columns = ["price", *FEATURES]
-    shares = [percent / 100 for percent in PERCENTS]
-    sketched = sketch_columns(read_sales(spark, data_dir), columns, shares)
-    listed = sketched.selectExpr("*", f"posexplode({array(PERCENTS)}) AS (place, percent)")
-    return listed.selectExpr(
-        "column_name", "percent", "value_count", "quantiles[place] AS quantile_value"
+    shares = {f"p{percent}": percent / 100 for percent in PERCENTS}
+    values = stack_columns(read_sales(spark, data_dir), columns)
+    found = every_slot(approximate_quantiles(values, "value", shares, ["slot"]), len(columns))
+    return found.selectExpr("*", f"posexplode({array(PERCENTS)}) AS (place, percent)").selectExpr(
+        f"{slot_name(columns)} AS column_name",
+        "percent",
+        "nvl(value_count, 0) AS value_count",
+        f"{array(shares)}[place] AS quantile_value",
     )
 
 
 def price_per_sqft_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sketched typical and extreme price per square foot in each zipcode."""
+    """Each zipcode's typical and extreme price per square foot, to a rank error of 0.0001."""
     sized = priced(read_sales(spark, data_dir)).where("sqft_living > 0")
     rates = derive(sized, rate="price / sqft_living")
-    sketched = sketch_group_quantiles(rates, "rate", TAILS_AND_MEDIAN, ["zipcode"])
-    return sketched.withColumnRenamed("value_count", "sale_count")
+    found = approximate_quantiles(rates, "rate", TAILS_AND_MEDIAN, ["zipcode"])
+    return found.withColumnRenamed("value_count", "sale_count")
 
 
 def clipped_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,14 @@ _ORIGIN_TYPES = {"file_name": "string", "line_no": "int"}
 # What Spark can infer, in terms of the types that a sale column can have. The rest is text.
 _PLAIN_TYPES = {**{sql_type: sql_type for sql_type in SALE_TYPES.values()}, "decimal": "double"}
 
+# The inferred types that each column type takes in. An empty column is inferred as text.
+_NARROWER_TYPES = {
+    "date": ("string",),
+    "int": ("string",),
+    "bigint": ("string", "int"),
+    "double": ("string", "int", "bigint"),
+}
+
 
 @dataclass(frozen=True)
 class LoadTables:
@@ -51,12 +59,17 @@ def restore_deliveries(lines: DataFrame, folder: str) -> None:
 def read_sales_csv(spark: SparkSession, uri: str) -> DataFrame:
     """Read a sound, headered sales CSV with inferred types, so that it may have further columns.
 
-    The known columns then get their usual types: neither small ids nor an empty column may change
-    what counts as a numeric feature.
+    A known column is then widened to its usual type, or given that type if it is empty, so that
+    neither small ids nor gaps change what counts as a numeric feature. None is ever narrowed: 2.5
+    bedrooms stay 2.5.
     """
     inferred = read_csv(spark, uri)
-    known = [name for name in inferred.columns if name in SALE_TYPES]
-    return derive(inferred, **{name: f"CAST({name} AS {SALE_TYPES[name]})" for name in known})
+    widened = {
+        name: f"CAST({name} AS {SALE_TYPES[name]})"
+        for name, sql_type in inferred.dtypes
+        if name in SALE_TYPES and sql_type in _NARROWER_TYPES[SALE_TYPES[name]]
+    }
+    return derive(inferred, **widened)
 
 
 def describe_csv(spark: SparkSession, uri: str) -> DataFrame:

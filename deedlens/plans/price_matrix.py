@@ -19,9 +19,10 @@ from deedlens.scratch import materialize
 from deedlens.sources.tables import read_sales
 
 DECADES = range(1900, 2020, 10)
-GRADES = range(1, 14)
 PANELS = 4
 
+_DECADE = "floor(yr_built / 10) * 10"
+
 # A spike costs more than this many times the median of enough other years this close to it.
 SPIKE_FACTOR = 2
 SPIKE_NEIGHBOURS = 3
@@ -53,6 +54,18 @@ class PriceMatrix:
         by_zipcode = self.cells.repartition("zipcode")
         return reshape.pivot_mean(by_zipcode, "zipcode", "yr_built", "avg_price", self.years)
 
+    def flipped(self) -> DataFrame:
+        """The filled matrix by build year, with the list of zipcodes and the list of prices."""
+        zipcodes = self.cells.select("zipcode").distinct().count()
+        lists = reshape.transpose_to_lists(self.filled().cells, *CELL, "avg_price", zipcodes)
+        return lists.toDF("yr_built", "zipcodes", "prices")
+
+    def in_panels(self, panels: int = PANELS) -> DataFrame:
+        """The filled cells, each with its zipcode's ``position`` and ``panel``."""
+        cells = assign_panels(self.cells, "zipcode", panels)
+        tagged = PriceMatrix(cells, self.years, ("zipcode", "position", "panel"))
+        return tagged.filled().cells.select(*CELL, "avg_price", "position", "panel")
+
 
 def write_matrix(matrix: PriceMatrix, root: str | None) -> DataFrame:
     """Write the sparse matrix to ``q2.csv``."""
@@ -84,18 +97,12 @@ def filled_matrix(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 def series_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line chart's data: each zipcode's filled series, tagged with one of four panels."""
-    matrix = PriceMatrix.of(read_sales(spark, data_dir))
-    cells = assign_panels(matrix.cells, "zipcode", PANELS)
-    tagged = PriceMatrix(cells, matrix.years, ("zipcode", "position", "panel"))
-    return tagged.filled().cells.select(*CELL, "avg_price", "position", "panel")
+    return PriceMatrix.of(read_sales(spark, data_dir)).in_panels()
 
 
 def transposed_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled matrix flipped: per build year, the list of zipcodes and the list of prices."""
-    matrix = PriceMatrix.of(read_sales(spark, data_dir))
-    zipcodes = matrix.cells.select("zipcode").distinct().count()
-    flipped = reshape.transpose_to_lists(matrix.filled().cells, *CELL, "avg_price", zipcodes)
-    return flipped.toDF("yr_built", "zipcodes", "prices")
+    return PriceMatrix.of(read_sales(spark, data_dir)).flipped()
 
 
 def gap_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,10 +142,18 @@ def sorted_decade_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decade_prices_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grade by build-decade matrix flipped to a row per decade and a column per grade."""
-    by_grade = _by_decade(read_sales(spark, data_dir), "grade")
-    flipped = reshape.transpose(by_grade, "grade", "decade", GRADES)
-    return flipped.toDF("decade", *(f"grade{grade}" for grade in GRADES))
+    """The grade by build-decade matrix flipped to a row per decade and a column per grade.
+
+    Both axes come from the data. Sales of unknown build year have the null decade, and those of
+    unknown grade the first column, ``no_grade``.
+    """
+    dated = derive(read_sales(spark, data_dir), decade=_DECADE)
+    cells = materialize(group_mean(dated, ["grade", "decade"], "price", "avg_price"))
+    grades = reshape.axis_values(cells, "grade")
+    by_grade = reshape.pivot_mean(cells, "grade", "decade", "avg_price")
+    flipped = reshape.transpose(by_grade, "grade", "decade", grades)
+    names = ["no_grade" if grade is None else f"grade{grade}" for grade in grades]
+    return derive(flipped.toDF("decade", *names), decade="try_cast(decade AS BIGINT)")
 
 
 def location_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,6 +190,6 @@ def _observed_cells(sales: DataFrame) -> DataFrame:
 
 
 def _by_decade(sales: DataFrame, key: str) -> DataFrame:
-    dated = derive(sales, decade="floor(yr_built / 10) * 10")
+    dated = derive(sales, decade=_DECADE)
     wide = reshape.pivot_mean(dated, key, "decade", "price", DECADES)
     return wide.toDF(key, *(f"d{decade}" for decade in DECADES))

@@ -1,7 +1,7 @@
 """The results of ``price_matrix`` in DuckDB SQL."""
 
 from deedlens.plans.preparation_sql import at_rank, pearson
-from deedlens.plans.price_matrix import DECADES, GRADES
+from deedlens.plans.price_matrix import DECADES
 
 _GRID = """
 cells AS (SELECT zipcode, yr_built, avg(price) AS observed FROM house_sales GROUP BY ALL),
@@ -64,13 +64,6 @@ DECADE_MATRIX = f"SELECT zipcode, {_DECADE_MEANS} FROM house_sales GROUP BY zipc
 SORTED_DECADE_MATRIX = f"""
 SELECT *, row_number() OVER (ORDER BY zipcode NULLS LAST) AS position FROM ({DECADE_MATRIX})"""
 
-DECADE_PRICES_BY_GRADE = f"""
-SELECT 'd' || start AS decade,
-       {", ".join(f"avg(price) FILTER (grade = {grade}) AS grade{grade}" for grade in GRADES)}
-FROM range(1900, 2020, 10) decades(start)
-LEFT JOIN house_sales ON yr_built BETWEEN start AND start + 9
-WHERE EXISTS (SELECT * FROM house_sales) GROUP BY ALL"""
-
 LOCATION_EFFECT = f"""
 WITH {_OBSERVED_CELLS},
 sums AS (

@@ -8,7 +8,7 @@ from deedlens.operators.joins import lookup
 from deedlens.operators.ordering import preview
 from deedlens.schema import CELL, COMBINATION, FEATURES, MIN_MARKET_PRICE, SALE_COLUMNS
 from deedlens.scratch import materialize
-from deedlens.sources.tables import read_sales
+from deedlens.sources.tables import read_sales, read_table
 
 # Faults that show in a row by itself.
 ROW_RULES = {
@@ -30,8 +30,8 @@ def sale_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name, type and number of nulls of each column."""
-    return summaries.schema_report(read_sales(spark, data_dir))
+    """The name, type and number of nulls of each column that the table's files hold."""
+    return summaries.schema_report(read_table(spark, data_dir, "house_sales", declared=False))
 
 
 def first_sales(spark: SparkSession, data_dir: str) -> DataFrame:

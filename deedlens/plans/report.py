@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedlens.concurrency import in_parallel
 from deedlens.operators.cleaning import fill_constant
+from deedlens.operators.quantiles import RANK_ERROR
 from deedlens.operators.reshape import stack_columns
+from deedlens.operators.tails import HIGH_TAIL, LOW_TAIL
 from deedlens.plans import ingest
 from deedlens.plans.combinations import write_extreme_groups
 from deedlens.plans.preparation import with_renovation_flag
-from deedlens.plans.price_drivers import leaders, write_ranking
+from deedlens.plans.price_drivers import TOP_FEATURES, leaders, write_ranking
 from deedlens.plans.price_matrix import PriceMatrix, write_filled_matrix, write_matrix
 from deedlens.plans.renovation import write_renovation_stats
 from deedlens.schema import SALE_COLUMNS
@@ -30,7 +32,21 @@ log = logging.getLogger(__name__)
 INPUT_FOLDER = "input"
 OUTPUT_FOLDER = "output"
 
-_FINDINGS = "q3_difference double, q4_top array<string>"
+FINDINGS = "q3_difference double, q4_top array<string>"
+
+
+@dataclass(frozen=True)
+class ReportOptions:
+    """The quantiles that bound the tails, their allowed rank error, and the top features named."""
+
+    low_tail: float = LOW_TAIL
+    high_tail: float = HIGH_TAIL
+    rank_error: float = RANK_ERROR
+    top_features: int = TOP_FEATURES
+
+    @property
+    def tails(self) -> tuple[float, float, float]:
+        return self.low_tail, self.high_tail, self.rank_error
 
 
 @dataclass(frozen=True)
@@ -42,19 +58,26 @@ class Report:
     filled_matrix: DataFrame | None
     renovation_stats: DataFrame
     ranking: DataFrame
+    options: ReportOptions
 
     def findings(self) -> tuple[float | None, list[str]]:
-        """Log and return the renovation premium and the five top features."""
+        """Log and return the renovation premium and the top features."""
         means = {row.IsRenovated: row.AveragePrice for row in self.renovation_stats.collect()}
         difference = means[1] - means[0] if len(means) == 2 else None
-        top = [row.Feature for row in leaders(self.ranking).orderBy("position").collect()]
+        first = leaders(self.ranking, self.options.top_features)
+        top = [row.Feature for row in first.orderBy("position").collect()]
         log.info("mean price: %s if renovated, %s if not", means.get(1), means.get(0))
         log.info("renovation premium: %s", difference)
         log.info("features most correlated with price: %s", ", ".join(top))
         return difference, top
 
 
-def write_report(sales: DataFrame, output_root: str, filled: bool = True) -> Report:
+def write_report(
+    sales: DataFrame,
+    output_root: str,
+    options: ReportOptions = ReportOptions(),
+    filled: bool = True,
+) -> Report:
     """Run the analyses side by side. Each scans only its own columns, so pass columnar input."""
     spark = sales.sparkSession
 
@@ -71,34 +94,41 @@ def write_report(sales: DataFrame, output_root: str, filled: bool = True) -> Rep
         return in_parallel(
             spark,
             lambda: write_renovation_stats(flagged, output_root),
-            lambda: write_ranking(fill_constant(flagged), output_root),
+            lambda: write_ranking(fill_constant(flagged), output_root, options.top_features),
         )
 
     groups, both_matrices, rest = in_parallel(
-        spark, lambda: write_extreme_groups(sales, output_root), matrices, renovation_and_ranking
+        spark,
+        lambda: write_extreme_groups(sales, output_root, *options.tails),
+        matrices,
+        renovation_and_ranking,
     )
-    return Report(groups, *both_matrices, *rest)
+    return Report(groups, *both_matrices, *rest, options)
 
 
-def run_report(spark: SparkSession, input_uri: str, output_root: str) -> DataFrame:
+def run_report(
+    spark: SparkSession, input_uri: str, output_root: str, options: ReportOptions = ReportOptions()
+) -> DataFrame:
     """Write all five folders for a headered sales CSV, and return a one-row summary of them.
 
     The text is parsed once, into a columnar copy. Further numeric columns join the ranking.
     """
-    report = write_report(stage(ingest.read_sales_csv(spark, input_uri)), output_root)
+    report = write_report(stage(ingest.read_sales_csv(spark, input_uri)), output_root, options)
     *sizes, findings = in_parallel(
         spark,
         report.extreme_groups.count,
         report.matrix.count,
-        lambda: _cell_sum(report.matrix),
-        lambda: _cell_sum(report.filled_matrix),
+        lambda: cell_sum(report.matrix),
+        lambda: cell_sum(report.filled_matrix),
         report.findings,
     )
-    columns = f"q1_rows bigint, q2_rows bigint, q2_sum double, q2_more_sum double, {_FINDINGS}"
+    columns = f"q1_rows bigint, q2_rows bigint, q2_sum double, q2_more_sum double, {FINDINGS}"
     return from_rows(spark, [(*sizes, *findings)], columns)
 
 
-def run_cluster_report(spark: SparkSession, root: str) -> DataFrame:
+def run_cluster_report(
+    spark: SparkSession, root: str, options: ReportOptions = ReportOptions()
+) -> DataFrame:
     """Report on the well-formed lines of the CSV files in ``root/input``, into ``root/output``.
 
     The filled matrix, which only the charts need, is left out. Returns a one-row summary.
@@ -106,13 +136,14 @@ def run_cluster_report(spark: SparkSession, root: str) -> DataFrame:
     lines = deliveries.with_serials(deliveries.read_text(spark, files.join(root, INPUT_FOLDER)))
     parsed = stage(ingest.parse_sales(lines).drop("line_text"))
     sales = deliveries.without_headers(parsed).where("well_formed").select(*SALE_COLUMNS)
-    report = write_report(sales, files.join(root, OUTPUT_FOLDER), filled=False)
+    report = write_report(sales, files.join(root, OUTPUT_FOLDER), options, filled=False)
     *sizes, findings = in_parallel(
         spark, sales.count, report.extreme_groups.count, report.matrix.count, report.findings
     )
-    columns = f"sales_read bigint, q1_rows bigint, q2_rows bigint, q2_years bigint, {_FINDINGS}"
+    columns = f"sales_read bigint, q1_rows bigint, q2_rows bigint, q2_years bigint, {FINDINGS}"
     return from_rows(spark, [(*sizes, len(report.matrix.columns) - 1, *findings)], columns)
 
 
-def _cell_sum(matrix: DataFrame) -> float | None:
+def cell_sum(matrix: DataFrame) -> float | None:
+    """The sum of a wide matrix's cells, as a check on its content."""
     return stack_columns(matrix, matrix.columns[1:]).selectExpr("sum(value)").first()[0]

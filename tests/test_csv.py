@@ -36,8 +36,8 @@ def stored_text(spark, folder):
     return materialize(deliveries.with_serials(deliveries.read_text(spark, str(folder))))
 
 
-def numbered(stored):
-    return deliveries.number_lines(stored).select("file_name", "line_no", "line_text")
+def numbered(stored, folder):
+    return deliveries.number_lines(stored, str(folder)).select("file_name", "line_no", "line_text")
 
 
 def split(line):
@@ -121,7 +121,8 @@ def test_restoring_twice_spares_delivered_files_and_repeats_no_line(spark, table
     for _ in range(2):
         lines = table("file_name string, line_no int, line_text string", archived)
         ingest.restore_deliveries(lines, str(tmp_path))
-    assert_rows(numbered(stored_text(spark, tmp_path)), [("new.csv", 1, "header"), *archived])
+    found = numbered(stored_text(spark, tmp_path), tmp_path)
+    assert_rows(found, [("new.csv", 1, "header"), *archived])
 
 
 def test_sales_read_back_with_their_types_inferred(spark, awkward_dir, tmp_path):
@@ -169,7 +170,7 @@ def test_restored_files_read_back_line_for_line(spark, settings, awkward_dir, tm
     ingest.restore_deliveries(lines, str(tmp_path / "in"))
     settings({"spark.sql.files.maxPartitionBytes": 5000, "spark.sql.files.openCostInBytes": 0})
     stored = stored_text(spark, tmp_path / "in")
-    restored = numbered(stored).collect()
+    restored = numbered(stored, tmp_path).collect()
     assert set(restored) == set(lines.collect())
     assert sum(row.line_no > 1 for row in restored) == lines.where("line_no > 1").count()
     data_lines = [(row.line_text,) for row in restored if row.line_no > 1]
@@ -183,3 +184,20 @@ def test_a_load_accounts_for_every_line_once_even_when_rerun(spark, awkward_dir,
     lines = read_table(spark, awkward_dir, "house_csv_lines").where("line_no > 1").drop("line_id")
     assert loaded.count() + quarantined.count() == lines.count()
     assert_rows(quarantined, lines.join(loaded, ["file_name", "line_no"], "anti").collect())
+
+
+def test_files_of_the_same_name_in_different_folders_stay_apart(spark, tmp_path):
+    landing = tmp_path / "land ing"
+    for name in ("a/sales.csv", "b c/sales.csv", "sales.csv"):
+        (landing / name).parent.mkdir(parents=True, exist_ok=True)
+        (landing / name).write_text("header\n")
+    found = numbered(stored_text(spark, landing), landing).select("file_name", "line_no")
+    assert_rows(found, [("a/sales.csv", 1), ("b c/sales.csv", 1), ("sales.csv", 1)])
+
+
+def test_known_columns_are_widened_but_never_narrowed(spark, tmp_path):
+    lines = ["sale_id,price,bedrooms,sqft_living,grade", "1,900,2.5,1180.9,"]
+    (tmp_path / "in.csv").write_text("\n".join(lines))
+    sales = ingest.read_sales_csv(spark, str(tmp_path / "in.csv"))
+    assert [kind for _, kind in sales.dtypes] == ["bigint", "double", "double", "double", "int"]
+    assert_rows(sales, [(1, 900.0, 2.5, 1180.9, None)])

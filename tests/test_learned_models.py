@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from deedlens.models import appraisal, cell_effects, importance, segments
+from deedlens.operators import clustering
 from tests import datasets
 from tests.compare import assert_rows, load
 
@@ -65,6 +66,15 @@ def test_ranges_hold_eight_prices_in_ten_and_are_narrow(spark, medium_dir):
     assert log_error(ranges.high_price, ranges.low_price) < 0.4 * math.log(high / low)
 
 
+def test_ranges_hold_with_five_sales_per_zipcode(spark, dir_of):
+    rng = random.Random(6)
+    sales = sorted((datasets.sale(rng, n) for n in range(20_000)), key=lambda row: row["zipcode"])
+    thin = [row | {"zipcode": place // 5} for place, row in enumerate(sales)]
+    ranges = appraisal.price_ranges(spark, dir_of(thin)).toPandas()
+    assert 0.08 < (ranges.price < ranges.low_price).mean() < 0.12
+    assert 0.08 < (ranges.price > ranges.high_price).mean() < 0.12
+
+
 def test_test_prices_do_not_reach_the_ranges(spark, awkward_dir, tmp_path):
     changed = with_doubled_prices(tmp_path, lambda day: day.day >= 25, "sale_date")
     ranges = appraisal.price_ranges(spark, awkward_dir).drop("price").collect()
@@ -129,6 +139,27 @@ def test_two_tight_clumps_still_fill_six_segments(spark, tmp_path):
     assert found.select("segment").distinct().count() == 6
 
 
+def test_an_empty_cluster_restarts_and_an_unsettled_run_fails(table, monkeypatch):
+    points = table("x double", [(0.0,), (1.0,), (10.0,), (11.0,), (30.0,)])
+    start = np.array([[0.0], [12.0], [999.0]])
+    cluster = clustering.nearest_centre(clustering.refine_centres(points, ["x"], start), ["x"])
+    expected = [(0.0, 0), (1.0, 0), (10.0, 1), (11.0, 1), (30.0, 2)]
+    assert_rows(points.selectExpr("x", cluster), expected)
+    monkeypatch.setattr(clustering, "MAX_PASSES", 2)
+    with pytest.raises(RuntimeError, match="not settled"):
+        clustering.refine_centres(points, ["x"], start)
+
+
+@pytest.mark.parametrize("job", [importance.feature_importance, segments.market_segments])
+def test_seeded_models_ignore_partitioning_and_row_order(spark, settings, tmp_path, job):
+    rng = random.Random(7)
+    sales = [datasets.sale(rng, number, gaps=0.01) for number in range(1500)]
+    first = job(spark, datasets.write_tables(tmp_path / "one", house_sales=sales)).collect()
+    settings({"spark.sql.shuffle.partitions": 3})
+    reordered = datasets.write_tables(tmp_path / "nine", 9, house_sales=sales[::-1])
+    assert_rows(job(spark, reordered), first)
+
+
 def test_importance_finds_the_features_that_set_the_price(spark, regular_dir):
     ranked = importance.feature_importance(spark, regular_dir).orderBy("position").collect()
     assert len(ranked) == 19

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from deedlens.operators import quantiles
 from deedlens.plans import (
     distribution,
     ingest,
@@ -15,6 +16,8 @@ from deedlens.plans import (
     renovation,
     valuations,
 )
+from deedlens.schema import FEATURES
+from deedlens.scratch import materialize
 from tests.compare import plan_of
 
 
@@ -33,7 +36,6 @@ def steps(plan, name):
         (renovation.premium, {"price", "yr_built", "yr_renovated"}),
         (price_matrix.decade_matrix, {"price", "yr_built", "zipcode"}),
         (market.last_known_prices, {"price", "house_id", "sale_date"}),
-        (distribution.price_per_sqft_quantiles, {"price", "sqft_living", "zipcode"}),
     ],
 )
 def test_only_the_needed_columns_are_read(spark, small_dir, job, columns):
@@ -47,7 +49,6 @@ def test_only_the_needed_columns_are_read(spark, small_dir, job, columns):
         price_drivers.drivers_by_zipcode,
         price_drivers.drivers_without_outliers,
         quality.distinct_houses,
-        distribution.column_quantiles,
         ingest.type_drift,
     ],
 )
@@ -81,3 +82,26 @@ def test_tail_thresholds_reach_the_parquet_scan(spark, small_dir):
 def test_top_k_does_not_sort_the_table(spark, small_dir):
     plan = plan_of(market.dearest_sales(spark, small_dir))
     assert steps(plan, "TakeOrderedAndProject") == 1 and steps(plan, "Sort") == 0
+
+
+@pytest.mark.parametrize(
+    ("job", "columns"),
+    [
+        (distribution.price_per_sqft_quantiles, {"price", "sqft_living", "zipcode"}),
+        (distribution.column_quantiles, {"price", *FEATURES}),
+    ],
+)
+def test_quantiles_take_two_pruned_scans_and_never_meet_in_one_task(
+    spark, medium_dir, monkeypatch, job, columns
+):
+    plans = []
+
+    def record(df):
+        plans.append(plan_of(df))
+        return materialize(df)
+
+    monkeypatch.setattr(quantiles, "materialize", record)
+    job(spark, medium_dir)
+    assert scanned_columns("".join(plans)) == [columns] * 2
+    unwanted = "Python|Arrow|Cartesian|NestedLoop|SinglePartition|Coalesce"
+    assert not re.search(unwanted, "".join(plans))

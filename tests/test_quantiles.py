@@ -1,4 +1,4 @@
-"""Exact and sketched quantiles, and the tails that they bound."""
+"""Exact and approximate quantiles, and the tails that they bound."""
 
 import math
 from collections import defaultdict
@@ -38,6 +38,16 @@ def test_exact_quantiles_equal_sorting(table, any_limits, rows):
     assert_rows(found, expected, tolerance=0)
 
 
+def test_narrowed_histograms_without_a_rank_error_equal_sorting(table, monkeypatch):
+    monkeypatch.setattr(quantiles, "SUB_BUCKETS", 16)
+    extremes = [0.0, -0.0, 5e-324, -1e308, 1.7e308, math.inf, -math.inf, math.nan, None]
+    rows = [(1, 1e6 + n * 37 % 500 / 1000) for n in range(900)] + [(3, None)]
+    rows += [(None, value) for value in extremes] + [(2, -(1.001**n)) for n in range(200)]
+    expected = [(key, *found) for key, own in grouped(rows).items() if (found := by_sorting(own))]
+    found = quantiles.approximate_quantiles(table("k int, x double", rows), "x", SHARES, ["k"], 0)
+    assert_rows(found, expected, tolerance=0)
+
+
 def test_overall_quantiles_include_rows_without_a_key(table):
     rows = [(1, 1.0), (1, 2.0), (2, 9.0), (None, 5.0), (None, 6.0), (3, None)]
     df = table("k int, x double", rows)
@@ -45,7 +55,7 @@ def test_overall_quantiles_include_rows_without_a_key(table):
     assert_rows(found, [(1, 2, 1.0), (2, 1, 9.0), (None, 5, 5.0)])
 
 
-@pytest.mark.parametrize("method", [quantiles.exact_quantiles, quantiles.sketch_quantiles])
+@pytest.mark.parametrize("method", [quantiles.exact_quantiles, quantiles.approximate_quantiles])
 def test_ranks_are_rounded_up(spark, method):
     found = method(spark.range(1, 6551), "id", {"low": 0.01, "high": 0.99})
     assert_rows(found, [(6550, 66, 6485)])
@@ -60,15 +70,16 @@ def test_a_share_outside_the_unit_interval_is_refused(spark):
         quantiles.exact_quantiles(spark.range(3), "id", {"q": 1.5})
 
 
-def test_a_full_sketch_keeps_its_rank_error(spark):
+def test_many_distinct_values_keep_the_rank_error_under_any_partitioning(spark):
     size, shares = 3_000_017, {f"p{percent}": percent / 100 for percent in (1, 25, 50, 75, 99)}
     ranks = spark.range(0, size, 1, 16).selectExpr(f"id * 1000003 % {size} + 1 AS x")
-    found = quantiles.sketch_quantiles(ranks, "x", shares).first()
+    found = quantiles.approximate_quantiles(ranks, "x", shares).first()
     assert found.value_count == size
+    assert quantiles.approximate_quantiles(ranks.coalesce(3), "x", shares).first() == found
     assert all(abs(found[name] - share * size) <= 0.0001 * size for name, share in shares.items())
 
 
-@pytest.mark.parametrize("exact", [True, False])
+@pytest.mark.parametrize("rank_error", [0, 0.0001])
 @pytest.mark.parametrize(
     ("values", "expected"),
     [
@@ -78,9 +89,9 @@ def test_a_full_sketch_keeps_its_rank_error(spark):
         ([], []),
     ],
 )
-def test_tails_keep_ties_and_no_row_twice(table, exact, values, expected):
+def test_tails_keep_ties_and_no_row_twice(table, rank_error, values, expected):
     df = table("x double", [(value,) for value in values])
-    assert_rows(tails.tails(df, "x", 0.1, 0.9, exact), expected)
-    labelled = tails.label_tails(df, "x", 0.1, 0.9, exact).collect()
+    assert_rows(tails.tails(df, "x", 0.1, 0.9, rank_error), expected)
+    labelled = tails.label_tails(df, "x", 0.1, 0.9, rank_error).collect()
     assert len(labelled) == len(values)
     assert_rows([row for row in labelled if row.tail], expected)

@@ -11,12 +11,14 @@ from deedlens.plans import (
     ingest,
     price_drivers_sql,
     price_matrix_sql,
+    refresh,
     renovation_sql,
     report,
 )
 from deedlens.schema import SALE_COLUMNS
 from deedlens.sources.csv import read_csv, write_csv
-from deedlens.sources.tables import read_sales
+from deedlens.sources.tables import read_sales, read_table
+from tests import datasets
 from tests.compare import assert_matches_sql, assert_rows, connect
 
 
@@ -73,6 +75,51 @@ def test_the_cluster_job_reports_on_the_well_formed_lines(spark, awkward_dir, tm
     assert spark.read.parquet(saved).first().sales_read == loaded.count()
 
 
+def test_chart_tables_come_from_a_csv_and_are_replaced_by_a_rerun(spark, awkward_dir, tmp_path):
+    source, root = str(tmp_path / "sales.csv"), str(tmp_path / "out")
+    write_csv(read_sales(spark, awkward_dir), source)
+    cli.main(["charts", source, root, "--low-tail", "0.5", "--high-tail", "0.5"], spark)
+    scatter = read_table(spark, root, "chart_scatter")
+    assert scatter.where("is_significant != isnotnull(avg_price)").isEmpty()
+
+    cli.main(["charts", source, root], spark)
+    statements = {
+        "chart_scatter": combinations_sql.LABELLED_GROUPS,
+        "chart_flipped_matrix": price_matrix_sql.TRANSPOSED_MATRIX,
+        "chart_lines": price_matrix_sql.SERIES_PANELS,
+    }
+    for name, sql in statements.items():
+        assert_matches_sql(read_table(spark, root, name), sql, awkward_dir)
+
+
+def test_load_merge_and_report_run_in_turn_and_again(spark, tmp_path):
+    house = {"bathrooms": 1.0, "sqft_living": 90, "zipcode": 1, "yr_built": 1950, "yr_renovated": 0}
+
+    def sale(number, price):
+        known = house | {"sale_id": number, "bedrooms": number, "price": price}
+        return dict.fromkeys(SALE_COLUMNS) | known
+
+    # The last line is damaged on purpose.
+    lines = [datasets.HEADER, *(datasets.csv_line(sale(n, 100.0 * n)) for n in (3, 4)), "oops"]
+    feed = [datasets.delivery(1, sale(4, 900.0), 2), datasets.delivery(2, sale(5, 500.0))]
+    feed.append(datasets.delivery(3, {"sale_id": 1}, 2, voided=True))
+    data_dir = datasets.write_tables(
+        tmp_path / "data",
+        house_sales=[sale(1, 100.0), sale(2, 200.0)],
+        house_csv_lines=datasets.numbered("new.csv", lines),
+        sale_feed=feed,
+    )
+    root, options = str(tmp_path / "out"), report.ReportOptions(0.5, 1, 0, top_features=1)
+    for _ in range(2):
+        summary = refresh.refresh_folder(spark, data_dir, root, options)
+        assert_rows(summary, [(4, 3, 475.0, None, ["bedrooms"])])
+    extremes = read_csv(spark, f"{root}/q1.csv").select("bedrooms", "avg_price")
+    assert_rows(extremes, [(2, 200.0), (3, 300.0), (4, 900.0)])
+    marks = read_table(spark, root, "chart_scatter").select("bedrooms", "is_significant")
+    assert_rows(marks, [(2, True), (3, True), (4, True), (5, False)])
+    assert_rows(ingest.LoadTables.under(spark, root).quarantine.read(), [("new.csv", 4, "oops")])
+
+
 def test_a_job_can_be_listed_and_run_by_name(spark, small_dir, tmp_path, capsys):
     cli.main(["jobs"])
     assert "renovation.renovation_stats" in capsys.readouterr().out
