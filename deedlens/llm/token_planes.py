@@ -8,6 +8,7 @@ Each task attempt writes a file of its own, and only successful attempts reach t
 executor can leave an unlisted file behind, but can't damage the data.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain, groupby
@@ -70,13 +71,13 @@ def write_token_planes(
             writer = PlaneWriter(stream, id_bits, block_ids, plane_bits)
             for batch in chain([first], batches):
                 position, parts = writer.size, []
-                for texts in by_bytes(batch["text"]):
+                for texts in by_bytes(batch["text"], 2 * vocabulary.batch_bytes):
                     ids, lengths = encoder.ids(texts)
                     writer.append(np.insert(ids, np.cumsum(lengths), end_id))
                     parts.append(lengths + 1)
                 sizes = np.concatenate(parts)
                 placed = {"position": position + bounds_of(sizes)[:-1], "n_tokens": sizes}
-                origin = {"shard": pa.repeat(shard, len(batch)), "file": pa.repeat(name, len(batch))}
+                origin = {"shard": [shard] * len(batch), "file": [name] * len(batch)}
                 yield pa.record_batch({"doc_id": batch["doc_id"], **placed, **origin})
             writer.finish()
 
@@ -127,7 +128,9 @@ def _in_id_order(docs: DataFrame, shard_bytes: int) -> DataFrame:
 
 
 def _task_count(spark: SparkSession, total: int | None, per_task: int) -> int:
-    return max(spark.sparkContext.defaultParallelism, -(-(total or 0) // per_task))
+    """Enough tasks for the work, and the same number for every core."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * ((total or 0) // (per_task * cores) + 1)
 
 
 def _nearby_documents(index: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -141,6 +144,9 @@ def _nearby_documents(index: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _shards_uri(spark: SparkSession, folder: str) -> str:
-    """The full URI, as a path without a scheme means the cluster's file system, not the task's."""
+    """The URI by which Arrow reaches the shards on a shared disk, HDFS or an object store.
+
+    A path without a scheme means the cluster's file system, not the task's.
+    """
     system, path = files.resolve(spark, files.join(folder, "shards"))
-    return system.makeQualified(path).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", system.makeQualified(path).toUri().toASCIIString())

@@ -12,7 +12,8 @@ import re
 import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import batched, compress
 from pathlib import Path
 
 import numpy as np
@@ -24,9 +25,10 @@ import tokenizers
 from deedlens.llm.strings import WHITESPACE, buffers, byte_set, slices
 
 # A task forgets the segments it has encoded once they take this much memory.
-MEMO_BYTES = 24 * 2**20
+MEMO_BYTES = 32 * 2**20
 
 _SEGMENTS_PER_CALL = 2048
+_ID_LISTS = pa.list_(pa.uint32())
 
 # The split pattern of word-end BPE vocabularies: letter runs, single digits and symbol runs.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -41,7 +43,7 @@ _LOCAL_NORMALIZERS = (
 
 @dataclass(frozen=True)
 class _Tokenizer:
-    encode: Callable[[list[str]], list[list[int]]]
+    encode: Callable[[list[str]], pa.ListArray]
     size: int
     # Entry [a, b] tells whether the boundary between the bytes a and b is safe.
     safe: np.ndarray
@@ -99,7 +101,7 @@ class Encoder:
     def segment_batches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
         """Batches of about equal bytes: the segments, and the row that each was cut from."""
         data, offsets = buffers(texts)
-        start, step = 0, self._vocabulary.batch_bytes
+        start, step = 0, len(data) // (len(data) // self._vocabulary.batch_bytes + 1) + 1
         for low in range(0, len(data), step):
             ends = self._boundaries(data, offsets, low, min(low + step, len(data)))
             if len(ends):
@@ -134,14 +136,14 @@ class Encoder:
     def _encode(self, segments: pa.Array) -> Iterator[pa.Array]:
         for first in range(0, len(segments), _SEGMENTS_PER_CALL):
             part = segments.slice(first, _SEGMENTS_PER_CALL).to_numpy(zero_copy_only=False)
-            yield pa.array(self.tokenizer.encode(part.tolist()), self._ids.type)
+            yield self.tokenizer.encode(part.tolist())
 
     def _sizes(self, known: np.ndarray) -> np.ndarray:
         return np.diff(self._ids.offsets.to_numpy()).take(known).astype(np.int64)
 
     def _forget(self) -> None:
         self._segments = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._ids = pa.array([], _ID_LISTS)
 
 
 def _between(before: bytes, after: bytes) -> np.ndarray:
@@ -151,13 +153,17 @@ def _between(before: bytes, after: bytes) -> np.ndarray:
 def _load_sentencepiece(content: bytes) -> _Tokenizer:
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
     pieces = model.id_to_piece(list(range(model.vocab_size())))
-    keeps_text = model.normalize(" a   ﬁ\n ") == "▁▁a▁▁ ﬁ\n▁"
+    keeps_text = model.normalize(" a  \u00a0ﬁ\n ") == "▁▁a▁▁\u00a0ﬁ\n▁"
     spans_words = any(map(re.compile("[^▁]▁").search, pieces))
     safe = _between(b"", b"")
     if keeps_text and not spans_words:
         # Runs of spaces merge, and the model's own sign for a space counts as one.
         safe = _between(bytes(set(range(256)) - {ord(" "), "▁".encode()[-1]}), b" ")
-    return _Tokenizer(lambda texts: model.encode(texts, num_threads=1), len(pieces), safe, True)
+
+    def encode(texts: list[str]) -> pa.ListArray:
+        return pa.array(model.encode(texts, num_threads=1), _ID_LISTS)
+
+    return _Tokenizer(encode, len(pieces), safe, adds_space=True)
 
 
 def _load_json(content: bytes) -> _Tokenizer:
@@ -167,13 +173,47 @@ def _load_json(content: bytes) -> _Tokenizer:
     model.no_truncation()
     model.no_padding()
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in model.encode_batch_fast(texts, add_special_tokens=False)]
+    settings = json.loads(content)
+    splitting, suffix = _splitting(settings), settings["model"].get("end_of_word_suffix")
+    encode, safe = partial(_encode_each, model), _between(b"", b"")
+    if splitting == "words":
+        safe = _between(bytes(range(256)), WHITESPACE)
+        safe |= _between(string.ascii_letters.encode(), b"!#$%&*,.:;?")
+    elif splitting == "spaced words":
+        safe = _between(bytes(range(0x21, 0x7F)), b" ")
+    for token in settings["added_tokens"]:
+        spelled = np.frombuffer(token["content"].encode(), np.uint8)
+        safe[spelled[:-1], spelled[1:]] = False
+    if splitting == "words" and suffix:
+        tokens = map(model.id_to_token, range(model.get_vocab_size()))
+        encode = partial(_encode_joined, model, np.array([t.endswith(suffix) for t in tokens]))
+    return _Tokenizer(encode, model.get_vocab_size(), safe)
+
+
+def _encode_each(model: tokenizers.Tokenizer, texts: list[str]) -> pa.ListArray:
+    encoded = model.encode_batch_fast(texts, add_special_tokens=False)
+    return pa.array([found.ids for found in encoded], _ID_LISTS)
 
-    return _Tokenizer(encode, model.get_vocab_size(), _safe_in_json(json.loads(content)))
 
+def _encode_joined(
+    model: tokenizers.Tokenizer, ends_word: np.ndarray, texts: list[str]
+) -> pa.ListArray:
+    """Encode single words many to a line, which is much faster, and part their ids again."""
+    is_word = np.array([text.lstrip().isalpha() for text in texts])
+    lines = list(map(" ".join, batched(compress(texts, is_word), 64)))
+    ids = _encode_each(model, lines).flatten()
+    ends = np.flatnonzero(ends_word.take(ids.to_numpy())) + 1
+    # Normalization turns a few letters into a letter and a mark, and so a word into several.
+    if len(ends) != is_word.sum():
+        return _encode_each(model, texts)
+    words = pa.ListArray.from_arrays(np.concatenate([[0], ends]), ids)
+    others = _encode_each(model, list(compress(texts, ~is_word)))
+    return pa.concat_arrays([others, words]).take(np.argsort(np.argsort(is_word, kind="stable")))
+
+
+def _splitting(settings: dict) -> str | None:
+    """How a tokenizer splits text before merging, if its settings are recognised."""
 
-def _safe_in_json(settings: dict) -> np.ndarray:
     def steps(name: str, plural: str) -> list[dict]:
         return settings[name].get(plural, [settings[name]]) if settings[name] else []
 
@@ -188,14 +228,6 @@ def _safe_in_json(settings: dict) -> np.ndarray:
     is_local &= not any(token[option] for token in added for option in options)
     to_bytes = {"type": "ByteLevel", "add_prefix_space": False}
     to_words = {"pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
-
-    safe = _between(b"", b"")
     if is_local and splits_like(to_words, to_bytes):
-        safe = _between(bytes(range(256)), WHITESPACE)
-        safe |= _between(string.ascii_letters.encode(), b"!#$%&*,.:;?")
-    elif is_local and splits_like(to_bytes | {"use_regex": True}):
-        safe = _between(bytes(range(0x21, 0x7F)), b" ")
-    for token in added:
-        spelled = np.frombuffer(token["content"].encode(), np.uint8)
-        safe[spelled[:-1], spelled[1:]] = False
-    return safe
+        return "words"
+    return "spaced words" if is_local and splits_like(to_bytes | {"use_regex": True}) else None
