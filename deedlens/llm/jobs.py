@@ -72,11 +72,15 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every document once for each epoch in which the target mixture takes it."""
+    """List every document once for each epoch in which the target mixture takes it.
+
+    A leaf's ``used_tokens`` add up to its budget exactly.
+    """
     tokens = token_count(Vocabulary(COUNTING_VOCABULARY)).alias("n_tokens")
     sizes = stage(_documents(spark, data_dir).select("doc_id", "lang", "source", tokens))
     taken = plan_mixture(sizes, mixture_levels(), F.col("n_tokens")).select(sizes, details=True)
-    return taken.select("doc_id", "domain", "lang", "source", "epoch", "n_tokens", "leaf_budget")
+    amounts = ["n_tokens", "coalesce(cut_at, n_tokens) AS used_tokens", "leaf_budget"]
+    return taken.selectExpr("doc_id", "domain", "lang", "source", "epoch", *amounts)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ class Mixture:
     """A planned mixture. ``leaves`` has a row for each leaf of the tree.
 
     Its columns are ``path`` (a struct with a field per level), the leaf's ``documents`` and
-    ``tokens``, its ``budget``, its ``full_epochs``, and the ``last_place`` taken of the next epoch.
+    ``tokens``, its ``budget``, its ``full_epochs``, the ``last_place`` taken of the next epoch,
+    and the ``last_tokens`` that the budget leaves for the document in that place.
     """
 
     levels: Sequence[Level]
@@ -57,13 +58,15 @@ class Mixture:
     def select(self, docs: DataFrame, details: bool = False) -> DataFrame:
         """Each row of the planned table, once for every epoch that takes it.
 
-        With ``details``, the levels, the ``epoch`` (from 0) and the ``leaf_budget`` are added.
-        Rows are only filtered and repeated where they are, unless the tree is too large to
+        With ``details``, the levels, the ``epoch`` (from 0), the ``leaf_budget`` and ``cut_at`` are
+        added. That is the token at which the budget ends in a leaf's last document, and otherwise
+        null. Rows are filtered and repeated where they are, unless the tree is too large to
         broadcast.
         """
         rows = docs.select(F.struct("*").alias("row"), "doc_id", _path(self.levels))
         planned = lookup(rows, self.leaves, ["path"], "inner")
-        in_prefix = F.coalesce(_place(self.seed) <= F.col("last_place"), F.lit(False))
+        place = _place(self.seed)
+        in_prefix = F.coalesce(place <= F.col("last_place"), F.lit(False))
         copies = (F.col("full_epochs") + in_prefix.cast("int")).cast("int")
         taken = planned.where(copies > 0).withColumn(
             "epoch", F.explode(F.sequence(F.lit(0), copies - 1))
@@ -71,7 +74,9 @@ class Mixture:
         if not details:
             return taken.select("row.*")
         spare = spare_name()
-        facts = F.struct("path.*", "epoch", F.col("budget").alias("leaf_budget"))
+        is_last = (F.col("epoch") == F.col("full_epochs")) & (place == F.col("last_place"))
+        cut_at = F.when(is_last, F.col("last_tokens")).alias("cut_at")
+        facts = F.struct("path.*", "epoch", F.col("budget").alias("leaf_budget"), cut_at)
         described = taken.select("row.*", facts.alias(spare))
         names = described.schema[spare].dataType.names
         return described.withColumns({name: F.col(spare)[name] for name in names}).drop(spare)
@@ -176,7 +181,7 @@ def _share_among_siblings(nodes: DataFrame) -> DataFrame:
 
 
 def _prefix_ends(sizes: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:
-    """The ``last_place`` of every leaf whose budget ends inside an epoch.
+    """The ``last_place`` and ``last_tokens`` of every leaf whose budget ends inside an epoch.
 
     Token totals per range of places tell the range in which the budget is reached, and only that
     range's documents are put in order. So even a huge leaf never meets in one task.
@@ -198,4 +203,5 @@ def _prefix_ends(sizes: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:
 
     ranges = where_reached(placed, "range")
     inside = lookup(placed.drop("wanted"), ranges, ["path", "range"], "inner")
-    return where_reached(inside, "place").selectExpr("path", "place AS last_place")
+    last = where_reached(inside, "place")
+    return last.selectExpr("path", "place AS last_place", "wanted AS last_tokens")

@@ -27,9 +27,9 @@ ODD_TEXTS = [
     " leading space, trailing space ",
     "a b c d e f g h i j",
     "It's they'll 'quoted'. a.b,c!?d 12.5% x's.",
-    "ÀÉÎ ß İstanbul ΟΔΟΣ. é ́x J̌ ﬁ nbsp   em\u0085next",
+    "ÀÉÎ ß İstanbul ΟΔΟΣ. e\u0301 \u0301x J\u030c ﬁ\u00a0nbsp\u00a0 \u2003em\u0085next",
     "日本語の文章には空白がない" * 40,
-    "emoji 😀😀 👩‍👩‍👧 end \x00 nul \x1c sep",
+    "emoji 😀😀 👩\u200d👩\u200d👧 end \x00 nul \x1c sep",
     "<|endoftext|> in<|endoftext|>side <|ENDOFTEXT|> <s> </s> <unk> a▁ b ▁▁ c",
     "12345 ... !!!",
     "x" * 30_000,

@@ -110,6 +110,7 @@ def test_the_mixture_reaches_the_domain_weights(spark, medium_dir):
     taken = jobs.source_mixture(spark, medium_dir).toPandas()
     leaves = taken.groupby(["domain", "lang", "source"])
     budgets = leaves.leaf_budget.first()
+    assert leaves.used_tokens.sum().tolist() == budgets.tolist()
     assert (leaves.n_tokens.sum() - budgets).between(0, leaves.n_tokens.max() - 1).all()
     shares = budgets.groupby("domain").sum() / budgets.sum()
     assert shares.to_dict() == pytest.approx(jobs.DOMAIN_WEIGHTS, abs=1e-4)

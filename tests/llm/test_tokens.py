@@ -38,7 +38,7 @@ def library_encoder(file):
 def test_cutting_at_safe_boundaries_changes_no_id(monkeypatch, file, batch_bytes):
     monkeypatch.setattr(vocabulary, "MEMO_BYTES", 2000)
     rng = random.Random(0)
-    parts = [*"  \n\t\rabsT'.,!#1é▁с́ ", "'ll", "<|endoftext|>", "<s>", " the"]
+    parts = [*"  \n\t\rabsT'.,!#1é▁с\u0301\u00a0", "'ll", "<|endoftext|>", "<s>", " the"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(2500)]
     texts += [text or "" for text in ODD_TEXTS[:-1]]
     expected = list(map(library_encoder(file), texts))
