@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from deedlens.functions import statistics
 from deedlens.functions.sql import array, derive, double, over, quote, summarize, text
@@ -16,6 +16,7 @@ from deedlens.operators.quantiles import present, ranked_values
 from deedlens.operators.reshape import slot_name, stack_columns
 from deedlens.operators.scatter import recentre
 from deedlens.operators.summaries import every_slot
+from deedlens.sources.tables import from_rows
 
 # In a table with running totals: a value's mean rank, less the mean of all ranks.
 _CENTRED_RANK = "(2 * weight_before + weight - weight_total) / 2"
@@ -23,6 +24,9 @@ _CENTRED_RANK = "(2 * weight_before + weight - weight_total) / 2"
 # The count, and the sums of a feature x, the target y, their squares and their product.
 _SUMS = ("n", "x", "y", "xx", "yy", "xy")
 
+# Plain sums are trusted while taking out the mean cancels at most three digits of them.
+_MAX_CANCELLED = 0.999
+
 
 def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
     """One row with the ``correlation`` of two columns over the ``pair_count`` rows having both."""
@@ -50,12 +54,27 @@ def correlations(
 
 
 def dense_correlations(df: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
-    """``correlations`` over a whole table without nulls or NaN, at little more than scan cost."""
-    offsets = recentre(df, [target, *features])
-    return _power_sums(offsets, len(features)).selectExpr(
-        f"{slot_name(features)} AS feature",
-        "n AS pair_count",
-        f"{_correlation_of(*_SUMS)} AS correlation",
+    """``correlations`` over a whole table without nulls or NaN, at little more than scan cost.
+
+    One pass takes plain sums. A feature whose spread is too small for those to keep their digits,
+    such as a latitude, is summed again from its mean; only such columns are read again.
+    """
+
+    def sums_of(offsets: DataFrame, names: Sequence[str]) -> dict[str, Row]:
+        return {names[row.slot]: row for row in _power_sums(offsets, len(names)).collect()}
+
+    def cancels(row: Row) -> bool:
+        sides = ((row.x, row.xx), (row.y, row.yy)) if row.n else ()
+        return any(total * total / row.n > _MAX_CANCELLED * squares for total, squares in sides)
+
+    columns = (f"double({quote(name)}) AS _d{i}" for i, name in enumerate([target, *features]))
+    found = sums_of(df.selectExpr(*columns), features)
+    if doubtful := [feature for feature in features if cancels(found[feature])]:
+        found |= sums_of(recentre(df, [target, *doubtful]), doubtful)
+    rows = [(feature, *(found[feature][name] for name in _SUMS)) for feature in features]
+    schema = "feature string, n bigint, x double, y double, xx double, yy double, xy double"
+    return from_rows(df.sparkSession, rows, schema).selectExpr(
+        "feature", "n AS pair_count", f"{_correlation_of(*_SUMS)} AS correlation"
     )
 
 
@@ -144,7 +163,7 @@ def category_correlations(df: DataFrame, target: str, features: Sequence[str]) -
 
 
 def _power_sums(offsets: DataFrame, features: int, keys: Sequence[str] = ()) -> DataFrame:
-    """The ``_SUMS`` per group and feature ``slot``, for recentred columns with the target first."""
+    """The ``_SUMS`` per group and feature ``slot``, for columns as ``recentre`` names them."""
     sums = array(
         f"struct(sum(_d{i}) AS x, sum(_d{i} * _d{i}) AS xx, sum(_d{i} * _d0) AS xy)"
         for i in range(1, features + 1)

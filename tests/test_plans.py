@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from deedlens.operators import quantiles
+from deedlens.operators import correlation, quantiles
 from deedlens.plans import (
     distribution,
     ingest,
@@ -45,7 +45,6 @@ def test_only_the_needed_columns_are_read(spark, small_dir, job, columns):
 @pytest.mark.parametrize(
     "job",
     [
-        price_drivers.top_features,
         price_drivers.drivers_by_zipcode,
         price_drivers.drivers_without_outliers,
         quality.distinct_houses,
@@ -105,3 +104,22 @@ def test_quantiles_take_two_pruned_scans_and_never_meet_in_one_task(
     assert scanned_columns("".join(plans)) == [columns] * 2
     unwanted = "Python|Arrow|Cartesian|NestedLoop|SinglePartition|Coalesce"
     assert not re.search(unwanted, "".join(plans))
+
+
+def test_the_ranking_reads_again_only_the_columns_that_lose_digits(spark, small_dir, monkeypatch):
+    plans, power_sums = [], correlation._power_sums
+
+    def record(offsets, features):
+        plans.append(plan_of(sums := power_sums(offsets, features)))
+        return sums
+
+    monkeypatch.setattr(correlation, "_power_sums", record)
+    price_drivers.top_features(spark, small_dir)
+    (plan,) = plans
+    assert steps(plan, "Scan parquet") == 1
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
+
+    sales = preparation.prepared_sales(spark, small_dir).selectExpr("*", "grade + 1e12 AS far")
+    found = correlation.dense_correlations(sales, "price", ["grade", "far", "view"]).collect()
+    assert found[1].correlation == pytest.approx(found[0].correlation, rel=1e-12)
+    assert scanned_columns(plans[-1]) == [{"price", "grade"}]
