@@ -4,4 +4,4 @@
 them into jobs on the house tables, and ``sources`` reads and writes those tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
