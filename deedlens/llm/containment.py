@@ -32,6 +32,9 @@ _MIN_VOTES = 2
 # Wider windows take their minima from those of windows this wide.
 _BASE_WIDTH = 16
 
+# A long text is verified this many shingles at a time.
+_VERIFIED_AT_ONCE = 5_000
+
 
 def hash_count(threshold: float, miss_rate: float) -> int:
     """The fewest hash functions that miss an item at the threshold with at most ``miss_rate``."""
@@ -73,11 +76,10 @@ class ContainmentIndex:
         words = _words(texts)
         found = [[] for _ in range(len(texts))]
         for row, items in self._candidates(words):
-            present = self._shingle_set(words[row].as_py())
-            for item in items.tolist():
-                wanted = self._shingle_set(self._words[item].as_py())
-                if (share := len(wanted & present) / len(wanted)) >= self._threshold:
-                    found[row].append((item, share))
+            wanted = {n: set(self._shingles(self._words[n].values)) for n in items.tolist()}
+            present = set().union(*wanted.values()).intersection(self._shingles(words[row].values))
+            shares = [(item, len(own & present) / len(own)) for item, own in wanted.items()]
+            found[row] = [(item, share) for item, share in shares if share >= self._threshold]
         return found
 
     def _candidates(self, words: pa.LargeListArray) -> Iterator[tuple[int, np.ndarray]]:
@@ -117,8 +119,11 @@ class ContainmentIndex:
             mixed = (mixed + hashes.take(np.minimum(firsts + step, lasts))) * strings.MIXER
         return (mixed >> 32).astype(np.uint32), sizes
 
-    def _shingle_set(self, words: list[str]) -> set[tuple[str, ...]]:
-        return set(zip(*(words[step:] for step in range(min(self._shingle_words, len(words))))))
+    def _shingles(self, words: pa.Array) -> Iterator[tuple[str, ...]]:
+        size = min(self._shingle_words, len(words))
+        for first in range(0, len(words), _VERIFIED_AT_ONCE):
+            part = words.slice(first, _VERIFIED_AT_ONCE + size - 1).to_pylist()
+            yield from zip(*(part[step:] for step in range(size)))
 
 
 def _words(texts: pa.Array) -> pa.LargeListArray:

@@ -45,7 +45,7 @@ def test_whole_partial_and_scattered_items_of_every_size_are_found(threshold):
 def test_odd_rows_are_flagged_and_dropped(documents, table, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     question = "Which of these rivers runs through the made-up town of Kalomi?"
-    deep = " ".join(odd_rows()[15][1].split()[65_000:65_020])
+    deep = " ".join(odd_rows()[15][1].split()[64_990:65_010])
     items = [(1, question), (2, deep), (3, None), (4, "?!"), (5, "One"), (6, question.upper())]
     rows = [*odd_rows(), (77, f"Quiz:{question.replace(' ', '  ')}!! It is the Nuta.")]
     benchmark = table(ITEMS, items + items[:1])
