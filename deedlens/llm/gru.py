@@ -56,6 +56,7 @@ class RecurrentNetwork:
         net.to_class[:], net.to_unit[:] = 0, 0
         net.to_class[:, -1] = np.log(class_shares)
         net.to_unit[:, -1] = np.log(shares / class_shares[self._class])
+        # The gates double their inputs, and the cell starts out keeping most of its state.
         net.cell[[_RESET, _KEEP]] /= 2
         net.cell[_KEEP, :, -1] = 0.5
 

@@ -21,10 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedlens.functions.sql import double, summarize
+from deedlens.functions.sql import derive, double, summarize
 from deedlens.llm import lexicon, strings
 from deedlens.llm.columns import map_batches, map_texts, whole_text
 from deedlens.llm.gru import END, RecurrentNetwork
+from deedlens.operators.joins import lookup
 from deedlens.scratch import stage
 
 # A task trains on about this many tokens between two averagings of the weights.
@@ -169,10 +170,17 @@ def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _train(
     network: RecurrentNetwork, encoded: DataFrame, tokens: int, settings: ModelSettings
 ) -> None:
-    """Train in rounds. In each, tasks train on their own shards and their weights are averaged."""
+    """Train in rounds. In each, tasks train on their own shards and their weights are averaged.
+
+    Rows are dealt by their content, so the model doesn't depend on the partitioning. Only an id
+    that is repeated often enough to crowd a shard has its rows dealt by their numbers.
+    """
+    ids = summarize(encoded, ["doc_id"], copies="count(*)", tokens="sum(n_tokens)")
+    crowded = stage(ids.where(f"copies > 1 AND tokens > {SHARD_TOKENS // 10}"))
+    marked = derive(lookup(encoded, crowded, ["doc_id"]), salt="IF(copies > 1, row, NULL)")
     for epoch in range(settings.epochs):
-        order = F.xxhash64(F.lit(settings.seed), F.lit(epoch), "doc_id", "units")
-        shuffled = encoded.select("units", order.alias("order"))
+        order = F.xxhash64(F.lit(settings.seed), F.lit(epoch), "doc_id", "units", "salt")
+        shuffled = marked.select("units", order.alias("order"))
         share = F.shiftrightunsigned("order", 32) / 2**32
         for low, high in zip(_ROUND_BOUNDS, _ROUND_BOUNDS[1:]):
             shards = max(1, math.ceil(tokens * (high - low) / SHARD_TOKENS))

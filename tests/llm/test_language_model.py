@@ -95,6 +95,18 @@ def test_the_model_learns_word_order_from_averaged_shards(documents, monkeypatch
         assert jumbled.score < ordered.base_score < 5 * ordered.score
 
 
+def test_a_much_repeated_row_is_spread_over_the_shards_and_all_are_read(documents, monkeypatch):
+    sizes = []
+
+    def measure(network, shards, window, rate):
+        sizes.extend(size for _, size in shards.groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 400)
+    monkeypatch.setattr(language_model, "_train_round", measure)
+    score_documents(documents([(min(n, 600), "a b c") for n in range(1200)]), F.lit(True))
+    assert sum(sizes) == 1200 and max(sizes) < 150
+
+
 def test_an_untrained_model_gives_the_word_frequencies(documents):
     rows = [(1, "a a a b b c d"), (2, "a c new")]
     settings = ModelSettings(endings=1, epochs=0)

@@ -8,8 +8,10 @@ import re
 
 import pytest
 
+from deedlens.llm import personal_data
 from deedlens.llm.personal_data import find_personal_data
-from tests.compare import assert_rows
+from deedlens.scratch import stage
+from tests.compare import assert_rows, plan_of
 from tests.llm.corpus import odd_rows
 
 FORMATS = {
@@ -96,5 +98,9 @@ def test_known_identifiers_seed_a_kind_of_their_own(documents, table):
     assert [span[:4] for span in spans[7]] == [("customer", 16, 23, False)]
 
 
-def test_an_empty_table_has_no_findings(documents):
-    assert find_personal_data(documents([])).documents.collect() == []
+def test_an_empty_table_has_no_findings_and_no_step_runs_python(documents, monkeypatch):
+    steps = []
+    monkeypatch.setattr(personal_data, "stage", lambda df: steps.append(df) or stage(df))
+    found = find_personal_data(documents([])).documents
+    assert found.collect() == []
+    assert not re.search("Python|Pandas|Arrow", "".join(map(plan_of, [*steps, found])))
