@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from deedlens.llm.strings import by_bytes
+from deedlens.llm.strings import by_bytes, release_memory
 
 
 def whole_text(column: str = "text") -> Column:
@@ -23,7 +23,9 @@ def map_batches(compute: Callable[[pa.Array], pa.Array], sql_type: str, values:
     arrow_type = to_arrow_type(spark_type)
 
     def apply(batch: pa.Array) -> pa.Array:
-        return compute(batch).cast(arrow_type)
+        result = compute(batch).cast(arrow_type)
+        release_memory()
+        return result
 
     # The mark keeps the optimizer from computing the function again for a filter on its result.
     return F.arrow_udf(apply, spark_type).asNondeterministic()(values)

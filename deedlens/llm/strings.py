@@ -41,6 +41,12 @@ def by_bytes(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[pa.Array]:
         yield texts[first:end]
 
 
+def release_memory() -> None:
+    """Give freed working arrays back to the system, as a worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The strings ``data[start:end]``, for ranges that are in order and don't overlap."""
     edges = np.zeros(2 * len(starts) + 1, np.int64)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedlens.llm.columns import map_batches, whole_text
-from deedlens.llm.vocabulary import Encoder, Vocabulary
+from deedlens.llm.vocabulary import Vocabulary, worker_encoder
 
 
 def token_count(vocabulary: Vocabulary, text: str = "text") -> Column:
@@ -14,7 +14,8 @@ def token_count(vocabulary: Vocabulary, text: str = "text") -> Column:
     bytes, and returns only their summed lengths. A stretch without any safe boundary is encoded in
     one piece, so the count is always the library's own.
     """
-    return map_batches(Encoder(vocabulary).lengths, "bigint", whole_text(text))
+    encoder = worker_encoder(vocabulary)
+    return map_batches(lambda texts: encoder().lengths(texts), "bigint", whole_text(text))
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, limit: int = 4096) -> DataFrame:

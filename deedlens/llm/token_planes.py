@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from deedlens.llm.columns import whole_text
 from deedlens.llm.plane_file import PlaneReader, PlaneWriter
-from deedlens.llm.strings import bounds_of, by_bytes
-from deedlens.llm.vocabulary import Encoder, Vocabulary
+from deedlens.llm.strings import bounds_of, by_bytes, release_memory
+from deedlens.llm.vocabulary import Vocabulary, worker_encoder
 from deedlens.operators.joins import lookup
 from deedlens.operators.ordering import running_total
 from deedlens.scratch import materialize, stage
@@ -57,12 +57,12 @@ def write_token_planes(
         raise ValueError("plane_bits must be 1 or 8, block_ids positive and end_id a uint32")
     if files.list_names(spark, folder):
         raise FileExistsError(f"{folder} isn't empty")
-    shards_uri = _shards_uri(spark, folder)
+    shards_uri, find_encoder = _shards_uri(spark, folder), worker_encoder(vocabulary)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        encoder, shard = Encoder(vocabulary), TaskContext.get().partitionId()
+        encoder, shard = find_encoder(), TaskContext.get().partitionId()
         name = f"{shard:07}-{uuid.uuid4().hex}.planes"
         system, path = FileSystem.from_uri(shards_uri)
         system.create_dir(path)
@@ -75,6 +75,7 @@ def write_token_planes(
                     ids, lengths = encoder.ids(texts)
                     writer.append(np.insert(ids, np.cumsum(lengths), end_id))
                     parts.append(lengths + 1)
+                release_memory()
                 sizes = np.concatenate(parts)
                 placed = {"position": position + bounds_of(sizes)[:-1], "n_tokens": sizes}
                 origin = {"shard": [shard] * len(batch), "file": [name] * len(batch)}

@@ -1,8 +1,8 @@
 """Tokenizer files, and encoding with them in batches of equal bytes.
 
 A boundary in a text is *safe* if encoding the two sides apart gives the ids of the whole. Texts are
-cut at every safe boundary, so a long text spreads over many batches, and a segment that a task has
-met before isn't encoded again. Which boundaries are safe is read from the tokenizer's settings;
+cut at every safe boundary, so a long text spreads over many batches, and a segment that a worker
+has met before isn't encoded again. Which boundaries are safe is read from the tokenizer's settings;
 with settings that aren't recognised, texts are encoded uncut.
 """
 
@@ -21,10 +21,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
+from pyspark.sql import SparkSession
 
 from deedlens.llm.strings import WHITESPACE, buffers, byte_set, slices
 
-# A task forgets the segments it has encoded once they take this much memory.
+# An encoder forgets the segments it has encoded once they take this much memory.
 MEMO_BYTES = 32 * 2**20
 
 _SEGMENTS_PER_CALL = 2048
@@ -73,7 +74,7 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes the texts of one task. The tokenizer is built when the first batch arrives."""
+    """Encodes batches of texts. The tokenizer is built when the first batch arrives."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
@@ -146,6 +147,16 @@ class Encoder:
         self._ids = pa.array([], _ID_LISTS)
 
 
+def worker_encoder(vocabulary: Vocabulary) -> Callable[[], Encoder]:
+    """A function that gives a task the encoder of its Python worker.
+
+    A worker keeps a broadcast value for as long as its tasks use it, so they can share the encoder
+    there. One for each task would be slower, and a dropped tokenizer doesn't free its word cache.
+    """
+    shared = SparkSession.active().sparkContext.broadcast({})
+    return lambda: shared.value.setdefault("encoder", Encoder(vocabulary))
+
+
 def _between(before: bytes, after: bytes) -> np.ndarray:
     return np.outer(byte_set(before), byte_set(after))
 
