@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from deedlens.functions.sql import derive, over, quote, summarize
 from deedlens.llm.columns import spare_name
 from deedlens.operators.joins import lookup
+from deedlens.operators.ordering import running_total
 from deedlens.scratch import materialize, stage
 
 # A leaf's order is cut into ranges of about this many documents, and only one range is sorted.
@@ -95,7 +96,7 @@ def plan_mixture(
     ``tokens`` is each document's size, and is computed once. No document is taken more than
     ``max_epochs`` times. The leaves' budgets are whole numbers that add up to the total, or to all
     that the tree can supply. Documents stay whole, so a leaf exceeds its budget by less than its
-    last document.
+    last document. Siblings with equal claims to an odd token get it in the order of their values.
 
     Null is a node like any other. A node whose weight is null or not positive gets nothing. A null
     or negative size counts as 0. Rows that share a ``doc_id``, null included, share their place in
@@ -159,25 +160,39 @@ def _share_among_siblings(nodes: DataFrame) -> DataFrame:
     """Water-filling: all siblings get the same amount per weight, but none more than it has.
 
     In order of capacity per weight, the nodes that run out come first. The others share what is
-    left; rounding their running total keeps the sum exact.
+    left, rounded down, and the odd tokens go to the largest remainders. Only sums and running
+    totals are used, so a node with millions of children never has them in one task.
     """
-    siblings = over(["parent"])
-    order = "capacity / weight, path"
-    so_far = over(["parent"], order, "ROWS UNBOUNDED PRECEDING")
-    later_weight = f"(sum(weight) {siblings} - sum(weight) {so_far})"
-    needed = f"sum(capacity) {so_far} + capacity / weight * {later_weight}"
-    marked = derive(nodes, exhausted=f"{needed} <= shared")
-    summed = derive(
+    ordered = derive(nodes, place="struct(capacity / weight, path)")
+    filled = running_total(ordered, ["parent"], "place", "capacity")
+    filled = filled.withColumnRenamed("weight_before", "used").drop("weight_total")
+    weighed = running_total(filled, ["parent"], "place", "weight")
+    later_weight = "greatest(weight_total - weight_before - weight, 0)"
+    needed = f"used + capacity + capacity / weight * {later_weight}"
+    marked = derive(weighed, exhausted=f"{needed} <= shared").select(*nodes.columns, "exhausted")
+    marked = materialize(marked)
+
+    left = summarize(
         marked,
-        rest=f"shared - sum(IF(exhausted, capacity, 0)) {siblings}",
-        reach=f"sum(IF(exhausted, 0, weight)) {so_far}",
+        ["parent"],
+        rest="max(shared) - sum(IF(exhausted, capacity, 0))",
+        open_weight="sum(IF(exhausted, 0, weight))",
     )
-    share = f"coalesce(try_divide(reach, max(reach) {siblings}), 0)"
-    rounded = derive(summed, upto=f"bigint(round(rest * {share}))")
-    portion = f"upto - lag(upto, 1, 0) {over(['parent'], order)}"
-    return rounded.selectExpr(
-        "path", f"IF(exhausted, capacity, least(capacity, {portion})) AS budget"
+    # Rounding keeps the order of summation from breaking a tie between remainders.
+    fair = "CAST(least(capacity, rest * (weight / open_weight)) AS DECIMAL(22, 3))"
+    shares = lookup(marked, materialize(left), ["parent"])
+    shares = derive(shares, share=f"IF(exhausted, capacity, {fair})").selectExpr(
+        "path",
+        "parent",
+        "shared",
+        "bigint(floor(share)) AS whole",
+        "bigint(share < capacity) AS room",
+        "struct(floor(share) - share, path) AS place",
     )
+    shares = materialize(shares)
+    odd = materialize(summarize(shares, ["parent"], odd="max(shared) - sum(whole)"))
+    queued = lookup(running_total(shares, ["parent"], "place", "room"), odd, ["parent"])
+    return queued.selectExpr("path", "whole + IF(weight_before < odd, room, 0) AS budget")
 
 
 def _prefix_ends(sizes: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:

@@ -2,12 +2,14 @@
 
 import random
 from collections import defaultdict
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from deedlens.llm import mixing
 from deedlens.llm.mixing import Level, by_value, plan_mixture
+from deedlens.operators import ordering
 from tests.compare import assert_rows
 
 SIZED = "doc_id bigint, domain string, lang string, source string, n bigint"
@@ -50,6 +52,32 @@ def test_shortages_go_to_siblings_before_ancestors(documents, total, budgets):
     assert_rows(leaves.select("path.source", "budget"), zip("abcdefg", [*budgets, 0, 0]))
 
 
+def fair_shares(total, capacities, weights):
+    """Take out the siblings that run short until none does, then round by largest remainder."""
+    shares, rest = {}, set(capacities)
+    while True:
+        level = Fraction(total - sum(shares.values()), sum(weights[name] for name in rest))
+        if not (short := {name for name in rest if capacities[name] < level * weights[name]}):
+            break
+        shares, rest = shares | {name: capacities[name] for name in short}, rest - short
+    shares |= {name: level * weights[name] for name in rest}
+    queue = sorted(shares, key=lambda name: (-(shares[name] % 1), name))
+    lucky = queue[: total - sum(map(int, shares.values()))]
+    return {name: int(share) + (name in lucky) for name, share in shares.items()}
+
+
+def test_more_siblings_than_one_task_takes_get_their_fair_shares(table, monkeypatch):
+    monkeypatch.setattr(ordering, "TASK_ROWS", 20)
+    rng = random.Random(3)
+    sizes = {source: rng.choice([1, 5, 40, 300, 2000]) for source in range(400)}
+    docs = table("doc_id bigint, source bigint, n bigint", [(s, s, n) for s, n in sizes.items()])
+    level = Level("source", F.col("source") % 7 + 1)
+    leaves = plan_mixture(docs, [level], F.col("n"), 50_001, max_epochs=1).leaves
+    expected = fair_shares(50_001, sizes, {source: source % 7 + 1 for source in sizes})
+    assert 100 < sum(expected[source] == size for source, size in sizes.items()) < 350
+    assert_rows(leaves.select("path.source", "budget"), expected.items())
+
+
 def test_each_leaf_takes_the_shortest_prefix_of_its_seeded_epochs(documents, monkeypatch):
     monkeypatch.setattr(mixing, "RANGE_DOCUMENTS", 8)
     rng = random.Random(6)
