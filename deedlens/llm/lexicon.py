@@ -2,8 +2,8 @@
 
 A corpus has too many distinct words to broadcast, and its frequent words are too hot to join on. So
 the most used words, up to a measured size, are broadcast and added up where the text is read. Only
-the occurrences of the other words, none of which is hot, go through a join. The sums are the same
-wherever the line falls.
+the occurrences of the other words go through a join. None of those is hot, unless it was too long to
+broadcast; such words are looked up by digest instead. The sums are the same wherever the line falls.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from deedlens.functions.sql import array, summarize
 from deedlens.llm.strings import by_bytes, owners_of
-from deedlens.scratch import stage
+from deedlens.operators.joins import HOT_KEYS, lookup
+from deedlens.scratch import materialize, stage
 
 FREQUENT_BYTES = 12 * 2**20
 
@@ -104,8 +105,28 @@ def store_partial_sums(rows: DataFrame) -> DataFrame:
 def add_rare_words(stored: DataFrame, lexicon: DataFrame, width: int) -> DataFrame:
     """Complete the ``sums`` of stored rows with the weights of their ``rare`` words."""
     uses = stored.select("row", F.explode("rare").alias("word"))
-    weighted = uses.join(lexicon.select("word", "weights"), "word")
-    rest = summarize(weighted, ["row"], rest=elementwise("sum", "weights", width))
+    rest = summarize(_weigh(uses, lexicon), ["row"], rest=elementwise("sum", "weights", width))
     sums = array(f"sums[{place}] + coalesce(rest[{place}], 0)" for place in range(width))
     joined = stored.drop("rare").join(rest, "row", "left")
     return joined.withColumn("sums", F.expr(sums)).drop("row", "rest")
+
+
+def _weigh(uses: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The ``row`` and ``weights`` of each use of a word that isn't among the frequent ones.
+
+    A much copied text without spaces is one long, hot word. The most used long words are therefore
+    matched by their SHA-256 where the uses lie, and stay out of the shuffle.
+    """
+
+    def by_word(rows: DataFrame) -> DataFrame:
+        return rows.join(lexicon.select("word", "weights"), "word").select("row", "weights")
+
+    is_long = F.octet_length("word") > _LONGEST_FREQUENT
+    digest = F.when(is_long, F.unhex(F.sha2("word", 256))).alias("digest")
+    repeated = lexicon.where(is_long & (F.col("uses") > 1)).select(digest, "weights", "uses")
+    hot = materialize(repeated.orderBy(F.desc("uses"), "digest").limit(HOT_KEYS).drop("uses"))
+    if hot.isEmpty():
+        return by_word(uses)
+    keyed = uses.select("row", "word", digest)
+    in_place = lookup(keyed, hot, ["digest"], "inner").select("row", "weights")
+    return in_place.union(by_word(lookup(keyed, hot, ["digest"], "left_anti")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from deedlens.llm import language_model, lexicon
 from deedlens.llm.gru import END, RecurrentNetwork
 from deedlens.llm.language_model import ModelSettings, score_documents
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tests.llm.corpus import odd_rows, prose, words_of
 
 UNITS = 9
@@ -83,6 +83,15 @@ def test_odd_rows_get_the_counts_of_brute_force(documents, monkeypatch, learns):
     assert all(-math.inf < row.score < 0 for row in scored)
 
 
+def test_long_hot_words_are_weighed_like_any_other(documents, monkeypatch):
+    monkeypatch.setattr(lexicon, "HOT_KEYS", 1)
+    hot, warm, single = "語" * 700, "w" * 2000, "s" * 2000
+    rows = [(n, hot) for n in range(40)] + [(40, f"{hot} {warm} a {warm} {single}"), (41, warm)]
+    scored = score_documents(documents(rows), F.col("doc_id") < 41, ModelSettings(epochs=0))
+    assert "sha2" in plan_of(scored)
+    assert_rows(scored.drop("score"), base_scores(rows, rows[:41]))
+
+
 def test_the_model_learns_word_order_from_averaged_shards(documents, monkeypatch):
     monkeypatch.setattr(language_model, "SHARD_TOKENS", 15_000)
     rng = random.Random(4)
