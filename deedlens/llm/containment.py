@@ -11,7 +11,6 @@ on the words themselves, so no match is false.
 """
 
 import math
-import string
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -22,9 +21,8 @@ import pyarrow.compute as pc
 
 from deedlens.llm import strings
 
-# Words are runs of ASCII letters and digits and of characters beyond ASCII.
-_WORD_BYTES = strings.byte_set((string.ascii_letters + string.digits).encode())
-_WORD_BYTES[0x80:] = True
+# The Unicode categories of word characters: letters, marks and numbers.
+_WORD_CATEGORIES = "LMN"
 
 # An item is a candidate once this many hash functions agree with the text's windows.
 _MIN_VOTES = 2
@@ -127,7 +125,9 @@ class ContainmentIndex:
 
 
 def _words(texts: pa.Array) -> pa.LargeListArray:
-    return strings.split_words(pc.utf8_lower(texts), _WORD_BYTES)
+    data, offsets = strings.buffers(pc.utf8_lower(texts))
+    starts, ends = strings.runs(strings.in_categories(data, _WORD_CATEGORIES), offsets)
+    return strings.word_lists(data, offsets, starts, ends)
 
 
 def _windows(sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -41,9 +41,9 @@ def with_matches(
     """Add the column ``name``: a sorted list of (``item_id``, ``containment``) for each row.
 
     ``benchmark`` has the columns ``item_id`` and ``text``. An item's containment is the share of
-    its distinct word shingles that occur in the document, ignoring case and ASCII punctuation. It
-    is exact, and listed from ``threshold`` up. MinHash (see ``containment``) misses an item at the
-    threshold with a chance below ``miss_rate``. The documents are never shuffled.
+    its distinct word shingles that occur in the document, ignoring case, spacing and punctuation.
+    It is exact, and listed from ``threshold`` up. MinHash (see ``containment``) misses an item at
+    the threshold with a chance below ``miss_rate``. The documents are never shuffled.
 
     A text with fewer words than a shingle is one shingle, so such an item matches only a document
     of just those words. Null and wordless texts match nothing. Repeated benchmark rows count once,

@@ -6,7 +6,6 @@ known character n-grams, of the greatest length at which it has any. A language
 word or n-gram gets a penalty: the score of half an occurrence among all languages together.
 """
 
-import unicodedata
 from collections.abc import Sequence
 from functools import reduce
 
@@ -76,12 +75,7 @@ def identify_languages(docs: DataFrame, label: Column, longest_gram: int = 4) ->
 def letter_words(texts: pa.Array) -> pa.LargeListArray:
     """Each text's runs of letters and combining marks, in lower case."""
     data, offsets = strings.buffers(pc.utf8_lower(texts))
-    inside, wide = (data >= ord("a")) & (data <= ord("z")), data >= 0x80
-    points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
-    distinct, which = np.unique(points, return_inverse=True)
-    is_letter = np.array([unicodedata.category(chr(point))[0] in "LM" for point in distinct], bool)
-    inside[wide] = np.repeat(is_letter[which], 2 + (points >= 0x800) + (points >= 0x10000))
-    starts, ends = strings.runs(inside, offsets)
+    starts, ends = strings.runs(strings.in_categories(data, "LM"), offsets)
 
     extra = (ends - starts - 1) // _WORD_BYTES
     if extra.any():

@@ -1,5 +1,6 @@
 """Cutting Arrow string arrays into words and batches, without a Python object per word."""
 
+import unicodedata
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -57,6 +58,19 @@ def slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return with_gaps.take(np.arange(1, len(edges), 2))
 
 
+def in_categories(data: np.ndarray, categories: str) -> np.ndarray:
+    """Mark the UTF-8 bytes of characters in these major Unicode categories, such as 'LM'."""
+
+    def belong(points: np.ndarray) -> np.ndarray:
+        return np.array([unicodedata.category(chr(p))[0] in categories for p in points], bool)
+
+    inside, wide = belong(np.arange(256)).take(data), data >= 0x80
+    points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
+    distinct, which = np.unique(points, return_inverse=True)
+    inside[wide] = np.repeat(belong(distinct)[which], 2 + (points >= 0x800) + (points >= 0x10000))
+    return inside
+
+
 def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of marked bytes. No run crosses from one text into the next."""
     continues = np.zeros(len(inside) + 1, bool)
@@ -74,10 +88,10 @@ def word_lists(
     )
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_WHITESPACE) -> pa.LargeListArray:
-    """Each text's words: its longest runs of the bytes that ``word_bytes`` marks."""
+def split_words(texts: pa.Array) -> pa.LargeListArray:
+    """Each text's words between ASCII white space."""
     data, offsets = buffers(texts)
-    return word_lists(data, offsets, *runs(word_bytes.take(data), offsets))
+    return word_lists(data, offsets, *runs(NOT_WHITESPACE.take(data), offsets))
 
 
 def hash_words(words: pa.Array) -> np.ndarray:

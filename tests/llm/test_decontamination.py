@@ -1,7 +1,7 @@
 """The containment search against a comparison of every document with every item."""
 
 import random
-import re
+import unicodedata
 
 import pyarrow as pa
 import pytest
@@ -15,7 +15,8 @@ ITEMS = "item_id bigint, text string"
 
 
 def shingles(text):
-    words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").lower())
+    lowered = (text or "").lower()
+    words = "".join(c if unicodedata.category(c)[0] in "LMN" else " " for c in lowered).split()
     return {tuple(words[first : first + 5]) for first in range(max(len(words) - 4, bool(words)))}
 
 
@@ -41,6 +42,14 @@ def test_whole_partial_and_scattered_items_of_every_size_are_found(threshold):
     assert ContainmentIndex(pa.array(items), 5, threshold, 1e-6).search(pa.array(texts)) == expected
 
 
+def test_typesetting_does_not_hide_an_item():
+    item = "What's the name of the well-known café that stands by Kalomi's bridge?"
+    typeset = "“What’s the name of the well–known CAFÉ that stands by Kalomi’s bridge…”"
+    other = "What's the name of the well-known cafè that stands by Kalomi's bridge?"
+    index = ContainmentIndex(pa.array([item]), 5, 0.8, 1e-6)
+    assert index.search(pa.array([f"Quiz—{typeset}—go on", other])) == [[(0, 1.0)], []]
+
+
 @pytest.mark.parametrize("block_bytes", [2**20, 1500])
 def test_odd_rows_are_flagged_and_dropped(documents, table, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
