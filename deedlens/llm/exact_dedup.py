@@ -26,29 +26,45 @@ def duplicate_groups(docs: DataFrame, hash_bytes: int = 16) -> DataFrame:
     Exactly one row of each group is kept, even among repeated rows: the one with the smallest
     ``doc_id``, a null id only if there is no other. Null and empty texts form one group.
     """
-    rows = docs.select("doc_id", "text")
-
-    def hashed(df: DataFrame) -> DataFrame:
-        texts = df.withColumn("text", normalized())
-        digests = texts.withColumn("sha256", F.unhex(F.sha2("text", 256)))
-        return digests.withColumn("hash", F.substring("sha256", 1, hash_bytes))
-
-    index = stage(hashed(rows).drop("text"))
-    shared = stage(index.groupBy("hash").count().where("count > 1").select("hash"))
-    suspects = stage(lookup(index, shared, ["hash"], "left_semi").select("doc_id").distinct())
+    index, suspects = _index(docs, hash_bytes)
     alone = lookup(index, suspects, ["doc_id"], "left_anti").selectExpr(
         "doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "sha256"
     )
-    members = hashed(lookup(rows, suspects, ["doc_id"], "left_semi"))
-    numbered = stage(members.withColumn("row", F.monotonically_increasing_id()))
-    return alone.unionByName(_compare_bytes(numbered))
+    members = lookup(docs.select("doc_id", "text"), suspects, ["doc_id"], "left_semi")
+    return alone.union(_compare_bytes(members, hash_bytes).select(alone.columns))
+
+
+def drop_exact_duplicates(docs: DataFrame, hash_bytes: int = 16) -> DataFrame:
+    """The row that stays of each of the ``duplicate_groups``, with its columns unchanged.
+
+    Of rows that share both their group and its smallest id, any one stays.
+    """
+    _, suspects = _index(docs, hash_bytes)
+    rows = docs.select("doc_id", F.struct("*").alias("original"))
+    alone = lookup(rows, suspects, ["doc_id"], "left_anti").select("original.*")
+    members = lookup(rows, suspects, ["doc_id"], "left_semi").select("*", "original.text")
+    return alone.union(_compare_bytes(members, hash_bytes).where("kept").select("original.*"))
+
+
+def _hashed(rows: DataFrame, hash_bytes: int) -> DataFrame:
+    texts = rows.withColumn("text", normalized())
+    digests = texts.withColumn("sha256", F.unhex(F.sha2("text", 256)))
+    return digests.withColumn("hash", F.substring("sha256", 1, hash_bytes))
+
+
+def _index(docs: DataFrame, hash_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's id and hashes, and the ids of the rows that share their hash with another."""
+    index = stage(_hashed(docs.select("doc_id", "text"), hash_bytes).drop("text"))
+    shared = stage(index.groupBy("hash").count().where("count > 1").select("hash"))
+    return index, stage(lookup(index, shared, ["hash"], "left_semi").select("doc_id").distinct())
 
 
-def _compare_bytes(members: DataFrame) -> DataFrame:
+def _compare_bytes(rows: DataFrame, hash_bytes: int) -> DataFrame:
     """Split each hash group into its different texts, and give each member its own text's group.
 
     Copies are merged inside each task first, so a huge group sends one text per task.
     """
+    members = stage(_hashed(rows, hash_bytes).withColumn("row", F.monotonically_increasing_id()))
     variants = members.groupBy("hash", "text").agg(
         F.min(smallest_id_first("row")).alias("first"), F.count("*").alias("size")
     )
@@ -61,9 +77,5 @@ def _compare_bytes(members: DataFrame) -> DataFrame:
     own = F.expr("filter(found, v -> v.text IS NULL OR v.text = text)[0]")
     matched = lookup(members, groups, ["hash"], "inner").withColumn("own", own)
     return matched.selectExpr(
-        "doc_id",
-        "own.first.doc_id AS keep_id",
-        "own.size AS group_size",
-        "own.first.row = row AS kept",
-        "sha256",
+        "*", "own.first.doc_id AS keep_id", "own.size AS group_size", "own.first.row = row AS kept"
     )

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 
 from deedlens.llm import components, vantage
-from deedlens.llm.exact_dedup import duplicate_groups
+from deedlens.llm.exact_dedup import drop_exact_duplicates, duplicate_groups
 from deedlens.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from deedlens.operators import joins
 from tests.compare import assert_rows
@@ -42,6 +42,17 @@ def test_exact_groups_are_right_even_if_hashes_collide(
     assert_rows(duplicate_groups(documents(rows), hash_bytes), exact_groups(rows))
 
 
+@pytest.mark.parametrize("hash_bytes", [16, 0])
+def test_one_row_of_each_exact_group_stays_as_it_was(documents, hash_bytes):
+    docs = documents(odd_rows())
+    kept = drop_exact_duplicates(docs, hash_bytes)
+    assert kept.dtypes == docs.dtypes
+    rows = kept.collect()
+    assert set(rows) <= set(docs.collect())
+    firsts = [(n, n, 1, True, sha) for n, _, _, stays, sha in exact_groups(odd_rows()) if stays]
+    assert_rows(exact_groups(row[:2] for row in rows), firsts)
+
+
 def simhash(text):
     words = words_of(text)
     shingles = [words[first : first + 3] for first in range(max(len(words) - 2, bool(words)))]
@@ -126,6 +137,8 @@ def test_near_duplicates_equal_brute_force_and_one_of_each_stays(documents):
     assert_rows(found, {(*leader(value), "mine") for value in values})
 
 
-@pytest.mark.parametrize("operator", [duplicate_groups, drop_near_duplicates])
+@pytest.mark.parametrize(
+    "operator", [duplicate_groups, drop_exact_duplicates, drop_near_duplicates]
+)
 def test_an_empty_table_has_no_groups(documents, operator):
     assert operator(documents([])).collect() == []
