@@ -2,8 +2,8 @@
 
 A corpus has too many distinct words to broadcast, and its frequent words are too hot to join on. So
 the most used words, up to a measured size, are broadcast and added up where the text is read. Only
-the occurrences of the other words go through a join. None of those is hot, unless it was too long to
-broadcast; such words are looked up by digest instead. The sums are the same wherever the line falls.
+the occurrences of the other words go through a join. None of those is hot, unless it was too long
+to broadcast; such words are looked up by digest. The sums are the same wherever the line falls.
 """
 
 from collections.abc import Callable, Iterator

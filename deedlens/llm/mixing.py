@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from deedlens.functions.sql import derive, over, quote, summarize
 from deedlens.llm.columns import spare_name
 from deedlens.operators.joins import lookup
-from deedlens.operators.ordering import running_total
+from deedlens.operators.ordering import groups_fit_one_task, running_total
 from deedlens.scratch import materialize, stage
 
 # A leaf's order is cut into ranges of about this many documents, and only one range is sorted.
@@ -140,6 +140,7 @@ def _leaf_budgets(
         usable = usable.where(F.nanvl(F.lit(level.weight).cast("double"), F.lit(0.0)) > 0)
 
     names, budgets = [quote(level.name) for level in levels], None
+    crowded = not groups_fit_one_task(leaves, [])
     for depth, level in enumerate(levels):
         subtrees = usable.groupBy(*names[: depth + 1]).agg(F.sum(capacity).alias(capacity))
         nodes = subtrees.withColumn(weight, F.lit(level.weight).cast("double")).select(
@@ -152,47 +153,49 @@ def _leaf_budgets(
             nodes = lookup(nodes, budgets.toDF("parent", "shared"), ["parent"])
         else:
             nodes = nodes.withColumn("shared", F.lit(total).cast("bigint"))
-        budgets = materialize(_share_among_siblings(nodes))
+        budgets = materialize(_share_among_siblings(nodes, crowded))
     return budgets
 
 
-def _share_among_siblings(nodes: DataFrame) -> DataFrame:
+def _share_among_siblings(nodes: DataFrame, crowded: bool) -> DataFrame:
     """Water-filling: all siblings get the same amount per weight, but none more than it has.
 
     In order of capacity per weight, the nodes that run out come first. The others share what is
-    left, rounded down, and the odd tokens go to the largest remainders. Only sums and running
-    totals are used, so a node with millions of children never has them in one task.
+    left, rounded down, and the odd tokens go to the largest remainders.
     """
     ordered = derive(nodes, place="struct(capacity / weight, path)")
-    filled = running_total(ordered, ["parent"], "place", "capacity")
-    filled = filled.withColumnRenamed("weight_before", "used").drop("weight_total")
-    weighed = running_total(filled, ["parent"], "place", "weight")
-    later_weight = "greatest(weight_total - weight_before - weight, 0)"
-    needed = f"used + capacity + capacity / weight * {later_weight}"
-    marked = derive(weighed, exhausted=f"{needed} <= shared").select(*nodes.columns, "exhausted")
-    marked = materialize(marked)
-
-    left = summarize(
-        marked,
-        ["parent"],
-        rest="max(shared) - sum(IF(exhausted, capacity, 0))",
-        open_weight="sum(IF(exhausted, 0, weight))",
+    filled = _sibling_sums(ordered, crowded, used="capacity", claim="weight")
+    later_weight = "greatest(claim_total - claim_before - weight, 0)"
+    needed = f"used_before + capacity + capacity / weight * {later_weight}"
+    marked = derive(filled, exhausted=f"{needed} <= shared")
+    left = _sibling_sums(
+        marked, crowded, spent="IF(exhausted, capacity, 0)", open="IF(exhausted, 0, weight)"
     )
-    # Rounding keeps the order of summation from breaking a tie between remainders.
-    fair = "CAST(least(capacity, rest * (weight / open_weight)) AS DECIMAL(22, 3))"
-    shares = lookup(marked, materialize(left), ["parent"])
-    shares = derive(shares, share=f"IF(exhausted, capacity, {fair})").selectExpr(
-        "path",
-        "parent",
-        "shared",
-        "bigint(floor(share)) AS whole",
-        "bigint(share < capacity) AS room",
-        "struct(floor(share) - share, path) AS place",
-    )
-    shares = materialize(shares)
-    odd = materialize(summarize(shares, ["parent"], odd="max(shared) - sum(whole)"))
-    queued = lookup(running_total(shares, ["parent"], "place", "room"), odd, ["parent"])
-    return queued.selectExpr("path", "whole + IF(weight_before < odd, room, 0) AS budget")
+    # Three decimals keep the order of summation from breaking a tie between remainders.
+    fair = "least(capacity, (shared - spent_total) * try_divide(weight, open_total))"
+    shares = derive(left, share=f"IF(exhausted, capacity, CAST({fair} AS DECIMAL(22, 3)))")
+    queued = derive(shares, whole="bigint(floor(share))", place="struct(-(share % 1), path)")
+    counted = _sibling_sums(queued, crowded, whole="whole", room="bigint(share < capacity)")
+    gets_odd_token = "share < capacity AND room_before < shared - whole_total"
+    return counted.selectExpr("path", f"whole + bigint({gets_odd_token}) AS budget")
+
+
+def _sibling_sums(nodes: DataFrame, crowded: bool, **amounts: str) -> DataFrame:
+    """Sum each amount over the siblings with an earlier ``place`` (``_before``), and over all.
+
+    A ``crowded`` tree may have more siblings than one task should sort, so it is summed in ranges.
+    """
+    siblings, so_far = over(["parent"]), over(["parent"], "place", "ROWS UNBOUNDED PRECEDING")
+    for name, amount in amounts.items():
+        before, total = f"{name}_before", f"{name}_total"
+        nodes = derive(nodes, amount=amount)
+        if crowded:
+            nodes = running_total(nodes, ["parent"], "place", "amount")
+            nodes = nodes.withColumnsRenamed({"weight_before": before, "weight_total": total})
+        else:
+            sums = {before: f"sum(amount) {so_far} - amount", total: f"sum(amount) {siblings}"}
+            nodes = derive(nodes, **sums)
+    return nodes
 
 
 def _prefix_ends(sizes: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:

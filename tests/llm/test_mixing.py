@@ -66,8 +66,9 @@ def fair_shares(total, capacities, weights):
     return {name: int(share) + (name in lucky) for name, share in shares.items()}
 
 
-def test_more_siblings_than_one_task_takes_get_their_fair_shares(table, monkeypatch):
-    monkeypatch.setattr(ordering, "TASK_ROWS", 20)
+@pytest.mark.parametrize("task_rows", [20, 1000])
+def test_siblings_get_their_fair_shares_in_one_task_or_in_many(table, monkeypatch, task_rows):
+    monkeypatch.setattr(ordering, "TASK_ROWS", task_rows)
     rng = random.Random(3)
     sizes = {source: rng.choice([1, 5, 40, 300, 2000]) for source in range(400)}
     docs = table("doc_id bigint, source bigint, n bigint", [(s, s, n) for s, n in sizes.items()])
