@@ -41,27 +41,25 @@ def variance_between(df: DataFrame, keys: Sequence[str], factor: str, value: str
     )
 
 
-def pair_effects(df: DataFrame, features: Sequence[str], value: str) -> DataFrame:
+def pair_effects(
+    df: DataFrame, features: Sequence[str], value: str, bundles: Sequence[Sequence[str]] = ()
+) -> DataFrame:
     """For each pair of features, the share of variance between the groups of its value pairs.
 
-    ``adjusted_share`` discounts what that many groups would explain by chance.
+    ``adjusted_share`` discounts what that many groups would explain by chance. ``bundles`` names
+    sets of features that have few values between them. They save work and change no result.
     """
     rows = present(df, value)
     overall = summarize(rows, n="count(*)", **moments_of(quote(value))).first()
     pairs = list(combinations(features, 2))
     firsts, seconds = zip(*pairs)
-
-    def member(names: Sequence[str]) -> str:
-        return f"_values[{array(features.index(name) for name in names)}[slot]]"
-
-    repeated = on_all_cores(rows).selectExpr(
-        f"{array(f'double({quote(feature)})' for feature in features)} AS _values",
-        f"{quote(value)} - {double(overall.mean_y)} AS excess",
-    ).selectExpr("*", f"explode({array(range(len(pairs)))}) AS slot")
+    parts = [*bundles, *([name] for name in features if not any(name in b for b in bundles))]
+    groupings = [[*one, *other] for one, other in combinations(parts, 2)] or parts
+    excess = derive(on_all_cores(rows), _excess=f"{quote(value)} - {double(overall.mean_y)}")
     groups = summarize(
-        derive(repeated, a=member(firsts), b=member(seconds)),
+        _pair_cells(excess, pairs, groupings),
         ["slot", "a", "b"],
-        between="sum(excess) * sum(excess) / count(*)",
+        between="sum(excess) * sum(excess) / sum(n)",
     )
     shares = summarize(
         groups,
@@ -96,3 +94,32 @@ def band_means(df: DataFrame, features: Sequence[str], target: str, bands: int =
         mean="sum(total) / sum(weight)",
     )
     return curves.selectExpr(f"{slot_name(features)} AS feature", "* EXCEPT (slot)")
+
+
+def _pair_cells(
+    rows: DataFrame, pairs: Sequence[tuple[str, str]], groupings: Sequence[Sequence[str]]
+) -> DataFrame:
+    """Counts ``n`` and sums of ``_excess`` that roll up to each pair's values ``a`` and ``b``.
+
+    A row is repeated once per grouping. A pair is read from the first grouping with both features.
+    """
+    keys = [f"key{place}" for place in range(max(map(len, groupings)))]
+    features = list(dict.fromkeys(name for grouping in groupings for name in grouping))
+    repeated = rows.selectExpr(
+        "_excess", f"{array(f'double({quote(name)})' for name in features)} AS values"
+    ).selectExpr("*", f"explode({array(range(len(groupings)))}) AS grouping")
+
+    def key(place: int) -> str:
+        picks = (features.index(names[place]) if place < len(names) else -1 for names in groupings)
+        return f"get(values, {array(picks)}[grouping])"
+
+    keyed = derive(repeated, **{name: key(place) for place, name in enumerate(keys)})
+    cells = summarize(keyed, ["grouping", *keys], n="count(*)", excess="sum(_excess)")
+
+    served = [[] for _ in groupings]
+    for slot, pair in enumerate(pairs):
+        number = next(n for n, names in enumerate(groupings) if set(pair) <= set(names))
+        served[number].append(array([slot, *map(groupings[number].index, pair)]))
+    uses = array(array(own, "array<int>") for own in served)
+    used = derive(cells, values=array(keys), use=f"explode({uses}[grouping])")
+    return derive(used, slot="use[0]", a="values[use[1]]", b="values[use[2]]")

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedlens.functions import statistics
 from deedlens.functions.sql import array, derive, quote, summarize, text
 from deedlens.functions.statistics import sample_std_dev, sample_variance
+from deedlens.operators.joins import lookup
 from deedlens.operators.reshape import slot_name, stack_columns
 from deedlens.scratch import materialize
 
@@ -43,11 +45,34 @@ def group_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 def cube_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``group_stats`` for every subset of the keys.
 
-    ``left_out`` has a bit for each key outside the subset, the highest for the first key.
+    ``left_out`` has a bit for each key outside the subset, the highest for the first key. The rows
+    are reduced by all keys first, and only those cells are repeated for the subsets. Their spread
+    is measured from each subset's own mean, so no digits cancel.
     """
-    measures = [F.expr(f"{sql} AS {name}") for name, sql in _stats(quote(value)).items()]
-    left_out = F.grouping_id().cast("int").alias("left_out")
-    return df.cube(*map(quote, keys)).agg(left_out, *measures)
+    own = quote(value)
+    cells = summarize(
+        df,
+        keys,
+        _n=f"count({own})",
+        _mean=statistics.mean(own),
+        _ss=f"nvl({sample_variance(own)}, 0) * (count({own}) - 1)",
+    )
+    repeated = derive(materialize(cells), left_out=f"explode({array(range(2 ** len(keys)))})")
+    masked = {
+        key: f"IF(bit_get(left_out, {bit}) = 0, {quote(key)}, NULL)"
+        for bit, key in enumerate(reversed(keys))
+    }
+    parts, groups = derive(repeated, **masked), [*keys, "left_out"]
+    pooled = "IF(min(_mean) = max(_mean), min(_mean), try_divide(sum(_n * _mean), sum(_n)))"
+    means = materialize(summarize(parts, groups, _pooled=pooled))
+    squares = "sum(_ss + _n * (_mean - _pooled) * (_mean - _pooled))"
+    return summarize(
+        lookup(parts, means, groups),
+        groups,
+        value_count="sum(_n)",
+        mean="max(_pooled)",
+        std_dev=f"sqrt(try_divide({squares}, sum(_n) - 1))",
+    )
 
 
 def contrast(df: DataFrame, flag: str, value: str, keys: Sequence[str] = ()) -> DataFrame:

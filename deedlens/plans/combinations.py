@@ -28,6 +28,7 @@ PAIRED_FEATURES = (
     "zipcode",
 )
 ROOMS = ("bedrooms", "bathrooms")
+FEW_VALUED = (ROOMS, ("floors", "waterfront", "view"), ("condition", "grade"))
 GRID_SQFT = 500
 
 # A combination is common if it accounts for at least one sale in this many.
@@ -131,7 +132,7 @@ def combination_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_pair_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of price variance that each pair of features explains."""
-    return pair_effects(read_sales(spark, data_dir), PAIRED_FEATURES, "price")
+    return pair_effects(read_sales(spark, data_dir), PAIRED_FEATURES, "price", FEW_VALUED)
 
 
 def room_marginal_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from deedlens.operators import cleaning, correlation, moments, summaries
+from deedlens.operators import cleaning, correlation, effects, moments, summaries
 from deedlens.operators.scatter import scatter, scatter_by
 from deedlens.plans.preparation import with_renovation_flag
 from tests.compare import assert_rows
@@ -114,3 +114,20 @@ def test_scatters_agree_whether_split_weighted_or_merged(table, settings):
         assert (found.count, found.mean) == (60, pytest.approx(values.mean(axis=0)))
     weighted = np.cov(values.T, fweights=weights) * (weights.sum() - 1)
     assert scatter(df, columns, "w").products == pytest.approx(weighted)
+
+
+def test_rolled_up_subsets_keep_their_digits_and_their_null_groups(table):
+    rows = [(1, 1, 1e12), (1, 2, 1e12 + 2), (1, 2, 1e12 + 4), (None, 3, None)]
+    rows += [(2, part, 0.1) for part in (4, 4, 4, 5)]
+    cube = summaries.cube_stats(table("a int, b int, v double", rows), ["a", "b"], "v")
+    by_a = cube.where("left_out = 1").drop("b", "left_out")
+    assert_rows(by_a, [(1, 3, 1e12 + 2, 2.0), (2, 4, 0.1, 0.0), (None, 0, None, None)], 0)
+    assert dict(cube.groupBy("left_out").count().collect()) == {0: 5, 1: 3, 2: 5, 3: 1}
+
+
+@pytest.mark.parametrize("bundles", [[], [["c", "a"]], [["a", "b", "c"]]])
+def test_bundling_features_changes_no_pair_effect(table, bundles):
+    rows = [(a, b, c, 10.0 * (a != b)) for a in (0, 1) for b in (0, 1) for c in (None, 7)]
+    df = table("a int, b int, c int, v double", rows)
+    expected = [("a", "b", 4, 1.0, 1.0), ("a", "c", 4, 0.0, -0.75), ("b", "c", 4, 0.0, -0.75)]
+    assert_rows(effects.pair_effects(df, ["a", "b", "c"], "v", bundles), expected)
