@@ -35,8 +35,9 @@ def nearest_points(
 
     Both tables have bigint columns ``y`` and ``x``. Equal distances go to the lower payload.
     """
-    leaves = _leaves(queries, points, query_id, keys, payload)
-    top, *lower = _levels(leaves, keys, k)
+    contenders = _first_on_each_spot(points, keys, payload, k)
+    leaves = _leaves(queries, contenders, query_id, keys, payload)
+    top, *lower = _levels(leaves, keys)
 
     # The points beside a query on the curve give it a first reach, which is usually close to final.
     beside = f"sort_array(transform(_contents, p -> {_squared('p.y - _y', 'p.x - _x')}))"
@@ -54,6 +55,17 @@ def nearest_points(
     return ranked.selectExpr(f"_query AS {quote(query_id)}", *map(quote, payload), "rank")
 
 
+def _first_on_each_spot(
+    points: DataFrame, keys: Sequence[str], payload: Sequence[str], k: int
+) -> DataFrame:
+    """Of the points that share a position, only the ``k`` with the lowest payload can be nearest.
+
+    Spark applies the limit in each task before the shuffle, so a crowded spot is no hot key.
+    """
+    place = f"row_number() {over([*keys, 'y', 'x'], ', '.join(map(quote, payload)))}"
+    return derive(points, _place=place).where(f"_place <= {k}").drop("_place")
+
+
 def _leaves(
     queries: DataFrame,
     points: DataFrame,
@@ -84,16 +96,10 @@ def _leaves(
     return materialize(leaves)
 
 
-def _levels(leaves: DataFrame, keys: Sequence[str], k: int) -> list[DataFrame]:
+def _levels(leaves: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
     """The ``_contents`` of each group, then those of each box by ``_id``, down to the points."""
     widest = summarize(summarize(leaves, keys, boxes="count(*)"), most="max(boxes)").first().most
-
-    # Of the leaves filled by one crowded spot, only the first few can hold a nearest point.
-    one_spot = "(_top = _bottom AND _left = _right)"
-    place = f"row_number() {over([*keys, '_top', '_left'], '_id')}"
-    crowded = derive(leaves.where(one_spot), _place=place).where(f"_place <= {k}").drop("_place")
-    boxes = leaves.where(f"NOT {one_spot}").unionByName(crowded)
-
+    boxes = leaves.where("_size > 0")
     levels = [leaves.select("_id", "_contents")]
     while (widest or 0) > 2 ** (FANOUT_BITS * len(levels)):
         boxes = summarize(
