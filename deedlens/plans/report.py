@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedlens.concurrency import in_parallel
 from deedlens.operators.cleaning import fill_constant
-from deedlens.operators.quantiles import RANK_ERROR
 from deedlens.operators.reshape import stack_columns
 from deedlens.operators.tails import HIGH_TAIL, LOW_TAIL
 from deedlens.plans import ingest
@@ -41,7 +40,7 @@ class ReportOptions:
 
     low_tail: float = LOW_TAIL
     high_tail: float = HIGH_TAIL
-    rank_error: float = RANK_ERROR
+    rank_error: float = 0.0
     top_features: int = TOP_FEATURES
 
     @property
