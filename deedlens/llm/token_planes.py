@@ -60,7 +60,7 @@ def write_token_planes(
     shards_uri, find_encoder = _shards_uri(spark, folder), worker_encoder(vocabulary)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is None:
+        if (batch := next(batches, None)) is None:
             return
         encoder, shard = find_encoder(), TaskContext.get().partitionId()
         name = f"{shard:07}-{uuid.uuid4().hex}.planes"
@@ -69,7 +69,7 @@ def write_token_planes(
         with system.open_output_stream(f"{path}/{name}") as stream:
             id_bits = max(encoder.tokenizer.size - 1, end_id).bit_length()
             writer = PlaneWriter(stream, id_bits, block_ids, plane_bits)
-            for batch in chain([first], batches):
+            while batch is not None:
                 position, parts = writer.size, []
                 for texts in by_bytes(batch["text"], 2 * vocabulary.batch_bytes):
                     ids, lengths = encoder.ids(texts)
@@ -80,6 +80,7 @@ def write_token_planes(
                 placed = {"position": position + bounds_of(sizes)[:-1], "n_tokens": sizes}
                 origin = {"shard": [shard] * len(batch), "file": [name] * len(batch)}
                 yield pa.record_batch({"doc_id": batch["doc_id"], **placed, **origin})
+                batch = next(batches, None)
             writer.finish()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()

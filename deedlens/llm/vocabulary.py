@@ -23,13 +23,13 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from deedlens.llm.strings import WHITESPACE, buffers, byte_set, slices
+from deedlens.llm.segment_memo import ID_LISTS, SegmentMemo
+from deedlens.llm.strings import WHITESPACE, buffers, byte_set, release_memory, slices
 
 # An encoder forgets the segments it has encoded once they take this much memory.
 MEMO_BYTES = 32 * 2**20
 
 _SEGMENTS_PER_CALL = 2048
-_ID_LISTS = pa.list_(pa.uint32())
 
 # The split pattern of word-end BPE vocabularies: letter runs, single digits and symbol runs.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -60,7 +60,7 @@ class Vocabulary:
     nothing is truncated; special strings inside a text get the library's default treatment.
     """
 
-    def __init__(self, file: str, batch_bytes: int = 4 * 2**20):
+    def __init__(self, file: str, batch_bytes: int = 2**20):
         path = Path(file) if os.path.dirname(file) else Path(os.environ["TOKENIZER_DIR"], file)
         loaders = {".json": _load_json, ".model": _load_sentencepiece}
         if path.suffix not in loaders:
@@ -78,7 +78,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._forget()
+        self._memo = SegmentMemo()
 
     @cached_property
     def tokenizer(self) -> _Tokenizer:
@@ -88,15 +88,15 @@ class Encoder:
         """The number of ids of each text. The ids of whole texts are never put together."""
         totals = np.zeros(len(texts), np.int64)
         for rows, known in self._encoded_batches(texts):
-            np.add.at(totals, rows, self._sizes(known))
+            np.add.at(totals, rows, self._memo.sizes(known))
         return pa.array(totals)
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many belong to each text."""
         parts, totals = [np.zeros(0, np.uint32)], np.zeros(len(texts), np.int64)
         for rows, known in self._encoded_batches(texts):
-            np.add.at(totals, rows, self._sizes(known))
-            parts.append(self._ids.take(known).flatten().to_numpy())
+            np.add.at(totals, rows, self._memo.sizes(known))
+            parts.append(self._memo.ids.take(known).flatten().to_numpy())
         return np.concatenate(parts), totals
 
     def segment_batches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
@@ -126,26 +126,16 @@ class Encoder:
     def _encoded_batches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each batch, the row of every segment and its place among the remembered ones."""
         for rows, segments in self.segment_batches(texts):
-            if self._segments.nbytes + self._ids.nbytes > MEMO_BYTES:
-                self._forget()
-            remembered = len(self._segments)
-            coded = pc.dictionary_encode(pa.concat_arrays([self._segments, segments]))
-            self._segments = coded.dictionary
-            self._ids = pa.concat_arrays([self._ids, *self._encode(coded.dictionary[remembered:])])
-            yield rows, coded.indices[remembered:].to_numpy()
+            if self._memo.nbytes > MEMO_BYTES:
+                self._memo = SegmentMemo()
+            yield rows, self._memo.find(segments, self._encode)
+            release_memory()
 
     def _encode(self, segments: pa.Array) -> Iterator[pa.Array]:
         for first in range(0, len(segments), _SEGMENTS_PER_CALL):
             part = segments.slice(first, _SEGMENTS_PER_CALL).to_numpy(zero_copy_only=False)
             yield self.tokenizer.encode(part.tolist())
 
-    def _sizes(self, known: np.ndarray) -> np.ndarray:
-        return np.diff(self._ids.offsets.to_numpy()).take(known).astype(np.int64)
-
-    def _forget(self) -> None:
-        self._segments = pa.array([], pa.large_string())
-        self._ids = pa.array([], _ID_LISTS)
-
 
 def worker_encoder(vocabulary: Vocabulary) -> Callable[[], Encoder]:
     """A function that gives a task the encoder of its Python worker.
@@ -172,7 +162,7 @@ def _load_sentencepiece(content: bytes) -> _Tokenizer:
         safe = _between(bytes(set(range(256)) - {ord(" "), "▁".encode()[-1]}), b" ")
 
     def encode(texts: list[str]) -> pa.ListArray:
-        return pa.array(model.encode(texts, num_threads=1), _ID_LISTS)
+        return pa.array(model.encode(texts, num_threads=1), ID_LISTS)
 
     return _Tokenizer(encode, len(pieces), safe, adds_space=True)
 
@@ -203,7 +193,7 @@ def _load_json(content: bytes) -> _Tokenizer:
 
 def _encode_each(model: tokenizers.Tokenizer, texts: list[str]) -> pa.ListArray:
     encoded = model.encode_batch_fast(texts, add_special_tokens=False)
-    return pa.array([found.ids for found in encoded], _ID_LISTS)
+    return pa.array([found.ids for found in encoded], ID_LISTS)
 
 
 def _encode_joined(
