@@ -31,7 +31,7 @@ def lookup(
     read three times: its keys alone, then the hot and the other rows. Set ``costly_rows`` to have
     it materialized in that case.
     """
-    size = summarize(table, bytes=f"sum({_row_bytes(table.schema)})").first().bytes
+    size = summarize(table, bytes=f"sum({row_bytes(table.schema)})").first().bytes
     if (size or 0) <= BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(table), keys, how)
 
@@ -54,7 +54,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
-def _row_bytes(schema: StructType, prefix: str = "") -> str:
+def row_bytes(schema: StructType, prefix: str = "") -> str:
+    """The SQL for about how much memory a row takes in a join or a sort."""
     sizes = [_value_bytes(prefix + quote(field.name), field.dataType) for field in schema]
     return " + ".join(["16L", *sizes])
 
@@ -63,7 +64,7 @@ def _value_bytes(value: str, data_type: DataType) -> str:
     if isinstance(data_type, (StringType, BinaryType)):
         return f"16 + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, StructType):
-        return _row_bytes(data_type, f"{value}.")
+        return row_bytes(data_type, f"{value}.")
     if isinstance(data_type, ArrayType):
         item = _value_bytes("item", data_type.elementType)
         return f"coalesce(aggregate({value}, 24L, (bytes, item) -> bytes + {item}), 8)"

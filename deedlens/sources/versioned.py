@@ -1,6 +1,7 @@
 """A Parquet table that changes all at once or not at all, on plain files or an object store."""
 
 import json
+import math
 import re
 import uuid
 from bisect import bisect_left
@@ -14,13 +15,16 @@ from pyspark.sql.types import StructType
 
 from deedlens.functions.sql import derive, quote, summarize
 from deedlens.operators.changes import apply_changes
-from deedlens.operators.joins import lookup
+from deedlens.operators.joins import lookup, row_bytes
 from deedlens.scratch import materialize
 from deedlens.sources import files
 
 # Rewritten rows go into files of up to about this many.
 FILE_ROWS = 16_000_000
 
+# One task sorts each file of a table with keys, so its rows take up to about this much memory.
+SORT_BYTES = 128 * 2**20
+
 # Once more than this many files are under a quarter full, the next write joins them.
 MAX_SMALL_FILES = 16
 
@@ -38,6 +42,7 @@ class _File(NamedTuple):
     rows: int
     low: int
     high: int
+    sort_bytes: int
 
 
 class VersionedTable:
@@ -60,6 +65,7 @@ class VersionedTable:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.schema = declared.toNullable()
         self._position = f"nvl(bigint({quote(keys[0])}), 0)" if keys else "0L"
+        self._sort_bytes = row_bytes(self.schema) if keys else "0L"
         self._written: list[tuple[str, set[str]]] = []
         self._own_files: set[str] = set()
 
@@ -95,7 +101,7 @@ class VersionedTable:
         """Make ``rows`` the whole table."""
         if (version := self._claim(version)) is not None:
             rows = rows.select(*self.schema.names)
-            self._commit(self._in_files(rows, rows.count()) if self.keys else rows, [], version)
+            self._commit(self._in_files(rows, [], rows) if self.keys else rows, [], version)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows to a table without keys."""
@@ -105,8 +111,7 @@ class VersionedTable:
             return
         listed, rows = self._files(), rows.select(*self.schema.names)
         if small := self._to_join(listed):
-            joined = self._in_files(self._scan(small), sum(file.rows for file in small))
-            rows = joined.unionByName(rows)
+            rows = self._in_files(self._scan(small), small).unionByName(rows)
         self._commit(rows, sorted({*listed} - {*small}), version)
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
@@ -121,8 +126,8 @@ class VersionedTable:
             rows = apply_changes(self._scan(rewritten), changes, self.keys)
         else:
             rows = changes.where("NOT deleted").select(*self.schema.names)
-        size = changes.count() + sum(file.rows for file in rewritten)
-        self._commit(self._in_files(rows, size), sorted({*listed} - {*rewritten}), version)
+        kept = sorted({*listed} - {*rewritten})
+        self._commit(self._in_files(rows, rewritten, changes), kept, version)
 
     def _scan(self, listed: Sequence[_File]) -> DataFrame:
         if not listed:
@@ -148,11 +153,18 @@ class VersionedTable:
         return list(filter(is_touched, listed))
 
     def _to_join(self, listed: list[_File]) -> list[_File]:
-        small = [file for file in listed if 4 * file.rows < FILE_ROWS]
+        small = [file for file in listed if 4 * _files_filled(file.rows, file.sort_bytes) < 1]
         return small if len(small) > MAX_SMALL_FILES else []
 
-    def _in_files(self, rows: DataFrame, size: int) -> DataFrame:
-        parts = max(1, -(-size // FILE_ROWS))
+    def _in_files(
+        self, rows: DataFrame, old: Sequence[_File], new: DataFrame | None = None
+    ) -> DataFrame:
+        """``rows``, which come from ``old`` files and ``new`` rows, in one partition per file."""
+        size, sort_bytes = sum(file.rows for file in old), sum(file.sort_bytes for file in old)
+        if new is not None:
+            added, added_bytes = new.selectExpr("count(*)", f"sum({self._sort_bytes})").first()
+            size, sort_bytes = size + added, sort_bytes + (added_bytes or 0)
+        parts = max(1, math.ceil(_files_filled(size, sort_bytes)))
         if not self.keys:
             return rows.repartition(parts)
         # The source partition breaks ties, so that a hot key spreads over several files.
@@ -174,10 +186,13 @@ class VersionedTable:
         rows.write.parquet(folder)
         written = self.spark.read.schema(self.schema).parquet(folder)
         located = written.selectExpr(
-            f"concat('{name}/', _metadata.file_name) AS path", f"{self._position} AS position"
+            f"concat('{name}/', _metadata.file_name) AS path",
+            f"{self._position} AS position",
+            f"{self._sort_bytes} AS sort_bytes",
         )
         facts = {"rows": "count(*)", "low": "min(position)", "high": "max(position)"}
-        added = [_File(*row) for row in summarize(located, ["path"], **facts).collect()]
+        per_file = summarize(located, ["path"], **facts, sort_bytes="sum(sort_bytes)")
+        added = [_File(*row) for row in per_file.collect()]
         listing = {"previous": self.version, "schema": self.schema.toDDL(), "files": kept + added}
         files.write_text(self.spark, self._listing(name), json.dumps(listing))
         files.touch(self.spark, self._marker(name))
@@ -209,7 +224,15 @@ class VersionedTable:
         if later and self._read_listing(commits[min(later)])["previous"] != wanted:
             raise LookupError(f"{self.root} no longer has its rows from before version {before}")
         listed = self._read_listing(commits[wanted])["files"] if wanted >= 0 else []
-        return [_File(*file) for file in listed]
+        return [self._file(*entry) for entry in listed]
+
+    def _file(
+        self, path: str, rows: int, low: int, high: int, sort_bytes: int | None = None
+    ) -> _File:
+        """A listing's entry. If it has no size, its columns count as being of fixed width."""
+        if sort_bytes is None:
+            sort_bytes = rows * (16 + 8 * len(self.schema)) if self.keys else 0
+        return _File(path, rows, low, high, sort_bytes)
 
     def _read_listing(self, name: str) -> dict:
         return json.loads(files.read_text(self.spark, self._listing(name)))
@@ -219,3 +242,7 @@ class VersionedTable:
 
     def _marker(self, name: str) -> str:
         return files.join(self.root, "commits", name)
+
+
+def _files_filled(rows: int, sort_bytes: int) -> float:
+    return max(rows / FILE_ROWS, sort_bytes / SORT_BYTES)

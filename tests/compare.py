@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pandas as pd
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
@@ -75,3 +76,12 @@ def _same(found: object, wanted: object, tolerance: float) -> bool:
         both_nan = math.isnan(found) and math.isnan(wanted)
         return both_nan or math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return found == wanted
+
+
+def assert_sorted_in_parts(root: Path, sort_bytes: int) -> None:
+    """Each file of each version of a sale table is in order, and about fits the memory given."""
+    parts = [pq.read_table(path) for path in root.glob("v*/*.parquet")]
+    assert max(8 * part.num_columns * part.num_rows for part in parts) <= 1.5 * sort_bytes
+    for part in parts:
+        ids = part["sale_id"].to_pylist()
+        assert ids == sorted(ids)

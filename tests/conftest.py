@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from deedlens.operators import joins, nearest, ordering, regions, resampling
-from deedlens.sources import deliveries
+from deedlens.sources import deliveries, versioned
 from deedlens.sources.tables import from_rows
 from tests import datasets
 
@@ -125,6 +125,13 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(deliveries, "PART_LINES", 40)
 
 
+@pytest.fixture
+def sort_bytes(monkeypatch):
+    """Lower the memory for sorting a stored file, so that small tables need several files."""
+    monkeypatch.setattr(versioned, "SORT_BYTES", 8_000)
+    return versioned.SORT_BYTES
+
+
 @pytest.fixture(params=["usual limits", "tiny limits"])
 def any_limits(request):
     """Run a test once as it is and once with ``tiny_limits``."""

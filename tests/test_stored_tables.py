@@ -1,5 +1,6 @@
 """Tables that are kept between runs: atomic commits, reruns and incremental loads."""
 
+import json
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,7 +14,7 @@ from deedlens.sources import versioned
 from deedlens.sources.tables import read_sales
 from deedlens.sources.versioned import VersionedTable
 from tests import datasets
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, assert_sorted_in_parts
 
 ROWS = "k int, v string"
 CHANGES = "k int, v string, deleted boolean"
@@ -79,6 +80,43 @@ def test_a_change_touches_only_the_files_of_its_keys(spark, table, tmp_path, mon
     assert_rows(keyed.read().groupBy("v").count(), [("old", 1498), ("new", 1)])
 
 
+def test_wide_rows_are_sorted_by_several_tasks(spark, table, tmp_path):
+    keyed = VersionedTable(spark, str(tmp_path), ROWS, ["k"])
+    keyed.replace(spark.range(30_000).selectExpr("int(id) AS k", "repeat('x', 10000) AS v"))
+    assert len(keyed.read().inputFiles()) == 3
+    keyed.merge(table(CHANGES, [(k, "new", False) for k in (0, 15_000, 29_999)]))
+    assert len(keyed.read().inputFiles()) == 3
+    assert_rows(keyed.read().selectExpr("count(*)", "count_if(v = 'new')"), [(30_000, 3)])
+
+
+def test_files_full_of_wide_rows_are_not_joined(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "SORT_BYTES", 100_000)
+    monkeypatch.setattr(versioned, "MAX_SMALL_FILES", 0)
+    keyed = VersionedTable(spark, str(tmp_path), ROWS, ["k"])
+    keyed.replace(spark.range(400).selectExpr("int(id) AS k", "repeat('x', 1000) AS v"))
+    before = set(keyed.read().inputFiles())
+    keyed.merge(table(CHANGES, [(7, "new", False)]))
+    assert len(before) == 5 and len(before - set(keyed.read().inputFiles())) == 1
+
+
+def test_a_large_file_listed_without_its_size_is_split_by_a_merge(stored, table, monkeypatch):
+    (path,) = Path(stored.root).glob("listings/*.json")
+    listing = json.loads(path.read_text())
+    listing["files"] = [entry[:4] for entry in listing["files"]]
+    with monkeypatch.context() as patch:
+        patch.setattr(versioned, "SORT_BYTES", 100)
+        patch.setattr(versioned.files, "read_text", lambda spark, uri: json.dumps(listing))
+        stored.merge(table(CHANGES, [(2, "new", False)]))
+    assert len(stored.read().inputFiles()) > 1
+    assert_rows(stored.read(), [(1, "a"), (1, "a"), (2, "new"), (3, "d"), (None, "e")])
+
+
+def test_merged_sales_are_sorted_in_parts(spark, awkward_dir, tmp_path, sort_bytes):
+    found = feed.merge_feed(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(found, feed_sql.MERGE_FEED, awkward_dir)
+    assert_sorted_in_parts(tmp_path / "merged_sales", sort_bytes)
+
+
 def test_appended_files_are_joined_and_the_old_ones_retired(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_SMALL_FILES", 2)
     monkeypatch.setattr(versioned, "KEPT_VERSIONS", 2)
