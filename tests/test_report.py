@@ -12,6 +12,7 @@ from deedlens.plans import (
     price_drivers_sql,
     price_matrix_sql,
     refresh,
+    refresh_sql,
     renovation_sql,
     report,
 )
@@ -19,7 +20,7 @@ from deedlens.schema import SALE_COLUMNS
 from deedlens.sources.csv import read_csv, write_csv
 from deedlens.sources.tables import read_sales, read_table
 from tests import datasets
-from tests.compare import assert_matches_sql, assert_rows, connect
+from tests.compare import assert_matches_sql, assert_rows, assert_sorted_in_parts, connect
 
 
 def assert_report(spark, root, data_dir, folders):
@@ -120,6 +121,12 @@ def test_load_merge_and_report_run_in_turn_and_again(spark, tmp_path):
     assert_rows(ingest.LoadTables.under(spark, root).quarantine.read(), [("new.csv", 4, "oops")])
 
 
+def test_loaded_and_merged_sales_are_sorted_in_parts(spark, awkward_dir, tmp_path, sort_bytes):
+    summary = refresh.broad_report(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(summary, refresh_sql.BROAD_REPORT, awkward_dir)
+    assert_sorted_in_parts(tmp_path / "broad_report" / "stored_sales", sort_bytes)
+
+
 def test_a_job_can_be_listed_and_run_by_name(spark, small_dir, tmp_path, capsys):
     cli.main(["jobs"])
     assert "renovation.renovation_stats" in capsys.readouterr().out
