@@ -117,6 +117,12 @@ def test_merged_sales_are_sorted_in_parts(spark, awkward_dir, tmp_path, sort_byt
     assert_sorted_in_parts(tmp_path / "merged_sales", sort_bytes)
 
 
+def test_counted_sales_are_sorted_in_parts(spark, awkward_dir, tmp_path, sort_bytes):
+    found = feed.refresh_price_matrix(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(found, feed_sql.REFRESH_PRICE_MATRIX, awkward_dir)
+    assert_sorted_in_parts(tmp_path / "refreshed_matrix" / "counted", sort_bytes)
+
+
 def test_appended_files_are_joined_and_the_old_ones_retired(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_SMALL_FILES", 2)
     monkeypatch.setattr(versioned, "KEPT_VERSIONS", 2)
