@@ -12,7 +12,7 @@ from deedlens.sources.versioned import VersionedTable
 from deedlens.streaming import analyses, analyses_sql, live_feed, live_feed_sql
 from deedlens.streaming.landing import load_landed_files
 from tests import datasets
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, assert_sorted_in_parts
 from tests.datasets import FEED_START, GOOD_LINE, HEADER
 
 STREAMS = [
@@ -62,6 +62,12 @@ def test_a_resumed_stream_counts_every_row_once(spark, tmp_path, monkeypatch, jo
     assert_matches_sql(run(), sql, data_dir)
 
 
+def test_a_large_micro_batch_is_sorted_in_parts(spark, awkward_dir, tmp_path, sort_bytes):
+    found = live_feed.current_sales(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(found, live_feed_sql.CURRENT_SALES, awkward_dir)
+    assert_sorted_in_parts(tmp_path / "current_sales" / "sales", sort_bytes)
+
+
 def test_a_stream_with_an_interval_keeps_picking_up_files(spark, tmp_path):
     first, second = (datasets.delivery(n, {"sale_id": n}) for n in (1, 2))
     data_dir = datasets.write_tables(tmp_path / "data", sale_feed=[first])
