@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from deedlens.functions.sql import derive, quote, summarize
-from deedlens.operators.joins import join_null_safe, lookup
+from deedlens.operators.joins import Layout, join_null_safe, lookup
 from deedlens.scratch import materialize
 
 
@@ -44,9 +44,11 @@ def superseding(
     return materialize(rivals.where(wins).drop("_stored"))
 
 
-def apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def apply_changes(
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str], layout: Layout | None = None
+) -> DataFrame:
     """The rows after a change set. Rows of other keys stay, repeats included."""
-    unchanged = lookup(rows, changes.select(*map(quote, keys)), keys, "left_anti")
+    unchanged = lookup(rows, changes.select(*map(quote, keys)), keys, "left_anti", layout=layout)
     return unchanged.unionByName(changes.where("NOT deleted").select(*map(quote, rows.columns)))
 
 

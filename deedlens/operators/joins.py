@@ -1,12 +1,15 @@
 """Joins of many rows to a keyed table that stay balanced when one key holds most of the rows."""
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from deedlens.functions.sql import quote, summarize
+from deedlens.concurrency import shuffle_partitions
+from deedlens.functions.sql import derive, quote, summarize
 from deedlens.scratch import materialize
 
 # A table is broadcast only if its measured size is below this.
@@ -16,6 +19,20 @@ BROADCAST_BYTES = 64 * 2**20
 # then holds less than 1 / HOT_KEYS of the rows and can safely go through a shuffle.
 HOT_KEYS = 10_000
 
+# A table that is dealt out in parts gives each task about this much of its measured size.
+PART_BYTES = 64 * 2**20
+
+
+class Layout(NamedTuple):
+    """What is known of some rows without reading them.
+
+    ``parts`` is the number of tasks that they need. ``hot`` is an SQL condition on their keys,
+    never null, that holds for any key with too many rows for one task; None if no key has.
+    """
+
+    parts: int
+    hot: str | None
+
 
 def lookup(
     rows: DataFrame,
@@ -23,19 +40,29 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     costly_rows: bool = False,
+    layout: Layout | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table that has at most one row per key. Null keys match each other.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. The table is measured before it is
     joined, so it should be stored or materialized. If it is too large to broadcast, ``rows`` is
     read three times: its keys alone, then the hot and the other rows. Set ``costly_rows`` to have
-    it materialized in that case.
+    it materialized in that case. Given the ``layout`` of the rows, their keys aren't counted, and
+    more rows make more tasks instead of larger ones.
     """
-    size = summarize(table, bytes=f"sum({row_bytes(table.schema)})").first().bytes
-    if (size or 0) <= BROADCAST_BYTES:
+    size = measured_bytes(table)
+    if size <= BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(table), keys, how)
 
     rows = materialize(rows) if costly_rows else rows
+    if layout:
+        others = rows.where(f"NOT ({layout.hot})") if layout.hot else rows
+        joined = join_in_parts(others, table, keys, how, max(layout.parts, parts_for(size)))
+        if not layout.hot:
+            return joined
+        hot = lookup(rows.where(layout.hot), table.where(layout.hot), keys, how)
+        return hot.unionByName(joined)
+
     frequencies = summarize(rows, keys, _rows="count(*)")
     hot_keys = materialize(frequencies.orderBy(F.desc("_rows")).limit(HOT_KEYS).drop("_rows"))
 
@@ -54,6 +81,33 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
+def join_in_parts(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, parts: int
+) -> DataFrame:
+    """Like ``join_null_safe``, but in at least ``parts`` tasks, whatever the session's settings.
+
+    Each holds its part of ``table``, which has at most one row per key. The rows only pass through.
+    """
+    if parts <= 1:
+        return join_null_safe(rows, table, keys, how)
+    # Nulls inside structs are equal too. A join by <=> would shuffle the parts all over again.
+    key = f"struct({', '.join(map(quote, keys))})"
+    entries = derive(table, _right_key=key).drop(*keys)
+    dealt = entries.repartition(max(parts, shuffle_partitions(rows.sparkSession)), "_right_key")
+    joined = rows.join(dealt.hint("shuffle_hash"), F.expr(f"{key} = _right_key"), how)
+    return joined.drop("_right_key")
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """About how much memory all rows take in a join or a sort. This reads them."""
+    return summarize(df, bytes=f"sum({row_bytes(df.schema)})").first().bytes or 0
+
+
+def parts_for(size: int) -> int:
+    """The number of tasks among which to deal out rows of that measured size."""
+    return math.ceil(size / PART_BYTES)
+
+
 def row_bytes(schema: StructType, prefix: str = "") -> str:
     """The SQL for about how much memory a row takes in a join or a sort."""
     sizes = [_value_bytes(prefix + quote(field.name), field.dataType) for field in schema]

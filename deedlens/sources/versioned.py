@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from deedlens.functions.sql import derive, quote, summarize
 from deedlens.operators.changes import apply_changes
-from deedlens.operators.joins import lookup, row_bytes
+from deedlens.operators.joins import Layout, lookup, row_bytes
 from deedlens.scratch import materialize
 from deedlens.sources import files
 
@@ -95,7 +95,8 @@ class VersionedTable:
         listed = self._files(before)
         if matching is None or not (listed := self._touched(listed, matching)):
             return self._scan(listed)
-        return lookup(self._scan(listed), matching.select(*self.keys), self.keys, "left_semi")
+        wanted, layout = matching.select(*self.keys), self._layout(listed)
+        return lookup(self._scan(listed), wanted, self.keys, "left_semi", layout=layout)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -123,7 +124,7 @@ class VersionedTable:
         listed, changes = self._files(), materialize(changes)
         rewritten = sorted({*self._touched(listed, changes), *self._to_join(listed)})
         if rewritten:
-            rows = apply_changes(self._scan(rewritten), changes, self.keys)
+            rows = apply_changes(self._scan(rewritten), changes, self.keys, self._layout(rewritten))
         else:
             rows = changes.where("NOT deleted").select(*self.schema.names)
         kept = sorted({*listed} - {*rewritten})
@@ -135,6 +136,12 @@ class VersionedTable:
         paths = [files.join(self.root, file.path) for file in listed]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def _layout(self, listed: Sequence[_File]) -> Layout:
+        """Files hold ranges, so a key whose rows fill more than two of them has one to itself."""
+        parts = math.ceil(sum(_files_filled(file.rows, file.sort_bytes) for file in listed))
+        hot = ", ".join(sorted({str(file.low) for file in listed if file.low == file.high}))
+        return Layout(parts, f"{self._position} IN ({hot})" if hot else None)
+
     def _touched(self, listed: list[_File], keyed: DataFrame) -> list[_File]:
         """The files whose range may hold one of the keys."""
         if not listed:

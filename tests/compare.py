@@ -10,6 +10,7 @@ import duckdb
 import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
@@ -37,6 +38,11 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def largest_partition(df: DataFrame) -> int:
+    """The most rows that any one task yields."""
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names and types in the same order, and the same rows in any order."""
     with connect(data_dir) as connection:

@@ -132,6 +132,12 @@ def sort_bytes(monkeypatch):
     return versioned.SORT_BYTES
 
 
+@pytest.fixture
+def few_partitions(settings, tiny_limits):
+    """Broadcast nothing and leave two shuffle partitions, as if the tables had outgrown both."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 2})
+
+
 @pytest.fixture(params=["usual limits", "tiny limits"])
 def any_limits(request):
     """Run a test once as it is and once with ``tiny_limits``."""

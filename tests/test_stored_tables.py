@@ -14,7 +14,7 @@ from deedlens.sources import versioned
 from deedlens.sources.tables import read_sales
 from deedlens.sources.versioned import VersionedTable
 from tests import datasets
-from tests.compare import assert_matches_sql, assert_rows, assert_sorted_in_parts
+from tests.compare import assert_matches_sql, assert_rows, assert_sorted_in_parts, largest_partition
 
 ROWS = "k int, v string"
 CHANGES = "k int, v string, deleted boolean"
@@ -123,6 +123,38 @@ def test_counted_sales_are_sorted_in_parts(spark, awkward_dir, tmp_path, sort_by
     assert_sorted_in_parts(tmp_path / "refreshed_matrix" / "counted", sort_bytes)
 
 
+@pytest.mark.parametrize("third", ["id", "4", "5", "NULL"], ids=["even", "changed", "kept", "null"])
+def test_a_large_merge_is_joined_in_parts(
+    spark, table, tmp_path, monkeypatch, sort_bytes, few_partitions, third
+):
+    merged, apply_changes = [], versioned.apply_changes
+
+    def record(*arguments):
+        merged.append(apply_changes(*arguments))
+        return merged[-1]
+
+    monkeypatch.setattr(versioned, "apply_changes", record)
+    key = f"int(IF(id % 3 = 0, {third}, id)) AS k"
+    old = spark.range(0, 3000, 1, 20).selectExpr(key, "'old' AS v")
+    changed = {None, *range(0, 3200, 4)}
+    keyed = VersionedTable(spark, str(tmp_path), ROWS, ["k"])
+    keyed.replace(old)
+    keyed.merge(table(CHANGES, [(k, "new", k == 8) for k in changed]))
+    kept = [row for row in old.collect() if row.k not in changed]
+    assert_rows(keyed.read(), kept + [(k, "new") for k in changed - {8}])
+    assert largest_partition(merged[0].where("v = 'old'")) < 700
+
+
+def test_many_stored_keys_are_looked_up_in_parts(spark, tmp_path, sort_bytes, few_partitions):
+    rows = spark.range(3000).selectExpr("int(id DIV 2) AS k", "IF(id % 2 = 0, 'x', NULL) AS v")
+    keyed = VersionedTable(spark, str(tmp_path), ROWS, ["k", "v"])
+    keyed.replace(rows)
+    wanted = scratch.materialize(rows.where("v IS NULL OR k % 3 = 0"))
+    found = keyed.read(matching=wanted)
+    assert_rows(found, wanted.collect())
+    assert largest_partition(found) < 300
+
+
 def test_appended_files_are_joined_and_the_old_ones_retired(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_SMALL_FILES", 2)
     monkeypatch.setattr(versioned, "KEPT_VERSIONS", 2)
