@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from deedlens.functions.sql import derive, quote, summarize
-from deedlens.operators.joins import Layout, join_null_safe, lookup
+from deedlens.operators.joins import Layout, join_in_parts, lookup, measured_bytes, parts_for
 from deedlens.scratch import materialize
 
 
@@ -35,11 +35,13 @@ def superseding(
     """The changes that beat their key's stored row in ``order_by``, materialized.
 
     Rows stored without an order lose to any change. A change that is stored already is left out.
+    ``changes`` is measured, so it should be materialized, and ``stored`` narrowed to its keys.
     """
     order = f"struct({', '.join(map(quote, order_by))})"
     ordered = stored.where(f"{quote(order_by[0])} IS NOT NULL")
+    orders = ordered.selectExpr(*keys, f"{order} AS _stored")
     # Both sides have one row per key, so this join has no hot key.
-    rivals = join_null_safe(changes, ordered.selectExpr(*keys, f"{order} AS _stored"), keys, "left")
+    rivals = join_in_parts(changes, orders, keys, "left", parts_for(measured_bytes(changes)))
     wins = f"_stored IS NULL OR {order} {'>' if latest_wins else '<'} _stored"
     return materialize(rivals.where(wins).drop("_stored"))
 

@@ -117,6 +117,7 @@ def tiny_limits(monkeypatch):
     """Lower every size limit, so that small tables take the paths meant for huge ones."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEYS", 2)
+    monkeypatch.setattr(joins, "PART_BYTES", 8_000)
     monkeypatch.setattr(ordering, "TASK_ROWS", 20)
     monkeypatch.setattr(nearest, "FANOUT_BITS", 2)
     monkeypatch.setattr(regions, "TILE_BITS", 2)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from deedlens import scratch
+from deedlens.operators.changes import superseding
 from deedlens.plans import feed, feed_sql, running_drivers, running_drivers_sql
 from deedlens.sources import versioned
 from deedlens.sources.tables import read_sales
@@ -155,6 +156,23 @@ def test_many_stored_keys_are_looked_up_in_parts(spark, tmp_path, sort_bytes, fe
     assert largest_partition(found) < 300
 
 
+def test_a_large_batch_meets_its_stored_rivals_in_parts(spark, few_partitions):
+    keys = spark.range(4000).selectExpr("id", "nullif(id, 1) AS k")
+    changes = scratch.materialize(keys.selectExpr("k", "2L AS revision"))
+    rivals = keys.where("id < 3000").selectExpr("k", "nullif((id + 2) % 4, 0) AS revision")
+    found = superseding(changes, rivals, ["k"], ["revision"])
+    assert_rows(found, [(k, 2) for k in range(4000) if k >= 3000 or (k + 2) % 4 < 2])
+    assert largest_partition(found) < 300
+
+
+def test_a_refresh_in_parts_can_be_repeated(
+    spark, awkward_dir, tmp_path, sort_bytes, few_partitions
+):
+    for _ in range(2):
+        found = feed.refresh_price_matrix(spark, awkward_dir, str(tmp_path))
+        assert_matches_sql(found, feed_sql.REFRESH_PRICE_MATRIX, awkward_dir)
+
+
 def test_appended_files_are_joined_and_the_old_ones_retired(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_SMALL_FILES", 2)
     monkeypatch.setattr(versioned, "KEPT_VERSIONS", 2)
