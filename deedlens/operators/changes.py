@@ -7,15 +7,27 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from deedlens.concurrency import shuffle_partitions
 from deedlens.functions.sql import derive, quote, summarize
-from deedlens.operators.joins import Layout, join_in_parts, lookup, measured_bytes, parts_for
+from deedlens.operators.joins import (
+    Layout,
+    join_in_parts,
+    lookup,
+    measured_bytes,
+    parts_for,
+    row_bytes,
+)
 from deedlens.scratch import materialize
 
+# Rows are weighed in this many buckets of keys. No key is heavier than the heaviest bucket.
+_KEY_BUCKETS = 4096
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order_by``.
 
     This is an aggregation: each task keeps one row per key, and on a stream so does the state.
+    A batch is read once more to measure it, so that a larger one gets more tasks, not larger ones.
     """
     return _one_per_key(df, keys, order_by, "max_by")
 
@@ -86,5 +98,25 @@ def _one_per_key(
 ) -> DataFrame:
     rest = ", ".join(quote(column) for column in df.columns if column not in keys)
     order = ", ".join(map(quote, order_by))
-    chosen = summarize(df, keys, _row=f"{pick}(struct({rest}), struct({order}))")
-    return chosen.select(*map(quote, keys), "_row.*")
+    size, heaviest = (0, 0) if df.isStreaming or not keys else _weigh(df, keys)
+    parts = parts_for(size)
+
+    def choose(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+        if parts > 1:
+            tasks = max(parts, shuffle_partitions(df.sparkSession))
+            rows = rows.repartition(tasks, *map(quote, groups))
+        chosen = summarize(rows, groups, _row=f"{pick}(struct({rest}), struct({order}))")
+        return chosen.select(*map(quote, keys), "_row.*")
+
+    if parts_for(heaviest) <= 1:
+        return choose(df, keys)
+    # A hot key is first cut down to one row for each source partition, by as many tasks.
+    return choose(choose(derive(df, _source="spark_partition_id()"), [*keys, "_source"]), keys)
+
+
+def _weigh(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """The memory that all rows take, and the most that those of any one key can take."""
+    bucket = f"pmod(hash({', '.join(map(quote, keys))}), {_KEY_BUCKETS})"
+    weights = df.selectExpr(f"{bucket} AS bucket", f"{row_bytes(df.schema)} AS bytes")
+    buckets = summarize(weights, ["bucket"], bytes="sum(bytes)")
+    return tuple(buckets.selectExpr("nvl(sum(bytes), 0)", "nvl(max(bytes), 0)").first())

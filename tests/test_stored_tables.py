@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from deedlens import scratch
-from deedlens.operators.changes import superseding
+from deedlens.functions.sql import summarize
+from deedlens.operators.changes import earliest_per_key, latest_per_key, superseding
 from deedlens.plans import feed, feed_sql, running_drivers, running_drivers_sql
 from deedlens.sources import versioned
 from deedlens.sources.tables import read_sales
@@ -165,6 +166,24 @@ def test_a_large_batch_meets_its_stored_rivals_in_parts(spark, few_partitions):
     assert largest_partition(found) < 300
 
 
+@pytest.mark.parametrize(("pick", "winner"), [(latest_per_key, 5997), (earliest_per_key, 0)])
+def test_a_hot_key_is_cut_down_before_it_meets_in_one_task(
+    spark, monkeypatch, few_partitions, pick, winner
+):
+    largest = []
+
+    def record(rows, groups, **measures):
+        if "k" in groups:
+            largest.append(largest_partition(rows))
+        return summarize(rows, groups, **measures)
+
+    monkeypatch.setattr("deedlens.operators.changes.summarize", record)
+    rows = spark.range(0, 6000, 1, 30).selectExpr("IF(id % 3 = 0, NULL, id) AS k", "id")
+    expected = [(None, winner), *((n, n) for n in range(6000) if n % 3)]
+    assert_rows(pick(rows, ["k"], ["id"]), expected)
+    assert max(largest) < 700
+
+
 def test_a_refresh_in_parts_can_be_repeated(
     spark, awkward_dir, tmp_path, sort_bytes, few_partitions
 ):

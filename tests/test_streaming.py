@@ -6,13 +6,14 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from deedlens.plans import feed
 from deedlens.plans.ingest import LoadTables
 from deedlens.sources import files, tables, versioned
 from deedlens.sources.versioned import VersionedTable
 from deedlens.streaming import analyses, analyses_sql, live_feed, live_feed_sql
 from deedlens.streaming.landing import load_landed_files
 from tests import datasets
-from tests.compare import assert_matches_sql, assert_rows, assert_sorted_in_parts
+from tests.compare import assert_matches_sql, assert_rows, assert_sorted_in_parts, largest_partition
 from tests.datasets import FEED_START, GOOD_LINE, HEADER
 
 STREAMS = [
@@ -68,6 +69,23 @@ def test_a_large_micro_batch_is_sorted_in_parts(spark, awkward_dir, tmp_path, so
     assert_sorted_in_parts(tmp_path / "current_sales" / "sales", sort_bytes)
 
 
+def test_a_large_micro_batch_finds_its_winners_in_parts(
+    spark, tmp_path, monkeypatch, few_partitions
+):
+    largest, latest_per_key = [], feed.latest_per_key
+
+    def record(*arguments):
+        largest.append(largest_partition(latest := latest_per_key(*arguments)))
+        return latest
+
+    monkeypatch.setattr(feed, "latest_per_key", record)
+    deliveries = [datasets.delivery(n, {"sale_id": n if n % 3 else 0}) for n in range(600)]
+    data_dir = datasets.write_tables(tmp_path / "data", 3, sale_feed=deliveries)
+    found = live_feed.current_sales(spark, data_dir, str(tmp_path))
+    assert_matches_sql(found, live_feed_sql.CURRENT_SALES, data_dir)
+    assert max(largest) < 60
+
+
 def test_a_stream_with_an_interval_keeps_picking_up_files(spark, tmp_path):
     first, second = (datasets.delivery(n, {"sale_id": n}) for n in (1, 2))
     data_dir = datasets.write_tables(tmp_path / "data", sale_feed=[first])
